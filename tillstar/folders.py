@@ -8,6 +8,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +21,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -33,9 +32,16 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
-    def names(self, below: str = "") -> list[str]:
-        """List the folder, or one below it. A folder that does not exist is empty."""
-        return sorted(status.getPath().getName() for status in self._statuses(below))
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob. A folder that does not exist has none."""
+        statuses = self._fs.globStatus(self._at(pattern))
+        if not statuses:
+            return []
+        # One call to the JVM for the whole listing, instead of several for each entry.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = self._fs.makeQualified(self._at("")).toString()
+        return sorted(f",{listed[1:-1]}".split(f",{root}/")[1:])
 
     def touch(self, name: str) -> None:
         self._fs.create(self._at(name), True).close()
@@ -77,17 +83,26 @@ class Folder:
     def _try_claim(self, claim: str, lease_seconds: float) -> bool:
         self.touch(claim)
         made_at = self._fs.getFileStatus(self._at(claim)).getModificationTime()
-        ages = [made_at - status.getModificationTime() for status in self._statuses("_claims")]
+        claims = self._fs.listStatus(self._at("_claims"))
+        ages = [made_at - status.getModificationTime() for status in claims]
         if sum(age < lease_seconds * 1000 for age in ages) == 1:
             return True
         self._fs.delete(self._at(claim), False)
         return False
 
-    def _statuses(self, below: str) -> list:
-        return list(self._fs.listStatus(self._at(below))) if self.exists(below) else []
-
     def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}" if name else self.path)
+        return self._path_class(f"{self.path}/{name}" if name else self.path)
+
+    def _class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
+    @cached_property
+    def _path_class(self):
+        return self._class("org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _fs(self):
+        return self._at("").getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class OwnedFolder(Folder):

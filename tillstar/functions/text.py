@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 BLANK_CHARACTERS = " \t\r\n"
 
-_INTEGER = r"[+-]?+[0-9]++"
-_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_OF_DAY = r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?+"
+# In Java's patterns, \d is an ASCII digit.
+_INTEGER = r"[+-]?+\d++"
+_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME_OF_DAY = r"[ T]\d\d:\d\d(?::\d\d)?+"
 
 
 def is_blank(text: Column) -> Column:

@@ -33,10 +33,10 @@ def rate_dimension(staged: DataFrame) -> DataFrame:
 def rate_id(exchange: Column, file_date: Column) -> Column:
     """The id of a rate follows from its key, so no reload can leave a fact pointing elsewhere.
 
-    A code of up to three bytes is its own number; one with wider characters is hashed above those.
+    A code of up to three bytes spells its number; one with wider characters is hashed above those.
     """
-    spelled = F.conv(F.hex(exchange), 16, 10).cast("bigint")
-    hashed = F.pmod(F.xxhash64(exchange), F.lit(2**30)) + 2**24
+    spelled = F.conv(F.concat(F.lit("1"), F.hex(exchange)), 16, 10).cast("bigint")
+    hashed = F.pmod(F.xxhash64(exchange), F.lit(2**40)) + 2**25
     return dated_key(file_date, F.when(F.octet_length(exchange) <= 3, spelled).otherwise(hashed))
 
 

@@ -132,7 +132,7 @@ rate_rows AS (
                     AND (rates IS NOT NULL OR regexp_full_match(coalesce(text, ''), '[ \t\r\n]*')),
                     false) AS good,
            CASE WHEN strlen(exchange) BETWEEN 1 AND 3 THEN
-               ('0x' || hex(exchange))::BIGINT * 3652059 + (file_date - DATE '0001-01-01')
+               ('0x1' || hex(exchange))::BIGINT * 3652059 + (file_date - DATE '0001-01-01')
            END AS rate_id
     FROM (
         SELECT response_id, is_current, member.key AS exchange, 'GBP' AS base,

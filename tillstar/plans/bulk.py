@@ -76,7 +76,7 @@ def replace_lines(
     """Make ``batch`` the content of ``dates``. No fact shows before its time is in ``dim_date``."""
     concurrently(
         warehouse.spark,
-        lambda: merge_dates(warehouse, batch.times, extracted_at),
+        lambda: merge_dates(warehouse, batch, extracted_at),
         lambda: warehouse.quarantined_lines.replace(batch.bad_lines(), only=dates),
     )
     replace_facts(warehouse, batch, dates, extracted_at)
@@ -97,7 +97,7 @@ def append_lines(
     batch = LineBatch.of(lines)
     concurrently(
         warehouse.spark,
-        lambda: merge_dates(warehouse, batch.times, extracted_at),
+        lambda: merge_dates(warehouse, batch, extracted_at),
         lambda: warehouse.quarantined_lines.append_batch(batch.bad_lines(), name, batch.bad_counts),
     )
     append_facts(warehouse, batch, name, extracted_at)

@@ -23,7 +23,8 @@ from tillstar.functions.calendar import (
 )
 from tillstar.functions.money import RATE, total, whole_total
 from tillstar.functions.text import read_decimal
-from tillstar.model.lines import LINE
+from tillstar.model.dates import date_dimension
+from tillstar.model.lines import LINE, possibly_billed_on
 from tillstar.model.rates import RATE_KEY
 from tillstar.plans import bulk, compaction, corrections, exports, runs, sql_load, summary
 from tillstar.plans.feed import Feed
@@ -34,7 +35,7 @@ from tillstar.sources.lake import Lake
 from tillstar.warehouse import dimensions
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.staging import STAGED_LINES, Staging, restage
-from tillstar.warehouse.store import Warehouse
+from tillstar.warehouse.store import Warehouse, stamped
 
 PEAK_DAY = date(2010, 11, 26)
 PEAK_MONTH = DateRange(date(2010, 11, 1), date(2010, 11, 30))
@@ -109,7 +110,8 @@ def land_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the date dimension from the distinct invoice times."""
     warehouse = Warehouse.scratch(spark)
-    dimensions.merge_dates(warehouse, Extracts(spark, data_dir).lines(), utc_now())
+    times = date_dimension(Extracts(spark, data_dir).lines())
+    warehouse.dim_date.replace(stamped(times, utc_now()))
     return warehouse.dim_date.read().drop("extracted_at")
 
 
@@ -122,7 +124,7 @@ def merge_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     history = LineBatch.of(Extracts(spark, data_dir).transaction_lines())
     quarters = [(start, list(dates)) for start, dates in groupby(history.dates, _quarter_start)]
     for start, dates in quarters + quarters[-1:]:
-        dimensions.merge_dates(warehouse, history.on(dates).times, datetime.combine(start, time()))
+        dimensions.merge_dates(warehouse, history.on(dates), datetime.combine(start, time()))
     stored = warehouse.dim_date.read()
     return stored.selectExpr("id", "date_time", "date", "date(extracted_at) AS first_batch")
 
@@ -323,7 +325,8 @@ def refresh_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: summary.build_summary(table, extracts.facts(), utc_now()),
     )
     refreshed_at = utc_now()
-    summary.refresh_summary(table, extracts.facts_of(lines_now), touched, refreshed_at)
+    facts_now = extracts.facts_of(possibly_billed_on(lines_now, touched))
+    summary.refresh_summary(table, facts_now, touched, refreshed_at)
     refreshed = F.col("extracted_at") == time_literal(refreshed_at)
     return table.read().withColumn("refreshed", refreshed).drop("extracted_at", "month")
 

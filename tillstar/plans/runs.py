@@ -88,7 +88,7 @@ class LoadRun:
         present = batch.dates if feed.delivered is None else expected
         accepted = batch.on([day for day in batch.dates if self._accepts(batch, day)])
         self._steps(
-            lambda: merge_dates(warehouse, accepted.times, stamp),
+            lambda: merge_dates(warehouse, accepted, stamp),
             lambda: warehouse.quarantined_lines.replace(batch.bad_lines(), only=present),
         )
         self.retry(lambda: replace_facts(warehouse, accepted, accepted.dates, stamp))

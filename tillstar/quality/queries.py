@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.calendar import DateRange
 from tillstar.model.countries import country_dimension
 from tillstar.plans.bulk import loaded_warehouse
-from tillstar.quality import has_rows, keys, lines, lookups
+from tillstar.quality import files, has_rows, keys, lines, lookups
 from tillstar.session import materialize
 from tillstar.sources.extracts import HISTORY, Extracts
 from tillstar.warehouse.batches import quarantine_rows
@@ -31,6 +31,16 @@ def check_has_rows(
     return checks
 
 
+def check_file_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each daily file has about as many lines as that day of the week usually brings."""
+    return files.volumes(Extracts(spark, data_dir).transaction_lines())
+
+
+def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily files that were staged more than once as a whole, and the revenue that this adds."""
+    return files.whole_copies(Extracts(spark, data_dir).lines())
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily files whose blank or unreadable times would break the date dimension."""
     return keys.missing_times(Extracts(spark, data_dir).transaction_lines())
@@ -53,7 +63,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list every line that the warehouse cannot take, with the columns at fault."""
     quarantine = Warehouse.scratch(spark).quarantined_lines
     quarantine.replace(quarantine_rows(Extracts(spark, data_dir).transaction_lines()))
-    return quarantine.read().drop("object_key", "batch")
+    return quarantine.read().drop(*quarantine.spec.optional)
 
 
 def profile_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:

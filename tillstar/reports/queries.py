@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.calendar import DateRange
 from tillstar.model.lines import possibly_billed_between
+from tillstar.plans.bulk import loaded_warehouse
 from tillstar.reports import customers, products, rates, revenue, sketches, transactions
 from tillstar.session import scratch_location
 from tillstar.sources.extracts import HISTORY, Extracts
@@ -23,6 +24,13 @@ def multi_currency_report(
     return transactions.transaction_report(extracts.facts_of(candidates), start, end)
 
 
+def warehouse_currency_report(
+    spark: SparkSession, data_dir: str, start: date = date(2010, 1, 1), end: date = date(2010, 2, 1)
+) -> DataFrame:
+    """Load everything, then run the same report on the stored tables, with the stored fact ids."""
+    return transactions.warehouse_report(loaded_warehouse(Extracts(spark, data_dir)), start, end)
+
+
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines rolled up to invoices, in GBP and in each local currency."""
     return transactions.invoices(Extracts(spark, data_dir).facts())
@@ -75,6 +83,11 @@ def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.rolling(Extracts(spark, data_dir).facts())
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's GBP revenue as it stood at its close, and as late lines changed it since."""
+    return revenue.restatements(Extracts(spark, data_dir).lines())
+
+
 def report_last_known_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts without a usable rate for their day, priced at the latest earlier one."""
     extracts = Extracts(spark, data_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import every_day, midnight, week_day
+from tillstar.functions.calendar import every_day, midnight, month_of, week_day
 from tillstar.functions.money import (
     FINE_MONEY,
     MONEY,
@@ -223,6 +223,26 @@ def rolling(facts: DataFrame) -> DataFrame:
     )
 
 
+def restatements(lines: DataFrame) -> DataFrame:
+    """A month's revenue at the end of each month whose files brought lines for it.
+
+    Lines that came early count at the month's own close. ``since_close`` is what has been added
+    after that close, and so is missing from a report that was run then.
+    """
+    known_in = F.greatest("month", month_of(F.col("file_date"))).alias("known_in")
+    additions = lines.groupBy("month", known_in).agg(
+        F.count("*").alias("added_lines"), total("amount").alias("added_total")
+    )
+    so_far = Window.partitionBy("month").orderBy("known_in")
+    late = F.when(F.col("known_in") > F.col("month"), F.col("added_total"))
+    return additions.withColumns(
+        {
+            "restated_total": F.sum("added_total").over(so_far),
+            "since_close": or_zero(F.sum(late).over(so_far)).cast(MONEY),
+        }
+    )
+
+
 def _priced(facts: DataFrame) -> DataFrame:
     """The facts that have a local amount, found without computing it."""
     return facts.where(F.col("amount").isNotNull() & F.col("rates").isNotNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import midnight
@@ -13,12 +13,22 @@ from tillstar.model.facts import rated
 from tillstar.model.lines import is_return, purchases
 from tillstar.operators.ordered import join_as_of
 from tillstar.session import materialize
+from tillstar.warehouse.store import Warehouse
 
 
 def transaction_report(facts: DataFrame, start: date, end: date) -> DataFrame:
     """The multi-currency report from ``start`` up to, but not including, ``end``."""
-    billed = F.col("invoice_date")
-    return report_lines(facts.where((billed >= midnight(F.lit(start))) & (billed < midnight(F.lit(end)))))
+    return report_lines(facts.where(_within("invoice_date", start, end)))
+
+
+def warehouse_report(warehouse: Warehouse, start: date, end: date) -> DataFrame:
+    """The same report from the stored star: facts that find both their time and their rate.
+
+    The range is put on ``dim_date`` as well, so both scans skip the files of other days.
+    """
+    times = warehouse.dim_date.read().where(_within("date_time", start, end))
+    dated = warehouse.facts().join(times.selectExpr("id AS date_id"), "date_id", "left_semi")
+    return transaction_report(dated, start, end)
 
 
 def report_lines(facts: DataFrame) -> DataFrame:
@@ -85,5 +95,9 @@ def matched_returns(facts: DataFrame, lines: DataFrame, rates: DataFrame) -> Dat
             "local_refund",
             convert(F.col("amount"), F.col("rates")).alias("local_at_purchase"),
         )
-        .withColumn("fx_difference", (F.col("local_refund") - F.col("local_at_purchase")).cast(MONEY))
+        .withColumn("fx_difference", F.expr("local_refund - local_at_purchase").cast(MONEY))
     )
+
+
+def _within(moment: str, start: date, end: date) -> Column:
+    return (F.col(moment) >= midnight(F.lit(start))) & (F.col(moment) < midnight(F.lit(end)))

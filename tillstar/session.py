@@ -16,13 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.folders import Folder
 
+# What :func:`build_session` tunes. No result depends on any setting.
+TUNING = {
+    # Text compresses well and is dear to parse, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A load is dozens of short jobs, and the next date or batch runs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 _settings_guard = threading.Lock()
 _setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
-    """Start a session. Results depend on no setting, so sizing is left to the cluster."""
-    builder = SparkSession.builder.appName("tillstar").config(map=dict(settings or {}))
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session with ``TUNING`` and then ``settings``. Sizing is left to the cluster."""
+    builder = SparkSession.builder.appName("tillstar").config(map={**TUNING, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -38,12 +38,13 @@ def record_schema(rules: RowRules) -> str:
 def as_records(parsed: DataFrame, rules: RowRules) -> DataFrame:
     """Finish what the CSV reader parsed: CRLF row ends go, and blanks become nulls.
 
-    ``malformed_record`` holds the text of a record with too few or too many fields, else null.
+    A record with too few or too many fields has its text in ``malformed_record``, and no values.
     """
-    last = F.col(rules.names[-1])
-    without_cr = F.when(last.endswith("\r"), F.left(last, F.length(last) - 1)).otherwise(last)
-    is_empty_row = F.col("malformed_record").eqNullSafe("")
-    return rules.staged(parsed.where(~is_empty_row).withColumn(rules.names[-1], without_cr))
+    *values, last = map(F.col, rules.names)
+    values.append(F.when(last.endswith("\r"), F.left(last, F.length(last) - 1)).otherwise(last))
+    text = F.col("malformed_record")
+    fields = {name: F.when(text.isNull(), value) for name, value in zip(rules.names, values)}
+    return rules.staged(parsed.where(~text.eqNullSafe("")).withColumns(fields))
 
 
 def well_formed(records: DataFrame) -> DataFrame:

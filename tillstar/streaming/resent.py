@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +21,7 @@ CURRENT_LINES = TableSpec(
     "invoice_date timestamp_ntz, price decimal(12,2), customer_id bigint, country string, "
     "delivery_id bigint, batch_id bigint, file_date date",
     partition_by=("file_date",),
+    optional=("delivery_id", "batch_id"),
 )
 
 # Kept apart from the lines, because a delivery without a good line is in force all the same.
@@ -29,13 +32,12 @@ _DELIVERY = ["file_date", "delivery_id"]
 
 def store_first_deliveries(lines: DataFrame, warehouse: Warehouse) -> None:
     """Start the table with the good lines as they were first sent."""
-    unnumbered = {"delivery_id": F.lit(None), "batch_id": F.lit(None)}
-    warehouse.table(CURRENT_LINES).replace(LINE.good(lines).withColumns(unnumbered))
+    warehouse.table(CURRENT_LINES).replace(LINE.good(lines))
 
 
 def apply_arriving_deliveries(resent: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Rewrite re-sent dates as their rows arrive. A delivery may come in pieces, in any order."""
-    return batch_writer(resent, warehouse, "deliveries", lambda *batch: _apply(warehouse, *batch))
+    return batch_writer(resent, warehouse, "deliveries", partial(_apply, warehouse))
 
 
 def _apply(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:

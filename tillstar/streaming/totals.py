@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -70,7 +72,7 @@ def track_invoices(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         "quantity AS units",
         "amount AS base_total",
     )
-    return batch_writer(parts, warehouse, "invoices", lambda *batch: _add_to_invoices(table, *batch))
+    return batch_writer(parts, warehouse, "invoices", partial(_add_to_invoices, table))
 
 
 def _add_to_invoices(table: Table, parts: DataFrame, batch_id: int) -> None:
@@ -82,7 +84,9 @@ def _add_to_invoices(table: Table, parts: DataFrame, batch_id: int) -> None:
         total("base_total").alias("base_total"),
     ]
     arrived = materialize(parts.groupBy("invoice_id").agg(*totals), "arrived")
-    stored = table.read().join(arrived, "invoice_id", "left_semi")
+    # Only the ids of the whole table are scanned; whole rows come from the months that have one.
+    homes = distinct_dates(table.read().join(arrived, "invoice_id", "left_semi"), "home_month")
+    stored = table.read(homes).join(arrived, "invoice_id", "left_semi")
     home = F.coalesce(F.min("home_month"), month_of(F.min("first_file_date"))).alias("home_month")
     changes = (
         arrived.unionByName(stored, allowMissingColumns=True)

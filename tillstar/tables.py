@@ -46,7 +46,10 @@ class Spread(Enum):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Columns and layout. ``sort_by`` orders each file; a null in ``required`` fails a write."""
+    """Columns and layout. ``sort_by`` orders each file.
+
+    A null in a ``required`` column fails a write; an ``optional`` column may be left out of one.
+    """
 
     name: str
     columns: str
@@ -54,6 +57,7 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     spread: Spread = Spread.BY_PARTITION
     required: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -82,8 +86,8 @@ class Table:
     def create(self) -> Table:
         """Create the table if it is absent. A folder that holds anything else is never adopted."""
         if not self.exists():
-            content = self.folder.names()
-            if content and _MARKER not in content:
+            content = self.folder.matching("*")
+            if content and not self.exists():
                 raise FileExistsError(f"{self.folder.path} is in use and is not a Tillstar table.")
             self.folder.touch(_MARKER)
         return self
@@ -92,7 +96,7 @@ class Table:
         if only is None:
             paths = [self.folder.path] if self.exists() else []
         else:
-            paths = [f"{self.folder.path}/{name}" for name in self._partition_folders(only)]
+            paths = [f"{self.folder.path}/{name}" for name in self._listing(only)]
         if not paths:
             return self.no_rows()
         reader = self.spark.read.format(self.spec.file_format).schema(self.schema)
@@ -124,10 +128,16 @@ class Table:
             else:
                 self._append(named)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. Doing it twice changes nothing."""
+    def insert_missing(
+        self, rows: DataFrame, keys: Sequence[str], among: Column | None = None
+    ) -> None:
+        """Add the rows whose key is not stored yet. Doing it twice changes nothing.
+
+        ``among`` is a filter that holds for every stored row that could have one of the keys.
+        """
         with self._exclusively():
-            self._append(_without_keys_of(rows, self.read(), keys))
+            stored = self.read() if among is None else self.read().where(among)
+            self._append(_without_keys_of(rows, stored, keys) if self._listing(None) else rows)
 
     def replace(self, rows: DataFrame, only: Collection | None = None) -> None:
         """Make ``rows`` the content; a partition that gets none of them is left empty."""
@@ -154,11 +164,12 @@ class Table:
         self._replace(kept.unionByName(self._conformed(rows)), only)
 
     def _replace(self, rows: DataFrame, only: Collection | None) -> None:
-        witnesses = self._a_file_of_each(self._partition_folders(only))
+        before = set(self._listing(only, "part-*"))
         self._swap_in(rows)
-        for folder, file in witnesses.items():
-            if self.folder.exists(f"{folder}/{file}"):
-                self._empty(folder)
+        # Data files have unique names, so one that outlasts the write marks a folder without rows.
+        outlasted = before and before.intersection(self._listing(only, "part-*"))
+        for folder in {file.rpartition("/")[0] for file in outlasted}:
+            self._empty(folder)
 
     def _exclusively(self) -> AbstractContextManager:
         return self.create().folder.lock()
@@ -168,9 +179,11 @@ class Table:
         return [f"`{name}`" for name in self.schema.names]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
+        absent = set(self.spec.optional).difference(rows.columns)
         columns = []
         for column in self.schema:
-            value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
+            source = "NULL" if column.name in absent else f"`{column.name}`"
+            value = f"CAST({source} AS {column.dataType.simpleString()})"
             if column.name in self.spec.required:
                 refusal = f"raise_error('{self.spec.name}.{column.name} must not be null')"
                 value = f"coalesce({value}, {refusal})"
@@ -210,28 +223,13 @@ class Table:
         writer = self.no_rows().drop(*self._levels).write.format(self.spec.file_format)
         writer.options(**self.spec.options).save(f"{self.folder.path}/{folder}", mode="overwrite")
 
-    def _partition_folders(self, only: Collection | None) -> list[str]:
-        folders = [""]
-        for level in self._levels:
-            folders = [
-                f"{parent}/{name}".lstrip("/")
-                for parent in folders
-                for name in self.folder.names(parent)
-                if name.startswith(f"{level}=")
-            ]
-        if only is None:
-            return folders
-        wanted = {f"{self._levels[-1]}={value}" for value in only}
-        return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
-
-    def _a_file_of_each(self, folders: list[str]) -> dict[str, str]:
-        """Data files have unique names, so one that outlasts a write marks an untouched folder."""
-        return {
-            folder: name
-            for folder in folders
-            for name in self.folder.names(folder)
-            if name.startswith("part-")
-        }
+    def _listing(self, only: Collection | None, *below: str) -> list[str]:
+        """The partition folders that exist, or what matches ``below`` inside them."""
+        if only is not None and not only:
+            return []
+        values = "*" if only is None else "{" + ",".join(map(str, only)) + "}"
+        outer = [f"{level}=*" for level in self._levels[:-1]]
+        return self.folder.matching("/".join([*outer, f"{self._levels[-1]}={values}", *below]))
 
 
 def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

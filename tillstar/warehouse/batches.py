@@ -16,7 +16,7 @@ from tillstar.session import materialize
 
 @dataclass(frozen=True)
 class LineBatch:
-    """Text lines with a ``file_date``, their good invoice times, and their counts per date.
+    """Text lines with a ``file_date``, their good invoice times, and what each date's file holds.
 
     Judging files, filling the date dimension and sizing the fact write all work from ``times`` and
     the counts. Only the facts need a second pass; the quarantine reads just the dates with a fault.
@@ -26,43 +26,53 @@ class LineBatch:
     times: DataFrame
     line_counts: dict[date, int]
     bad_counts: dict[date, int]
+    billed_days: dict[date, list[date]]
 
     @classmethod
     def of(cls, staged: DataFrame) -> LineBatch:
         good_time = F.when(F.col("is_good"), F.col("invoice_date")).alias("invoice_date")
         tally = materialize(LINE.typed(staged).groupBy("file_date", good_time).count(), "tally")
         is_bad = F.col("invoice_date").isNull()
-        per_date = (
-            tally.groupBy("file_date")
-            .agg(F.sum("count").alias("lines"), F.sum(F.when(is_bad, F.col("count"))).alias("bad"))
-            .collect()
+        per_date = tally.groupBy("file_date").agg(
+            F.sum("count").alias("lines"),
+            F.sum(F.when(is_bad, F.col("count"))).alias("bad"),
+            F.collect_set(F.col("invoice_date").cast("date")).alias("days"),
         )
+        files = per_date.collect()
         return cls(
             staged,
             tally.where(~is_bad),
-            {row.file_date: row.lines for row in per_date},
-            {row.file_date: row.bad for row in per_date if row.bad},
+            {file.file_date: file.lines for file in files},
+            {file.file_date: file.bad for file in files if file.bad},
+            {file.file_date: file.days for file in files},
         )
 
     @property
     def dates(self) -> list[date]:
+        """The dates of the files."""
         return sorted(self.line_counts)
 
+    @property
+    def days(self) -> set[date]:
+        """The days that the good lines were billed on."""
+        return set().union(*self.billed_days.values())
+
     def on(self, dates: Collection[date]) -> LineBatch:
         """The part of the batch that came in the files of these dates."""
         wanted, chosen = set(dates), is_one_of("file_date", dates)
-        return LineBatch(
-            self.staged.where(chosen),
-            self.times.where(chosen),
-            {day: count for day, count in self.line_counts.items() if day in wanted},
-            {day: count for day, count in self.bad_counts.items() if day in wanted},
+        figures = (
+            {day: figure for day, figure in by_date.items() if day in wanted}
+            for by_date in (self.line_counts, self.bad_counts, self.billed_days)
         )
+        return LineBatch(self.staged.where(chosen), self.times.where(chosen), *figures)
 
     def bad_lines(self) -> DataFrame:
         return quarantine_rows(self.staged.where(is_one_of("file_date", self.bad_counts)))
 
 
 def quarantine_rows(staged: DataFrame) -> DataFrame:
-    """The bad lines as the quarantine holds them, with their file's ``object_key`` if known."""
-    bad = LINE.bad(staged).withColumn("batch", F.lit(None))
-    return bad if "object_key" in bad.columns else bad.withColumn("object_key", F.lit(None))
+    """The bad lines with their faults. A malformed record has no columns to find fault with."""
+    bad = LINE.bad(staged)
+    if "malformed_record" not in bad.columns:
+        return bad
+    return bad.withColumn("bad_columns", F.when(F.isnull("malformed_record"), F.col("bad_columns")))

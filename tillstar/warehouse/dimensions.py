@@ -13,6 +13,7 @@ from tillstar.model.countries import COUNTRY, country_dimension
 from tillstar.model.dates import date_dimension
 from tillstar.model.rates import RATE_KEY, RATE_ROW, rate_dimension, winning_corrections
 from tillstar.session import concurrently, materialize
+from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.store import Warehouse, stamped
 
 
@@ -26,12 +27,14 @@ def replace_countries(warehouse: Warehouse, staged: DataFrame, extracted_at: dat
     )
 
 
-def merge_dates(warehouse: Warehouse, lines: DataFrame, extracted_at: datetime) -> None:
+def merge_dates(warehouse: Warehouse, batch: LineBatch, extracted_at: datetime) -> None:
     """Insert the invoice times that the date dimension lacks.
 
-    Late lines bring known times again, and a second row for one would double report rows.
+    Late lines bring known times again, and a second row for one would double report rows. Only the
+    stored times of the batch's days are compared, and the table's order lets the scan skip the rest.
     """
-    warehouse.dim_date.insert_missing(stamped(date_dimension(lines), extracted_at), ["id"])
+    rows = stamped(date_dimension(batch.times), extracted_at)
+    warehouse.dim_date.insert_missing(rows, ["id"], among=is_one_of("date", batch.days))
 
 
 def replace_rates(

@@ -24,8 +24,7 @@ def replace_facts(
 ) -> None:
     """Make the facts of ``batch`` all the facts of ``dates``. A date shows wholly or not at all."""
     facts = number_facts(_keyed(warehouse, good_lines(batch.staged)), batch.line_counts)
-    rows = stamped(facts, extracted_at).withColumn("batch", F.lit(None))
-    warehouse.fact_transaction.replace(rows, only=dates)
+    warehouse.fact_transaction.replace(stamped(facts, extracted_at), only=dates)
 
 
 def append_facts(warehouse: Warehouse, batch: LineBatch, name: str, extracted_at: datetime) -> None:

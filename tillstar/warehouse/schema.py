@@ -10,6 +10,7 @@ DIM_COUNTRY = TableSpec(
     "id bigint, entity string, currency string, alpha_code string, numeric_code smallint, "
     "minor_unit smallint, extracted_at timestamp_ntz",
     sort_by=("id",),
+    spread=Spread.AS_GIVEN,
     required=("id",),
 )
 
@@ -43,22 +44,20 @@ FACT_TRANSACTION = TableSpec(
     sort_by=("date_id",),
     spread=Spread.AS_GIVEN,
     required=("id",),
+    optional=("batch",),
 )
 
+# A row is a line with its ``bad_columns``, or the text of a ``malformed_record`` of a CSV file.
 QUARANTINED_LINES = TableSpec(
     "quarantined_lines",
-    f"file_date date, {LINE.text_schema}, bad_columns string, object_key string, batch string",
-    partition_by=("file_date",),
-)
-
-QUARANTINED_RECORDS = TableSpec(
-    "quarantined_records",
-    "file_date date, object_key string, malformed_record string",
+    f"file_date date, {LINE.text_schema}, bad_columns string, malformed_record string, "
+    "object_key string, batch string",
     partition_by=("file_date",),
+    optional=("malformed_record", "object_key", "batch"),
 )
 
 QUARANTINED_COUNTRIES = TableSpec(
-    "quarantined_countries", f"{COUNTRY.text_schema}, bad_columns string"
+    "quarantined_countries", f"{COUNTRY.text_schema}, bad_columns string", spread=Spread.AS_GIVEN
 )
 
 QUARANTINED_RATES = TableSpec("quarantined_rates", f"{RATE_ROW.text_schema}, bad_columns string")

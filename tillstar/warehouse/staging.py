@@ -16,16 +16,22 @@ from tillstar.model.rates import RATE_ROW
 from tillstar.tables import Spread, Table, TableSpec
 from tillstar.warehouse.store import Warehouse
 
-STAGED_COUNTRIES = TableSpec("staged_countries", COUNTRY.text_schema)
-STAGED_RATES = TableSpec("staged_rates", RATE_ROW.text_schema)
+STAGED_COUNTRIES = TableSpec("staged_countries", COUNTRY.text_schema, spread=Spread.AS_GIVEN)
+STAGED_RATES = TableSpec("staged_rates", RATE_ROW.text_schema, spread=Spread.AS_GIVEN)
 STAGED_LINES = TableSpec(
-    "staged_lines", f"{LINE.text_schema}, file_date date", partition_by=("file_date",)
+    "staged_lines",
+    f"{LINE.text_schema}, malformed_record string, object_key string, file_date date",
+    partition_by=("file_date",),
+    optional=("malformed_record", "object_key"),
 )
 STAGED_FILES = TableSpec(
     "staged_files",
     f"object_key string, file_date date, {LINE.text_schema}",
     spread=Spread.AS_GIVEN,
 )
+MALFORMED_RECORDS = TableSpec(
+    "malformed_records", "object_key string, file_date date, malformed_record string"
+)
 
 
 class Staging:

@@ -30,7 +30,6 @@ class Warehouse:
         self.dim_fx_rate = self.table(schema.DIM_FX_RATE)
         self.fact_transaction = self.table(schema.FACT_TRANSACTION)
         self.quarantined_lines = self.table(schema.QUARANTINED_LINES)
-        self.quarantined_records = self.table(schema.QUARANTINED_RECORDS)
         self.quarantined_countries = self.table(schema.QUARANTINED_COUNTRIES)
         self.quarantined_rates = self.table(schema.QUARANTINED_RATES)
         self.deliveries = self.table(schema.DELIVERIES)
@@ -62,7 +61,7 @@ class Warehouse:
         """Number a run. The number is taken for good, even if the run never logs anything."""
         attempts = self.folder.child("attempts")
         with attempts.lock():
-            number = 1 + max((int(name) for name in attempts.names() if name.isdigit()), default=0)
+            number = 1 + max(map(int, attempts.matching("[0-9]*")), default=0)
             attempts.touch(str(number))
         return number
 
