@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import DateRange
+from tillstar.functions.calendar import DateRange, months_of
 from tillstar.learning import queries as learning_queries
 from tillstar.model.countries import COUNTRY
 from tillstar.plans import compaction, corrections, exports, files, runs
@@ -26,6 +26,9 @@ from tillstar.reports import queries as report_queries
 from tillstar.reports.transactions import warehouse_report
 from tillstar.session import build_session, materialize
 from tillstar.sources.extracts import Extracts
+from tillstar.streaming.loads import append_arriving_files
+from tillstar.streaming.runner import drain
+from tillstar.warehouse.facts import relink_rates
 from tillstar.warehouse.store import Warehouse
 
 log = logging.getLogger("tillstar")
@@ -70,24 +73,39 @@ def load(spark: SparkSession, options: Namespace) -> int:
     return int(not outcomes.where("status = 'failed' OR size(failed_checks) > 0").isEmpty())
 
 
+def follow(spark: SparkSession, options: Namespace) -> None:
+    """Append the facts of the transaction files that have landed since the last call."""
+    warehouse = _existing(spark, options)
+    job = append_arriving_files(options.folder, warehouse, options.files_per_batch)
+    if options.every:
+        job.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
+    else:
+        drain(job)
+
+
 def apply_resent_files(spark: SparkSession, options: Namespace) -> None:
     """Replace loaded dates with their latest re-sent files."""
     resent = Extracts(spark, options.extracts).resent_lines()
-    replaced = corrections.apply_resent_files(Warehouse(spark, options.warehouse), resent)
+    replaced = corrections.apply_resent_files(_existing(spark, options), resent)
     log.info("Replaced %d dates.", len(replaced))
 
 
 def apply_resent_rates(spark: SparkSession, options: Namespace) -> None:
     """Merge corrected rates, link the facts that lacked them, and show the change in revenue."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _existing(spark, options)
     resent = Extracts(spark, options.extracts).resent_rates()
     winners = corrections.apply_rate_corrections(warehouse, resent)
     _deliver(corrections.revaluation(warehouse.facts(), winners), options)
 
 
+def relink(spark: SparkSession, options: Namespace) -> None:
+    """Link stored facts to the rates that later runs have loaded."""
+    log.info("Rewrote %d dates.", len(relink_rates(_existing(spark, options))))
+
+
 def apply_countries(spark: SparkSession, options: Namespace) -> None:
     """Move to a new country list and key all stored facts again."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _existing(spark, options)
     edition = files.lookup_rows(warehouse, options.file, COUNTRY)
     if edition is None:
         raise FileNotFoundError(options.file)
@@ -96,37 +114,45 @@ def apply_countries(spark: SparkSession, options: Namespace) -> None:
 
 def check(spark: SparkSession, options: Namespace) -> int:
     """Test every primary, unique and foreign key of the stored tables."""
-    results = materialize(constraint_violations(Warehouse(spark, options.warehouse)), "checks")
+    results = materialize(constraint_violations(_existing(spark, options)), "checks")
     _deliver(results, options)
     return int(not results.where("violations > 0").isEmpty())
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Write the monthly, time-ordered copy of the fact table."""
-    compaction.compact_facts(Warehouse(spark, options.warehouse))
+    compaction.compact_facts(_existing(spark, options), months_of(options.months) or None)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """List the lines from START until before END, in GBP and in the local currency."""
-    warehouse = Warehouse(spark, options.warehouse)
-    _deliver(warehouse_report(warehouse, options.start, options.end), options)
+    warehouse = _existing(spark, options)
+    _deliver(warehouse_report(warehouse, options.start, options.end, options.compacted), options)
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Publish the report for all history as CSV by currency and month, with control totals."""
-    published = exports.export_reports(Warehouse(spark, options.warehouse).facts(), options.folder)
+    published = exports.export_reports(_existing(spark, options).facts(), options.folder)
     _deliver(exports.control_totals(published), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run a Spark SQL query on the four model tables."""
-    Warehouse(spark, options.warehouse).register_views()
+    _existing(spark, options).register_views()
     _deliver(spark.sql(options.statement), options)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made report, check, model or trial load on a folder of extracts."""
-    _deliver(named_queries()[options.name](spark, options.extracts), options)
+    """Run a ready-made query on a folder of extracts, or a report or model on a warehouse."""
+    _deliver(named_queries()[options.name](spark, options.folder), options)
+
+
+def _existing(spark: SparkSession, options: Namespace) -> Warehouse:
+    """A mistyped location must not pass for an empty warehouse, in which every check holds."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if not warehouse.exists():
+        raise SystemExit(f"There is no warehouse at {options.warehouse}; 'load' makes one.")
+    return warehouse
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -163,17 +189,26 @@ def _parser() -> ArgumentParser:
         help="whether a bad line fails its date (the default) or is only quarantined",
     )
     loading.add_argument("--resume", action="store_true", help="skip dates that are loaded")
+    following = command(follow, "warehouse", "folder", has_result=False)
+    following.add_argument("--every", type=int, metavar="SECONDS", help="keep watching the folder")
+    following.add_argument("--files-per-batch", type=int)
     command(apply_resent_files, "warehouse", "extracts", has_result=False)
     command(apply_resent_rates, "warehouse", "extracts")
+    command(relink, "warehouse", has_result=False)
     command(apply_countries, "warehouse", "file", has_result=False)
     command(check, "warehouse")
-    command(compact, "warehouse", has_result=False)
+    compacting = command(compact, "warehouse", has_result=False)
+    compacting.add_argument(
+        "months", type=date.fromisoformat, nargs="*", help="a date in each month (default: all)"
+    )
     reporting = command(report, "warehouse")
     reporting.add_argument("start", type=date.fromisoformat)
     reporting.add_argument("end", type=date.fromisoformat)
+    reporting.add_argument("--compacted", action="store_true", help="read the monthly copy")
     command(export, "warehouse", "folder")
     command(sql, "warehouse", "statement")
     querying = command(query)
-    querying.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    querying.add_argument("extracts")
+    names = sorted(named_queries())
+    querying.add_argument("name", choices=names, metavar="name", help="%(choices)s")
+    querying.add_argument("folder")
     return parser

@@ -65,6 +65,11 @@ def months_of(dates: Iterable[date]) -> set[date]:
     return {day.replace(day=1) for day in dates}
 
 
+def next_month(day: date) -> date:
+    """The first date of the month after that of ``day``."""
+    return (day.replace(day=1) + timedelta(31)).replace(day=1)
+
+
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 

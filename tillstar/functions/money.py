@@ -68,7 +68,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def _rounded_product(amount: Column, rate: Column, rounded: Callable[[Column], Column]) -> Column:
     """Left alone, Spark would cut a product that may pass 38 digits to 8 places, rounding twice.
 
-    So amounts are narrowed until the product is exact; one too wide for that is multiplied in parts.
+    So amounts are narrowed until the product is exact; a wider one is multiplied in parts.
     """
     narrow = amount.try_cast("decimal(19,2)")
     whole, rest = _product_parts(amount, rate)

@@ -28,7 +28,10 @@ def invoice_scores(lines: DataFrame) -> DataFrame:
     invoices = materialize(_judged_by_products(lines), "invoices")
     judged = _judged_by_customer(invoices)
     scores = [F.col(f"{signal}_score") for signal in SIGNALS]
-    named = (F.struct(score.alias("score"), F.lit(name).alias("name")) for score, name in zip(scores, SIGNALS))
+    named = (
+        F.struct(score.alias("score"), F.lit(name).alias("name"))
+        for score, name in zip(scores, SIGNALS)
+    )
     return judged.fillna(0.0, [f"{signal}_score" for signal in SIGNALS]).select(
         "invoice_id",
         "customer_id",
@@ -103,8 +106,9 @@ def _judged_by_customer(invoices: DataFrame) -> DataFrame:
 
 def _moments(name: str) -> Column:
     value = F.col(name)
-    parts = F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")
-    return F.struct(*parts).alias(f"{name}_norm")
+    return F.struct(
+        F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")
+    ).alias(f"{name}_norm")
 
 
 def _deviation(name: str) -> Column:

@@ -56,9 +56,10 @@ def backtest(sales: DataFrame, horizon: DateRange) -> DataFrame:
     """The forecast beside the ``actual`` sales and a ``baseline`` that repeats the last week."""
     last_week = DateRange(horizon.first - timedelta(7), horizon.first - timedelta(1))
     baseline = _with_calendar(sales.where(last_week.holds(F.col("day"))))
+    baseline = baseline.selectExpr("market", "week_day", "sales AS baseline")
     return (
         _with_calendar(forecast_sales(sales, horizon))
-        .join(baseline.selectExpr("market", "week_day", "sales AS baseline"), ["market", "week_day"], "left")
+        .join(baseline, ["market", "week_day"], "left")
         .join(sales.withColumnRenamed("sales", "actual"), ["market", "day"], "left")
         .select(
             "market",
@@ -73,7 +74,8 @@ def _capped_history(sales: DataFrame, cutoff: date) -> DataFrame:
     """Every market's sales on every day since the shop opened. A window holds one market's days."""
     past = sales.where(F.col("day") < cutoff).withColumn("sales", F.col("sales").cast("double"))
     cap = F.percentile("sales", _CAP_QUANTILE).over(Window.partitionBy("market"))
-    opened = past.select("market").distinct().withColumn("opened", past.select(F.min("day")).scalar())
+    first_day = past.select(F.min("day")).scalar()
+    opened = past.select("market").distinct().withColumn("opened", first_day)
     days = every_day(F.col("opened"), F.lit(cutoff - timedelta(1)))
     grid = opened.select("market", F.explode(days).alias("day"))
     filled = grid.join(past.withColumn("sales", F.least("sales", cap)), ["market", "day"], "left")
@@ -87,7 +89,7 @@ def _season(history: DataFrame) -> DataFrame:
         for shift, weight in _SEASON_KERNEL.items()
     )
     weeks = history.groupBy("week").agg(F.sum("sales").alias("sales"), F.count("*").alias("days"))
-    smoothed = ratio(F.sum(F.col("weight") * F.col("sales")), F.sum(F.col("weight") * F.col("days")))
+    smoothed = ratio(F.expr("sum(weight * sales)"), F.expr("sum(weight * days)"))
     return (
         weeks.select("*", F.inline(F.array(*neighbours)))
         .groupBy(F.pmod(F.col("week") + F.col("shift"), F.lit(_WEEKS_PER_YEAR)).alias("week"))

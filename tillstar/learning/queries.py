@@ -1,4 +1,4 @@
-"""The models, fitted to a folder of extracts. Each takes ``(spark, data_dir)``."""
+"""The models, fitted to a warehouse or to raw extracts. Each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.calendar import DateRange
 from tillstar.learning import anomalies, elasticity, forecast, repeat, segments
-from tillstar.sources.extracts import Extracts
+from tillstar.shop import open_shop
 
 HELD_OUT_WEEKS = DateRange(date(2011, 10, 1), date(2011, 10, 28))
 
@@ -17,26 +17,26 @@ def forecast_daily_revenue(
     spark: SparkSession, data_dir: str, horizon: DateRange = HELD_OUT_WEEKS
 ) -> DataFrame:
     """Daily GBP sales per market, forecast from earlier days, beside what really happened."""
-    return forecast.backtest(forecast.daily_sales(Extracts(spark, data_dir).lines()), horizon)
+    return forecast.backtest(forecast.daily_sales(open_shop(spark, data_dir).lines()), horizon)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, how the quantity on a line responds to its unit price."""
-    return elasticity.elasticities(Extracts(spark, data_dir).lines())
+    return elasticity.elasticities(open_shop(spark, data_dir).lines())
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of customers by recency, frequency and spend."""
-    return segments.segments(Extracts(spark, data_dir).lines())
+    return segments.segments(open_shop(spark, data_dir).lines())
 
 
 def repeat_purchase_scores(
     spark: SparkSession, data_dir: str, cutoff: date = date(2011, 9, 10)
 ) -> DataFrame:
     """Each customer's chance of buying in the ninety days from ``cutoff``, and whether they did."""
-    return repeat.repeat_scores(Extracts(spark, data_dir).lines(), cutoff)
+    return repeat.repeat_scores(open_shop(spark, data_dir).lines(), cutoff)
 
 
 def unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice, scored by how unusual it is for its products and its customer."""
-    return anomalies.invoice_scores(Extracts(spark, data_dir).lines())
+    return anomalies.invoice_scores(open_shop(spark, data_dir).lines())

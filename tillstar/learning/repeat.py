@@ -23,7 +23,7 @@ _YEAR = timedelta(364)
 def repeat_scores(lines: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """Per customer who bought before ``cutoff``: a ``score`` for buying within the horizon.
 
-    ``bought_again`` is the true outcome, for evaluation; nothing from the cutoff on affects a score.
+    ``bought_again`` is the true outcome, for evaluation. No later line affects a score.
     """
     horizon = timedelta(horizon_days)
     past = {cutoff - horizon, cutoff - 2 * horizon, cutoff - max(_YEAR, horizon)}
@@ -35,7 +35,8 @@ def repeat_scores(lines: DataFrame, cutoff: date, horizon_days: int = 90) -> Dat
     examples, repeats = training.select(F.count("*"), F.count_if("bought_again")).first()
     if 0 < repeats < examples:
         model = LogisticRegression(regParam=0.005, maxIter=40, tol=1e-5).fit(training)
-        scored = model.transform(current).withColumn("score", vector_to_array(F.col("probability"))[1])
+        chance = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(current).withColumn("score", chance)
     else:
         scored = current.withColumn("score", F.lit((repeats + 1) / (examples + 2)))
     return scored.select("customer_id", "recency_days", "bought_again", "score")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import epoch_seconds, is_one_of, month_of
+from tillstar.functions.calendar import epoch_seconds, is_one_of, midnight, month_of
 from tillstar.functions.money import PRICE, line_amount
 from tillstar.functions.text import read_decimal, read_integer, read_time
 from tillstar.model.rules import Field, RowRules, text_field
@@ -65,6 +65,11 @@ def purchases(lines: DataFrame, *having: str) -> DataFrame:
     return sold
 
 
+def billed_between(start: date, end: date, moment: str = "invoice_date") -> Column:
+    """True from ``start`` until before ``end``, in a form that a Parquet scan can skip files by."""
+    return (F.col(moment) >= midnight(F.lit(start))) & (F.col(moment) < midnight(F.lit(end)))
+
+
 def possibly_billed_between(staged: DataFrame, start: date, end: date) -> DataFrame:
     """Drop staged lines that cannot fall in ``[start, end)``, without parsing them.
 
@@ -77,7 +82,7 @@ def possibly_billed_between(staged: DataFrame, start: date, end: date) -> DataFr
 
 
 def possibly_billed_on(staged: DataFrame, days: Collection[date]) -> DataFrame:
-    """Drop staged lines whose time does not start with one of ``days``, without parsing the rest."""
+    """Drop staged lines whose time starts with none of ``days``, without parsing the rest."""
     return staged.where(is_one_of("try_cast(left(ltrim(invoice_date), 10) AS date)", days))
 
 

@@ -47,7 +47,7 @@ def distinct_rates(staged: DataFrame) -> DataFrame:
 
 
 def winning_corrections(resent: DataFrame) -> DataFrame:
-    """One re-sent rate per key: the latest delivery, then the greatest value, then the last date."""
+    """One re-sent rate per key, by latest delivery, then greatest value, then latest date."""
     preference = Window.partitionBy(*RATE_KEY).orderBy(
         F.desc("delivery_id"), F.desc_nulls_last("rates"), F.desc("date")
     )

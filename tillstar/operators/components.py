@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not graph.isEmpty():
         merges.append(_merge_targets(graph, seed=len(merges)))
-        graph = materialize(_simple(_renamed(_renamed(graph, "a", merges[-1]), "b", merges[-1])), "graph")
+        contracted = _renamed(_renamed(graph, "a", merges[-1]), "b", merges[-1])
+        graph = materialize(_simple(contracted), "graph")
     for merged in reversed(merges):
         labels = _renamed(merged, "component", labels)
     return labels
@@ -32,11 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
     """Point each node at the least of itself and its neighbours, then follow two more pointers."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
+    ends = [F.expr(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)") for end in "ab"]
     offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     nearest = offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
     nearest = materialize(nearest, "pointers")
-    return materialize(_renamed(_renamed(nearest, "component", nearest), "component", nearest), "merges")
+    followed = _renamed(_renamed(nearest, "component", nearest), "component", nearest)
+    return materialize(followed, "merges")
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

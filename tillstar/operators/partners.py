@@ -95,16 +95,15 @@ def _within_reach(near: DataFrame, standing: DataFrame) -> DataFrame:
 def _chunked_counts(counted: DataFrame, members: DataFrame, chunk_size: int) -> DataFrame:
     """One row per counted item and basket mate. Chunks spread one basket over many tasks."""
     chunk_count = F.ceil(F.col("size") / chunk_size)
-    mates = members.select(
-        "basket", F.pmod(F.xxhash64("item"), chunk_count).alias("chunk"), F.col("item").alias("other")
-    )
+    own_chunk = F.pmod(F.xxhash64("item"), chunk_count).alias("chunk")
+    mates = members.select("basket", own_chunk, F.col("item").alias("other"))
     every_chunk = F.explode(F.sequence(F.lit(0), chunk_count - 1)).alias("chunk")
     requests = counted.select("basket", "item", every_chunk).repartition("basket", "chunk")
     return requests.join(mates, ["basket", "chunk"]).select(*_PAIR, F.lit(1).alias("shared"))
 
 
 def _least_items(asking: DataFrame, members: DataFrame, limit: int) -> DataFrame:
-    """Enter a basket's least items as contenders; one more than the limit, as one may be the asker."""
+    """Enter a basket's least items as contenders; one spare, as one of them may be the asker."""
     least = top_per_group(members, ["basket"], ["item"], limit + 1)
     entered = asking.join(least.select("basket", F.col("item").alias("other")), "basket")
     return entered.select(*_PAIR, F.lit(0).alias("shared"))

@@ -17,6 +17,6 @@ def plain_sql(query: Callable) -> str | None:
 
 
 def with_terms(statement: str) -> str:
-    """Put the shared definitions, such as ``lines``, ``rates`` and ``facts``, before a statement."""
+    """Put the shared definitions, such as ``lines`` and ``facts``, before a statement."""
     terms = (files("tillstar.model") / "sql" / "terms.sql").read_text("utf-8")
     return f"{terms}SELECT * FROM (\n{statement}\n)"

@@ -17,7 +17,7 @@ from tillstar.sources.extracts import Extracts
 from tillstar.sources.responses import parse_responses, rate_rows
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.dimensions import merge_dates, replace_countries, replace_rates
-from tillstar.warehouse.facts import append_facts, replace_facts
+from tillstar.warehouse.facts import append_facts, forget_deliveries, replace_facts
 from tillstar.warehouse.store import Warehouse
 
 
@@ -35,7 +35,9 @@ def load_everything(
         lambda: LineBatch.of(feed.lines),
         lambda: load_lookups(warehouse, feed, extracted_at),
     )
-    replace_lines(warehouse, batch, batch.dates if dates is None else dates, extracted_at)
+    dates = batch.dates if dates is None else dates
+    forget_deliveries(warehouse, dates)
+    replace_lines(warehouse, batch, dates, extracted_at)
     return batch
 
 

@@ -6,31 +6,31 @@ late lines then lie in their own month, and a range skips other months' folders
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import month_of
+from tillstar.functions.calendar import month_of, next_month
 from tillstar.functions.money import total
-from tillstar.tables import Spread, Table, TableSpec
-from tillstar.warehouse.schema import FACT_TRANSACTION
+from tillstar.model.lines import billed_between
 from tillstar.warehouse.store import Warehouse
 
-# The id ends the sort order so that even one very busy second can be split between files.
-FACT_BY_MONTH = TableSpec(
-    "fact_by_month",
-    f"{FACT_TRANSACTION.columns}, month date",
-    partition_by=("month",),
-    sort_by=("date_id", "id"),
-    spread=Spread.BY_RANGE,
-)
 
+def compact_facts(warehouse: Warehouse, months: Collection[date] | None = None) -> None:
+    """Rewrite the stored facts by month, keeping their ids and values.
 
-def compact_facts(warehouse: Warehouse) -> Table:
-    """Rewrite all stored facts by month, keeping their ids and values."""
-    monthly = warehouse.table(FACT_BY_MONTH)
+    ``months`` names the first dates of the months to bring up to date; by default all are.
+    """
     daily = warehouse.fact_transaction.read()
-    monthly.replace(daily.withColumn("month", month_of(F.col("invoice_date"))))
-    return monthly
+    if months is not None:
+        ranges = (billed_between(first, next_month(first)) for first in months)
+        daily = daily.where(reduce(or_, ranges, F.lit(False)))
+    monthly = daily.withColumn("month", month_of(F.col("invoice_date")))
+    warehouse.fact_by_month.replace(monthly, only=months)
 
 
 def audit_compaction(warehouse: Warehouse) -> DataFrame:
@@ -41,8 +41,7 @@ def audit_compaction(warehouse: Warehouse) -> DataFrame:
     # A file has a bounded number of rows, so it can be a window.
     in_file = Window.partitionBy("file").orderBy("row_in_file")
     rewritten = (
-        warehouse.table(FACT_BY_MONTH)
-        .read()
+        warehouse.fact_by_month.read()
         .select(
             "id",
             "month",

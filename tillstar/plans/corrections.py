@@ -13,7 +13,7 @@ from tillstar.model.lines import latest_deliveries
 from tillstar.plans.bulk import replace_lines
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.dimensions import merge_rates, replace_countries
-from tillstar.warehouse.facts import link_missing_rates, rekey_facts
+from tillstar.warehouse.facts import rekey_facts, relink_rates
 from tillstar.warehouse.store import Warehouse
 
 
@@ -38,7 +38,7 @@ def apply_rate_corrections(warehouse: Warehouse, resent: DataFrame) -> DataFrame
     Facts hold a rate's id and not its value, so a changed rate rewrites no fact.
     """
     winners = merge_rates(warehouse, resent, utc_now())
-    link_missing_rates(warehouse)
+    relink_rates(warehouse)
     return winners
 
 

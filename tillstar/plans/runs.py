@@ -25,7 +25,7 @@ from tillstar.plans.outcomes import Sightings, date_outcomes
 from tillstar.session import concurrently, materialize
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.dimensions import merge_dates, replace_countries, replace_rates
-from tillstar.warehouse.facts import replace_facts
+from tillstar.warehouse.facts import forget_deliveries, replace_facts
 from tillstar.warehouse.staging import Staging
 from tillstar.warehouse.store import Warehouse, stamped
 
@@ -90,6 +90,7 @@ class LoadRun:
         self._steps(
             lambda: merge_dates(warehouse, accepted, stamp),
             lambda: warehouse.quarantined_lines.replace(batch.bad_lines(), only=present),
+            lambda: forget_deliveries(warehouse, accepted.dates),
         )
         self.retry(lambda: replace_facts(warehouse, accepted, accepted.dates, stamp))
         seen = Sightings(dates, present, accepted.dates, rate_dates, feed.countries is not None)

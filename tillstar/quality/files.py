@@ -39,8 +39,8 @@ def volumes(
 def whole_copies(lines: DataFrame, min_lines: int = 3) -> DataFrame:
     """Files that hold the same content ``times_copied`` times, and what the extra copies add.
 
-    Honest repeats of a line are copied along with the rest, so every line's count must be a multiple
-    of the least one. With fewer than ``min_lines`` distinct lines that could well be chance.
+    Honest repeats of a line are copied along with the rest, so every line's count is a multiple of
+    the least one. With fewer than ``min_lines`` distinct lines that could well be chance.
     """
     repeats = lines.groupBy("file_date", *LINE.names, "amount").agg(F.count("*").alias("copies"))
     by_copies = repeats.groupBy("file_date", "copies").agg(

@@ -38,9 +38,9 @@ def require_passed(checks: DataFrame) -> None:
     """Raise an error that names every failed table and date, if there is one."""
     failed = checks.where("status = 'failed'").groupBy("table_name")
     dates = F.array_join(F.sort_array(F.collect_list("run_date")).cast("array<string>"), ", ")
-    faults = [f"{table} got no rows on {days}" for table, days in sorted(failed.agg(dates).collect())]
+    faults = sorted(failed.agg(dates).collect())
     if faults:
-        raise DataQualityError("; ".join(faults))
+        raise DataQualityError("; ".join(f"{name} got no rows on {days}" for name, days in faults))
 
 
 def prospective_figures(extracts: Extracts, dates: DateRange) -> DataFrame:

@@ -30,7 +30,9 @@ def repeated_keys(rows: DataFrame, table_name: str, key: Column) -> DataFrame:
     """The non-null values of ``key`` that more than one row has, as text, with their ``copies``."""
     counted = rows.groupBy(key.alias("key")).agg(F.count("*").alias("copies"))
     return counted.where(F.col("key").isNotNull() & (F.col("copies") > 1)).select(
-        F.lit(table_name).alias("table_name"), F.col("key").cast("string").alias("key_value"), "copies"
+        F.lit(table_name).alias("table_name"),
+        F.col("key").cast("string").alias("key_value"),
+        "copies",
     )
 
 
@@ -59,7 +61,8 @@ def foreign_key_counts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) ->
         DataFrame.unionByName,
         (rows.select(F.lit(name).alias("key_name"), "id") for name, rows in dimensions.items()),
     )
-    joined = used.join(known.distinct().withColumn("found", F.lit(True)), ["key_name", "id"], "left")
+    known = known.distinct().withColumn("found", F.lit(True))
+    joined = used.join(known, ["key_name", "id"], "left")
     is_null, is_found = F.col("id").isNull(), F.col("found").isNotNull()
     kinds = {"null_keys": is_null, "orphans": ~is_null & ~is_found, "matched": is_found}
     return joined.groupBy("month", "key_name").agg(

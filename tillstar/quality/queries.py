@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.calendar import DateRange
 from tillstar.model.countries import country_dimension
 from tillstar.plans.bulk import loaded_warehouse
-from tillstar.quality import files, has_rows, keys, lines, lookups
+from tillstar.quality import files, has_rows, invoices, keys, lines, lookups
 from tillstar.session import materialize
 from tillstar.sources.extracts import HISTORY, Extracts
 from tillstar.warehouse.batches import quarantine_rows
@@ -37,7 +37,7 @@ def check_file_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily files that were staged more than once as a whole, and the revenue that this adds."""
+    """The daily files that were staged more than once as a whole, and the revenue this adds."""
     return files.whole_copies(Extracts(spark, data_dir).lines())
 
 
@@ -81,6 +81,16 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.misfiled_lines(Extracts(spark, data_dir).lines())
 
 
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of invoice numbers that no daily file brought."""
+    return invoices.number_gaps(Extracts(spark, data_dir).transaction_lines())
+
+
+def inconsistent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose lines disagree on customer, market or day, or have the wrong sign."""
+    return invoices.contradictions(Extracts(spark, data_dir).lines())
+
+
 def diff_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each re-sent daily file would add and remove."""
     extracts = Extracts(spark, data_dir)

@@ -23,8 +23,8 @@ CUSTOMERS = TableSpec(
 def activity(lines: DataFrame) -> DataFrame:
     """Lines summed per customer, market and invoice; ``count`` is that of the purchases."""
     sold = is_purchase()
-    parts = lines.groupBy("customer_id", "market", F.when(sold, F.col("invoice_id")).alias("invoice"))
-    summed = parts.agg(
+    invoice = F.when(sold, F.col("invoice_id")).alias("invoice")
+    summed = lines.groupBy("customer_id", "market", invoice).agg(
         F.count_if(sold).alias("count"),
         F.min(F.when(sold, F.col("day"))).alias("first_day"),
         F.max(F.when(sold, F.col("day"))).alias("last_day"),

@@ -116,7 +116,8 @@ def families(lines: DataFrame) -> DataFrame:
     sales = purchases(lines, "stock_code").groupBy("stock_code", "description")
     sales = materialize(sales.agg(F.sum("amount").alias("amount")), "titles")
     titled = sales.where(F.col("description").isNotNull())
-    anchors = materialize(titled.groupBy("description").agg(F.min("stock_code").alias("b")), "anchors")
+    anchors = titled.groupBy("description").agg(F.min("stock_code").alias("b"))
+    anchors = materialize(anchors, "anchors")
     links = titled.join(anchors, "description").select(F.col("stock_code").alias("a"), "b")
     members = (
         sales.groupBy("stock_code")

@@ -1,4 +1,4 @@
-"""The reports, computed straight from a folder of extracts. Each takes ``(spark, data_dir)``."""
+"""The reports, on a warehouse or on raw extracts. Each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
@@ -11,166 +11,175 @@ from tillstar.model.lines import possibly_billed_between
 from tillstar.plans.bulk import loaded_warehouse
 from tillstar.reports import customers, products, rates, revenue, sketches, transactions
 from tillstar.session import scratch_location
+from tillstar.shop import open_shop
 from tillstar.sources.extracts import HISTORY, Extracts
 from tillstar.tables import Table, TableSpec
+from tillstar.warehouse.store import Warehouse
 
 
 def multi_currency_report(
     spark: SparkSession, data_dir: str, start: date = date(2010, 1, 1), end: date = date(2010, 2, 1)
 ) -> DataFrame:
     """Invoice lines from ``start`` until before ``end``, in GBP and in the local currency."""
-    extracts = Extracts(spark, data_dir)
-    candidates = possibly_billed_between(extracts.transaction_lines(), start, end)
-    return transactions.transaction_report(extracts.facts_of(candidates), start, end)
+    shop = open_shop(spark, data_dir)
+    if isinstance(shop, Warehouse):
+        return transactions.warehouse_report(shop, start, end)
+    candidates = possibly_billed_between(shop.transaction_lines(), start, end)
+    return transactions.transaction_report(shop.facts_of(candidates), start, end)
 
 
 def warehouse_currency_report(
     spark: SparkSession, data_dir: str, start: date = date(2010, 1, 1), end: date = date(2010, 2, 1)
 ) -> DataFrame:
-    """Load everything, then run the same report on the stored tables, with the stored fact ids."""
+    """Load raw extracts, then run the same report on the stored tables, with their fact ids."""
     return transactions.warehouse_report(loaded_warehouse(Extracts(spark, data_dir)), start, end)
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines rolled up to invoices, in GBP and in each local currency."""
-    return transactions.invoices(Extracts(spark, data_dir).facts())
+    return transactions.invoices(open_shop(spark, data_dir).facts())
 
 
 def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return with the purchase that it most likely reverses, and the exchange difference."""
-    extracts = Extracts(spark, data_dir)
-    return transactions.matched_returns(extracts.facts(), extracts.lines(), extracts.rates())
+    shop = open_shop(spark, data_dir)
+    return transactions.matched_returns(shop.returns(), shop.lines(), shop.rates())
 
 
 def revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per currency by year, month, week, day and hour."""
-    return revenue.by_period(Extracts(spark, data_dir).facts())
+    return revenue.by_period(open_shop(spark, data_dir).facts())
 
 
 def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per currency and month, with yearly, per-currency and grand totals."""
-    return revenue.by_currency(Extracts(spark, data_dir).facts())
+    return revenue.by_currency(open_shop(spark, data_dir).facts())
 
 
 def revenue_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """GBP sales per market, day of the week and hour."""
-    return revenue.by_weekday_and_hour(Extracts(spark, data_dir).lines())
+    return revenue.by_weekday_and_hour(open_shop(spark, data_dir).lines())
 
 
 def net_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly gross sales, returns and ranked net revenue per market."""
-    return revenue.net_by_market(Extracts(spark, data_dir).lines())
+    return revenue.net_by_market(open_shop(spark, data_dir).lines())
 
 
 def round_minor_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local totals in each currency's own decimal places, against those in two."""
-    return revenue.in_minor_units(Extracts(spark, data_dir).facts())
+    return revenue.in_minor_units(open_shop(spark, data_dir).facts())
 
 
 def revenue_in_reporting_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole shop's monthly revenue, stated in every quoted currency."""
-    extracts = Extracts(spark, data_dir)
-    return revenue.in_every_currency(extracts.lines(), extracts.rates())
+    shop = open_shop(spark, data_dir)
+    return revenue.in_every_currency(shop.lines(), shop.rates())
 
 
 def constant_currency_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year growth per currency, split into sales and exchange rates."""
-    return revenue.growth_at_constant_rates(Extracts(spark, data_dir).facts())
+    return revenue.growth_at_constant_rates(open_shop(spark, data_dir).facts())
 
 
 def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series per currency with trailing and year-to-date totals."""
-    return revenue.rolling(Extracts(spark, data_dir).facts())
+    return revenue.rolling(open_shop(spark, data_dir).facts())
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's GBP revenue as it stood at its close, and as late lines changed it since."""
-    return revenue.restatements(Extracts(spark, data_dir).lines())
+    return revenue.restatements(open_shop(spark, data_dir).lines())
+
+
+def revenue_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's growth on the year before, split into volume, price, new and lost products."""
+    return revenue.growth_bridge(open_shop(spark, data_dir).lines())
 
 
 def report_last_known_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts without a usable rate for their day, priced at the latest earlier one."""
-    extracts = Extracts(spark, data_dir)
-    return rates.priced_at_last_known_rate(extracts.unpriced_facts(), extracts.rates())
+    shop = open_shop(spark, data_dir)
+    return rates.priced_at_last_known_rate(shop.unpriced_facts(), shop.rates())
 
 
 def fx_rate_gaps(spark: SparkSession, data_dir: str, dates: DateRange = HISTORY) -> DataFrame:
     """Stretches of dates on which a needed currency has no rate, and the sales in them."""
-    extracts = Extracts(spark, data_dir)
-    return rates.gaps(extracts.unpriced_facts(), extracts.rates(), dates)
+    shop = open_shop(spark, data_dir)
+    return rates.gaps(shop.unpriced_facts(), shop.rates(), dates)
 
 
 def fx_rate_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates that moved by more than ten percent, and the sales priced at them."""
-    extracts = Extracts(spark, data_dir)
-    return rates.jumps(extracts.unpriced_facts(), extracts.rates())
+    shop = open_shop(spark, data_dir)
+    return rates.jumps(shop.unpriced_facts(), shop.rates())
 
 
 def monthly_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening, closing, mean and sales-weighted rates per currency and month."""
-    extracts = Extracts(spark, data_dir)
-    return rates.monthly_summary(extracts.unpriced_facts(), extracts.rates())
+    shop = open_shop(spark, data_dir)
+    return rates.monthly_summary(shop.unpriced_facts(), shop.rates())
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest net revenue in each market and month."""
-    return products.best_sellers(Extracts(spark, data_dir).lines())
+    return products.best_sellers(open_shop(spark, data_dir).lines())
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a product table: usual title, median price, sales and returns."""
-    return _stored(products.catalogue(Extracts(spark, data_dir).lines()), products.PRODUCTS)
+    return _stored(products.catalogue(open_shop(spark, data_dir).lines()), products.PRODUCTS)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated periods of each product's usual unit price."""
-    return products.price_periods(Extracts(spark, data_dir).lines())
+    return products.price_periods(open_shop(spark, data_dir).lines())
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes grouped through shared titles, with the revenue of each family."""
-    return products.families(Extracts(spark, data_dir).lines())
+    return products.families(open_shop(spark, data_dir).lines())
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five others most often bought on the same invoice."""
-    return products.companions(Extracts(spark, data_dir).lines())
+    return products.companions(open_shop(spark, data_dir).lines())
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products on at least 0.2% of the invoices and on at least ten."""
-    return products.frequent_combinations(Extracts(spark, data_dir).lines())
+    return products.frequent_combinations(open_shop(spark, data_dir).lines())
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a customer table: recency, frequency, spend and rank."""
-    return _stored(customers.value_table(Extracts(spark, data_dir).lines()), customers.CUSTOMERS)
+    return _stored(customers.value_table(open_shop(spark, data_dir).lines()), customers.CUSTOMERS)
 
 
 def customer_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's invoices with their running net spend."""
-    return customers.statements(Extracts(spark, data_dir).lines())
+    return customers.statements(open_shop(spark, data_dir).lines())
 
 
 def customer_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and retention of customers grouped by the month of their first purchase."""
-    return customers.cohorts(Extracts(spark, data_dir).lines())
+    return customers.cohorts(open_shop(spark, data_dir).lines())
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, and estimate distinct buyers and invoices from them alone."""
-    daily = sketches.daily_sketches(Extracts(spark, data_dir).lines())
+    daily = sketches.daily_sketches(open_shop(spark, data_dir).lines())
     return sketches.active_customers(_stored(daily, sketches.DAILY_SKETCHES))
 
 
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and upper percentiles of invoice value per currency and month."""
-    return sketches.invoice_quantiles(Extracts(spark, data_dir).facts())
+    return sketches.invoice_quantiles(open_shop(spark, data_dir).facts())
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with about half a percent or more of each year's lines."""
-    return sketches.frequent_products(Extracts(spark, data_dir).lines())
+    return sketches.frequent_products(open_shop(spark, data_dir).lines())
 
 
 def _stored(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -51,11 +51,12 @@ def priced_at_last_known_rate(facts: DataFrame, rates: DataFrame) -> DataFrame:
 def gaps(facts: DataFrame, rates: DataFrame, dates: DateRange) -> DataFrame:
     """Stretches of dates without a usable rate for a currency in use, and the sales in them."""
     sales = materialize(_daily_sales(facts), "daily-sales")
-    needed = sales.select("exchange").distinct().withColumn("file_date", F.explode(dates.as_array()))
+    needed = sales.select("exchange").distinct()
     # Along consecutive dates, a date less its position stays the same.
     position = F.row_number().over(Window.partitionBy("exchange").orderBy("file_date"))
     return (
-        needed.join(quoted_rates(rates), RATE_KEY, "left_anti")
+        needed.withColumn("file_date", F.explode(dates.as_array()))
+        .join(quoted_rates(rates), RATE_KEY, "left_anti")
         .join(sales, RATE_KEY, "left")
         .withColumn("stretch", F.date_sub("file_date", position))
         .groupBy(F.col("exchange").alias("alpha_code"), "stretch")

@@ -59,7 +59,7 @@ def by_currency(facts: DataFrame) -> DataFrame:
         .groupBy(*levels, "invoice_id")
         .agg(F.count("*").alias("fact_rows"), *_money_totals())
     )
-    # A rollup of nothing has no grand total, so a row of nulls, which adds nothing, always joins in.
+    # A rollup of no rows has no grand total, so a row of nulls, which adds nothing, joins in.
     nothing = facts.sparkSession.range(1, numPartitions=1).select()
     level = (
         F.when(F.grouping("local_currency") == 1, "all")
@@ -85,10 +85,13 @@ def by_currency(facts: DataFrame) -> DataFrame:
 
 def by_weekday_and_hour(lines: DataFrame) -> DataFrame:
     """When each market buys: its purchases per day of the week and hour, and their share."""
-    slot = week_day(F.col("day")).alias("week_day"), F.hour("invoice_date").cast("smallint").alias("hour")
+    hour = F.hour("invoice_date").cast("smallint").alias("hour")
+    # Two distinct counts make Spark triple its input, so lines are summed per invoice first.
     slots = (
         purchases(lines)
-        .groupBy("market", *slot)
+        .groupBy("market", "day", hour, "invoice_id")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy("market", week_day(F.col("day")).alias("week_day"), "hour")
         .agg(
             F.count_distinct("invoice_id").alias("invoices"),
             F.count_distinct("day").alias("trading_days"),
@@ -142,8 +145,9 @@ def in_every_currency(lines: DataFrame, rates: DataFrame) -> DataFrame:
 
     Nothing is rounded before the end, so days are converted rather than lines.
     """
+    summed = F.sum("amount").alias("amount")
     priced = lines.where(F.col("amount").isNotNull()).groupBy("month", "day")
-    days = materialize(priced.agg(F.count("*").alias("lines"), F.sum("amount").alias("amount")), "days")
+    days = materialize(priced.agg(F.count("*").alias("lines"), summed), "days")
     quoted = quoted_rates(rates).toDF("reporting_currency", "day", "rates")
     converted = (
         days.join(quoted, "day")
@@ -154,7 +158,7 @@ def in_every_currency(lines: DataFrame, rates: DataFrame) -> DataFrame:
             converted_total(F.col("amount"), F.col("rates")).alias("converted_total"),
         )
     )
-    months = days.groupBy("month").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
+    months = days.groupBy("month").agg(F.sum("lines").alias("lines"), summed)
     every_month = months.select(F.collect_list(F.struct("month", "lines", "amount"))).scalar()
     currencies = quoted.select("reporting_currency").distinct().withColumn("months", every_month)
     return (
@@ -195,6 +199,42 @@ def growth_at_constant_rates(facts: DataFrame) -> DataFrame:
     )
 
 
+def growth_bridge(lines: DataFrame) -> DataFrame:
+    """From a month's GBP sales a year before to its own, in four steps that add up exactly.
+
+    For a product sold in both months, ``volume_effect`` is its change in units at the earlier mean
+    price, in whole pence, and ``price_effect`` the rest. The others are new or lost products.
+    """
+    sales = purchases(lines).groupBy("stock_code", "month")
+    sales = sales.agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
+    is_prior = F.col("months_on") > 0
+    compared = (
+        sales.withColumn("months_on", F.explode(F.lit([0, 12])))
+        .groupBy("stock_code", F.add_months("month", "months_on").alias("month"))
+        .agg(
+            F.max(F.when(~is_prior, F.col("units"))).alias("units"),
+            F.max(F.when(~is_prior, F.col("amount"))).alias("amount"),
+            F.max(F.when(is_prior, F.col("units"))).alias("prior_units"),
+            F.max(F.when(is_prior, F.col("amount"))).alias("prior"),
+        )
+    )
+    amount, prior = F.col("amount"), F.col("prior")
+    scaled = (prior * 100).cast("decimal(38,0)") * (F.col("units") - F.col("prior_units"))
+    volume = ((scaled - scaled % F.col("prior_units")) / F.col("prior_units") / 100).cast(MONEY)
+    return (
+        compared.groupBy("month")
+        .agg(
+            total(prior).alias("prior_total"),
+            total(volume).alias("volume_effect"),
+            total(amount - prior - volume).alias("price_effect"),
+            total(F.when(prior.isNull(), amount)).alias("new_products"),
+            total(F.when(amount.isNull(), -prior)).alias("lost_products"),
+            total(amount).alias("base_total"),
+        )
+        .where("prior_total > 0 AND base_total > 0")
+    )
+
+
 def rolling(facts: DataFrame) -> DataFrame:
     """A gap-free daily series per currency, with 7-day, 28-day and year-to-date totals."""
     days = rated(facts).groupBy("local_currency", "day").agg(*_money_totals())

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of bounded size, where exact answers would shuffle every id."""
+"""Estimates from small mergeable summaries, where exact answers would shuffle every id."""
 
 from __future__ import annotations
 
@@ -63,7 +63,8 @@ def invoice_quantiles(facts: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of local invoice value per currency and month."""
     group = ["local_currency", "month"]
     invoices = purchases(facts, "invoice_id", "rates").groupBy(*group, "invoice_id")
-    values = materialize(invoices.agg(total("local_amount").alias("value")).drop("invoice_id"), "values")
+    values = invoices.agg(total("local_amount").alias("value")).drop("invoice_id")
+    values = materialize(values, "values")
     rough = F.col("value").cast("double")
     marks = F.percentile_approx(rough, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     estimates = materialize(values.groupBy(*group).agg(marks.alias("marks")), "marks")

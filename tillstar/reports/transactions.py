@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import midnight
+from tillstar.functions.calendar import DateRange, months_of
 from tillstar.functions.money import BASE_CURRENCY, MONEY, convert, total, whole_total
 from tillstar.model.facts import rated
-from tillstar.model.lines import is_return, purchases
+from tillstar.model.lines import billed_between, purchases
 from tillstar.operators.ordered import join_as_of
 from tillstar.session import materialize
 from tillstar.warehouse.store import Warehouse
@@ -18,16 +18,23 @@ from tillstar.warehouse.store import Warehouse
 
 def transaction_report(facts: DataFrame, start: date, end: date) -> DataFrame:
     """The multi-currency report from ``start`` up to, but not including, ``end``."""
-    return report_lines(facts.where(_within("invoice_date", start, end)))
+    return report_lines(facts.where(billed_between(start, end)))
 
 
-def warehouse_report(warehouse: Warehouse, start: date, end: date) -> DataFrame:
+def warehouse_report(
+    warehouse: Warehouse, start: date, end: date, compacted: bool = False
+) -> DataFrame:
     """The same report from the stored star: facts that find both their time and their rate.
 
-    The range is put on ``dim_date`` as well, so both scans skip the files of other days.
+    The range is put on ``dim_date`` as well, so both scans skip the rows of other days. Any daily
+    file may hold a late line; the ``compacted`` copy spares opening those of other months.
     """
-    times = warehouse.dim_date.read().where(_within("date_time", start, end))
-    dated = warehouse.facts().join(times.selectExpr("id AS date_id"), "date_id", "left_semi")
+    if compacted:
+        facts = warehouse.compacted_facts(months_of(DateRange(start, end).dates()[:-1]))
+    else:
+        facts = warehouse.facts()
+    times = warehouse.dim_date.read().where(billed_between(start, end, "date_time"))
+    dated = facts.join(times.selectExpr("id AS date_id"), "date_id", "left_semi")
     return transaction_report(dated, start, end)
 
 
@@ -72,7 +79,7 @@ def invoices(facts: DataFrame) -> DataFrame:
     )
 
 
-def matched_returns(facts: DataFrame, lines: DataFrame, rates: DataFrame) -> DataFrame:
+def matched_returns(returns: DataFrame, lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Each return with the customer's last purchase of the product, and the exchange difference.
 
     The difference is what the refund is worth at its own day's rate, less what it would have been
@@ -81,7 +88,7 @@ def matched_returns(facts: DataFrame, lines: DataFrame, rates: DataFrame) -> Dat
     keys = ["customer_id", "stock_code"]
     described = ["invoice_id", *keys, "invoice_date", "quantity", "alpha_code"]
     refund = F.col("local_amount").alias("local_refund")
-    returns = materialize(facts.where(is_return()).select(*described, "amount", refund), "returns")
+    returns = materialize(returns.select(*described, "amount", refund), "returns")
     bought = purchases(lines).select(*keys, "invoice_date", "invoice_id")
     rates_then = rates.selectExpr("exchange AS alpha_code", "file_date AS purchase_day", "rates")
     return (
@@ -97,7 +104,3 @@ def matched_returns(facts: DataFrame, lines: DataFrame, rates: DataFrame) -> Dat
         )
         .withColumn("fx_difference", F.expr("local_refund - local_at_purchase").cast(MONEY))
     )
-
-
-def _within(moment: str, start: date, end: date) -> Column:
-    return (F.col(moment) >= midnight(F.lit(start))) & (F.col(moment) < midnight(F.lit(end)))

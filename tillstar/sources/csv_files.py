@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.model.rules import RowRules
+from tillstar.session import materialize
 
 # One header row; quotes enclose commas, line breaks and doubled quotes; a backslash is plain text;
 # spaces are data. Naming the line end stops the parser from rewriting breaks inside quotes.
@@ -47,6 +48,11 @@ def as_records(parsed: DataFrame, rules: RowRules) -> DataFrame:
     return rules.staged(parsed.where(~text.eqNullSafe("")).withColumns(fields))
 
 
+def read_once(records: DataFrame) -> DataFrame:
+    """A Parquet copy in evenly sized pieces, be it of a heap of tiny files or of one huge one."""
+    return materialize(records.hint("rebalance"), "records")
+
+
 def well_formed(records: DataFrame) -> DataFrame:
     return records.where(F.col("malformed_record").isNull()).drop("malformed_record")
 

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import DateRange, distinct_dates
 from tillstar.model.countries import COUNTRY, country_dimension
 from tillstar.model.facts import build_facts, with_country
-from tillstar.model.lines import LINE, good_lines
+from tillstar.model.lines import LINE, good_lines, is_return
 from tillstar.model.rates import rate_dimension
 from tillstar.sources.listing import daily_files
 from tillstar.sources.responses import RESPONSE_SCHEMA, current_responses, rate_rows
@@ -31,8 +32,8 @@ _RESENT_RATES_SCHEMA = (
 class Extracts:
     """The raw tables in ``location``, each at ``<name>.parquet`` and read with a declared schema.
 
-    ``lines``, ``countries``, ``rates`` and ``facts`` have the same columns as their namesakes on a
-    stored warehouse, so every report runs on either.
+    ``lines``, ``countries``, ``rates``, ``facts``, ``unpriced_facts`` and ``returns`` have the same
+    columns as their namesakes on a stored warehouse, so every report runs on either.
     """
 
     spark: SparkSession
@@ -81,6 +82,11 @@ class Extracts:
         """The facts with their country only, for jobs that have no use for the rate lookup."""
         return with_country(self.lines(), self.countries())
 
+    def returns(self) -> DataFrame:
+        """The facts that are returns. Lines without a minus sign are not even parsed."""
+        negative = self.transaction_lines().where(F.col("quantity").contains("-"))
+        return self.facts_of(negative).where(is_return())
+
     def facts_of(self, staged: DataFrame) -> DataFrame:
         """The facts that other staged lines give with these countries and rates."""
         return build_facts(good_lines(staged), self.countries(), self.rates())

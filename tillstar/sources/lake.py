@@ -53,8 +53,7 @@ class Lake:
         current = parsed.where("status = 'current'")
         unusable = parsed.where("status = 'unusable'")
         dates = distinct_dates(current, "request_date")
-        asked_for = F.col("file_date").cast("date")
-        rows = rate_rows(current).withColumns({"year": F.year(asked_for), "request_date": asked_for})
+        rows = rate_rows(current, "request_date").withColumn("year", F.year("request_date"))
         concurrently(
             self.spark,
             lambda: self.rate_files.replace(rows, only=dates),

@@ -31,7 +31,7 @@ def merge_dates(warehouse: Warehouse, batch: LineBatch, extracted_at: datetime)
     """Insert the invoice times that the date dimension lacks.
 
     Late lines bring known times again, and a second row for one would double report rows. Only the
-    stored times of the batch's days are compared, and the table's order lets the scan skip the rest.
+    stored times of the batch's days are compared; the table's order lets the scan skip the rest.
     """
     rows = stamped(date_dimension(batch.times), extracted_at)
     warehouse.dim_date.insert_missing(rows, ["id"], among=is_one_of("date", batch.days))

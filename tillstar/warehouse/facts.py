@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import date, datetime
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import dated_key, distinct_dates, number_in_key, numbers_by_date
+from tillstar.functions.calendar import (
+    dated_key,
+    distinct_dates,
+    is_one_of,
+    number_in_key,
+    numbers_by_date,
+)
 from tillstar.model.facts import build_facts
 from tillstar.model.lines import LINE, good_lines, with_derived_columns
 from tillstar.session import concurrently
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.store import Warehouse, stamped
 
-LINES_PER_SHARD = 2_000_000
+LINES_PER_SHARD = 25_000
+LINES_PER_TASK = 4_000_000
 
 
 def replace_facts(
@@ -61,19 +69,30 @@ def rekey_facts(warehouse: Warehouse) -> None:
     warehouse.fact_transaction.replace(number_facts(keyed, counts, free).withColumn("id", kept_id))
 
 
-def link_missing_rates(warehouse: Warehouse) -> list[date]:
-    """Point unrated facts at rates that have come since, rewriting only the file dates concerned."""
-    rates = warehouse.rates().selectExpr("exchange AS alpha_code", "file_date AS day", "id AS found")
-    key = ["alpha_code", "day"]
-    waiting = warehouse.facts().where(F.col("fx_rate_id").isNull()).join(rates, key, "left_semi")
-    dates = distinct_dates(waiting, "file_date")
-    looked_up = warehouse.facts(dates).join(rates, key, "left")
-    linked = looked_up.withColumn("fx_rate_id", F.coalesce("fx_rate_id", "found"))
+def relink_rates(warehouse: Warehouse) -> list[date]:
+    """Point facts at rates that have come since they were loaded, and away from those now gone.
+
+    Finding them reads four columns; only their file dates are rewritten, and those are returned.
+    """
+    rates = warehouse.rates().selectExpr("exchange AS alpha_code", "file_date AS day", "id AS due")
+
+    def looked_up(dates: Collection[date] | None) -> DataFrame:
+        return warehouse.unpriced_facts(dates).join(rates, ["alpha_code", "day"], "left")
+
+    dates = distinct_dates(looked_up(None).where("fx_rate_id IS DISTINCT FROM due"), "file_date")
     table = warehouse.fact_transaction
-    table.replace(linked.select(*table.schema.names).hint("rebalance", "file_date"), only=dates)
+    linked = looked_up(dates).withColumn("fx_rate_id", F.col("due")).select(*table.schema.names)
+    table.replace(linked.hint("rebalance", "file_date"), only=dates)
     return dates
 
 
+def forget_deliveries(warehouse: Warehouse, dates: Collection[date]) -> None:
+    """Note that ``dates`` go back to their first files, so re-sent ones can be applied again."""
+    deliveries = warehouse.deliveries
+    if deliveries.exists():
+        deliveries.replace_where(deliveries.no_rows(), is_one_of("file_date", dates))
+
+
 def number_facts(
     facts: DataFrame,
     line_counts: Mapping[date, int],
@@ -82,29 +101,39 @@ def number_facts(
 ) -> DataFrame:
     """Give each fact a unique ``id``, in the one shuffle that also lays the facts out for writing.
 
-    A file date is cut into as many shards as its ``line_counts`` entry calls for, so a peak day is
-    spread over many tasks while a quiet one stays one file. The shards take the date's numbers in
-    turns, starting at ``first_numbers``. Within a shard the order is that of the values, so a
-    retried task, or the same files loaded again, give the same ids.
+    A file date is cut into as many small shards as its ``line_counts`` entry calls for. The shards
+    take the date's numbers in turns, starting at ``first_numbers``. Within a shard the order is
+    that of the values, so a retried task gives the same ids.
+
+    Each task takes an equal run of consecutive shards. A peak day is thus spread over many tasks,
+    while a quiet one stays one file.
     """
     spark = facts.sparkSession
-    shards = {day: ceil(count / lines_per_shard) for day, count in line_counts.items()}
-    plan = numbers_by_date(spark, "file_date", shards, _shards=shards, _first=first_numbers or {})
-    tasks = max(
-        spark.sparkContext.defaultParallelism, ceil(sum(line_counts.values()) / lines_per_shard)
+    dates = sorted(line_counts)
+    *starts, all_lines = accumulate((line_counts[day] for day in dates), initial=0)
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(all_lines / LINES_PER_TASK))
+    plan = numbers_by_date(
+        spark,
+        "file_date",
+        dates,
+        _start=dict(zip(dates, starts)),
+        _shards={day: ceil(count / lines_per_shard) for day, count in line_counts.items()},
+        _first=first_numbers or {},
     )
+    shard, shards = F.col("_shard"), F.col("_shards")
     # Hashing the input split too spreads a line that is repeated millions of times.
-    scattered = F.pmod(F.xxhash64(*LINE.names, F.spark_partition_id()), F.col("_shards"))
-    order = Window.partitionBy("file_date", "_shard").orderBy("date_id", *LINE.names, "country_id")
-    turn = F.row_number().over(order) - 1
-    number = F.col("_first") + turn * F.col("_shards") + F.col("_shard")
+    scattered = F.pmod(F.xxhash64(*LINE.names, F.spark_partition_id()), shards)
+    task = (F.col("_start") + shard * lines_per_shard) / max(all_lines, 1) * tasks
+    in_shard = Window.partitionBy("file_date", "_task", shard)
+    turn = F.row_number().over(in_shard.orderBy("date_id", *LINE.names, "country_id")) - 1
     return (
         # One row per date: the calendar bounds this broadcast.
         facts.join(F.broadcast(plan), "file_date")
-        .withColumn("_shard", F.when(F.col("_shards") > 1, scattered).otherwise(0))
-        .repartition(tasks, "file_date", "_shard")
-        .withColumn("id", dated_key(F.col("file_date"), number))
-        .drop("_shards", "_first", "_shard")
+        .withColumn("_shard", F.when(shards > 1, scattered).otherwise(0))
+        .withColumn("_task", task.cast("int"))
+        .repartitionById(tasks, "_task")
+        .withColumn("id", dated_key(F.col("file_date"), F.col("_first") + turn * shards + shard))
+        .drop("_start", "_shards", "_first", "_shard", "_task")
     )
 
 

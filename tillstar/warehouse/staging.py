@@ -65,7 +65,7 @@ class Staging:
 
 
 def restage(table: Table, lines: DataFrame, run_date: date, delivered: Collection[date]) -> None:
-    """Reuse one staging table: empty it, then copy the run date's lines if its file was delivered."""
+    """Reuse one staging table: empty it, then copy the run date's lines if its file came."""
     table.truncate()
     if run_date in delivered:
         table.append(LINE.staged(lines.where(F.col("file_date") == run_date)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.folders import Folder
 from tillstar.functions.calendar import time_literal
 from tillstar.model.facts import local_amount
-from tillstar.model.lines import LINE, with_derived_columns
+from tillstar.model.lines import LINE, is_return, with_derived_columns
 from tillstar.session import concurrently, scratch_location
 from tillstar.sources.lake import Lake
 from tillstar.tables import Table, TableSpec
@@ -29,6 +29,7 @@ class Warehouse:
         self.dim_date = self.table(schema.DIM_DATE)
         self.dim_fx_rate = self.table(schema.DIM_FX_RATE)
         self.fact_transaction = self.table(schema.FACT_TRANSACTION)
+        self.fact_by_month = self.table(schema.FACT_BY_MONTH)
         self.quarantined_lines = self.table(schema.QUARANTINED_LINES)
         self.quarantined_countries = self.table(schema.QUARANTINED_COUNTRIES)
         self.quarantined_rates = self.table(schema.QUARANTINED_RATES)
@@ -46,6 +47,9 @@ class Warehouse:
     def model_tables(self) -> tuple[Table, ...]:
         return self.dim_country, self.dim_date, self.dim_fx_rate, self.fact_transaction
 
+    def exists(self) -> bool:
+        return self.fact_transaction.exists()
+
     def create(self) -> Warehouse:
         """Create the model tables that are absent."""
         for table in self.model_tables():
@@ -83,14 +87,28 @@ class Warehouse:
 
     def facts(self, file_dates: Collection[date] | None = None) -> DataFrame:
         """The stored facts, with their keys followed into the country and rate dimensions."""
+        return self._with_rate(self.unpriced_facts(file_dates))
+
+    def unpriced_facts(self, file_dates: Collection[date] | None = None) -> DataFrame:
+        """The facts with their country only, for jobs that have no use for the rate lookup."""
+        return self._with_country(self.fact_transaction.read(file_dates))
+
+    def returns(self) -> DataFrame:
+        return self.facts().where(is_return())
+
+    def compacted_facts(self, months: Collection[date] | None = None) -> DataFrame:
+        """Like :meth:`facts`, from the monthly copy as the last compaction left it."""
+        if not self.fact_by_month.exists():
+            raise FileNotFoundError(f"The facts in {self.folder.path} were never compacted.")
+        return self._with_rate(self._with_country(self.fact_by_month.read(months)))
+
+    def _with_country(self, stored: DataFrame) -> DataFrame:
         countries = self.countries().selectExpr("id AS country_id", "alpha_code", "minor_unit")
+        return with_derived_columns(stored).join(countries, "country_id", "left")
+
+    def _with_rate(self, facts: DataFrame) -> DataFrame:
         rates = self.rates().selectExpr("id AS fx_rate_id", "exchange AS local_currency", "rates")
-        return (
-            with_derived_columns(self.fact_transaction.read(file_dates))
-            .join(countries, "country_id", "left")
-            .join(rates, "fx_rate_id", "left")
-            .select("*", local_amount())
-        )
+        return facts.join(rates, "fx_rate_id", "left").select("*", local_amount())
 
 
 def _as_rates(stored: DataFrame) -> DataFrame:
