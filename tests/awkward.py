@@ -1,4 +1,4 @@
-"""Awkward rows for every raw table. They are made up for the tests, and many are corrupt on purpose.
+"""Awkward rows for every raw table, made up for the tests. Many are corrupt on purpose.
 
 Values come from short lists, so that ties, repeats and collisions between tables are common.
 """

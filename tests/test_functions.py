@@ -34,7 +34,8 @@ def test_integers(spark):
     readable = {"036": 36, " +7 ": 7, "-0": 0, "-32768": -32768, "0" * 60 + "1": 1}
     unreadable = ["32768", "12.0", "1e2", "\t1", "1\n", "+", "1 1", "\N{FULLWIDTH DIGIT ONE}", ""]
     expected = readable | dict.fromkeys(unreadable)
-    assert read_each(spark, lambda value: text.read_integer(value, "smallint"), expected) == expected
+    found = read_each(spark, lambda value: text.read_integer(value, "smallint"), expected)
+    assert found == expected
 
 
 def test_decimals_round_half_away_from_zero_and_must_then_fit(spark):
@@ -68,7 +69,7 @@ def test_times_are_real_and_have_no_zone(spark):
     unreadable = ["2010-02-30", "2010-1-1", "2010-01", "0000-01-01", "1/12/2009 07:45", "now"]
     unreadable += [
         f"2010-01-01{rest}"
-        for rest in (" 24:00", " 10:60", " 23:59:60", " 10", "T", "  10:00", " 10:00Z", " 1:00:00.5")
+        for rest in " 24:00| 10:60| 23:59:60| 10|T|  10:00| 10:00Z| 1:00:00.5".split("|")
     ]
     expected = readable | dict.fromkeys(unreadable)
     assert read_each(spark, text.read_time, expected) == expected

@@ -80,7 +80,8 @@ def test_a_line_gives_a_fact_per_currency_at_the_rate_of_its_own_day(spark):
         line(TUESDAY, invoice_id="late", invoice_date=str(MONDAY)),
         line(WEDNESDAY, invoice_id="unquoted"),
     )
-    assert rows(facts, "invoice_id", "country_id", "is_extra", "local_currency", "local_amount") == [
+    found = rows(facts, "invoice_id", "country_id", "is_extra", "local_currency", "local_amount")
+    assert found == [
         ("late", 2, False, "NOR", 30),
         ("padded", None, False, None, None),
         ("twin", 3, False, "NOR", 30),

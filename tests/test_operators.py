@@ -80,7 +80,9 @@ def test_an_as_of_join_finds_the_latest_event_at_or_before(spark, chance):
     )
     expected = []
     for key, time in probes:
-        earlier = [(t, label) for k, t, label in events if key is not None and k == key and t <= time]
+        earlier = [
+            (t, label) for k, t, label in events if key is not None and k == key and t <= time
+        ]
         expected.append((key, time, *in_order([(None, None), *earlier])[-1]))
     assert rows(joined, "key", "time", "match.time", "match.label") == in_order(expected)
 
@@ -110,7 +112,9 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark, chance):
 
 @pytest.mark.parametrize("narrow", [2, 7, 100])
 def test_top_partners_do_not_depend_on_how_baskets_are_counted(spark, chance, narrow):
-    baskets = [{int(chance.expovariate(0.1)) for _ in range(chance.randint(1, 9))} for _ in range(90)]
+    baskets = [
+        {int(chance.expovariate(0.1)) for _ in range(chance.randint(1, 9))} for _ in range(90)
+    ]
     baskets += [set(chance.sample(range(80), size)) for size in (20, 30, 30, 70)]
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
@@ -144,7 +148,8 @@ def edit_distance(a: str, b: str) -> int:
 
 def test_the_closest_name_is_the_closest_of_all(spark, chance):
     def words(letters: str, count: int, longest: int) -> set[str]:
-        return {"".join(chance.choices(letters, k=chance.randint(1, longest))) for _ in range(count)}
+        lengths = (chance.randint(1, longest) for _ in range(count))
+        return {"".join(chance.choices(letters, k=length)) for length in lengths}
 
     names, spellings = words("abABÉ", 40, 7), words("ABÉX ", 120, 11)
     found = closest_names(

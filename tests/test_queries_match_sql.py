@@ -7,10 +7,28 @@ import pytest
 from tests.support import assert_matches_sql
 from tillstar.cli import named_queries
 from tillstar.plain_sql import plain_sql
+from tillstar.plans.bulk import loaded_warehouse
+from tillstar.quality import DataQualityError
+from tillstar.quality.queries import check_has_rows
+from tillstar.sources.extracts import Extracts
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
+# Between them, these use each form in which a warehouse offers its content.
+STORED_REPORTS = [
+    "multi_currency_report",
+    "round_minor_unit",
+    "match_returns",
+    "fx_rate_gaps",
+    "revenue_restatements",
+]
+
+
+@pytest.fixture(scope="module")
+def awkward_warehouse(spark, awkward_extracts) -> str:
+    return loaded_warehouse(Extracts(spark, awkward_extracts)).folder.path
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows(spark, awkward_extracts, name):
@@ -25,3 +43,16 @@ def test_on_empty_tables(spark, empty_extracts, name):
         assert_matches_sql(result, empty_extracts, plain_sql(QUERIES[name]))
     else:
         assert result.collect() == []
+
+
+@pytest.mark.parametrize("name", STORED_REPORTS)
+def test_on_a_loaded_warehouse(spark, awkward_extracts, awkward_warehouse, name):
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, awkward_warehouse), awkward_extracts, plain_sql(query))
+
+
+def test_an_enforced_check_names_the_failed_tables_and_dates(spark, awkward_extracts):
+    with pytest.raises(DataQualityError) as failure:
+        check_has_rows(spark, awkward_extracts, enforce=True)
+    failure.match("dim_fx_rate got no rows on 2009-12-01")
+    failure.match("fact_transaction got no rows on [^;]*2010-01-09")

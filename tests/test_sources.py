@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
+from collections import Counter
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -62,6 +67,30 @@ def test_a_record_with_another_field_count_is_malformed(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("buffer_size", [61, 2**20])
+def test_random_files_give_the_records_that_were_written(spark, tmp_path, buffer_size):
+    chance = random.Random(3)
+    pieces = ["a", "é", "long text " * 9, " ", "\t", ",", '"', "\n", "\r", "\r\n", "\\", "#"]
+    styles = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
+    expected = Counter()
+    for number, length in enumerate([*chance.choices(range(5), k=200), 20_000]):
+        text, end = io.StringIO("header\n", newline=""), "\n"
+        text.seek(0, io.SEEK_END)
+        for _ in range(length):
+            width = chance.choice([8] * 8 + [0, 2, 7, 9])
+            fields = ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(width)]
+            end, quoting = chance.choice(["\n", "\r\n"]), chance.choice(styles)
+            csv.writer(text, lineterminator=end, quoting=quoting).writerow(fields)
+            if width == 8:
+                expected[*(field if field.strip() else None for field in fields), False] += 1
+            elif width:
+                expected[*[None] * 8, True] += 1
+        land(tmp_path / f"{number}.gz", text.getvalue().removesuffix(end * (number % 2)))
+    reader = spark.read.option("inputBufferSize", buffer_size)
+    records = transaction_records(spark, str(tmp_path), reader)
+    assert Counter(rows(records, *LINE.names, "malformed_record IS NOT NULL")) == expected
+
+
 def test_files_are_dated_by_name_and_other_dates_are_never_opened(spark, tmp_path):
     key = f"20 10/{MONDAY}__transactions+1.gz"
     land(tmp_path / key, csv_text(line()[:-1]))
@@ -143,7 +172,8 @@ def test_landing_a_date_again_replaces_that_date_only(spark, tmp_path):
 
 
 def test_split_files_are_what_the_file_load_reads(spark, tmp_path):
-    texts = ['"', ' a,"b" ', "\\", 'x\\"', "a\r\nb", "a\n", "a\r", "#", "\0", "NULL", "é", " ", None]
+    texts = ['"', ' a,"b" ', "\\", 'x\\"', "a\r\nb", "a\n", "a\r"]
+    texts += ["#", "\0", "NULL", "é", " ", None]
     days = [MONDAY, date(2011, 1, 1)]
     history = text_lines(spark, *((*[text] * 8, day) for text in texts for day in days))
     lake = Lake(spark, str(tmp_path))

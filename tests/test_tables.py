@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, rows, values
 from tillstar.folders import Folder, OwnedFolder
-from tillstar.session import concurrently, default_setting, materialize
+from tillstar.session import concurrently, default_setting, materialize, scratch_scope
 from tillstar.tables import Spread, Table, TableSpec
 
 NOTES = TableSpec(
@@ -55,6 +55,11 @@ def test_a_folder_with_other_content_is_never_written_to(spark, tmp_path, notes)
     assert foreign.read_text() == "keep me"
 
 
+def test_a_location_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError):
+        Table(spark, str(tmp_path / "copy [2]"), NOTES)
+
+
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(table, notes):
     spared = data_files(Path(table.folder.path) / "shelf=12")
     table.replace(notes((5, "e", 1)).drop("text"), only=[1, 2, 3])
@@ -142,6 +147,17 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_the_scratch_space_of_its_own_jobs_only(spark):
+    kept = materialize(spark.range(3), "kept")
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    with scratch_scope(spark):
+        (copy,) = concurrently(spark, lambda: materialize(kept, "freed"))
+        assert copy.count() == 3
+    assert set(os.listdir(shared)) == before
+    assert kept.count() == 3
+
+
 def test_tuning_is_undone_and_yields_to_the_session(spark):
     unset, chosen = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
     with default_setting(spark, unset, "3"), default_setting(spark, chosen, "3"):

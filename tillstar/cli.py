@@ -70,7 +70,7 @@ def load(spark: SparkSession, options: Namespace) -> int:
         runs.load_date(run, feed, dates.first)
     outcomes = runs.latest_outcomes(warehouse).where(dates.holds(F.col("run_date")))
     _deliver(outcomes.orderBy("run_date"), options)
-    return int(not outcomes.where("status = 'failed' OR size(failed_checks) > 0").isEmpty())
+    return int(not outcomes.where(runs.needs_attention()).isEmpty())
 
 
 def follow(spark: SparkSession, options: Namespace) -> None:

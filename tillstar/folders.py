@@ -46,14 +46,6 @@ class Folder:
     def touch(self, name: str) -> None:
         self._fs.create(self._at(name), True).close()
 
-    def new_temporary_child(self, name: str) -> Folder:
-        """Reserve a name that is not in use yet; whatever is put there goes when the JVM exits."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return self.child(f"{name}/data")
-
     @contextmanager
     def lock(self, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
         """Keep other writers of this folder out, in this or any other application.
@@ -120,3 +112,6 @@ class OwnedFolder(Folder):
 
     def remove_all(self) -> None:
         self._fs.delete(self._at(""), True)
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._at(""))

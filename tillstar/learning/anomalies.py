@@ -54,7 +54,7 @@ def _judged_by_products(lines: DataFrame) -> DataFrame:
         "invoice_date",
         "market",
         "amount",
-        *(F.log(F.abs(name)).alias(name) for name in ("quantity", "price")),
+        *(F.log(F.abs(F.col(name).cast("double"))).alias(name) for name in ("quantity", "price")),
     )
     norms = measured.groupBy("stock_code").agg(_moments("quantity"), _moments("price"))
     return (

@@ -52,9 +52,14 @@ class RowRules:
         return rows.withColumns(self._without_blanks)
 
     def typed(self, rows: DataFrame) -> DataFrame:
-        """Every row with typed values, and ``is_good`` telling whether it has no fault."""
+        """Every row with typed values, and ``is_good`` telling whether it has no fault.
+
+        Values and verdict share one projection, so Spark compiles each reader once, into a method
+        small enough for the JVM to optimise.
+        """
         others = [name for name in rows.columns if name not in self.names]
-        return rows.select("*", self._values).select("_typed.*", *others, self._is_good)
+        parsed = rows.withColumns({**self._values, "is_good": self._is_good})
+        return parsed.select(_computed_once(*self.names, "is_good"), *others)
 
     def good(self, rows: DataFrame) -> DataFrame:
         """The typed values of the rows without a fault."""
@@ -62,7 +67,8 @@ class RowRules:
 
     def bad(self, rows: DataFrame) -> DataFrame:
         """The other rows, still text, with ``bad_columns`` naming each fault in file order."""
-        named = rows.select("*", self._values).select(*rows.columns, self._bad_columns)
+        named = rows.withColumn("bad_columns", self._bad_columns)
+        named = named.select(*rows.columns, _computed_once("bad_columns"))
         return self.staged(named.where("bad_columns != ''"))
 
     @cached_property
@@ -70,21 +76,27 @@ class RowRules:
         return {name: blank_to_null(F.col(name)) for name in self.names}
 
     @cached_property
-    def _values(self) -> Column:
-        values = (field.read(F.col(field.name)).alias(field.name) for field in self.fields)
-        # Filters are not pushed through a generator, so each value is parsed once however many
-        # later conditions and columns use it.
-        return F.explode(F.array(F.struct(*values))).alias("_typed")
+    def _values(self) -> dict[str, Column]:
+        return {field.name: field.read(F.col(field.name)) for field in self.fields}
 
     @cached_property
     def _verdicts(self) -> dict[str, Column]:
-        return {field.name: field.accepts(F.col(f"_typed.{field.name}")) for field in self.fields}
+        return {field.name: field.accepts(self._values[field.name]) for field in self.fields}
 
     @cached_property
     def _is_good(self) -> Column:
-        return reduce(and_, self._verdicts.values()).alias("is_good")
+        return reduce(and_, self._verdicts.values())
 
     @cached_property
     def _bad_columns(self) -> Column:
         faults = (F.when(~accepted, name) for name, accepted in self._verdicts.items())
-        return F.concat_ws(",", *faults).alias("bad_columns")
+        return F.concat_ws(",", *faults)
+
+
+def _computed_once(*names: str) -> Column:
+    """The columns as they are, behind a generator.
+
+    Spark would otherwise copy a reader into every later filter on its value, and parse again for
+    each. Filters on the other columns still reach the scan.
+    """
+    return F.expr(f"inline(array(struct({', '.join(names)})))")

@@ -17,14 +17,14 @@ from tillstar.session import materialize
 
 
 def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
-    """For distinct rows of ``basket`` and ``item``: sorted ``items`` and their count of ``baskets``.
+    """For distinct rows of ``basket`` and ``item``: sorted ``items`` with their ``baskets``.
 
     Every set of two or more items that at least ``min_baskets`` baskets contain is listed.
     """
-    common = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets), "items")
-    baskets = items.join(common, "item", "left_semi").groupBy("basket")
+    common = items.groupBy("item").count().where(F.col("count") >= min_baskets)
+    baskets = items.join(materialize(common, "items"), "item", "left_semi").groupBy("basket")
     tails = baskets.agg(F.sort_array(F.collect_list("item")).alias("tail"))
-    projections = tails.select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("baskets"))
+    projections = tails.selectExpr("slice(tail, 1, 0) AS prefix", "tail", "1 AS baskets")
     levels = []
     while True:
         grown = _grown(materialize(projections.where(F.size("tail") > 1), "projections"))

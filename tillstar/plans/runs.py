@@ -15,14 +15,14 @@ from enum import Enum
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import DateRange, distinct_dates, is_one_of, utc_now
 from tillstar.plans.bulk import load_lookups
 from tillstar.plans.feed import Feed
 from tillstar.plans.outcomes import Sightings, date_outcomes
-from tillstar.session import concurrently, materialize
+from tillstar.session import concurrently, materialize, scratch_scope
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.dimensions import merge_dates, replace_countries, replace_rates
 from tillstar.warehouse.facts import forget_deliveries, replace_facts
@@ -127,8 +127,8 @@ class LoadRun:
     @staticmethod
     def _clean_up(staging: Staging, outcomes: DataFrame) -> None:
         """Drop the staging of the dates that passed; that of the others is the evidence."""
-        results = outcomes.select("run_date", "failed_checks").collect()
-        passed = [row.run_date for row in results if not row.failed_checks]
+        results = outcomes.select("run_date", needs_attention()).collect()
+        passed = [run_date for run_date, is_faulty in results if not is_faulty]
         if len(passed) == len(results):
             staging.drop()
             return
@@ -163,7 +163,8 @@ def resume(run: LoadRun, feed: Feed, dates: Collection[date], dates_per_step: in
     pending = sorted(set(dates) - set(distinct_dates(loaded, "run_date")))
     run.retry(lambda: load_lookups(warehouse, _unstored_lookups(warehouse, feed), run.extracted_at))
     for start in range(0, len(pending), dates_per_step):
-        run.load(feed.without_lookups(), pending[start : start + dates_per_step])
+        with scratch_scope(warehouse.spark):
+            run.load(feed.without_lookups(), pending[start : start + dates_per_step])
 
 
 def load_side_by_side(
@@ -189,6 +190,11 @@ def latest_outcomes(warehouse: Warehouse) -> DataFrame:
     return ranked.where("recency = 1").drop("recency")
 
 
+def needs_attention() -> Column:
+    """True for a log entry whose file failed, or on whose date a table got no rows."""
+    return (F.col("status") == "failed") | (F.size("failed_checks") > 0)
+
+
 def _unstored_lookups(warehouse: Warehouse, feed: Feed) -> Feed:
     countries = feed.countries if warehouse.countries().isEmpty() else None
     responses = feed.responses

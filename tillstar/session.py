@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.folders import Folder
+from tillstar.folders import Folder, OwnedFolder
 
 # What :func:`build_session` tunes. No result depends on any setting.
 TUNING = {
@@ -27,6 +27,7 @@ TUNING = {
     "spark.ui.enabled": "false",
 }
 
+_scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
 _settings_guard = threading.Lock()
 _setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -40,9 +41,27 @@ def build_session(
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """Name a new folder that every executor can reach. It is removed when the session ends."""
-    shared = Folder(spark, _checkpoint_root(spark))
-    return shared.new_temporary_child(f"tillstar-{label}-{uuid.uuid4().hex}").path
+    """Name a new folder that every executor can reach.
+
+    It is removed at the end of the enclosing :func:`scratch_scope`, or else with the session.
+    """
+    scope = _scope.get()
+    folder = OwnedFolder(scope or Folder(spark, _checkpoint_root(spark)), f"tillstar-{label}")
+    if scope is None:
+        folder.remove_on_exit()
+    return folder.child("data").path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside, or a job that runs for weeks would pile it up."""
+    folder = OwnedFolder(Folder(spark, _checkpoint_root(spark)), "tillstar")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove_all()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -59,8 +78,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at once; wait for all, then return results or the first error."""
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, in_session(job)) for job in jobs]
     return [future.result() for future in futures]
 
 

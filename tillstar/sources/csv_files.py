@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 from tillstar.model.rules import RowRules
 from tillstar.session import materialize
 
-# One header row; quotes enclose commas, line breaks and doubled quotes; a backslash is plain text;
-# spaces are data. Naming the line end stops the parser from rewriting breaks inside quotes.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Quotes enclose commas, line breaks and doubled quotes; a backslash is plain text; spaces are data.
+_QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_FIELD = '(?>(?:"[^"]*+")++|[^,]*)'
+
+# Naming the line end stops the parser from rewriting line breaks inside quotes.
+CSV_DIALECT = {**_QUOTING, "header": "true", "multiLine": "true", "lineSep": "\n"}
 
 RECORD_OPTIONS = {
     **CSV_DIALECT,
-    "columnNameOfCorruptRecord": "malformed_record",
+    "columnNameOfCorruptRecord": "record",
     "columnPruning": "false",
     "recursiveFileLookup": "true",
 }
@@ -33,19 +29,32 @@ def read_records(spark: SparkSession, path: str, rules: RowRules) -> DataFrame:
 
 
 def record_schema(rules: RowRules) -> str:
-    return f"{rules.text_schema}, malformed_record string"
+    """All fields but the last, so that the reader hands over the text of each full record too.
+
+    Only that text tells a carriage return that ends a quoted value from one that ends the row.
+    """
+    return ", ".join(f"{name} string" for name in (*rules.names[:-1], "record"))
 
 
 def as_records(parsed: DataFrame, rules: RowRules) -> DataFrame:
-    """Finish what the CSV reader parsed: CRLF row ends go, and blanks become nulls.
+    """Finish what the CSV reader parsed: add the last field, and turn blanks into nulls.
 
     A record with too few or too many fields has its text in ``malformed_record``, and no values.
     """
-    *values, last = map(F.col, rules.names)
-    values.append(F.when(last.endswith("\r"), F.left(last, F.length(last) - 1)).otherwise(last))
-    text = F.col("malformed_record")
-    fields = {name: F.when(text.isNull(), value) for name, value in zip(rules.names, values)}
-    return rules.staged(parsed.where(~text.eqNullSafe("")).withColumns(fields))
+    *leading, last = rules.names
+    record, tail = F.col("record"), F.col("tail")
+    shape = rf"\A{_FIELD}(?:,{_FIELD}){{{len(leading) - 1}}}(,{_FIELD})\z"
+    filled = parsed.where(~record.eqNullSafe(""))
+    cut = filled.withColumn("tail", F.regexp_extract(record, shape, 1))
+    unquoted = F.replace(tail.substr(F.lit(3), F.length(tail) - 3), F.lit('""'), F.lit('"'))
+    values = {name: F.col(name) for name in leading}
+    values[last] = F.when(tail.startswith(',"'), unquoted).otherwise(F.substr(tail, F.lit(2)))
+    is_whole = F.coalesce(tail != "", F.lit(False))
+    # A record that lacks just one field fits the schema, so its text has to be put together again.
+    text = F.coalesce(record, F.to_csv(F.struct(*leading), _QUOTING))
+    fields = {name: F.when(is_whole, value) for name, value in values.items()}
+    records = cut.withColumns({**fields, "malformed_record": F.when(~is_whole, text)})
+    return rules.staged(records.drop("record", "tail"))
 
 
 def read_once(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Collection, Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import cached_property
@@ -25,10 +25,12 @@ MAX_ROWS_PER_FILE = 10_000_000
 
 _MARKER = "_TILLSTAR_TABLE"
 _WHOLE = "part"
-# By default Spark lists daily folders with a task each, and writes a light load's hundreds of
-# daily files in a single task. Both are several times slower than a task per core.
+_GLOB_CHARACTERS = set("*?[]{}\\")
+# By default Spark lists daily folders with a task each, and on a small cluster leaves a single task
+# to write hundreds of quiet days or one whole peak day. A task per core is several times faster.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_LARGEST_TASK = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 class Spread(Enum):
@@ -73,6 +75,8 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, f"{str(parent).rstrip('/')}/{spec.name}")
+        if _GLOB_CHARACTERS.intersection(self.folder.path):
+            raise ValueError(f"Spark would read {self.folder.path} as a pattern, not as a folder.")
         # A table without partition columns is kept as one partition, to be swapped like any other.
         self._levels = spec.partition_by or (_WHOLE,)
 
@@ -209,15 +213,20 @@ class Table:
     def _append(self, rows: DataFrame) -> None:
         # Its own attempt folder keeps this job from committing what a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": random.randrange(2**31)}
-        self._save(self._writer(rows).options(**attempt).mode("append"))
+        self._save(rows, "append", attempt)
 
     def _swap_in(self, rows: DataFrame) -> None:
-        self._save(self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite"))
-
-    def _save(self, writer: DataFrameWriter) -> None:
-        many_files = default_setting(self.spark, _SMALLEST_TASK, "16k")
-        with many_files if self.spec.partition_by else nullcontext():
-            writer.save(self.folder.path)
+        self._save(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+
+    def _save(self, rows: DataFrame, mode: str, options: Mapping[str, object]) -> None:
+        # A stream's batches come with a session of their own.
+        spark = rows.sparkSession
+        megabytes = min(max(spark.sparkContext.defaultParallelism // 2, 4), 128)
+        with ExitStack() as tuning:
+            if self.spec.partition_by:
+                tuning.enter_context(default_setting(spark, _SMALLEST_TASK, "16k"))
+                tuning.enter_context(default_setting(spark, _LARGEST_TASK, f"{megabytes}m"))
+            self._writer(rows).options(**options).save(self.folder.path, mode=mode)
 
     def _empty(self, folder: str) -> None:
         writer = self.no_rows().drop(*self._levels).write.format(self.spec.file_format)
