@@ -1,4 +1,4 @@
-"""The command line, from a folder of landed files to a checked report."""
+"""The command line, from landed files to a checked report. The files are made up for the tests."""
 
 from __future__ import annotations
 

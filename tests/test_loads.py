@@ -1,4 +1,7 @@
-"""Scheduled and direct loads: what they store, and what failures, replays and restarts leave."""
+"""Scheduled and direct loads: what they store, and what failures, replays and restarts leave.
+
+The lines, broken ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -23,6 +26,8 @@ from tests.support import (
 )
 from tillstar.plans import bulk, runs, sql_load
 from tillstar.plans.runs import BadLines, LoadRun, Retry
+from tillstar.warehouse.catalog import scratch_schema
+from tillstar.warehouse.facts import relink_rates
 from tillstar.warehouse.store import Warehouse
 
 STAMP = datetime(2010, 3, 5, 7)
@@ -81,6 +86,18 @@ def test_a_replay_gives_the_same_rows_and_ids_and_a_failed_one_changes_nothing(s
     assert rows(runs.latest_outcomes(warehouse), "attempt", "status") == [(2, "failed")]
 
 
+def test_daily_runs_and_a_relink_equal_one_load_of_the_range(spark, warehouse):
+    early = line(MONDAY, invoice_date=f"{TUESDAY} 10:00")
+    feed = feed_of(spark, line(MONDAY), early, line(TUESDAY, invoice_date=f"{MONDAY} 10:00"))
+    for day in (MONDAY, TUESDAY):
+        runs.load_date(LoadRun(warehouse), feed, day)
+    assert relink_rates(warehouse) == [MONDAY]
+
+    at_once = Warehouse.scratch(spark)
+    runs.load_range(LoadRun(at_once), feed, MONDAY, TUESDAY)
+    assert content(warehouse) == content(at_once)
+
+
 def test_a_restart_finishes_a_broken_date_and_leaves_finished_ones(spark, warehouse, monkeypatch):
     feed = feed_of(spark, line(MONDAY), line(TUESDAY), line(TUESDAY, price="n/a"))
     store_facts = runs.replace_facts
@@ -151,7 +168,7 @@ def test_a_peak_day_of_one_repeated_line_is_spread_over_sorted_files(spark, ware
 
 def test_a_statement_gets_its_names_quoted_and_keeps_other_braces(spark):
     statement = "INSERT INTO {schema}.{table} SELECT '{note}', :price"
-    with sql_load.scratch_schema(spark) as schema:
+    with scratch_schema(spark) as schema:
         spark.sql(f"CREATE TABLE {schema}.`order` (note string, price decimal(4,2)) USING parquet")
         for price, truncate in ((1, False), (2, True), (3, False)):
             parameters = {"price": Decimal(price)}

@@ -24,6 +24,7 @@ from tillstar.functions.calendar import utc_now
 from tillstar.plans import bulk, compaction, corrections, exports, runs
 from tillstar.quality.keys import constraint_violations
 from tillstar.reports.transactions import warehouse_report
+from tillstar.warehouse import catalog
 from tillstar.warehouse.facts import relink_rates
 from tillstar.warehouse.store import Warehouse
 
@@ -125,6 +126,24 @@ def test_exporting_again_leaves_nothing_of_the_earlier_extracts(loaded, tmp_path
     assert rows(totals) == [("N/R", MARCH, 1, 3, 30, len("BLUE MUG"))]
 
 
+def test_published_tables_answer_sql_and_outlive_their_entries(spark, warehouse):
+    with catalog.scratch_schema(spark) as schema:
+        statement = f"""
+            SELECT entity, week_day, sum(price * quantity * rates)
+            FROM {schema}.fact_transaction
+            JOIN {schema}.dim_country ON dim_country.id = country_id
+            JOIN {schema}.dim_date ON dim_date.id = date_id
+            JOIN {schema}.dim_fx_rate ON dim_fx_rate.id = fx_rate_id
+            GROUP BY ALL
+        """
+        catalog.publish(warehouse.create(), schema)
+        assert rows(spark.sql(statement)) == []
+        bulk.load_everything(warehouse, feed_of(spark, *LINES))
+        catalog.publish(warehouse, schema)
+        assert rows(spark.sql(statement)) == [("NORLAND", 1, 30), ("TWINLAND", 1, 30)]
+    assert warehouse.lines().count() == len(LINES)
+
+
 def test_the_key_check_finds_doubled_keys_and_orphans(loaded):
     loaded.dim_country.append(loaded.dim_country.snapshot().where("id = 1"))
     loaded.dim_fx_rate.truncate()

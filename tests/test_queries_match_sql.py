@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import assert_matches_sql
 from tillstar.cli import named_queries
@@ -10,6 +14,7 @@ from tillstar.plain_sql import plain_sql
 from tillstar.plans.bulk import loaded_warehouse
 from tillstar.quality import DataQualityError
 from tillstar.quality.queries import check_has_rows
+from tillstar.session import materialize
 from tillstar.sources.extracts import Extracts
 
 QUERIES = named_queries()
@@ -30,15 +35,33 @@ def awkward_warehouse(spark, awkward_extracts) -> str:
     return loaded_warehouse(Extracts(spark, awkward_extracts)).folder.path
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_extracts, empty_extracts) -> Iterator[dict[str, Future]]:
+    """Small queries spend most of their time on one core, planning, so several run at once."""
+    folders = {"test_on_awkward_rows": awkward_extracts, "test_on_empty_tables": empty_extracts}
+
+    def computed(test: pytest.Function) -> DataFrame:
+        result = QUERIES[test.callspec.params["name"]](spark, folders[test.originalname])
+        return materialize(result, "result")
+
+    chosen = [test for test in request.session.items if test.originalname in folders]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(computed, test) for test in chosen}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, results) -> DataFrame:
+    return results[request.node.name].result()
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_extracts, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_extracts), awkward_extracts, plain_sql(query))
+def test_on_awkward_rows(result, awkward_extracts, name):
+    assert_matches_sql(result, awkward_extracts, plain_sql(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_extracts, name):
-    result = QUERIES[name](spark, empty_extracts)
+def test_on_empty_tables(result, empty_extracts, name):
     if name in STATED:
         assert_matches_sql(result, empty_extracts, plain_sql(QUERIES[name]))
     else:

@@ -6,6 +6,7 @@ import os
 import time
 from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark import TaskContext
@@ -158,6 +159,17 @@ def test_a_scope_frees_the_scratch_space_of_its_own_jobs_only(spark):
     assert kept.count() == 3
 
 
+def test_concurrent_jobs_do_not_share_their_properties(spark):
+    both_set = Barrier(2, timeout=60)
+
+    def named(name: str) -> str:
+        spark.sparkContext.setLocalProperty("job", name)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("job")
+
+    assert concurrently(spark, partial(named, "a"), partial(named, "b")) == ["a", "b"]
+
+
 def test_tuning_is_undone_and_yields_to_the_session(spark):
     unset, chosen = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
     with default_setting(spark, unset, "3"), default_setting(spark, chosen, "3"):

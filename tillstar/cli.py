@@ -28,6 +28,7 @@ from tillstar.session import build_session, materialize
 from tillstar.sources.extracts import Extracts
 from tillstar.streaming.loads import append_arriving_files
 from tillstar.streaming.runner import drain
+from tillstar.warehouse import catalog
 from tillstar.warehouse.facts import relink_rates
 from tillstar.warehouse.store import Warehouse
 
@@ -136,8 +137,13 @@ def export(spark: SparkSession, options: Namespace) -> None:
     _deliver(exports.control_totals(published), options)
 
 
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Enter the model tables in a schema of the cluster's catalog, or add their new dates."""
+    catalog.publish(_existing(spark, options), options.schema)
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL query on the four model tables."""
+    """Run a Spark SQL query on the model tables, load_log and quarantined_lines."""
     _existing(spark, options).register_views()
     _deliver(spark.sql(options.statement), options)
 
@@ -206,6 +212,7 @@ def _parser() -> ArgumentParser:
     reporting.add_argument("end", type=date.fromisoformat)
     reporting.add_argument("--compacted", action="store_true", help="read the monthly copy")
     command(export, "warehouse", "folder")
+    command(publish, "warehouse", "schema", has_result=False)
     command(sql, "warehouse", "statement")
     querying = command(query)
     names = sorted(named_queries())

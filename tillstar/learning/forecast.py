@@ -17,6 +17,7 @@ from tillstar.functions.money import MONEY, or_zero, ratio, total
 from tillstar.model.lines import purchases
 from tillstar.session import materialize
 
+_MEMORY = timedelta(5 * 365)
 _CAP_QUANTILE = 0.95
 _LEVEL_HALF_LIFE_DAYS = 90
 # The shop's weekly pattern weighs as much as this many selling days of the market itself.
@@ -71,10 +72,10 @@ def backtest(sales: DataFrame, horizon: DateRange) -> DataFrame:
 
 
 def _capped_history(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Every market's sales on every day since the shop opened. A window holds one market's days."""
+    """Every market's sales on every day of the last years. A window holds one market's days."""
     past = sales.where(F.col("day") < cutoff).withColumn("sales", F.col("sales").cast("double"))
     cap = F.percentile("sales", _CAP_QUANTILE).over(Window.partitionBy("market"))
-    first_day = past.select(F.min("day")).scalar()
+    first_day = F.greatest(past.select(F.min("day")).scalar(), F.lit(cutoff - _MEMORY))
     opened = past.select("market").distinct().withColumn("opened", first_day)
     days = every_day(F.col("opened"), F.lit(cutoff - timedelta(1)))
     grid = opened.select("market", F.explode(days).alias("day"))

@@ -39,7 +39,7 @@ def date_outcomes(warehouse: Warehouse, seen: Sightings, batch: LineBatch) -> Da
     rates = warehouse.rates().groupBy(F.col("file_date").alias("run_date"))
     figures = (
         staged.join(rates.agg(F.count("*").alias("rate_rows")), "run_date", "left")
-        .join(_stored_facts(warehouse, seen.accepted_dates), "run_date", "left")
+        .join(_stored_facts(warehouse, seen.accepted_dates, batch.days), "run_date", "left")
         .fillna(0, ["rate_rows", "fact_rows", "rated_rows", "invoice_times"])
         .withColumns(
             {
@@ -60,7 +60,7 @@ def date_outcomes(warehouse: Warehouse, seen: Sightings, batch: LineBatch) -> Da
     return figures.withColumns({"status": status, "failed_checks": failed_tables()})
 
 
-def _stored_facts(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
+def _stored_facts(warehouse: Warehouse, dates: Collection[date], days: set[date]) -> DataFrame:
     """Facts are summed per time before they meet ``dim_date``, so no busy second skews the join."""
     per_time = (
         warehouse.fact_transaction.read(dates)
@@ -71,7 +71,7 @@ def _stored_facts(warehouse: Warehouse, dates: Collection[date]) -> DataFrame:
             F.sum(F.col("price") * F.col("quantity")).alias("amount"),
         )
     )
-    times = warehouse.dim_date.read().select("id")
+    times = warehouse.dim_date.read().where(is_one_of("date", days)).select("id")
     return (
         per_time.join(times, F.col("date_id") == F.col("id"), "left")
         .groupBy(F.col("file_date").alias("run_date"))

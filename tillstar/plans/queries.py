@@ -32,7 +32,7 @@ from tillstar.plans.runs import BadLines, LoadRun
 from tillstar.session import concurrently, materialize, scratch_location
 from tillstar.sources.extracts import HISTORY, Extracts
 from tillstar.sources.lake import Lake
-from tillstar.warehouse import dimensions
+from tillstar.warehouse import catalog, dimensions
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.staging import STAGED_LINES, Staging, restage
 from tillstar.warehouse.store import Warehouse, stamped
@@ -223,7 +223,7 @@ def load_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM {schema}.market_days
         GROUP BY trunc(day, 'month'), market
     """
-    with sql_load.scratch_schema(spark) as schema:
+    with catalog.scratch_schema(spark) as schema:
         daily.write.saveAsTable(f"{schema}.market_days", format="parquet")
         spark.sql(
             f"CREATE TABLE {schema}.market_months (load_number int, month date, market string, "

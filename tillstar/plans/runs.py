@@ -156,15 +156,16 @@ def resume(run: LoadRun, feed: Feed, dates: Collection[date], dates_per_step: in
     """Load those of ``dates`` that the log does not show as loaded, oldest first.
 
     Progress is logged after every ``dates_per_step`` dates, which is the most that a crash can
-    cost. Lookups that are already stored are left as they are.
+    cost. The first step also loads the lookups that are not stored yet.
     """
     warehouse = run.warehouse
     loaded = warehouse.load_log.read().where("status = 'loaded'")
     pending = sorted(set(dates) - set(distinct_dates(loaded, "run_date")))
-    run.retry(lambda: load_lookups(warehouse, _unstored_lookups(warehouse, feed), run.extracted_at))
+    remaining = _unstored_lookups(warehouse, feed)
     for start in range(0, len(pending), dates_per_step):
         with scratch_scope(warehouse.spark):
-            run.load(feed.without_lookups(), pending[start : start + dates_per_step])
+            run.load(remaining, pending[start : start + dates_per_step])
+        remaining = feed.without_lookups()
 
 
 def load_side_by_side(

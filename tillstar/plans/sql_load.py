@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tillstar.session import scratch_location
+from tillstar.warehouse.catalog import quoted
 
 
 def load_table(
@@ -30,19 +28,3 @@ def load_table(
     if truncate:
         spark.sql(f"TRUNCATE TABLE {names['schema']}.{names['table']}")
     spark.sql(filled, args=dict(parameters or {}))
-
-
-def quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-@contextmanager
-def scratch_schema(spark: SparkSession) -> Iterator[str]:
-    """A new catalog schema in shared scratch space, dropped again with all that it holds."""
-    name = f"tillstar_{uuid.uuid4().hex}"
-    location = scratch_location(spark, "schema").replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE SCHEMA {name} LOCATION '{location}'")
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP SCHEMA {name} CASCADE")

@@ -27,6 +27,8 @@ TUNING = {
     "spark.ui.enabled": "false",
 }
 
+_MOST_JOBS_AT_ONCE = 32
+
 _scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
 _settings_guard = threading.Lock()
 _setting_users: Counter[tuple[SparkSession, str]] = Counter()
@@ -78,9 +80,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at once; wait for all, then return results or the first error."""
-    in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(copy_context().run, in_session(job)) for job in jobs]
+    in_session = [inheritable_thread_target(spark)(job) for job in jobs]
+    with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
+        futures = [pool.submit(copy_context().run, job) for job in in_session]
     return [future.result() for future in futures]
 
 

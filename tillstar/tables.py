@@ -12,14 +12,14 @@ from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass, field
 from enum import Enum, auto
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.folders import Folder
-from tillstar.session import default_setting, materialize
+from tillstar.session import concurrently, default_setting, materialize
 
 MAX_ROWS_PER_FILE = 10_000_000
 
@@ -84,6 +84,11 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.spec.columns)
 
+    @property
+    def data_path(self) -> str:
+        """Where a reader that knows only the declared columns and partitions finds the files."""
+        return self.folder.path if self.spec.partition_by else f"{self.folder.path}/{_WHOLE}=all"
+
     def exists(self) -> bool:
         return self.folder.exists(_MARKER)
 
@@ -109,10 +114,10 @@ class Table:
         with default_setting(self.spark, _LISTING_TASKS, str(cores)):
             return reader.load(paths).selectExpr(*self._quoted_names)
 
-    def snapshot(self) -> DataFrame:
-        """A copy of the present content that no later or concurrent write can disturb."""
+    def snapshot(self, among: Column | None = None) -> DataFrame:
+        """A copy of the rows, or of those that meet ``among``, that no other write can disturb."""
         with self._exclusively():
-            return materialize(self.read(), self.spec.name)
+            return materialize(self._read_where(among), self.spec.name)
 
     def no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
@@ -140,7 +145,7 @@ class Table:
         ``among`` is a filter that holds for every stored row that could have one of the keys.
         """
         with self._exclusively():
-            stored = self.read() if among is None else self.read().where(among)
+            stored = self._read_where(among)
             self._append(_without_keys_of(rows, stored, keys) if self._listing(None) else rows)
 
     def replace(self, rows: DataFrame, only: Collection | None = None) -> None:
@@ -163,6 +168,9 @@ class Table:
             changes = self._conformed(rows)
             self._swap_in(_without_keys_of(self.read(only), changes, keys).unionByName(changes))
 
+    def _read_where(self, condition: Column | None) -> DataFrame:
+        return self.read() if condition is None else self.read().where(condition)
+
     def _replace_where(self, rows: DataFrame, stale: Column, only: Collection | None) -> None:
         kept = self.read(only).where(~stale.eqNullSafe(True))
         self._replace(kept.unionByName(self._conformed(rows)), only)
@@ -172,8 +180,8 @@ class Table:
         self._swap_in(rows)
         # Data files have unique names, so one that outlasts the write marks a folder without rows.
         outlasted = before and before.intersection(self._listing(only, "part-*"))
-        for folder in {file.rpartition("/")[0] for file in outlasted}:
-            self._empty(folder)
+        folders = {file.rpartition("/")[0] for file in outlasted}
+        concurrently(self.spark, *(partial(self._empty, folder) for folder in folders))
 
     def _exclusively(self) -> AbstractContextManager:
         return self.create().folder.lock()

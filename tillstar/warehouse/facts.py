@@ -31,7 +31,7 @@ def replace_facts(
     warehouse: Warehouse, batch: LineBatch, dates: Collection[date], extracted_at: datetime
 ) -> None:
     """Make the facts of ``batch`` all the facts of ``dates``. A date shows wholly or not at all."""
-    facts = number_facts(_keyed(warehouse, good_lines(batch.staged)), batch.line_counts)
+    facts = number_facts(_keyed(warehouse, batch), batch.line_counts)
     warehouse.fact_transaction.replace(stamped(facts, extracted_at), only=dates)
 
 
@@ -43,7 +43,7 @@ def append_facts(warehouse: Warehouse, batch: LineBatch, name: str, extracted_at
         others = table.read(batch.dates).where(~F.col("batch").eqNullSafe(name))
         keyed, free = concurrently(
             warehouse.spark,
-            lambda: _keyed(warehouse, good_lines(batch.staged)),
+            lambda: _keyed(warehouse, batch),
             lambda: _next_numbers(others),
         )
         facts = number_facts(keyed, batch.line_counts, free)
@@ -61,7 +61,7 @@ def rekey_facts(warehouse: Warehouse) -> None:
     )
     keyed, counts, free = concurrently(
         warehouse.spark,
-        lambda: _keyed(warehouse, with_derived_columns(lines)),
+        lambda: build_facts(with_derived_columns(lines), *warehouse.lookups()),
         lambda: dict(stored.groupBy("file_date").count().collect()),
         lambda: _next_numbers(stored),
     )
@@ -137,8 +137,8 @@ def number_facts(
     )
 
 
-def _keyed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    return build_facts(lines, *warehouse.lookups())
+def _keyed(warehouse: Warehouse, batch: LineBatch) -> DataFrame:
+    return build_facts(good_lines(batch.staged), *warehouse.lookups(batch.days))
 
 
 def _next_numbers(stored: DataFrame) -> dict[date, int]:

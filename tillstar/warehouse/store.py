@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.folders import Folder
-from tillstar.functions.calendar import time_literal
+from tillstar.functions.calendar import is_one_of, time_literal
 from tillstar.model.facts import local_amount
 from tillstar.model.lines import LINE, is_return, with_derived_columns
 from tillstar.session import concurrently, scratch_location
@@ -57,8 +57,8 @@ class Warehouse:
         return self
 
     def register_views(self) -> None:
-        """Let ``spark.sql`` see the model tables, as they are now, under their own names."""
-        for table in self.model_tables():
+        """Let ``spark.sql`` see the model, the load log and the bad lines as they are now."""
+        for table in (*self.model_tables(), self.load_log, self.quarantined_lines):
             table.read().createOrReplaceTempView(table.spec.name)
 
     def next_attempt(self) -> int:
@@ -75,10 +75,16 @@ class Warehouse:
     def rates(self) -> DataFrame:
         return _as_rates(self.dim_fx_rate.read())
 
-    def lookups(self) -> tuple[DataFrame, DataFrame]:
-        """Copies of the countries and rates, for jobs during which another run may replace them."""
-        copies = concurrently(self.spark, self.dim_country.snapshot, self.dim_fx_rate.snapshot)
-        return copies[0], _as_rates(copies[1])
+    def lookups(self, days: Collection[date] | None = None) -> tuple[DataFrame, DataFrame]:
+        """Copies of the countries and rates, for jobs during which another run may replace them.
+
+        With just the rates of ``days``, a daily run's lookup stays small as the history grows.
+        """
+        needed = None if days is None else is_one_of("date(file_date)", days)
+        countries, rates = concurrently(
+            self.spark, self.dim_country.snapshot, lambda: self.dim_fx_rate.snapshot(needed)
+        )
+        return countries, _as_rates(rates)
 
     def lines(self, file_dates: Collection[date] | None = None) -> DataFrame:
         """The stored lines, each once however many facts it gave."""
