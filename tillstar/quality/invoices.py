@@ -37,13 +37,13 @@ def contradictions(lines: DataFrame) -> DataFrame:
     """The invoices that contradict themselves, with their ``faults`` joined by commas.
 
     An invoice should have one customer, one market and one day, and its 'sign' should be that of
-    its kind: no purchase on a cancellation, no return elsewhere. A blank contradicts nothing.
+    its kind: no purchase on a cancellation, no return elsewhere. A blank beside a value counts too,
+    as reports then put part of the invoice under no customer or no currency.
     """
 
     def varies(name: str) -> Column:
         # Extremes of text would make Spark sort the lines; those of its hash fit a hash table.
-        value = F.when(F.isnotnull(name), F.xxhash64(name))
-        return F.min(value) != F.max(value)
+        return F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))
 
     is_cancellation = F.col("invoice_id").startswith(CANCELLATION)
     faults = {name: varies(name) for name in ("customer_id", "market", "day")}

@@ -7,7 +7,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.folders import Folder, OwnedFolder
 
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 # What :func:`build_session` tunes. No result depends on any setting.
 TUNING = {
-    # Text compresses well and is dear to parse, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
+    # Text compresses well and is dear to parse. At Spark's usual 4 MB for opening a file, daily
+    # files would be dealt out by their number, and all the big ones would go to the same task.
+    _OPEN_COST: "32k",
     # A load is dozens of short jobs, and the next date or batch runs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -74,7 +77,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     split the hot keys of a join with them, which it cannot do next to a fresh aggregation.
     """
     location = scratch_location(rows.sparkSession, label)
-    rows.write.parquet(location)
+    with even_scans(rows.sparkSession):
+        rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -105,6 +109,11 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
                     spark.conf.unset(key)
 
 
+def even_scans(spark: SparkSession) -> AbstractContextManager:
+    """Deal files out by size for a while, also in a session that was not built here."""
+    return default_setting(spark, _OPEN_COST, TUNING[_OPEN_COST])
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

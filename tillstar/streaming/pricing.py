@@ -49,12 +49,13 @@ def price_arriving_lines(
     amounts = facts.select("month", "day", "alpha_code", "amount")
 
     def price(batch: DataFrame, batch_id: int) -> None:
-        new_amounts = batch.where(F.col("alpha_code").isNotNull()).select(*amounts.columns)
-        answers = batch.where(F.col("response_id").isNotNull()).select(*responses.columns)
+        arrived = materialize(batch.groupBy(*batch.columns).count(), "arrived")
+        new_amounts = arrived.where(F.col("alpha_code").isNotNull())
+        answers = arrived.where(F.col("response_id").isNotNull()).select(*responses.columns)
         sold_on, quoted_on = concurrently(
             warehouse.spark,
             lambda: _keep_waiting(warehouse, new_amounts, batch_id),
-            lambda: apply_responses(warehouse, materialize(answers, "answers")),
+            lambda: apply_responses(warehouse, answers),
         )
         _reprice(warehouse, {*sold_on, *quoted_on})
 
@@ -63,8 +64,7 @@ def price_arriving_lines(
 
 
 def _keep_waiting(warehouse: Warehouse, amounts: DataFrame, batch_id: int) -> list[date]:
-    merged = amounts.groupBy(*amounts.columns).agg(F.count("*").alias("copies"))
-    merged = materialize(merged, "amounts")
+    merged = amounts.withColumnRenamed("count", "copies")
     days = distinct_dates(merged, "day")
     warehouse.table(WAITING_AMOUNTS).append_batch(merged, str(batch_id), months_of(days))
     return days

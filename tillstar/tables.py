@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.folders import Folder
-from tillstar.session import concurrently, default_setting, materialize
+from tillstar.session import concurrently, default_setting, even_scans, materialize
 
 MAX_ROWS_PER_FILE = 10_000_000
 
@@ -230,7 +230,7 @@ class Table:
         # A stream's batches come with a session of their own.
         spark = rows.sparkSession
         megabytes = min(max(spark.sparkContext.defaultParallelism // 2, 4), 128)
-        with ExitStack() as tuning:
+        with even_scans(spark), ExitStack() as tuning:
             if self.spec.partition_by:
                 tuning.enter_context(default_setting(spark, _SMALLEST_TASK, "16k"))
                 tuning.enter_context(default_setting(spark, _LARGEST_TASK, f"{megabytes}m"))
