@@ -110,8 +110,7 @@ class Table:
             return self.no_rows()
         reader = self.spark.read.format(self.spec.file_format).schema(self.schema)
         reader = reader.options(**self.spec.options, basePath=self.folder.path)
-        cores = self.spark.sparkContext.defaultParallelism
-        with default_setting(self.spark, _LISTING_TASKS, str(cores)):
+        with default_setting(self.spark, _LISTING_TASKS, str(_cluster_size(self.spark))):
             return reader.load(paths).selectExpr(*self._quoted_names)
 
     def snapshot(self, among: Column | None = None) -> DataFrame:
@@ -229,7 +228,7 @@ class Table:
     def _save(self, rows: DataFrame, mode: str, options: Mapping[str, object]) -> None:
         # A stream's batches come with a session of their own.
         spark = rows.sparkSession
-        megabytes = min(max(spark.sparkContext.defaultParallelism // 2, 4), 128)
+        megabytes = min(max(_cluster_size(spark) // 2, 4), 128)
         with even_scans(spark), ExitStack() as tuning:
             if self.spec.partition_by:
                 tuning.enter_context(default_setting(spark, _SMALLEST_TASK, "16k"))
@@ -249,6 +248,12 @@ class Table:
         return self.folder.matching("/".join([*outer, f"{self._levels[-1]}={values}", *below]))
 
 
+def _cluster_size(spark: SparkSession) -> int:
+    """The tasks that the session is sized for. Its cores may be few while executors still start."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_tasks)
+
+
 def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     taken = others.select(*(F.col(key).alias(f"_{key}") for key in keys))
     return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_anti")
