@@ -110,12 +110,13 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark, chance):
     assert all(component in nodes for component, nodes in members.items())
 
 
-@pytest.mark.parametrize("narrow", [2, 7, 100])
-def test_top_partners_do_not_depend_on_how_baskets_are_counted(spark, chance, narrow):
+@pytest.mark.parametrize(("narrow", "copies"), [(2, 0), (7, 0), (100, 0), (2, 1), (7, 3)])
+def test_top_partners_do_not_depend_on_how_baskets_are_counted(spark, chance, narrow, copies):
     baskets = [
         {int(chance.expovariate(0.1)) for _ in range(chance.randint(1, 9))} for _ in range(90)
     ]
     baskets += [set(chance.sample(range(80), size)) for size in (20, 30, 30, 70)]
+    baskets += baskets[-2:] * copies
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
     for item in set().union(*baskets):

@@ -1,13 +1,14 @@
 """Each item's most frequent basket partners, exactly, without pairing up very wide baskets.
 
 Narrow baskets are counted directly, at a bounded cost per item. Those counts set a bar for each
-item: the count of its last-placed partner so far. Wide baskets are then needed only as follows.
+item: the count of its last-placed partner so far. Wide baskets, of which equal ones are merged, are
+then needed only as follows.
 
 * An item in fewer wide baskets than its bar can gain no new partner from them. Its few contenders
   are looked up in those baskets.
 * Any other item is counted against its wide baskets in chunks, except for the widest. That one too
-  is only looked up: a partner found nowhere else shares a single basket, so it can place only if it
-  is among that basket's least items.
+  is only looked up: all partners found nowhere else tie, so one of them can place only if it is
+  among that basket's least items.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def top_partners(items: DataFrame, limit: int, narrow: int = NARROW_BASKET) -> D
     near, members = concurrently(
         items.sparkSession,
         lambda: _both_ways(materialize(near, "near-counts")),
-        lambda: materialize(items.join(wide, "basket"), "wide-members"),
+        lambda: materialize(_merged(items.join(wide, "basket")), "wide-members"),
     )
     standing = materialize(_standing(near, members, limit), "standing")
     is_looked_up = (F.col("reach") < F.col("bar")) | (F.col("basket") == F.col("widest"))
@@ -46,18 +47,26 @@ def top_partners(items: DataFrame, limit: int, narrow: int = NARROW_BASKET) -> D
     counts = (
         _within_reach(near, standing)
         .unionByName(_chunked_counts(roles.where(~is_looked_up), members, narrow))
-        .unionByName(_least_items(looked_up.where(F.col("bar") <= 1), members, limit))
+        .unionByName(_least_items(looked_up.where("bar <= copies"), members, limit))
         .where(F.col("item") != F.col("other"))
     )
     contenders = materialize(_summed(counts), "contenders")
     hits = (
         contenders.join(materialize(looked_up.select("item", "basket"), "lookups"), "item")
-        .join(members.select("basket", F.col("item").alias("other")), ["basket", "other"])
-        .select(*_PAIR, F.lit(1).alias("shared"))
+        .join(members.withColumnRenamed("item", "other"), ["basket", "other"])
+        .select(*_PAIR, F.col("copies").alias("shared"))
     )
     return _best(_summed(contenders.unionByName(hits)), limit)
 
 
+def _merged(members: DataFrame) -> DataFrame:
+    """Of baskets with the same items, known by a 256-bit digest, keep one with its ``copies``."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(4)))
+    alike = members.groupBy("basket").agg(digest.alias("digest")).groupBy("digest")
+    kept = alike.agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    return members.join(materialize(kept, "kept-baskets"), "basket")
+
+
 def _shared_counts(items: DataFrame) -> DataFrame:
     """Shared baskets of each two items, the lesser first. Partial sums precede the shuffle."""
     baskets = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
@@ -79,7 +88,7 @@ def _standing(near: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     """Per item: its ``bar``, the number of its wide baskets (``reach``) and the ``widest``."""
     last_placed = _best(near, limit).where(F.col("position") == limit)
     spans = members.groupBy("item").agg(
-        F.count("*").alias("reach"), F.max(F.struct("size", "basket"))["basket"].alias("widest")
+        F.sum("copies").alias("reach"), F.max(F.struct("size", "basket"))["basket"].alias("widest")
     )
     bars = last_placed.select("item", F.col("shared").alias("bar"))
     return bars.join(spans, "item", "full").fillna(0, ["bar", "reach"])
@@ -96,10 +105,10 @@ def _chunked_counts(counted: DataFrame, members: DataFrame, chunk_size: int) ->
     """One row per counted item and basket mate. Chunks spread one basket over many tasks."""
     chunk_count = F.ceil(F.col("size") / chunk_size)
     own_chunk = F.pmod(F.xxhash64("item"), chunk_count).alias("chunk")
-    mates = members.select("basket", own_chunk, F.col("item").alias("other"))
+    mates = members.select("basket", own_chunk, F.col("item").alias("other"), "copies")
     every_chunk = F.explode(F.sequence(F.lit(0), chunk_count - 1)).alias("chunk")
     requests = counted.select("basket", "item", every_chunk).repartition("basket", "chunk")
-    return requests.join(mates, ["basket", "chunk"]).select(*_PAIR, F.lit(1).alias("shared"))
+    return requests.join(mates, ["basket", "chunk"]).select(*_PAIR, F.col("copies").alias("shared"))
 
 
 def _least_items(asking: DataFrame, members: DataFrame, limit: int) -> DataFrame:
