@@ -29,6 +29,10 @@ class Folder:
         """The number of names in the folder's absolute path."""
         return self._fs.makeQualified(self._at("")).depth()
 
+    def qualified(self) -> str:
+        """The absolute path with its file system's scheme, which means the same on any machine."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
@@ -40,8 +44,7 @@ class Folder:
         # One call to the JVM for the whole listing, instead of several for each entry.
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listed = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        root = self._fs.makeQualified(self._at("")).toString()
-        return sorted(f",{listed[1:-1]}".split(f",{root}/")[1:])
+        return sorted(f",{listed[1:-1]}".split(f",{self.qualified()}/")[1:])
 
     def touch(self, name: str) -> None:
         self._fs.create(self._at(name), True).close()
