@@ -3,22 +3,45 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import byte_bpe, decontamination, simhash, warc
-from tillstar.llm.corpus import read_table
+from tillstar.llm import (
+    byte_bpe,
+    decontamination,
+    language_model,
+    pii,
+    quality,
+    secret_scan,
+    simhash,
+    spans,
+    toxicity,
+    warc,
+)
+from tillstar.llm.corpus import in_fold, read_table
 from tillstar.session import scratch_location
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# The documents that each model never learns from: so many folds, and which one.
+QUALITY_HOLD_OUT = 5, 0
+TOXICITY_HOLD_OUT = 4, 2
+LANGUAGE_HOLD_OUT = 7, 2
+
 
 def rank_file(folder: str | None = None) -> str:
     """The many-language vocabulary in ``folder``, by default that named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def quality_model(documents: DataFrame, data_dir: str) -> quality.QualityModel:
+    """A classifier for these documents, from the folder's labels outside the held-out fold."""
+    labels = _labels(documents.sparkSession, data_dir, "quality", in_fold(*QUALITY_HOLD_OUT))
+    return quality.train(documents, labels)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item, its edits and its place."""
     documents = read_table(spark, data_dir, "documents")
@@ -31,6 +54,42 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's e-mail and IP addresses, card and phone numbers, by rule and by context."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_report(found, pii.RULES)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good, and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents")
+    score = quality.quality_score(quality_model(documents, data_dir))
+    scored = documents.select("doc_id", score.alias("score"))
+    return scored.select(*_verdict(in_fold(*QUALITY_HOLD_OUT), quality.THRESHOLD))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, and ``start:end`` of its offending sentences."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(*TOXICITY_HOLD_OUT)
+    model = toxicity.train(documents, _labels(spark, data_dir, "toxic", held_out))
+    places = F.transform("sentences", lambda one: F.concat_ws(":", one["start"], one["end"]))
+    return toxicity.score_toxicity(documents, model).select(
+        *_verdict(held_out, toxicity.THRESHOLD), F.array_join(places, ",").alias("sentences")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the maximum-entropy model and under unigrams."""
+    documents = read_table(spark, data_dir, "documents")
+    return language_model.score_texts(documents, in_fold(*LANGUAGE_HOLD_OUT))
+
+
+def exposed_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's assigned passwords, access keys, hex strings and other random tokens."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    return _span_report(found, secret_scan.RULES)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing equal payloads once, and list what reading them back verifies."""
     folder = scratch_location(spark, "warc")
@@ -53,3 +112,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def _span_report(found: DataFrame, rules: Sequence[spans.Rule]) -> DataFrame:
+    """Counts and a digest of what the rules found, then all spans as text."""
+    return found.select(
+        "doc_id",
+        *(spans.count_of(F.col("base"), rule.kind).alias(f"n_{rule.kind}") for rule in rules),
+        F.sha2(spans.listed(F.col("base")), 256).alias("base_sha256"),
+        spans.listed(F.col("spans")).alias("spans"),
+    )

@@ -276,7 +276,7 @@ def _number(text: str | None) -> int | None:
 
 
 def _verify(data: bytes, stated: str | None, what: str) -> None:
-    """Check an ``algorithm:value`` digest in base 32 or 16. The standard lets a record state none."""
+    """Check an ``algorithm:value`` digest in base 32 or 16. A record need not state one."""
     if stated is None:
         return
     algorithm, _, value = stated.partition(":")
