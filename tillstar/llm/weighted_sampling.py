@@ -68,7 +68,8 @@ def _weighted_terms(texts: DataFrame, keys: list[str], bands: int) -> DataFrame:
     run_starts = "transform(words, (word, at) -> if(at = 0 OR word != words[at - 1], at, -1))"
     runs = hashed.selectExpr("*", f"array_remove({run_starts}, -1) AS starts")
     banded = runs.selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band")
-    return banded.selectExpr("*", "posexplode(starts) AS (run, start)").selectExpr(
+    # Without "outer", Spark would add a test for empty lists that sorts the words again per word.
+    return banded.selectExpr("*", "posexplode_outer(starts) AS (run, start)").selectExpr(
         *keys,
         "band",
         "xxhash64(words[start], band) AS term",
