@@ -87,7 +87,7 @@ def _value(sample: int) -> str:
     """
 
     def uniform(stream: int, shift: int, bits: int) -> str:
-        drawn = f"(xxhash64(term, {2 * sample + stream}) >> {shift}) & {(1 << bits) - 1}"
+        drawn = f"(xxhash64(term ^ {2 * sample + stream}) >> {shift}) & {(1 << bits) - 1}"
         return f"((({drawn}) + 0.5D) * {2.0**-bits}D)"
 
     low, high = uniform(1, 0, 32), uniform(0, 0, 24)
