@@ -167,7 +167,7 @@ class _Symbols(Words):
     """Words as hashes that ignore case and punctuation, and hashes of neighbouring words."""
 
     def __init__(self, texts: list[bytes]) -> None:
-        plain = [_TYPOGRAPHY.sub(b"   ", text).replace(_NO_BREAK_SPACE, b"  ") for text in texts]
+        plain = [_TYPOGRAPHY.sub(b" ", text).replace(_NO_BREAK_SPACE, b" ") for text in texts]
         super().__init__(plain, PUNCTUATION_DROPPED)
         self.values = self.hashes(
             lambda word: word if word.isascii() else word.decode(errors="replace").lower().encode()
