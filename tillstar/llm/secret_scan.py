@@ -46,8 +46,8 @@ ENCODINGS = {
     "base36": digits + ascii_lowercase,
     "upper base36": digits + ascii_uppercase,
     "base62": digits + ascii_uppercase + ascii_lowercase,
-    "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
-    "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
+    "base64": digits + ascii_uppercase + ascii_lowercase + "+/",
+    "base64url": digits + ascii_uppercase + ascii_lowercase + "-_",
 }
 
 # Below twenty symbols the tests cannot tell a key from a word.
@@ -158,12 +158,13 @@ def _battery(symbols: Column, size: Column) -> Column:
 
 def _uniformity(symbols: Column, size: Column) -> Column:
     """Pearson's test. Neighbouring symbols are pooled until a cell expects enough of them."""
+    cells = F.greatest(F.least(size, (F.size(symbols) / _EXPECTED_PER_CELL).cast("int")), F.lit(2))
 
-    def p_value(cells: Column) -> Column:
+    def p_value(pooled: Column) -> Column:
         def deviation(cell: Column) -> Column:
-            low, high = F.floor(cell * size / cells), F.floor((cell + 1) * size / cells)
-            seen = F.size(F.filter(symbols, lambda symbol: (symbol >= low) & (symbol < high)))
-            expected = F.size(symbols) * (high - low) / size
+            width = F.ceil((cell + 1) * size / cells) - F.ceil(cell * size / cells)
+            seen = F.size(F.filter(pooled, lambda one: one == cell))
+            expected = F.size(pooled) * width / size
             return F.pow(seen - expected, 2) / expected
 
         chi_squared = _total(F.transform(F.sequence(F.lit(0), cells - 1), deviation))
@@ -171,8 +172,7 @@ def _uniformity(symbols: Column, size: Column) -> Column:
         spread = 2 / (9 * (cells - 1))
         return _normal_tail((F.cbrt(chi_squared / (cells - 1)) - 1 + spread) / F.sqrt(spread))
 
-    cells = F.least(size, (F.size(symbols) / _EXPECTED_PER_CELL).cast("int"))
-    return bind(F.greatest(cells, F.lit(2)), p_value)
+    return bind(F.transform(symbols, lambda symbol: F.floor(symbol * cells / size)), p_value)
 
 
 def _normal_tail(z_score: Column) -> Column:
