@@ -259,7 +259,7 @@ def _unlisted_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
 def _train(training: DataFrame, vocabulary: Vocabulary, design: Design) -> MaxEnt:
     """Rounds, shards and the order in them follow from the rows, not from how they are stored."""
     model = MaxEnt(design, vocabulary.unit_counts(design), np.zeros(design.shape, np.float32))
-    shards = max(1, math.ceil(vocabulary.tokens / design.rounds / design.shard_tokens))
+    shards = max(1, math.ceil(vocabulary.tokens / max(design.rounds, 1) / design.shard_tokens))
     dealt = training.select("units", F.xxhash64("doc_id", "units").alias("turn"))
     dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(shards * design.rounds)))
 

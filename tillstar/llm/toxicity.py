@@ -26,7 +26,6 @@ SAMPLE = SampleBound(texts=10_000, text_bytes=24 << 20)
 
 _SENTENCE_ENDS = list(b".!?\n")
 _SENTENCE = "struct<start: bigint, end: bigint, score: double>"
-_UNTRAINED_BIAS = -30.0
 _STEPS = 150
 _WEIGHT_DECAY = 0.1
 _CHANCE_SUSPECTS = 30
@@ -97,7 +96,7 @@ def score_toxicity(
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     """Maximise the noisy-or likelihood of the labels, with weights that are never negative."""
     if not labels.any():
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _UNTRAINED_BIAS)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
     features = _suspects(texts, labels)
     uses, sentence_counts = [], []
     for sentences in map(_Sentences, blocks(texts)):
