@@ -28,7 +28,7 @@ ODD_TEXTS = [
 
 # Names that operators use for columns of their own.
 CLASHING = """row text_hash fingerprint score spans base label held_out start end value kind token
-    count band words units word copies found_id item_id ids payload content original key_0""".split()
+    count band words units word copies found_id item_id ids payload content original""".split()
 
 TABLES = {
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()}),

@@ -38,7 +38,8 @@ def test_no_cut_changes_an_id(chance, rank_lines, whole):
 
 def test_texts_without_a_safe_cut_are_encoded_whole(rank_lines, whole):
     tokenizer = Tokenizer(rank_lines)
-    for text in ("ab" * 100_000, "a" + " \n" * 50_000 + "b", "a" + " " * 99_999 + "b", " " * 70_000):
+    gaps = " \n" * 50_000, " " * 99_999
+    for text in ("ab" * 100_000, *gaps, *(f"a{gap}b" for gap in gaps)):
         assert tokenizer.encode(text).tolist() == whole(text)
     gap = "a" + " " * 1_500_000 + "b"
     assert tokenizer.decode(tokenizer.encode(gap)) == gap.encode()

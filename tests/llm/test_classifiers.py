@@ -89,16 +89,16 @@ def test_junk_is_dropped_and_odd_rows_are_scored(spark, chance):
     kept = quality.drop_low_quality(docs, model)
     assert kept.columns == docs.columns
     assert values(kept.where("doc_id >= 300"), "doc_id") == [n for n in range(300, 450) if n % 3]
-    scores = rows(docs.where("doc_id IS NULL").select(F.length("text"), quality.quality_score(model)))
+    unnamed = docs.where("doc_id IS NULL")
+    scores = rows(unnamed.select(F.length("text"), quality.quality_score(model)))
     assert scores[0][1] == scores[1][1] and scores[-1] == scores[-2] and scores[-1][1] > 0.5
     assert all(0 <= score <= 1 for _, score in scores)
 
 
 def test_the_offending_sentence_is_found_from_document_labels_alone(spark, chance):
     texts = [(prose if n % 4 else insulting)(chance, chance.randint(1, 30)) for n in range(400)]
-    model = toxicity.train(
-        documents(spark, enumerate(texts)), labels(spark, [(n, int(n % 4 == 0)) for n in range(400)])
-    )
+    marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(400)])
+    model = toxicity.train(documents(spark, enumerate(texts)), marks)
     long = f"{prose(chance, 25_000)}\nHé, you Grubwits?"
     docs = documents(spark, [*enumerate(ODD_TEXTS), *[(None, long)] * 2])
     first, second, *odd = rows(toxicity.score_toxicity(docs, model))

@@ -50,7 +50,8 @@ def test_rules_match_as_plain_patterns_do_on_scrambled_text(spark, chance):
 
 
 def test_long_runs_and_many_matches_neither_stall_nor_overflow(spark):
-    texts = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "x@y" + ".z" * 100_000, "é a@b.c " * 9000]
+    texts = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "x@y" + ".z" * 100_000]
+    texts.append("é a@b.c " * 9000)
     found = find_personal_data(documents(spark, enumerate(texts)))
     assert rows(found, "size(spans)", "array_max(spans.end)") == [
         *[(0, None)] * 3,

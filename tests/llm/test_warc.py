@@ -59,7 +59,8 @@ def test_equal_payloads_revisit_the_page_with_the_largest_id(spark, tmp_path):
 def test_small_payloads_are_not_revisited_and_a_revisit_names_its_record(spark, tmp_path):
     pages = frame(spark, "pages", [(1, "u", "a"), (2, "u", "a"), (3, "u", "bb"), (4, "u", "bb")])
     warc.write_archives(pages, str(tmp_path), min_revisit_bytes=2)
-    found = rows(warc.read_archives(spark, str(tmp_path)), "page_id", "record_id", "refers_to_record")
+    records = warc.read_archives(spark, str(tmp_path))
+    found = rows(records, "page_id", "record_id", "refers_to_record")
     assert [refers_to for *_, refers_to in found] == [None, None, found[3][1], None]
 
 
