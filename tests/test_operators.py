@@ -126,6 +126,20 @@ def test_top_partners_do_not_depend_on_how_baskets_are_counted(spark, chance, na
     assert rows(found, "item", "position", "other", "shared") == sorted(expected)
 
 
+def test_two_giant_overlapping_baskets_are_not_paired_up(spark):
+    giants = spark.range(60_000).selectExpr("0 basket", "id item")
+    giants = giants.union(spark.range(10_000, 70_000).selectExpr("1", "id"))
+    couples = spark.range(70_000).selectExpr("2 + id DIV 2", "id")
+    found = top_partners(giants.union(couples), 2)
+    assert found.count() == 140_000
+    assert rows(found.where("item IN (0, 10000, 30001, 69999)"), "item", "other", "shared") == [
+        *[(0, 1, 2), (0, 2, 1)],
+        *[(10_000, 10_001, 3), (10_000, 10_002, 2)],
+        *[(30_001, 10_000, 2), (30_001, 30_000, 3)],
+        *[(69_999, 10_000, 1), (69_999, 69_998, 2)],
+    ]
+
+
 def test_frequent_sets_of_every_size(spark, chance):
     baskets = [{0, *chance.sample(range(25), chance.randint(0, 6))} for _ in range(120)]
     baskets += [set(range(10, 17))] * 4 + [set(range(0, 24, 2))]

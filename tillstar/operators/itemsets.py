@@ -31,7 +31,7 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
         levels.append(materialize(_frequent_extensions(grown, min_baskets), "sets"))
         # A longer set needs two frequent extensions of the same prefix.
         choices = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("choices"))
-        choices = choices.where(F.size("choices") > 1)
+        choices = materialize(choices.where(F.size("choices") > 1), "choices")
         if choices.isEmpty():
             break
         projections = _narrowed(grown, choices)

@@ -1,14 +1,15 @@
 """Each item's most frequent basket partners, exactly, without pairing up very wide baskets.
 
-Narrow baskets are counted directly, at a bounded cost per item. Those counts set a bar for each
-item: the count of its last-placed partner so far. Wide baskets, of which equal ones are merged, are
-then needed only as follows.
-
-* An item in fewer wide baskets than its bar can gain no new partner from them. Its few contenders
-  are looked up in those baskets.
-* Any other item is counted against its wide baskets in chunks, except for the widest. That one too
-  is only looked up: all partners found nowhere else tie, so one of them can place only if it is
-  among that basket's least items.
+A pair's count is a sum over baskets, and wide baskets are that sum's hot keys. Narrow ones are
+counted directly, at a bounded cost per item. Those counts set a bar for each item: the count of its
+last-placed partner so far. For the rest of the sum, equal wide baskets are merged, and so are items
+that lie in just the same wide baskets. Such a group goes by its least item.
+
+* A group in fewer wide baskets than the bars of its items gains them no new partner. Their few
+  contenders are looked up in those baskets.
+* Any other group is counted against the groups of its wide baskets in chunks, except for the
+  widest. That one too is only looked up: all partners found nowhere else tie, so one of them can
+  place only if it is among that basket's least.
 """
 
 from __future__ import annotations
@@ -19,52 +20,75 @@ from pyspark.sql import functions as F
 from tillstar.operators.ordered import top_per_group
 from tillstar.session import concurrently, materialize
 
-NARROW_BASKET = 128
+# The most items that one task pairs with each other.
+CHUNK_ITEMS = 128
 
 _PAIR = ["item", "other"]
+_GROUPS = ["group", "other_group"]
 
 
-def top_partners(items: DataFrame, limit: int, narrow: int = NARROW_BASKET) -> DataFrame:
+def top_partners(items: DataFrame, limit: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """For distinct rows of ``basket`` and ``item``: ``item``, ``other``, ``shared``, ``position``.
 
-    Partners are ordered by shared baskets descending, then by the lesser item. ``narrow`` only
-    chooses how a basket is counted; it never changes the result.
+    Partners are ordered by shared baskets descending, then by the lesser item. ``chunk_items`` only
+    sizes the work of a task; it never changes the result.
     """
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    wide = materialize(sizes.where(F.col("size") > narrow), "wide-baskets")
-    near = _shared_counts(items.join(wide, "basket", "left_anti"))
-    if wide.isEmpty():
-        return _best(_both_ways(near), limit)
-    near, members = concurrently(
+    wide = materialize(items.groupBy("basket").count().where(F.col("count") > chunk_items), "wide")
+    near, (groups, members) = concurrently(
         items.sparkSession,
-        lambda: _both_ways(materialize(near, "near-counts")),
-        lambda: materialize(_merged(items.join(wide, "basket")), "wide-members"),
+        lambda: _both_ways(materialize(_shared_counts(items.join(wide, "basket", "anti")), "near")),
+        lambda: _merged(materialize(items.join(wide, "basket", "semi"), "wide-items")),
     )
-    standing = materialize(_standing(near, members, limit), "standing")
-    is_looked_up = (F.col("reach") < F.col("bar")) | (F.col("basket") == F.col("widest"))
-    roles = members.join(standing, "item")
-    looked_up = roles.where(is_looked_up)
-    counts = (
-        _within_reach(near, standing)
-        .unionByName(_chunked_counts(roles.where(~is_looked_up), members, narrow))
-        .unionByName(_least_items(looked_up.where("bar <= copies"), members, limit))
-        .where(F.col("item") != F.col("other"))
+    standing = materialize(_standing(near, groups, members, limit), "standing")
+    bars = standing.groupBy("group", "reach", "widest").agg(F.min("bar").alias("bar"))
+    is_counted = (F.col("reach") >= F.col("bar")) & (F.col("basket") != F.col("widest"))
+    roles = materialize(members.join(bars, "group"), "roles")
+    counted = materialize(_chunked_counts(roles.where(is_counted), members, chunk_items), "counted")
+    lookups = roles.where(~is_counted)
+
+    known = _within_reach(near, standing).join(groups.toDF("other", "other_group"), "other", "left")
+    known = materialize(known, "contenders")
+    least = _least_groups(lookups.where("bar <= copies"), members, limit)
+    asked = known.select(*_GROUPS).dropna().union(least).withColumn("wide", F.lit(0))
+    asked = materialize(_summed(asked.union(counted)), "group-pairs")
+    mates = members.selectExpr("basket", "group AS other_group", "copies")
+    hits = asked.join(lookups.select("group", "basket"), "group").join(mates, mates.columns[:2])
+    totals = materialize(_summed(asked.union(hits.select(*_GROUPS, "copies"))), "group-totals")
+
+    old = known.join(totals, _GROUPS, "left").selectExpr(*_PAIR, "shared + nvl(wide, 0) AS shared")
+    offers = old.union(_best_in_wide(totals, groups, limit)).where("item != other")
+    return _best(offers.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), limit)
+
+
+def least_twins(rows: DataFrame, owner: str, member: str) -> DataFrame:
+    """Each ``owner`` and a ``twin`` that has just the same members, the least such.
+
+    A digest only proposes the twin. An owner whose members turn out to differ is its own.
+    """
+    digests = rows.groupBy(owner).agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64(member)).alias("digest")
     )
-    contenders = materialize(_summed(counts), "contenders")
-    hits = (
-        contenders.join(materialize(looked_up.select("item", "basket"), "lookups"), "item")
-        .join(members.withColumnRenamed("item", "other"), ["basket", "other"])
-        .select(*_PAIR, F.col("copies").alias("shared"))
+    digests = materialize(digests, "digests")
+    least = materialize(digests.groupBy("size", "digest").agg(F.min(owner).alias("twin")), "least")
+    proposed = digests.join(least, ["size", "digest"]).select(owner, "twin")
+    claims = rows.join(proposed.where(F.col(owner) != F.col("twin")), owner)
+    refuted = claims.join(rows.withColumnRenamed(owner, "twin"), ["twin", member], "anti")
+    refuted = refuted.select(owner, F.col(owner).alias("itself")).distinct()
+    checked = proposed.join(refuted, owner, "left")
+    return materialize(checked.select(owner, F.coalesce("itself", "twin").alias("twin")), "twins")
+
+
+def _merged(wide_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each item's ``group``, and each distinct basket's groups with ``copies`` and ``size``."""
+    groups, baskets = concurrently(
+        wide_items.sparkSession,
+        lambda: least_twins(wide_items, "item", "basket").toDF("item", "group"),
+        lambda: least_twins(wide_items, "basket", "item").groupBy("twin").count(),
     )
-    return _best(_summed(contenders.unionByName(hits)), limit)
-
-
-def _merged(members: DataFrame) -> DataFrame:
-    """Of baskets with the same items, known by a 256-bit digest, keep one with its ``copies``."""
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(4)))
-    alike = members.groupBy("basket").agg(digest.alias("digest")).groupBy("digest")
-    kept = alike.agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
-    return members.join(materialize(kept, "kept-baskets"), "basket")
+    kept = wide_items.join(groups.where("item = group"), "item").select("basket", "group")
+    sizes = kept.groupBy("basket").agg(F.count("*").alias("size"))
+    described = materialize(baskets.toDF("basket", "copies").join(sizes, "basket"), "baskets")
+    return groups, materialize(kept.join(described, "basket"), "members")
 
 
 def _shared_counts(items: DataFrame) -> DataFrame:
@@ -84,42 +108,49 @@ def _both_ways(counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(F.struct(*_PAIR), mirrored)), "shared")
 
 
-def _standing(near: DataFrame, members: DataFrame, limit: int) -> DataFrame:
-    """Per item: its ``bar``, the number of its wide baskets (``reach``) and the ``widest``."""
+def _standing(near: DataFrame, groups: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+    """Per item: its ``bar``, its ``group``, its wide baskets (``reach``) and the ``widest``."""
     last_placed = _best(near, limit).where(F.col("position") == limit)
-    spans = members.groupBy("item").agg(
+    spans = members.groupBy("group").agg(
         F.sum("copies").alias("reach"), F.max(F.struct("size", "basket"))["basket"].alias("widest")
     )
     bars = last_placed.select("item", F.col("shared").alias("bar"))
-    return bars.join(spans, "item", "full").fillna(0, ["bar", "reach"])
+    return bars.join(groups.join(spans, "group"), "item", "full").fillna(0, ["bar", "reach"])
 
 
 def _within_reach(near: DataFrame, standing: DataFrame) -> DataFrame:
     """Drop partners that would stay below the bar even if they were in every wide basket."""
-    is_hopeless = F.col("shared") + F.col("reach") < F.col("bar")
-    kept = near.join(standing, "item", "left").where(~is_hopeless.eqNullSafe(True))
-    return kept.select(*_PAIR, "shared")
+    kept = near.join(standing, "item", "left").where("bar IS NULL OR shared + reach >= bar")
+    return kept.select(*_PAIR, "shared", "group")
 
 
 def _chunked_counts(counted: DataFrame, members: DataFrame, chunk_size: int) -> DataFrame:
-    """One row per counted item and basket mate. Chunks spread one basket over many tasks."""
+    """The counted baskets that two groups share. Chunks spread one basket over many tasks."""
     chunk_count = F.ceil(F.col("size") / chunk_size)
-    own_chunk = F.pmod(F.xxhash64("item"), chunk_count).alias("chunk")
-    mates = members.select("basket", own_chunk, F.col("item").alias("other"), "copies")
+    own_chunk = F.pmod(F.xxhash64("group"), chunk_count).alias("chunk")
+    mates = members.select("basket", own_chunk, F.expr("group other_group"), F.expr("copies wide"))
     every_chunk = F.explode(F.sequence(F.lit(0), chunk_count - 1)).alias("chunk")
-    requests = counted.select("basket", "item", every_chunk).repartition("basket", "chunk")
-    return requests.join(mates, ["basket", "chunk"]).select(*_PAIR, F.col("copies").alias("shared"))
+    requests = counted.select("basket", "group", every_chunk).repartition("basket", "chunk")
+    return _summed(requests.join(mates, ["basket", "chunk"]))
+
+
+def _least_groups(asking: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+    """Enter a basket's least groups as contenders; one spare, as one of them may be the asker."""
+    least = top_per_group(members, ["basket"], ["group"], limit + 1)
+    return asking.join(least.selectExpr("basket", "group other_group"), "basket").select(*_GROUPS)
 
 
-def _least_items(asking: DataFrame, members: DataFrame, limit: int) -> DataFrame:
-    """Enter a basket's least items as contenders; one spare, as one of them may be the asker."""
-    least = top_per_group(members, ["basket"], ["item"], limit + 1)
-    entered = asking.join(least.select("basket", F.col("item").alias("other")), "basket")
-    return entered.select(*_PAIR, F.lit(0).alias("shared"))
+def _best_in_wide(totals: DataFrame, groups: DataFrame, limit: int) -> DataFrame:
+    """Each item's best partners by wide baskets alone; one spare again, for the item itself."""
+    least = top_per_group(groups, ["group"], ["item"], limit + 1)
+    ranked = top_per_group(totals, ["group"], [F.desc("wide"), "other_group"], limit + 1)
+    named = ranked.join(least.selectExpr("group AS other_group", "item AS other"), "other_group")
+    best = top_per_group(named.where("wide > 0"), ["group"], [F.desc("wide"), "other"], limit + 1)
+    return groups.join(materialize(best, "best-in-wide"), "group").select(*_PAIR, "wide")
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    return counts.groupBy(*_GROUPS).agg(F.sum("wide").alias("wide"))
 
 
 def _best(counts: DataFrame, limit: int) -> DataFrame:
