@@ -17,8 +17,8 @@ from tillstar.functions.money import MONEY, or_zero, ratio, total
 from tillstar.model.lines import purchases
 from tillstar.session import materialize
 
-_MEMORY = timedelta(5 * 365)
-_CAP_QUANTILE = 0.95
+FREAK_QUANTILE = 0.95
+
 _LEVEL_HALF_LIFE_DAYS = 90
 # The shop's weekly pattern weighs as much as this many selling days of the market itself.
 _WEEK_PRIOR_DAYS = 300
@@ -33,9 +33,14 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     return materialize(days.agg(total("amount").alias("sales")), "daily-sales")
 
 
-def forecast_sales(sales: DataFrame, horizon: DateRange) -> DataFrame:
-    """A ``forecast`` per known market and day of ``horizon``, learnt from earlier days only."""
-    history = _capped_history(sales, horizon.first)
+def forecast_sales(
+    sales: DataFrame, horizon: DateRange, freak_quantile: float = FREAK_QUANTILE
+) -> DataFrame:
+    """A ``forecast`` per known market and day of ``horizon``, learnt from all earlier days.
+
+    A market's days above its ``freak_quantile`` count as that much; at 1, all count as they are.
+    """
+    history = _capped_history(sales, horizon.first, freak_quantile)
     season = materialize(_season(history), "season")
     age = F.datediff(F.lit(horizon.first), "day")
     weight = F.pow(F.lit(0.5), age / _LEVEL_HALF_LIFE_DAYS)
@@ -53,13 +58,15 @@ def forecast_sales(sales: DataFrame, horizon: DateRange) -> DataFrame:
     )
 
 
-def backtest(sales: DataFrame, horizon: DateRange) -> DataFrame:
+def backtest(
+    sales: DataFrame, horizon: DateRange, freak_quantile: float = FREAK_QUANTILE
+) -> DataFrame:
     """The forecast beside the ``actual`` sales and a ``baseline`` that repeats the last week."""
     last_week = DateRange(horizon.first - timedelta(7), horizon.first - timedelta(1))
     baseline = _with_calendar(sales.where(last_week.holds(F.col("day"))))
     baseline = baseline.selectExpr("market", "week_day", "sales AS baseline")
     return (
-        _with_calendar(forecast_sales(sales, horizon))
+        _with_calendar(forecast_sales(sales, horizon, freak_quantile))
         .join(baseline, ["market", "week_day"], "left")
         .join(sales.withColumnRenamed("sales", "actual"), ["market", "day"], "left")
         .select(
@@ -71,14 +78,18 @@ def backtest(sales: DataFrame, horizon: DateRange) -> DataFrame:
     )
 
 
-def _capped_history(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Every market's sales on every day of the last years. A window holds one market's days."""
+def _capped_history(sales: DataFrame, cutoff: date, freak_quantile: float) -> DataFrame:
+    """Every market's sales on every day of the months in which the shop sold anything.
+
+    So a mistyped year adds one month and not centuries. A window holds one market's days.
+    """
     past = sales.where(F.col("day") < cutoff).withColumn("sales", F.col("sales").cast("double"))
-    cap = F.percentile("sales", _CAP_QUANTILE).over(Window.partitionBy("market"))
-    first_day = F.greatest(past.select(F.min("day")).scalar(), F.lit(cutoff - _MEMORY))
-    opened = past.select("market").distinct().withColumn("opened", first_day)
-    days = every_day(F.col("opened"), F.lit(cutoff - timedelta(1)))
-    grid = opened.select("market", F.explode(days).alias("day"))
+    cap = F.percentile("sales", freak_quantile).over(Window.partitionBy("market"))
+    shop = F.expr("struct(min(day) AS opened, collect_set(trunc(day, 'month')) AS months)")
+    markets = past.select("market").distinct().withColumn("shop", past.select(shop).scalar())
+    last_day = F.least(F.last_day("month"), F.lit(cutoff - timedelta(1)))
+    days = F.explode(every_day(F.greatest("month", "shop.opened"), last_day)).alias("day")
+    grid = markets.withColumn("month", F.explode("shop.months")).select("market", days)
     filled = grid.join(past.withColumn("sales", F.least("sales", cap)), ["market", "day"], "left")
     return materialize(_with_calendar(filled.fillna(0.0, ["sales"])), "history")
 

@@ -14,10 +14,14 @@ HELD_OUT_WEEKS = DateRange(date(2011, 10, 1), date(2011, 10, 28))
 
 
 def forecast_daily_revenue(
-    spark: SparkSession, data_dir: str, horizon: DateRange = HELD_OUT_WEEKS
+    spark: SparkSession,
+    data_dir: str,
+    horizon: DateRange = HELD_OUT_WEEKS,
+    freak_quantile: float = forecast.FREAK_QUANTILE,
 ) -> DataFrame:
     """Daily GBP sales per market, forecast from earlier days, beside what really happened."""
-    return forecast.backtest(forecast.daily_sales(open_shop(spark, data_dir).lines()), horizon)
+    sales = forecast.daily_sales(open_shop(spark, data_dir).lines())
+    return forecast.backtest(sales, horizon, freak_quantile)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
