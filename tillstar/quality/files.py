@@ -7,56 +7,64 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import ratio, total, whole_total
 from tillstar.model.lines import LINE
+from tillstar.operators.ordered import top_per_group
 
 
 def volumes(
-    staged: DataFrame, weeks: int = 8, min_files: int = 3, tolerance: float = 2.0
+    staged: DataFrame, listed: DataFrame, weeks: int = 8, min_files: int = 3, tolerance: float = 2.0
 ) -> DataFrame:
     """Each file's lines against the median of that day of the week in the ``weeks`` before.
 
     ``status`` is 'low' or 'high' beyond a factor of ``tolerance``, else 'usual'. It is 'unknown'
     with fewer than ``min_files`` files to compare with. Only earlier files count, so a verdict is
-    the one that the daily run would have given.
+    the one that the daily run would have given. A ``listed`` file date without lines is 'empty'.
     """
     same_weekday = Window.partitionBy(F.dayofweek("file_date")).orderBy(F.unix_date("file_date"))
     earlier = same_weekday.rangeBetween(-7 * weeks, -1)
     lines, usual = F.col("line_count"), F.col("usual_lines")
     median = F.when(F.count("*").over(earlier) >= min_files, F.percentile(lines, 0.5).over(earlier))
     status = (
-        F.when(usual.isNull(), "unknown")
+        F.when(lines == 0, "empty")
+        .when(usual.isNull(), "unknown")
         .when(lines * tolerance < usual, "low")
         .when(lines > usual * tolerance, "high")
         .otherwise("usual")
     )
+    counted = staged.selectExpr("file_date", "1 lines").union(listed.selectExpr("file_date", "0"))
     return (
-        staged.groupBy("file_date")
-        .agg(F.count("*").alias("line_count"))
+        counted.groupBy("file_date")
+        .agg(F.sum("lines").alias("line_count"))
         .withColumn("usual_lines", median)
         .withColumns({"ratio": ratio(lines, usual), "status": status})
     )
 
 
-def whole_copies(lines: DataFrame, min_lines: int = 3) -> DataFrame:
+def whole_copies(lines: DataFrame, min_share: float = 0.9) -> DataFrame:
     """Files that hold the same content ``times_copied`` times, and what the extra copies add.
 
-    Honest repeats of a line are copied along with the rest, so every line's count is a multiple of
-    the least one. With fewer than ``min_lines`` distinct lines that could well be chance.
+    Honest repeats of a line are copied along with the rest, so its count is a multiple of that
+    number. ``copied_share`` is the share of distinct lines for which this holds; lines added after
+    the copy lower it. The greatest number that reaches ``min_share`` is given. With very few
+    ``distinct_lines`` it may be chance, which is left to the reader to judge.
     """
     repeats = lines.groupBy("file_date", *LINE.names, "amount").agg(F.count("*").alias("copies"))
     by_copies = repeats.groupBy("file_date", "copies").agg(
-        F.count("*").alias("distinct_lines"), F.sum("amount").alias("amount")
+        F.count("*").alias("lines"), F.sum("amount").alias("amount")
     )
-    extra = F.expr("copies - copies DIV times_copied")
-    return (
-        by_copies.withColumn("times_copied", F.min("copies").over(Window.partitionBy("file_date")))
-        .where(F.col("times_copied") > 1)
+    # A file of n lines has fewer than the root of 2n different counts.
+    in_file = Window.partitionBy("file_date")
+    tried = by_copies.withColumn("counts", F.collect_list("copies").over(in_file))
+    fitting = F.sum(F.when(F.expr("copies % times_copied = 0"), F.col("lines")))
+    extra = F.expr("copies DIV times_copied * (times_copied - 1)")
+    judged = (
+        tried.withColumn("times_copied", F.explode(F.array_remove("counts", 1)))
         .groupBy("file_date", "times_copied")
         .agg(
-            F.bool_and(F.col("copies") % F.col("times_copied") == 0).alias("is_whole"),
-            whole_total("distinct_lines").alias("distinct_lines"),
-            whole_total(F.col("distinct_lines") * extra).alias("excess_lines"),
+            whole_total("lines").alias("distinct_lines"),
+            ratio(fitting, F.sum("lines")).alias("copied_share"),
+            whole_total(F.col("lines") * extra).alias("excess_lines"),
             total(F.col("amount") * extra).alias("excess_total"),
         )
-        .where(F.col("is_whole") & (F.col("distinct_lines") >= min_lines))
-        .drop("is_whole")
+        .where(F.col("copied_share") >= min_share)
     )
+    return top_per_group(judged, ["file_date"], [F.desc("times_copied")], 1).drop("position")

@@ -10,6 +10,7 @@ from tillstar.plans.bulk import loaded_warehouse
 from tillstar.quality import files, has_rows, invoices, keys, lines, lookups
 from tillstar.session import materialize
 from tillstar.sources.extracts import HISTORY, Extracts
+from tillstar.sources.listing import daily_files
 from tillstar.warehouse.batches import quarantine_rows
 from tillstar.warehouse.store import Warehouse
 
@@ -33,7 +34,8 @@ def check_has_rows(
 
 def check_file_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each daily file has about as many lines as that day of the week usually brings."""
-    return files.volumes(Extracts(spark, data_dir).transaction_lines())
+    extracts = Extracts(spark, data_dir)
+    return files.volumes(extracts.transaction_lines(), daily_files(extracts.source_objects()))
 
 
 def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,9 +204,19 @@ def growth_bridge(lines: DataFrame) -> DataFrame:
 
     For a product sold in both months, ``volume_effect`` is its change in units at the earlier mean
     price, in whole pence, and ``price_effect`` the rest. The others are new or lost products.
+
+    Months are listed from a year after the first sale until the last, also one that lost all its
+    sales. ``is_partial`` marks a comparison in which either of those sales cuts a month short.
     """
     sales = purchases(lines).groupBy("stock_code", "month")
-    sales = sales.agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
+    sales = sales.agg(
+        F.sum("quantity").alias("units"),
+        F.sum("amount").alias("amount"),
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
+    )
+    sales = materialize(sales, "product-months")
+    span = sales.selectExpr("struct(min(first) AS first, max(last) AS last)").scalar()
     is_prior = F.col("months_on") > 0
     compared = (
         sales.withColumn("months_on", F.explode(F.lit([0, 12])))
@@ -231,7 +241,10 @@ def growth_bridge(lines: DataFrame) -> DataFrame:
             total(F.when(amount.isNull(), -prior)).alias("lost_products"),
             total(amount).alias("base_total"),
         )
-        .where("prior_total > 0 AND base_total > 0")
+        .withColumns({"span": span, "earlier": F.add_months("month", -12)})
+        .where("last_day(earlier) >= span.first AND month <= span.last")
+        .withColumn("is_partial", F.expr("earlier < span.first OR last_day(month) > span.last"))
+        .drop("span", "earlier")
     )
 
 

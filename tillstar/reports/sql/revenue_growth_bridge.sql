@@ -8,12 +8,13 @@ compared AS (
     FROM sales s
     FULL JOIN earlier e ON e.month = s.month AND e.stock_code IS NOT DISTINCT FROM s.stock_code
 )
-SELECT month, sum(prior) AS prior_total,
+SELECT month, coalesce(sum(prior), 0) AS prior_total,
        coalesce(sum(volume), 0) AS volume_effect,
        coalesce(sum(amount - prior - volume), 0) AS price_effect,
        coalesce(sum(amount) FILTER (prior IS NULL), 0) AS new_products,
        coalesce(-sum(prior) FILTER (amount IS NULL), 0) AS lost_products,
-       sum(amount) AS base_total
-FROM compared
-GROUP BY month
-HAVING prior_total > 0 AND base_total > 0
+       coalesce(sum(amount), 0) AS base_total,
+       month - INTERVAL 1 YEAR < first_sale OR last_day(month) > last_sale AS is_partial
+FROM compared, (SELECT min(day) AS first_sale, max(day) AS last_sale FROM purchases)
+WHERE last_day(month - INTERVAL 1 YEAR) >= first_sale AND month <= last_sale
+GROUP BY month, first_sale, last_sale
