@@ -6,13 +6,15 @@ definitions in ``model/sql/terms.sql`` and read the raw tables as views of the s
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def plain_sql(query: Callable) -> str | None:
     """A complete statement that gives the rows of ``query``, or None if SQL cannot state them."""
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_terms(source.read_text("utf-8")) if source.is_file() else None
 
 
