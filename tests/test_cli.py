@@ -43,7 +43,8 @@ def test_a_failed_date_is_fixed_resumed_checked_and_reported(spark, warehouse, z
     assert rows(warehouse.quarantined_lines.read()) == []
 
     warehouse.dim_date.truncate()
-    assert run("check", location) == 1
+    assert run("check", location) == run("check-rows", location, MONDAY, TUESDAY) == 1
+    assert run(*loading, "--repair") == run("check-rows", location, MONDAY, TUESDAY) == 0
 
 
 def test_following_a_folder_appends_each_dated_file_once(spark, warehouse, zone, tmp_path, capsys):
@@ -60,6 +61,14 @@ def test_following_a_folder_appends_each_dated_file_once(spark, warehouse, zone,
     assert quarantined == [(f"{MONDAY}__more.gz", "too,short")]
 
 
+def test_a_query_takes_its_dates_from_the_command_line(spark, empty_extracts, tmp_path):
+    output = tmp_path / "presence"
+    run("query", "source_presence", empty_extracts, "2031-01-01", "2031-01-02", "--output", output)
+    assert rows(spark.read.parquet(str(output)), "day(run_date)") == [(1,), (2,)]
+    with pytest.raises(SystemExit, match="takes no dates"):
+        run("query", "late_lines", empty_extracts, "2031-01-01")
+
+
 def test_a_mistyped_warehouse_is_an_error_and_not_a_passed_check(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         run("check", tmp_path / "nowhere")

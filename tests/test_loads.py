@@ -27,7 +27,7 @@ from tests.support import (
 from tillstar.plans import bulk, runs, sql_load
 from tillstar.plans.runs import BadLines, LoadRun, Retry
 from tillstar.warehouse.catalog import scratch_schema
-from tillstar.warehouse.facts import relink_rates
+from tillstar.warehouse.staging import held_lines
 from tillstar.warehouse.store import Warehouse
 
 STAMP = datetime(2010, 3, 5, 7)
@@ -86,12 +86,11 @@ def test_a_replay_gives_the_same_rows_and_ids_and_a_failed_one_changes_nothing(s
     assert rows(runs.latest_outcomes(warehouse), "attempt", "status") == [(2, "failed")]
 
 
-def test_daily_runs_and_a_relink_equal_one_load_of_the_range(spark, warehouse):
+def test_daily_runs_link_early_lines_and_equal_one_load_of_the_range(spark, warehouse):
     early = line(MONDAY, invoice_date=f"{TUESDAY} 10:00")
     feed = feed_of(spark, line(MONDAY), early, line(TUESDAY, invoice_date=f"{MONDAY} 10:00"))
     for day in (MONDAY, TUESDAY):
         runs.load_date(LoadRun(warehouse), feed, day)
-    assert relink_rates(warehouse) == [MONDAY]
 
     at_once = Warehouse.scratch(spark)
     runs.load_range(LoadRun(at_once), feed, MONDAY, TUESDAY)
@@ -113,6 +112,7 @@ def test_a_restart_finishes_a_broken_date_and_leaves_finished_ones(spark, wareho
         runs.resume(doomed, feed, [MONDAY, TUESDAY], dates_per_step=1)
     finished = data_files(warehouse.fact_transaction.folder.path)
     assert values(warehouse.dim_date.read(), "date") == [MONDAY, TUESDAY]
+    assert staged_dates(warehouse) == [str(TUESDAY)]
 
     restarted = Warehouse(spark, warehouse.folder.path)
     runs.resume(LoadRun(restarted, BadLines.SET_ASIDE), feed, [MONDAY, TUESDAY])
@@ -120,6 +120,7 @@ def test_a_restart_finishes_a_broken_date_and_leaves_finished_ones(spark, wareho
     assert values(restarted.facts(), "file_date") == [MONDAY, TUESDAY]
     assert values(restarted.dim_date.read(), "date") == [MONDAY, TUESDAY]
     assert values(restarted.quarantined_lines.read(), "price") == ["n/a"]
+    assert rows(held_lines(restarted).read()) == []
     assert finished and finished < data_files(restarted.fact_transaction.folder.path)
 
 

@@ -15,12 +15,10 @@ from tests.support import (
     feed_of,
     frame,
     line,
-    response,
     rows,
     text_lines,
     values,
 )
-from tillstar.functions.calendar import utc_now
 from tillstar.plans import bulk, compaction, corrections, exports, runs
 from tillstar.quality.keys import constraint_violations
 from tillstar.reports.transactions import warehouse_report
@@ -73,8 +71,7 @@ def test_facts_follow_rates_that_change_come_and_go_and_keep_their_ids(spark, lo
     assert values(loaded.facts(), "local_amount") == [None, None, 12, 12, 12]
     assert values(loaded.quarantined_rates.read(), "exchange") == ["LONG"]
 
-    without_twin = frame(spark, "fx_responses", [response(9, MONDAY, NOR=10)])
-    bulk.load_responses(loaded, without_twin, utc_now())
+    loaded.dim_fx_rate.replace(loaded.dim_fx_rate.snapshot().where("exchange != 'TWI'"))
     assert relink_rates(loaded) == [TUESDAY]
     assert rows(loaded.facts(), "count(fx_rate_id)", "count(local_currency)") == [(2, 2)]
     assert values(loaded.facts(), "id") == ids
@@ -124,6 +121,7 @@ def test_exporting_again_leaves_nothing_of_the_earlier_extracts(loaded, tmp_path
     renamed = loaded.facts([MONDAY]).replace("NOR", "N/R", ["local_currency"])
     totals = exports.control_totals(exports.export_reports(renamed, str(tmp_path)))
     assert rows(totals) == [("N/R", MARCH, 1, 3, 30, len("BLUE MUG"))]
+    assert sum(file.stat().st_size > 0 for file in data_files(tmp_path / "currency_reports")) == 1
 
 
 def test_published_tables_answer_sql_and_outlive_their_entries(spark, warehouse):
@@ -151,4 +149,5 @@ def test_the_key_check_finds_doubled_keys_and_orphans(loaded):
     assert rows(broken, "table_name", "constraint", "violations") == [
         ("dim_country", "primary key (id)", 2),
         ("fact_transaction", "foreign key (fx_rate_id)", 2),
+        ("fact_transaction", "keys agree with the line", 2),
     ]

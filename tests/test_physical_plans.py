@@ -46,8 +46,8 @@ def test_a_value_is_parsed_once_and_other_filters_reach_the_scan(extracts, expla
 
 
 def test_the_code_for_a_line_stays_small_enough_to_be_compiled(spark, extracts, explain):
-    bad_lines = LINE.bad(extracts.transaction_lines())
-    for result in (extracts.facts(), bad_lines, queries.round_minor_unit(spark, extracts.location)):
+    judged = [judge(extracts.transaction_lines()) for judge in (LINE.bad, LINE.staged_and_parsed)]
+    for result in (extracts.facts(), *judged, queries.round_minor_unit(spark, extracts.location)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(result, "codegen"))
         assert 0 < max(map(int, sizes)) < JIT_LIMIT
 

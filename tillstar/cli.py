@@ -9,22 +9,25 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.folders import Folder
 from tillstar.functions.calendar import DateRange, months_of
 from tillstar.learning import queries as learning_queries
-from tillstar.model.countries import COUNTRY
+from tillstar.model.countries import ALIAS, COUNTRY
 from tillstar.plans import compaction, corrections, exports, files, runs
 from tillstar.plans import queries as plan_queries
 from tillstar.plans.feed import Feed
 from tillstar.quality import queries as quality_queries
+from tillstar.quality.has_rows import check_stored_rows
 from tillstar.quality.keys import constraint_violations
 from tillstar.reports import queries as report_queries
 from tillstar.reports.transactions import warehouse_report
 from tillstar.session import build_session, materialize
+from tillstar.sources.csv_files import ENDINGS, FileOptions
 from tillstar.sources.extracts import Extracts
 from tillstar.streaming.loads import append_arriving_files
 from tillstar.streaming.runner import drain
@@ -61,10 +64,13 @@ def load(spark: SparkSession, options: Namespace) -> int:
     if options.extracts:
         feed = Feed.as_listed(Extracts(spark, options.extracts))
     else:
-        feed = files.landed_feed(warehouse, files.LandingZone.under(options.landed), dates)
+        zone = files.LandingZone.under(options.landed, _file_options(options))
+        feed = files.landed_feed(warehouse, zone, dates, all_rates=bool(options.last))
     run = runs.LoadRun(warehouse, runs.BadLines(options.bad_lines))
     if options.resume:
         runs.resume(run, feed, dates.dates())
+    elif options.repair:
+        runs.reload_failed(run, feed, check_stored_rows(warehouse, dates))
     elif options.last:
         runs.load_range(run, feed, dates.first, dates.last)
     else:
@@ -75,15 +81,28 @@ def load(spark: SparkSession, options: Namespace) -> int:
 
 
 def follow(spark: SparkSession, options: Namespace) -> None:
-    """Append the facts of the transaction files that have landed since the last call."""
+    """Append the files not stored yet: a source folder's, with its rates, or a plain inbox's."""
     warehouse = _existing(spark, options)
-    job = append_arriving_files(options.folder, warehouse, options.files_per_batch)
+    zone = files.LandingZone.under(options.folder, _file_options(options))
+    folder = zone.transactions if Folder(spark, zone.transactions).exists() else options.folder
+    rates = zone.rates if Folder(spark, zone.rates).exists() else None
+    job = append_arriving_files(folder, warehouse, options.files_per_batch, zone.options, rates)
     if options.every:
         job.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
     else:
         drain(job)
 
 
+def retry(spark: SparkSession, options: Namespace) -> int:
+    """Try the failed and skipped dates again with their latest re-sent files."""
+    warehouse, resent = _existing(spark, options), Extracts(spark, options.extracts).resent_lines()
+    run = runs.LoadRun(warehouse)
+    runs.retry_from_resent(run, resent)
+    outcomes = warehouse.load_log.read().where(F.col("attempt") == run.attempt)
+    _deliver(outcomes.orderBy("run_date"), options)
+    return int(not outcomes.where(runs.needs_attention()).isEmpty())
+
+
 def apply_resent_files(spark: SparkSession, options: Namespace) -> None:
     """Replace loaded dates with their latest re-sent files."""
     resent = Extracts(spark, options.extracts).resent_lines()
@@ -113,6 +132,22 @@ def apply_countries(spark: SparkSession, options: Namespace) -> None:
     corrections.apply_country_list(warehouse, edition)
 
 
+def apply_aliases(spark: SparkSession, options: Namespace) -> None:
+    """Map unlisted spellings to listed countries, from a CSV file of market and entity."""
+    warehouse = _existing(spark, options)
+    aliases = files.lookup_rows(warehouse, options.file, ALIAS)
+    if aliases is None:
+        raise FileNotFoundError(options.file)
+    corrections.apply_aliases(warehouse, aliases)
+
+
+def check_rows(spark: SparkSession, options: Namespace) -> int:
+    """Test that each table still has rows for every date on which a load found its source."""
+    checks = check_stored_rows(_existing(spark, options), DateRange(options.first, options.last))
+    _deliver(checks.orderBy(F.col("status") != "failed", "run_date", "table_name"), options)
+    return int(not checks.where("status = 'failed'").isEmpty())
+
+
 def check(spark: SparkSession, options: Namespace) -> int:
     """Test every primary, unique and foreign key of the stored tables."""
     results = materialize(constraint_violations(_existing(spark, options)), "checks")
@@ -121,8 +156,9 @@ def check(spark: SparkSession, options: Namespace) -> int:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Write the monthly, time-ordered copy of the fact table."""
-    compaction.compact_facts(_existing(spark, options), months_of(options.months) or None)
+    """Bring the monthly, time-ordered copy of the fact table up to date."""
+    months = compaction.compact_facts(_existing(spark, options), months_of(options.months) or None)
+    log.info("Rewrote %d months.", len(months))
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
@@ -150,7 +186,27 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of extracts, or a report or model on a warehouse."""
-    _deliver(named_queries()[options.name](spark, options.folder), options)
+    chosen = named_queries()[options.name]
+    dates = _date_arguments(chosen, options.dates) if options.dates else {}
+    _deliver(chosen(spark, options.folder, **dates), options)
+
+
+def _date_arguments(chosen: Callable, given: Sequence[date]) -> dict[str, date | DateRange]:
+    """A first and last date, in whichever form the query takes its dates."""
+    span = DateRange(given[0], given[-1])
+    forms = {
+        **dict.fromkeys(("dates", "horizon"), span),
+        **dict.fromkeys(("run_date", "cutoff", "start"), span.first),
+        "end": span.last + timedelta(1),
+    }
+    taken = {name: forms[name] for name in inspect.signature(chosen).parameters if name in forms}
+    if not taken:
+        raise SystemExit(f"{chosen.__name__} takes no dates.")
+    return taken
+
+
+def _file_options(options: Namespace) -> FileOptions:
+    return FileOptions(options.delimiter, options.header_rows, options.compression)
 
 
 def _existing(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -194,15 +250,24 @@ def _parser() -> ArgumentParser:
         default=runs.BadLines.FAIL_FILE.value,
         help="whether a bad line fails its date (the default) or is only quarantined",
     )
-    loading.add_argument("--resume", action="store_true", help="skip dates that are loaded")
+    some = loading.add_mutually_exclusive_group()
+    some.add_argument("--resume", action="store_true", help="skip dates that are loaded")
+    some.add_argument("--repair", action="store_true", help="load only dates that fail check-rows")
     following = command(follow, "warehouse", "folder", has_result=False)
     following.add_argument("--every", type=int, metavar="SECONDS", help="keep watching the folder")
     following.add_argument("--files-per-batch", type=int)
+    for reading in (loading, following):
+        _add_file_options(reading)
+    command(retry, "warehouse", "extracts")
     command(apply_resent_files, "warehouse", "extracts", has_result=False)
     command(apply_resent_rates, "warehouse", "extracts")
     command(relink, "warehouse", has_result=False)
     command(apply_countries, "warehouse", "file", has_result=False)
+    command(apply_aliases, "warehouse", "file", has_result=False)
     command(check, "warehouse")
+    checking = command(check_rows, "warehouse")
+    checking.add_argument("first", type=date.fromisoformat)
+    checking.add_argument("last", type=date.fromisoformat)
     compacting = command(compact, "warehouse", has_result=False)
     compacting.add_argument(
         "months", type=date.fromisoformat, nargs="*", help="a date in each month (default: all)"
@@ -218,4 +283,14 @@ def _parser() -> ArgumentParser:
     names = sorted(named_queries())
     querying.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     querying.add_argument("folder")
+    querying.add_argument(
+        "dates", type=date.fromisoformat, nargs="*", help="a date or cutoff, or a first and a last"
+    )
     return parser
+
+
+def _add_file_options(command: ArgumentParser) -> None:
+    usual, group = FileOptions(), command.add_argument_group("transaction files")
+    group.add_argument("--delimiter", default=usual.delimiter)
+    group.add_argument("--header-rows", type=int, default=usual.header_rows)
+    group.add_argument("--compression", choices=list(ENDINGS), default=usual.compression)

@@ -28,7 +28,7 @@ class DateRange:
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 
     def holds(self, day: Column) -> Column:
-        return day.between(self.first, self.last)
+        return day.between(_date_literal(self.first), _date_literal(self.last))
 
     def as_array(self) -> Column:
         return every_day(F.lit(self.first), F.lit(self.last))
@@ -61,6 +61,10 @@ def distinct_dates(rows: DataFrame, day: str | Column) -> list[date]:
     return sorted(value for (value,) in found if value is not None)
 
 
+def _date_literal(day: date) -> Column:
+    return F.expr(f"DATE'{day.isoformat()}'")
+
+
 def months_of(dates: Iterable[date]) -> set[date]:
     return {day.replace(day=1) for day in dates}
 

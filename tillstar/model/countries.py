@@ -16,6 +16,9 @@ COUNTRY = RowRules(
     Field("minor_unit", lambda text: read_integer(text, "smallint")),
 )
 
+# A spelling that the list lacks, and the listed country that it stands for.
+ALIAS = RowRules(text_field("market", 255), text_field("entity", 100))
+
 _NUMBERING_ORDER = ("entity", "alpha_code", "currency", "numeric_code", "minor_unit")
 
 

@@ -23,8 +23,8 @@ def build_facts(lines: DataFrame, countries: DataFrame, rates: DataFrame) -> Dat
 def with_country(lines: DataFrame, countries: DataFrame) -> DataFrame:
     """Add ``country_id``, ``alpha_code`` and ``minor_unit``; they are null for an unlisted market.
 
-    A country with several rows repeats the line once per row. ``is_extra`` marks the repeats, so
-    that the lines can be recovered from the facts.
+    A country with several rows repeats the line once per row. ``country_place`` counts them from
+    0, and ``is_extra`` marks the repeats, so that the lines can be recovered from the facts.
     """
     first_id = F.min("id").over(Window.partitionBy("entity"))
     lookup = countries.select(
@@ -32,10 +32,10 @@ def with_country(lines: DataFrame, countries: DataFrame) -> DataFrame:
         F.col("id").alias("country_id"),
         "alpha_code",
         "minor_unit",
-        (F.col("id") > first_id).alias("is_extra"),
+        (F.col("id") - first_id).alias("country_place"),
     )
     matched = lines.join(lookup, "market", "left")
-    return matched.withColumn("is_extra", F.coalesce("is_extra", F.lit(False)))
+    return matched.withColumn("is_extra", F.coalesce(F.col("country_place") > 0, F.lit(False)))
 
 
 def with_rate(facts: DataFrame, rates: DataFrame) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import epoch_seconds, is_one_of, midnight, month_of
+from tillstar.functions.calendar import epoch_seconds, midnight, month_of
 from tillstar.functions.money import PRICE, line_amount
 from tillstar.functions.text import read_decimal, read_integer, read_time
 from tillstar.model.rules import Field, RowRules, text_field
@@ -81,11 +80,6 @@ def possibly_billed_between(staged: DataFrame, start: date, end: date) -> DataFr
     return staged.where(in_range | text.startswith(" "))
 
 
-def possibly_billed_on(staged: DataFrame, days: Collection[date]) -> DataFrame:
-    """Drop staged lines whose time starts with none of ``days``, without parsing the rest."""
-    return staged.where(is_one_of("try_cast(left(ltrim(invoice_date), 10) AS date)", days))
-
-
 def latest_deliveries(resent: DataFrame) -> DataFrame:
     """Of the re-sent files of each date, the lines of the last one."""
     last = resent.groupBy("file_date").agg(F.max("delivery_id").alias("delivery_id"))

@@ -46,13 +46,13 @@ def distinct_rates(staged: DataFrame) -> DataFrame:
     return typed.groupBy(*RATE_ROW.names).agg(F.count("*").alias("source_rows"))
 
 
-def winning_corrections(resent: DataFrame) -> DataFrame:
-    """One re-sent rate per key, by latest delivery, then greatest value, then latest date."""
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """One typed re-sent rate per key, by latest delivery, then greatest value, then latest date."""
     preference = Window.partitionBy(*RATE_KEY).orderBy(
         F.desc("delivery_id"), F.desc_nulls_last("rates"), F.desc("date")
     )
-    ranked = rate_dimension(resent).withColumn("preference", F.row_number().over(preference))
-    return ranked.where(F.col("preference") == 1).select("id", *RATE_ROW.names)
+    ranked = corrections.withColumn("preference", F.row_number().over(preference))
+    return ranked.where(F.col("preference") == 1).drop("preference")
 
 
 def quoted_rates(rates: DataFrame) -> DataFrame:

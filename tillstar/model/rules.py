@@ -20,6 +20,7 @@ class Field:
     name: str
     read: Callable[[Column], Column]
     required: bool = False
+    is_text: bool = False
 
     def accepts(self, value: Column) -> Column:
         if self.required:
@@ -33,7 +34,7 @@ def text_field(name: str, characters: int, required: bool = False) -> Field:
     def read(text: Column) -> Column:
         return F.when(~is_blank(text) & fits(text, characters), text)
 
-    return Field(name, read, required)
+    return Field(name, read, required, is_text=True)
 
 
 class RowRules:
@@ -45,18 +46,31 @@ class RowRules:
     def __init__(self, *fields: Field) -> None:
         self.fields = fields
         self.names = tuple(field.name for field in fields)
+        self._converted = tuple(field.name for field in fields if not field.is_text)
         self.text_schema = ", ".join(f"{name} string" for name in self.names)
 
     def staged(self, rows: DataFrame) -> DataFrame:
         """The rows as staging holds them: all text, blanks as nulls."""
         return rows.withColumns(self._without_blanks)
 
+    def staged_and_parsed(self, rows: DataFrame) -> DataFrame:
+        """Also a struct ``parsed`` with the verdict and the values that are not text.
+
+        Stored beside the text, it spares :meth:`typed` and :meth:`bad` from parsing a row again.
+        """
+        values = [self._values[name].alias(name) for name in self._converted]
+        parsed = F.struct(*values, self._is_good.alias("is_good"))
+        return rows.withColumns({**self._without_blanks, "parsed": parsed})
+
     def typed(self, rows: DataFrame) -> DataFrame:
         """Every row with typed values, and ``is_good`` telling whether it has no fault.
 
         Values and verdict share one projection, so Spark compiles each reader once, into a method
         small enough for the JVM to optimise.
         """
+        if "parsed" in rows.columns:
+            stored = {name: F.col("parsed")[name] for name in (*self._converted, "is_good")}
+            return rows.withColumns(stored).drop("parsed")
         others = [name for name in rows.columns if name not in self.names]
         parsed = rows.withColumns({**self._values, "is_good": self._is_good})
         return parsed.select(_computed_once(*self.names, "is_good"), *others)
@@ -67,6 +81,8 @@ class RowRules:
 
     def bad(self, rows: DataFrame) -> DataFrame:
         """The other rows, still text, with ``bad_columns`` naming each fault in file order."""
+        if "parsed" in rows.columns:
+            rows = rows.where("NOT parsed.is_good").drop("parsed")
         named = rows.withColumn("bad_columns", self._bad_columns)
         named = named.select(*rows.columns, _computed_once("bad_columns"))
         return self.staged(named.where("bad_columns != ''"))

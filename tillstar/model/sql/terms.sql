@@ -166,13 +166,23 @@ all_facts AS NOT MATERIALIZED (
     WHERE l.good
 ),
 facts AS (SELECT * FROM all_facts WHERE source = 'first'),
+-- The ids of dates that are one shard, as all in the samples are.
 numbered_facts AS (
-    SELECT *, (file_date - DATE '0001-01-01') + 3652059 * (row_number() OVER (
-        PARTITION BY file_date
-        ORDER BY date_id, invoice_id NULLS FIRST, stock_code NULLS FIRST, description NULLS FIRST,
-                 quantity NULLS FIRST, price NULLS FIRST, customer_id NULLS FIRST,
-                 country NULLS FIRST, country_id) - 1) AS id
-    FROM facts
+    SELECT l.*, c.country_id, c.alpha_code, r.rate_id, r.exchange AS local_currency, r.rates,
+           round(l.amount * r.rates, 2) AS local_amount,
+           (l.file_date - DATE '0001-01-01') + 3652059 * (256 * turn + coalesce(place, 0)) AS id
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY file_date
+            ORDER BY date_id, invoice_id NULLS FIRST, stock_code NULLS FIRST, description NULLS FIRST,
+                     quantity NULLS FIRST, price NULLS FIRST, customer_id NULLS FIRST,
+                     country NULLS FIRST) - 1 AS turn
+        FROM lines
+    ) l
+    LEFT JOIN (
+        SELECT *, country_id - min(country_id) OVER (PARTITION BY entity) AS place FROM countries
+    ) c ON c.entity = l.market
+    LEFT JOIN rates r ON r.exchange = c.alpha_code AND r.file_date = l.day
 ),
 facts_after_resending AS (
     SELECT * FROM facts ANTI JOIN deliveries_in_force USING (file_date)

@@ -8,7 +8,8 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import distinct_dates, utc_now
 from tillstar.plans.feed import Feed
@@ -16,7 +17,12 @@ from tillstar.session import concurrently, materialize
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.responses import parse_responses, rate_rows
 from tillstar.warehouse.batches import LineBatch
-from tillstar.warehouse.dimensions import merge_dates, replace_countries, replace_rates
+from tillstar.warehouse.dimensions import (
+    has_country_list,
+    merge_dates,
+    replace_countries,
+    replace_rates,
+)
 from tillstar.warehouse.facts import append_facts, forget_deliveries, replace_facts
 from tillstar.warehouse.store import Warehouse
 
@@ -53,12 +59,18 @@ def load_lookups(warehouse: Warehouse, feed: Feed, extracted_at: datetime | None
     extracted_at = extracted_at or utc_now()
     jobs = []
     if feed.countries is not None:
-        jobs.append(lambda: replace_countries(warehouse, feed.countries, extracted_at))
+        jobs.append(lambda: load_countries(warehouse, feed.countries, extracted_at))
     if feed.responses is not None:
         jobs.append(lambda: load_responses(warehouse, feed.responses, extracted_at))
     concurrently(warehouse.spark, *jobs)
 
 
+def load_countries(warehouse: Warehouse, countries: DataFrame, extracted_at: datetime) -> None:
+    """Move to this country list, unless it is the one in use."""
+    if not has_country_list(warehouse, countries):
+        replace_countries(warehouse, countries, extracted_at)
+
+
 def load_responses(warehouse: Warehouse, responses: DataFrame, extracted_at: datetime) -> DataFrame:
     """Replace the rates of each date that has a usable response; returns the responses used."""
     parsed = materialize(parse_responses(responses), "responses")
@@ -79,27 +91,39 @@ def replace_lines(
     concurrently(
         warehouse.spark,
         lambda: merge_dates(warehouse, batch, extracted_at),
-        lambda: warehouse.quarantined_lines.replace(batch.bad_lines(), only=dates),
+        lambda: replace_quarantine(warehouse, batch, dates),
     )
     replace_facts(warehouse, batch, dates, extracted_at)
 
 
+def replace_quarantine(warehouse: Warehouse, batch: LineBatch, dates: Collection[date]) -> None:
+    if batch.bad_counts or warehouse.quarantined_lines.has_files(dates):
+        warehouse.quarantined_lines.replace(batch.bad_lines(), only=dates)
+
+
 def append_lines(
-    warehouse: Warehouse, lines: DataFrame | None, name: str, extracted_at: datetime | None = None
+    warehouse: Warehouse,
+    lines: DataFrame | None,
+    name: str,
+    extracted_at: datetime | None = None,
+    earlier_try: Column | None = None,
 ) -> None:
     """Add text lines to what is stored, all under one load stamp; None is an absent source.
 
     Nothing is merged, so a line sent twice is stored twice. Only ``name`` is remembered: appending
-    under it again, as a retry does, stores the batch once.
+    under it again, as a retry does, stores the batch once. ``earlier_try`` may tell the stored rows
+    of such a try by something else than the name.
     """
     extracted_at = extracted_at or utc_now()
     warehouse.create()
     if lines is None:
         return
     batch = LineBatch.of(lines)
-    concurrently(
-        warehouse.spark,
-        lambda: merge_dates(warehouse, batch, extracted_at),
-        lambda: warehouse.quarantined_lines.append_batch(batch.bad_lines(), name, batch.bad_counts),
-    )
-    append_facts(warehouse, batch, name, extracted_at)
+    earlier_try = F.col("batch") == name if earlier_try is None else earlier_try
+
+    def quarantine() -> None:
+        if dates := batch.bad_counts:
+            warehouse.quarantined_lines.append_batch(batch.bad_lines(), name, dates, earlier_try)
+
+    concurrently(warehouse.spark, lambda: merge_dates(warehouse, batch, extracted_at), quarantine)
+    append_facts(warehouse, batch, name, earlier_try, extracted_at)

@@ -8,29 +8,59 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
-from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import month_of, next_month
+from tillstar.functions.calendar import is_one_of, month_of
 from tillstar.functions.money import total
-from tillstar.model.lines import billed_between
+from tillstar.model.lines import with_derived_columns
 from tillstar.warehouse.store import Warehouse
 
 
-def compact_facts(warehouse: Warehouse, months: Collection[date] | None = None) -> None:
+class StaleCopyError(RuntimeError):
+    """The facts of a month have changed since it was compacted."""
+
+
+def compact_facts(warehouse: Warehouse, months: Collection[date] | None = None) -> list[date]:
     """Rewrite the stored facts by month, keeping their ids and values.
 
-    ``months`` names the first dates of the months to bring up to date; by default all are.
+    ``months`` names the first dates of the months to bring up to date; by default all are. Only
+    those whose facts have changed are read and written, and they are returned.
     """
-    daily = warehouse.fact_transaction.read()
+    with warehouse.writing_facts():
+        stale = _stale_sources(warehouse, months)
+        is_stale = is_one_of("trunc(day, 'month')", stale)
+        daily = warehouse.fact_transaction.read(warehouse.files_billing(is_stale))
+        warehouse.fact_by_month.replace(with_derived_columns(daily).where(is_stale), only=stale)
+        columns = [pa.array(stale, pa.date32()), pa.array(stale.values(), pa.string())]
+        made_from = warehouse.spark.createDataFrame(pa.table(columns, ["month", "sources"]))
+        warehouse.compactions.upsert(made_from, ["month"])
+    return sorted(stale)
+
+
+def current_copy(warehouse: Warehouse, months: Collection[date]) -> DataFrame:
+    """The facts of these months from the monthly copy, or an error if that lags behind."""
+    facts = warehouse.compacted_facts(months)
+    if stale := _stale_sources(warehouse, months):
+        named = ", ".join(f"{month:%Y-%m}" for month in sorted(stale))
+        raise StaleCopyError(f"The facts of {named} have changed. Compact them again.")
+    return facts
+
+
+def _stale_sources(warehouse: Warehouse, months: Collection[date] | None) -> dict[date, str]:
+    """The months whose daily files are not those they were made from, with the new digests."""
+    names = warehouse.fact_transaction.data_files()
+    files = warehouse.spark.createDataFrame(pa.table([pa.array(names, pa.string())], ["name"]))
+    file_date = F.regexp_extract("name", "=([^/]+)/", 1).cast("date").alias("file_date")
+    versions = files.groupBy(file_date).agg(F.bit_xor(F.xxhash64("name")).alias("version"))
+    billed = warehouse.billed_days.read().select("file_date", month_of(F.col("day")).alias("month"))
     if months is not None:
-        ranges = (billed_between(first, next_month(first)) for first in months)
-        daily = daily.where(reduce(or_, ranges, F.lit(False)))
-    monthly = daily.withColumn("month", month_of(F.col("invoice_date")))
-    warehouse.fact_by_month.replace(monthly, only=months)
+        billed = billed.where(is_one_of("month", months))
+    by_month = billed.distinct().join(versions, "file_date").groupBy("month")
+    sources = by_month.agg(F.hex(F.bit_xor("version")).alias("sources"))
+    return dict(sources.subtract(warehouse.compactions.read()).collect())
 
 
 def audit_compaction(warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Applying what arrives after a load: re-sent files, corrected rates and a new country list."""
+"""Applying what arrives after a load: re-sent files, corrected rates, countries and aliases."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import utc_now
+from tillstar.functions.calendar import distinct_dates, utc_now
 from tillstar.functions.money import MONEY, convert, total
 from tillstar.model.lines import latest_deliveries
 from tillstar.plans.bulk import replace_lines
+from tillstar.session import materialize
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.dimensions import merge_rates, replace_countries
 from tillstar.warehouse.facts import rekey_facts, relink_rates
@@ -35,10 +36,11 @@ def apply_resent_files(warehouse: Warehouse, resent: DataFrame) -> list[date]:
 def apply_rate_corrections(warehouse: Warehouse, resent: DataFrame) -> DataFrame:
     """Merge re-sent rates and link the facts that were waiting for them; returns the winners.
 
-    Facts hold a rate's id and not its value, so a changed rate rewrites no fact.
+    Facts hold a rate's id and not its value, so a changed rate reads no fact. The days of a rate
+    that is kept are searched too, since an interrupted call may have inserted it.
     """
     winners = merge_rates(warehouse, resent, utc_now())
-    relink_rates(warehouse)
+    relink_rates(warehouse, distinct_dates(winners.where("action != 'updated'"), "file_date"))
     return winners
 
 
@@ -75,4 +77,19 @@ def apply_country_list(warehouse: Warehouse, edition: DataFrame) -> None:
     Facts keep the country's name, so an interrupted call can simply be made again.
     """
     replace_countries(warehouse, edition, utc_now())
-    rekey_facts(warehouse)
+
+
+def apply_aliases(warehouse: Warehouse, aliases: DataFrame) -> None:
+    """Let each ``market`` that the country list lacks stand for a listed ``entity``, from now on.
+
+    Stored facts of these markets get that country's rows and rates; no other fact changes. The case
+    of a market does not matter. A later alias for the same market replaces the earlier.
+    """
+    given = aliases.select(F.upper("market").alias("market"), "entity").dropna().distinct()
+    given = materialize(given, "aliases")
+    if clash := given.groupBy("market").count().where("count > 1").first():
+        raise ValueError(f"{clash.market!r} is given for more than one country.")
+    with warehouse.writing_facts():
+        warehouse.country_aliases.upsert(given, ["market"])
+        listed = warehouse.countries().select(F.col("entity").alias("market"))
+        rekey_facts(warehouse, warehouse.countries(), given.select("market").subtract(listed))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +18,17 @@ class Feed:
 
     A source that is None is absent, and a load leaves its table alone. ``delivered`` lists the
     dates whose transaction file exists; without it, a file exists if the date has a line.
+
+    Lines from landed files have an ``object_key``, and ``listed_at`` says when those were looked
+    for. Lines from re-sent files have the ``delivery_ids`` of their dates.
     """
 
     lines: DataFrame
     countries: DataFrame | None = None
     responses: DataFrame | None = None
     delivered: Collection[date] | None = None
+    listed_at: datetime | None = None
+    delivery_ids: Mapping[date, int] | None = None
 
     @classmethod
     def of(cls, extracts: Extracts) -> Feed:

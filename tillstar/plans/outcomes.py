@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import is_one_of, numbers_by_date
+from tillstar.functions.calendar import DateRange, is_one_of, numbers_by_date
 from tillstar.functions.money import MONEY, or_zero, total, whole_total
 from tillstar.quality.has_rows import failed_tables
 from tillstar.warehouse.batches import LineBatch
@@ -60,7 +60,7 @@ def date_outcomes(warehouse: Warehouse, seen: Sightings, batch: LineBatch) -> Da
     return figures.withColumns({"status": status, "failed_checks": failed_tables()})
 
 
-def _stored_facts(warehouse: Warehouse, dates: Collection[date], days: set[date]) -> DataFrame:
+def _stored_facts(warehouse: Warehouse, dates: Collection[date], days: DateRange) -> DataFrame:
     """Facts are summed per time before they meet ``dim_date``, so no busy second skews the join."""
     per_time = (
         warehouse.fact_transaction.read(dates)
@@ -71,7 +71,7 @@ def _stored_facts(warehouse: Warehouse, dates: Collection[date], days: set[date]
             F.sum(F.col("price") * F.col("quantity")).alias("amount"),
         )
     )
-    times = warehouse.dim_date.read().where(is_one_of("date", days)).select("id")
+    times = warehouse.dim_date.read().where(days.holds(F.col("date"))).select("id")
     return (
         per_time.join(times, F.col("date_id") == F.col("id"), "left")
         .groupBy(F.col("file_date").alias("run_date"))

@@ -6,7 +6,8 @@ it can read back from the stored tables. They serve as trial runs and as example
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta
 from functools import reduce
 from itertools import groupby
 
@@ -21,20 +22,22 @@ from tillstar.functions.calendar import (
     time_literal,
     utc_now,
 )
-from tillstar.functions.money import RATE, total, whole_total
+from tillstar.functions.money import MONEY, RATE, or_zero, total, whole_total
 from tillstar.functions.text import read_decimal
 from tillstar.model.dates import date_dimension
-from tillstar.model.lines import LINE, possibly_billed_on
+from tillstar.model.lines import LINE
 from tillstar.model.rates import RATE_KEY
 from tillstar.plans import bulk, compaction, corrections, exports, runs, sql_load, summary
 from tillstar.plans.feed import Feed
 from tillstar.plans.runs import BadLines, LoadRun
-from tillstar.session import concurrently, materialize, scratch_location
+from tillstar.quality.keys import with_misdirection
+from tillstar.quality.lookups import unlisted_markets
+from tillstar.session import materialize, scratch_location
 from tillstar.sources.extracts import HISTORY, Extracts
 from tillstar.sources.lake import Lake
 from tillstar.warehouse import catalog, dimensions
 from tillstar.warehouse.batches import LineBatch
-from tillstar.warehouse.staging import STAGED_LINES, Staging, restage
+from tillstar.warehouse.staging import STAGED_LINES, Staging, held_lines, restage
 from tillstar.warehouse.store import Warehouse, stamped
 
 PEAK_DAY = date(2010, 11, 26)
@@ -57,7 +60,91 @@ def backfill_load(spark: SparkSession, data_dir: str, dates: DateRange = HISTORY
     warehouse = Warehouse.scratch(spark)
     feed = Feed.as_listed(Extracts(spark, data_dir))
     runs.load_range(LoadRun(warehouse), feed, dates.first, dates.last)
-    return warehouse.load_log.read().drop("attempt", "failed_checks", "extracted_at")
+    counts = "staged_lines", "bad_lines", "rate_rows", "fact_rows", "rated_rows", "invoice_times"
+    return warehouse.load_log.read().select("run_date", "status", *counts, "base_total")
+
+
+def retry_failed_dates(spark: SparkSession, data_dir: str, dates: DateRange = HISTORY) -> DataFrame:
+    """Backfill, retry the dates that did not load from re-sent files, and show what each holds."""
+    warehouse, extracts = Warehouse.scratch(spark), Extracts(spark, data_dir)
+    backfill = LoadRun(warehouse)
+    runs.load_range(backfill, Feed.as_listed(extracts), dates.first, dates.last)
+    runs.retry_from_resent(LoadRun(warehouse), extracts.resent_lines())
+
+    first = warehouse.load_log.read().where(F.col("attempt") == backfill.attempt)
+    final = runs.latest_outcomes(warehouse).select("run_date", "status", "delivery_id")
+    facts = warehouse.unpriced_facts().groupBy(F.col("file_date").alias("run_date"))
+    return (
+        first.selectExpr("run_date", "status AS first_status")
+        .join(final, "run_date")
+        .join(_staged_counts(held_lines(warehouse).read()), "run_date", "left")
+        .join(facts.agg(_fact_rows(), _base_total()), "run_date", "left")
+        .fillna(0, ["staged_lines", "bad_lines", "fact_rows"])
+        .withColumn("base_total", or_zero("base_total").cast(MONEY))
+    )
+
+
+def extend_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2011, 1, 1),
+    replayed: DateRange = PEAK_MONTH,
+) -> DataFrame:
+    """Load up to ``cutoff``, correct rates, load the rest under the next country list, and replay.
+
+    Shows the stored facts by month and currency, with those that any of this has damaged.
+    """
+    warehouse, extracts = Warehouse.scratch(spark), Extracts(spark, data_dir)
+    feed = Feed.of(extracts)
+    later = replace(feed, countries=extracts.next_country_list())
+    dated = feed.lines.select("file_date").union(feed.responses.select("request_date"))
+    known = [cutoff - timedelta(1), cutoff, *distinct_dates(dated, "file_date")]
+
+    def load(sources: Feed, dates: DateRange) -> None:
+        run = LoadRun(warehouse, BadLines.SET_ASIDE)
+        runs.load_range(run, sources.with_rates_of(dates.dates()), dates.first, dates.last)
+
+    load(feed, DateRange(min(known), cutoff - timedelta(1)))
+    corrections.apply_rate_corrections(warehouse, extracts.resent_rates())
+    load(later, DateRange(cutoff, max(known)))
+    meaning = F.xxhash64(*LINE.names, "country_id")
+    before = warehouse.fact_transaction.read().select("id", meaning.alias("meant"))
+    before = materialize(before, "ids")
+    load(later, replayed)
+
+    corrected = warehouse.rate_corrections.read().selectExpr("id AS fx_rate_id", "delivery_id")
+    return (
+        with_misdirection(warehouse, warehouse.facts())
+        .join(corrected, "fx_rate_id", "left")
+        .join(before, "id", "left")
+        .groupBy("month", "local_currency")
+        .agg(
+            _fact_rows(),
+            F.count("delivery_id").alias("corrected_rows"),
+            _base_total(),
+            total("local_amount").alias("local_total"),
+            F.count_if(F.size("misdirected") > 0).alias("misdirected"),
+            F.count_if(~meaning.eqNullSafe(F.col("meant"))).alias("changed_ids"),
+        )
+    )
+
+
+def apply_country_aliases(spark: SparkSession, data_dir: str, max_distance: int = 1) -> DataFrame:
+    """Load everything, and map each unlisted market to a country that it all but spells.
+
+    Shows what the facts that had no country have now.
+    """
+    warehouse = bulk.loaded_warehouse(Extracts(spark, data_dir))
+    unlisted = materialize(unlisted_markets(warehouse.lines(), warehouse.countries()), "unlisted")
+    close = unlisted.where(F.col("distance") <= max_distance)
+    corrections.apply_aliases(warehouse, close.selectExpr("market", "closest_entity AS entity"))
+    return (
+        warehouse.facts()
+        .join(unlisted.selectExpr("market AS unlisted"), F.expr("market <=> unlisted"), "left_semi")
+        .join(warehouse.countries().selectExpr("id AS country_id", "entity"), "country_id", "left")
+        .groupBy("market", "local_currency", "entity")
+        .agg(_fact_rows(), _base_total(), total("local_amount").alias("local_total"))
+    )
 
 
 def replay_dates(spark: SparkSession, data_dir: str, dates: DateRange = PEAK_MONTH) -> DataFrame:
@@ -189,11 +276,7 @@ def drop_staging(spark: SparkSession, data_dir: str, dates: DateRange = HISTORY)
     finished = (set(batch.dates) - set(batch.bad_counts)) | (run_dates - delivered)
     for _ in range(2):
         staging.drop_dates(finished)
-    return (
-        LINE.typed(staging.lines.read())
-        .groupBy(F.col("file_date").alias("run_date"))
-        .agg(F.count("*").alias("staged_lines"), F.count_if(~F.col("is_good")).alias("bad_lines"))
-    )
+    return _staged_counts(staging.lines.read())
 
 
 def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,15 +401,12 @@ def reload_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily revenue, then recompute only the days that the re-sent files touch."""
     extracts = Extracts(spark, data_dir)
-    table = Warehouse.scratch(spark).table(summary.REVENUE_SUMMARY)
-    (lines_now, touched), _ = concurrently(
-        spark,
-        lambda: summary.after_resending(extracts.transaction_lines(), extracts.resent_lines()),
-        lambda: summary.build_summary(table, extracts.facts(), utc_now()),
-    )
+    warehouse = bulk.loaded_warehouse(extracts)
+    table = warehouse.table(summary.REVENUE_SUMMARY)
+    summary.build_summary(table, warehouse.facts(), utc_now())
+    replaced = corrections.apply_resent_files(warehouse, extracts.resent_lines())
     refreshed_at = utc_now()
-    facts_now = extracts.facts_of(possibly_billed_on(lines_now, touched))
-    summary.refresh_summary(table, facts_now, touched, refreshed_at)
+    summary.refresh_summary(table, warehouse, replaced, refreshed_at)
     refreshed = F.col("extracted_at") == time_literal(refreshed_at)
     return table.read().withColumn("refreshed", refreshed).drop("extracted_at", "month")
 
@@ -336,6 +416,14 @@ def totals_by_file_date(warehouse: Warehouse) -> DataFrame:
     return warehouse.facts().groupBy("file_date").agg(_fact_rows(), rated_rows, _base_total())
 
 
+def _staged_counts(staged: DataFrame) -> DataFrame:
+    return (
+        LINE.typed(staged)
+        .groupBy(F.col("file_date").alias("run_date"))
+        .agg(F.count("*").alias("staged_lines"), F.count_if(~F.col("is_good")).alias("bad_lines"))
+    )
+
+
 def _fact_rows() -> Column:
     return F.count("*").alias("fact_rows")
 

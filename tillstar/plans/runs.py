@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Collection, Iterable
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from enum import Enum
@@ -18,15 +19,28 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import DateRange, distinct_dates, is_one_of, utc_now
-from tillstar.plans.bulk import load_lookups
+from tillstar.functions.calendar import (
+    DateRange,
+    distinct_dates,
+    is_one_of,
+    numbers_by_date,
+    utc_now,
+)
+from tillstar.model.lines import latest_deliveries
+from tillstar.plans.bulk import load_lookups, replace_quarantine
 from tillstar.plans.feed import Feed
 from tillstar.plans.outcomes import Sightings, date_outcomes
 from tillstar.session import concurrently, materialize, scratch_scope
 from tillstar.warehouse.batches import LineBatch
-from tillstar.warehouse.dimensions import merge_dates, replace_countries, replace_rates
+from tillstar.warehouse.dimensions import (
+    has_country_list,
+    merge_dates,
+    replace_countries,
+    replace_rates,
+)
 from tillstar.warehouse.facts import forget_deliveries, replace_facts
-from tillstar.warehouse.staging import Staging
+from tillstar.warehouse.loaded_files import note_loaded, require_none_since
+from tillstar.warehouse.staging import Staging, held_lines
 from tillstar.warehouse.store import Warehouse, stamped
 
 log = logging.getLogger(__name__)
@@ -75,10 +89,25 @@ class LoadRun:
     def load(self, feed: Feed, dates: Collection[date]) -> DataFrame:
         """Load the feed's lookups and the files of ``dates``; returns the rows added to the log.
 
-        A file that fails changes no fact, so a date that was loaded before keeps what it had.
+        A file that fails changes no fact, so a date that was loaded before keeps what it had. Its
+        staging is held for inspection until the date is tried again, as is that of a run which
+        breaks off. Older facts follow a changed country list, and rates that they were waiting for.
         """
-        warehouse, stamp = self.warehouse, self.extracted_at
-        staging = Staging(warehouse, f"attempt-{self.attempt}")
+        staging = Staging(self.warehouse, f"attempt-{self.attempt}")
+        try:
+            outcomes = self._load(feed, dates, staging)
+        except Exception:
+            with suppress(Exception):
+                staged = list(map(date.fromisoformat, staging.lines.partitions()))
+                self._clean_up(staging, tried=staged, failed=staged)
+            raise
+        statuses = dict(outcomes.where("has_file").select("run_date", "status").collect())
+        failed = [day for day, status in statuses.items() if status == "failed"]
+        self.retry(lambda: self._clean_up(staging, statuses, failed))
+        return outcomes
+
+    def _load(self, feed: Feed, dates: Collection[date], staging: Staging) -> DataFrame:
+        warehouse = self.warehouse
         expected = set(dates) if feed.delivered is None else set(dates) & set(feed.delivered)
         batch, rate_dates, _ = self._steps(
             lambda: LineBatch.of(staging.stage_lines(feed.lines, expected)),
@@ -88,15 +117,29 @@ class LoadRun:
         present = batch.dates if feed.delivered is None else expected
         accepted = batch.on([day for day in batch.dates if self._accepts(batch, day)])
         self._steps(
-            lambda: merge_dates(warehouse, accepted, stamp),
-            lambda: warehouse.quarantined_lines.replace(batch.bad_lines(), only=present),
+            lambda: merge_dates(warehouse, accepted, self.extracted_at),
+            lambda: replace_quarantine(warehouse, batch, present),
             lambda: forget_deliveries(warehouse, accepted.dates),
         )
-        self.retry(lambda: replace_facts(warehouse, accepted, accepted.dates, stamp))
+        self._store_facts(feed, accepted)
         seen = Sightings(dates, present, accepted.dates, rate_dates, feed.countries is not None)
-        outcomes = self.retry(lambda: self._check_and_log(seen, batch))
-        self._clean_up(staging, outcomes)
-        return outcomes
+        return self.retry(lambda: self._check_and_log(feed, seen, batch))
+
+    def _store_facts(self, feed: Feed, batch: LineBatch) -> None:
+        """Store the facts, then note the landed files or the deliveries that they came from."""
+        warehouse = self.warehouse
+        with warehouse.writing_facts():
+            if feed.listed_at:
+                require_none_since(warehouse, feed.listed_at, batch.dates, batch.staged)
+            self.retry(lambda: replace_facts(warehouse, batch, batch.dates, self.extracted_at))
+            if feed.listed_at:
+                self.retry(lambda: note_loaded(warehouse, batch.staged))
+        if feed.delivery_ids:
+            in_force = self._deliveries(feed, batch.dates, "file_date")
+            self.retry(lambda: warehouse.deliveries.upsert(in_force, ["file_date"]))
+
+    def _deliveries(self, feed: Feed, dates: Collection[date], name: str) -> DataFrame:
+        return numbers_by_date(self.warehouse.spark, name, dates, delivery_id=feed.delivery_ids)
 
     def _steps(self, *steps: Callable[[], Any]) -> list[Any]:
         return concurrently(self.warehouse.spark, *(partial(self.retry, step) for step in steps))
@@ -105,7 +148,7 @@ class LoadRun:
         return self.bad_lines is BadLines.SET_ASIDE or day not in batch.bad_counts
 
     def _load_countries(self, countries: DataFrame | None, staging: Staging) -> None:
-        if countries is not None:
+        if countries is not None and not has_country_list(self.warehouse, countries):
             replace_countries(self.warehouse, staging.stage_countries(countries), self.extracted_at)
 
     def _load_rates(self, responses: DataFrame | None, staging: Staging) -> list[date]:
@@ -117,24 +160,23 @@ class LoadRun:
         replace_rates(self.warehouse, staged, dates, self.extracted_at)
         return dates
 
-    def _check_and_log(self, seen: Sightings, batch: LineBatch) -> DataFrame:
+    def _check_and_log(self, feed: Feed, seen: Sightings, batch: LineBatch) -> DataFrame:
         outcomes = date_outcomes(self.warehouse, seen, batch)
+        if feed.delivery_ids:
+            outcomes = outcomes.join(self._deliveries(feed, seen.dates, "run_date"), "run_date")
         entries = stamped(outcomes, self.extracted_at).withColumn("attempt", F.lit(self.attempt))
         entries = materialize(entries, "outcomes")
         self.warehouse.load_log.insert_missing(entries, ["run_date", "attempt"])
         return entries
 
-    @staticmethod
-    def _clean_up(staging: Staging, outcomes: DataFrame) -> None:
-        """Drop the staging of the dates that passed; that of the others is the evidence."""
-        results = outcomes.select("run_date", needs_attention()).collect()
-        passed = [run_date for run_date, is_faulty in results if not is_faulty]
-        if len(passed) == len(results):
-            staging.drop()
-            return
-        staging.drop_dates(passed)
-        if staging.rates.exists():
-            staging.rates.replace_where(staging.rates.no_rows(), is_one_of("file_date", passed))
+    def _clean_up(
+        self, staging: Staging, tried: Collection[date], failed: Collection[date]
+    ) -> None:
+        """Hold the lines of the failed dates in place of all that were held for the tried ones."""
+        held = held_lines(self.warehouse)
+        if failed or held.has_files(tried):
+            held.replace(staging.lines.read(failed), only=tried)
+        staging.drop()
 
 
 def load_date(run: LoadRun, feed: Feed, run_date: date) -> DataFrame:
@@ -148,20 +190,46 @@ def load_dates(run: LoadRun, feed: Feed, dates: Collection[date]) -> DataFrame:
 
 
 def load_range(run: LoadRun, feed: Feed, first: date, last: date) -> DataFrame:
-    """A backfill. All the feed's rates load first, since late lines need those of earlier days."""
-    return run.load(feed, DateRange(first, last).dates())
+    """A backfill. It changes no stored rate outside its range.
+
+    Late lines need the rates of other days, so those load too where the warehouse lacks them.
+    """
+    dates = DateRange(first, last)
+    return run.load(_without_stored_rates(run.warehouse, feed, but=dates), dates.dates())
+
+
+def reload_failed(run: LoadRun, feed: Feed, checks: DataFrame) -> list[date]:
+    """Run again the dates on which a table failed the has-rows check, and return them."""
+    if dates := distinct_dates(checks.where("status = 'failed'"), "run_date"):
+        load_dates(run, feed, dates)
+    return dates
+
+
+def retry_from_resent(run: LoadRun, resent: DataFrame) -> list[date]:
+    """Try the dates that the log shows as failed or skipped with their latest re-sent files.
+
+    A delivery is tried once. Returns the dates that were tried.
+    """
+    unloaded = latest_outcomes(run.warehouse).where("status != 'loaded'")
+    tried = unloaded.selectExpr("run_date AS file_date", "delivery_id AS tried")
+    offered = resent.groupBy("file_date").agg(F.max("delivery_id").alias("offered"))
+    due = offered.join(tried, "file_date").where("tried IS NULL OR offered > tried")
+    if deliveries := dict(due.select("file_date", "offered").collect()):
+        lines = latest_deliveries(resent.where(is_one_of("file_date", deliveries)))
+        run.load(Feed(lines, delivery_ids=deliveries), deliveries)
+    return sorted(deliveries)
 
 
 def resume(run: LoadRun, feed: Feed, dates: Collection[date], dates_per_step: int = 400) -> None:
     """Load those of ``dates`` that the log does not show as loaded, oldest first.
 
     Progress is logged after every ``dates_per_step`` dates, which is the most that a crash can
-    cost. The first step also loads the lookups that are not stored yet.
+    cost. The first step also loads the country list, and the rates that are not stored yet.
     """
     warehouse = run.warehouse
     loaded = warehouse.load_log.read().where("status = 'loaded'")
     pending = sorted(set(dates) - set(distinct_dates(loaded, "run_date")))
-    remaining = _unstored_lookups(warehouse, feed)
+    remaining = _without_stored_rates(warehouse, feed)
     for start in range(0, len(pending), dates_per_step):
         with scratch_scope(warehouse.spark):
             run.load(remaining, pending[start : start + dates_per_step])
@@ -196,10 +264,10 @@ def needs_attention() -> Column:
     return (F.col("status") == "failed") | (F.size("failed_checks") > 0)
 
 
-def _unstored_lookups(warehouse: Warehouse, feed: Feed) -> Feed:
-    countries = feed.countries if warehouse.countries().isEmpty() else None
-    responses = feed.responses
-    if responses is not None:
-        stored = distinct_dates(warehouse.rates(), "file_date")
-        responses = responses.where(~is_one_of("request_date", stored))
-    return replace(feed, countries=countries, responses=responses)
+def _without_stored_rates(warehouse: Warehouse, feed: Feed, but: DateRange | None = None) -> Feed:
+    """Leave out the responses of dates whose rates were loaded before, ``but`` for this range."""
+    if feed.responses is None or not warehouse.dim_fx_rate.has_files():
+        return feed
+    loaded = warehouse.rates().join(warehouse.rate_corrections.read(), "id", "left_anti")
+    stored = set(distinct_dates(loaded, "file_date")).difference(but.dates() if but else ())
+    return replace(feed, responses=feed.responses.where(~is_one_of("request_date", stored)))

@@ -8,11 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import distinct_dates, is_one_of, months_of
+from tillstar.functions.calendar import distinct_dates, is_one_of, month_of
 from tillstar.functions.money import total
-from tillstar.model.lines import good_lines, latest_deliveries
 from tillstar.tables import Table, TableSpec
-from tillstar.warehouse.store import stamped
+from tillstar.warehouse.store import Warehouse, stamped
 
 REVENUE_SUMMARY = TableSpec(
     "revenue_summary",
@@ -28,23 +27,17 @@ def build_summary(summary: Table, facts: DataFrame, extracted_at: datetime) -> N
 
 
 def refresh_summary(
-    summary: Table, facts: DataFrame, days: Collection[date], extracted_at: datetime
+    summary: Table, warehouse: Warehouse, file_dates: Collection[date], extracted_at: datetime
 ) -> None:
-    """Recompute ``days`` from ``facts``; a group that has lost all its facts goes."""
-    touched = is_one_of("day", days)
-    fresh = stamped(_daily_revenue(facts.where(touched)), extracted_at)
-    summary.replace_where(fresh, touched, only=months_of(days))
+    """Recompute the days that the old and new files of these dates bill, late lines included.
 
-
-def after_resending(lines: DataFrame, resent: DataFrame) -> tuple[DataFrame, list[date]]:
-    """The text lines once the latest deliveries are in force, and the days that this touches.
-
-    Files hold late lines, so these are the days of the old and new lines, not the files' dates.
+    Only files that bill one of those days are read. A group that has lost all its facts goes.
     """
-    replacements = latest_deliveries(resent).drop("delivery_id")
-    is_replaced = is_one_of("file_date", distinct_dates(resent, "file_date"))
-    changed = good_lines(lines.where(is_replaced).unionByName(replacements))
-    return lines.where(~is_replaced).unionByName(replacements), distinct_dates(changed, "day")
+    billed = warehouse.billed_days.snapshot(is_one_of("file_date", file_dates))
+    touched = F.col("day").isin(billed.select("day"))
+    facts = warehouse.facts(warehouse.files_billing(touched)).where(touched)
+    months = distinct_dates(billed, month_of(F.col("day")))
+    summary.replace_where(stamped(_daily_revenue(facts), extracted_at), touched, only=months)
 
 
 def _daily_revenue(facts: DataFrame) -> DataFrame:

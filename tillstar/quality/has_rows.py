@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import DateRange, midnight
 from tillstar.quality import DataQualityError
+from tillstar.session import materialize
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.listing import daily_files, has_country_file
 from tillstar.sources.responses import current_responses
+from tillstar.warehouse.store import Warehouse
 
 DEADLINE = time(7)
 
+_RUN_DATE = "file_date AS run_date"
+
 # For each table, the per-date figures that say whether its source existed and how many rows it got.
 _EVIDENCE = {
     "dim_country": ("has_countries", "country_rows"),
@@ -43,28 +47,59 @@ def require_passed(checks: DataFrame) -> None:
         raise DataQualityError("; ".join(f"{name} got no rows on {days}" for name, days in faults))
 
 
-def prospective_figures(extracts: Extracts, dates: DateRange) -> DataFrame:
-    """The figures that a load which sets bad rows aside would give, without running it."""
+def listed_sources(extracts: Extracts, dates: DateRange) -> DataFrame:
+    """Per ``run_date``, which sources exist: ``has_countries``, ``has_file`` and ``has_rates``."""
     objects = extracts.source_objects()
-    run_date = F.col("file_date").alias("run_date")
     answered = current_responses(extracts.responses())
-    per_date = [
-        daily_files(objects).select(run_date, F.lit(True).alias("has_file")),
-        answered.select(F.col("request_date").alias("run_date"), F.lit(True).alias("has_rates")),
-        extracts.rates().groupBy(run_date).agg(F.count("*").alias("rate_rows")),
-        extracts.unpriced_facts()
-        .groupBy(run_date)
-        .agg(F.count("*").alias("fact_rows"), F.count_distinct("date_id").alias("invoice_times")),
-    ]
-    figures = dates.frame(extracts.spark, "run_date").withColumns(
-        {
-            "has_countries": F.lit(has_country_file(objects)),
-            "country_rows": F.lit(extracts.countries().count()).cast("bigint"),
-        }
+    return (
+        dates.frame(extracts.spark, "run_date")
+        .withColumn("has_countries", F.lit(has_country_file(objects)))
+        .join(daily_files(objects).selectExpr(_RUN_DATE, "true AS has_file"), "run_date", "left")
+        .join(answered.selectExpr("request_date run_date", "true has_rates"), "run_date", "left")
+        .fillna(False)
+    )
+
+
+def logged_sources(warehouse: Warehouse, dates: DateRange) -> DataFrame:
+    """The same from the warehouse alone: the sources that any run has found for a date."""
+    found = (F.bool_or(name).alias(name) for name in ("has_countries", "has_file", "has_rates"))
+    seen = warehouse.load_log.read().groupBy("run_date").agg(*found)
+    return dates.frame(warehouse.spark, "run_date").join(seen, "run_date", "left").fillna(False)
+
+
+def prospective_figures(extracts: Extracts, dates: DateRange) -> DataFrame:
+    """The figures that a load which sets bad rows aside would give, without running it."""
+    times = extracts.unpriced_facts().groupBy("file_date", F.col("date_id").alias("id")).count()
+    return _figures(listed_sources(extracts, dates), extracts, times)
+
+
+def check_stored_rows(
+    warehouse: Warehouse, dates: DateRange, sources: DataFrame | None = None, enforce: bool = False
+) -> DataFrame:
+    """The verdicts on what the tables hold now, whatever their loads recorded. Nothing is loaded.
+
+    ``sources`` says what existed for each date; by default the load log does. ``enforce`` raises an
+    error that names every failed table and date.
+    """
+    stored = warehouse.fact_transaction.read(dates.dates()).groupBy("file_date", "date_id").count()
+    known = warehouse.dim_date.read().select("id").distinct()
+    times = stored.join(known, F.col("date_id") == F.col("id"), "left")
+    sources = logged_sources(warehouse, dates) if sources is None else sources
+    figures = _figures(sources.where(dates.holds(F.col("run_date"))), warehouse, times)
+    checks = materialize(row_checks(figures), "checks")
+    if enforce:
+        require_passed(checks)
+    return checks
+
+
+def _figures(sources: DataFrame, shop: Extracts | Warehouse, times: DataFrame) -> DataFrame:
+    """``times`` has the ``count`` of facts for each file date and time, and that time's ``id``."""
+    rates = shop.rates().groupBy(F.expr(_RUN_DATE)).agg(F.count("*").alias("rate_rows"))
+    facts = times.groupBy(F.expr(_RUN_DATE)).agg(
+        F.sum("count").alias("fact_rows"), F.count("id").alias("invoice_times")
     )
-    for part in per_date:
-        figures = figures.join(part, "run_date", "left")
-    return figures.fillna(False).fillna(0)
+    counted = sources.withColumn("country_rows", F.lit(shop.countries().count()).cast("bigint"))
+    return counted.join(rates, "run_date", "left").join(facts, "run_date", "left").fillna(0)
 
 
 def file_arrivals(

@@ -71,8 +71,27 @@ def foreign_key_counts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     )
 
 
+def with_misdirection(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Add ``misdirected``: the names of a fact's keys that find no row, or not that of its line."""
+    countries = warehouse.under_all_names(warehouse.countries())
+    meanings = {
+        "country_id": countries.selectExpr("id", "entity AS market"),
+        "fx_rate_id": warehouse.rates().selectExpr("id", "exchange alpha_code", "file_date day"),
+        "date_id": warehouse.dim_date.read().selectExpr("id", "date_time AS invoice_date"),
+    }
+    for key, meaning in meanings.items():
+        sound = meaning.withColumnRenamed("id", key).distinct()
+        facts = facts.join(sound.withColumn(f"_{key}", F.lit(True)), sound.columns, "left")
+    faults = (F.when(F.isnotnull(key) & F.isnull(f"_{key}"), key) for key in meanings)
+    flagged = facts.withColumn("misdirected", F.array_compact(F.array(*faults)))
+    return flagged.drop(*(f"_{key}" for key in meanings))
+
+
 def constraint_violations(warehouse: Warehouse) -> DataFrame:
-    """For each declared key of a stored warehouse, the number of rows that break it."""
+    """For each declared key of a stored warehouse, the number of rows that break it.
+
+    The last row counts facts with a key that does not lead to their own market, rate or time.
+    """
     tables = {table.spec.name: table.read() for table in warehouse.model_tables()}
     unique = [(name, "primary key", ["id"]) for name in tables]
     unique.append(("dim_fx_rate", "unique", RATE_KEY))
@@ -88,6 +107,16 @@ def constraint_violations(warehouse: Warehouse) -> DataFrame:
             F.col("orphans").alias("violations"),
         )
     )
+    described = ["market", "alpha_code", "day", "invoice_date"]
+    alike = warehouse.unpriced_facts().groupBy(*targets, *described).count()
+    results.append(
+        with_misdirection(warehouse, alike).select(
+            F.lit("fact_transaction").alias("table_name"),
+            F.lit("keys agree with the line").alias("constraint"),
+            whole_total("count").alias("row_count"),
+            whole_total(F.when(F.size("misdirected") > 0, F.col("count"))).alias("violations"),
+        )
+    )
     return reduce(DataFrame.unionByName, results)
 
 

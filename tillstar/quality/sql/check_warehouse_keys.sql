@@ -8,7 +8,8 @@ FROM (
     SELECT 'dim_fx_rate', unnest(['primary key (id)', 'unique (exchange, file_date)']), count(*)
     FROM rates
     UNION ALL
-    SELECT 'fact_transaction', 'primary key (id)', count(*) FROM facts
+    SELECT 'fact_transaction', unnest(['primary key (id)', 'keys agree with the line']), count(*)
+    FROM facts
     UNION ALL
     SELECT 'fact_transaction',
            'foreign key (' || unnest(['country_id', 'date_id', 'fx_rate_id']) || ')', count(*)

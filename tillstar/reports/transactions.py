@@ -12,6 +12,7 @@ from tillstar.functions.money import BASE_CURRENCY, MONEY, convert, total, whole
 from tillstar.model.facts import rated
 from tillstar.model.lines import billed_between, purchases
 from tillstar.operators.ordered import join_as_of
+from tillstar.plans.compaction import current_copy
 from tillstar.session import materialize
 from tillstar.warehouse.store import Warehouse
 
@@ -26,13 +27,14 @@ def warehouse_report(
 ) -> DataFrame:
     """The same report from the stored star: facts that find both their time and their rate.
 
-    The range is put on ``dim_date`` as well, so both scans skip the rows of other days. Any daily
-    file may hold a late line; the ``compacted`` copy spares opening those of other months.
+    The range is put on ``dim_date`` as well, so both scans skip the rows of other days. Only the
+    daily files that bill a day of the range are opened, those with late and early lines too. The
+    ``compacted`` copy has far fewer files, and is refused where it lags behind.
     """
     if compacted:
-        facts = warehouse.compacted_facts(months_of(DateRange(start, end).dates()[:-1]))
+        facts = current_copy(warehouse, months_of(DateRange(start, end).dates()[:-1]))
     else:
-        facts = warehouse.facts()
+        facts = warehouse.facts(warehouse.files_billing(billed_between(start, end, "day")))
     times = warehouse.dim_date.read().where(billed_between(start, end, "date_time"))
     dated = facts.join(times.selectExpr("id AS date_id"), "date_id", "left_semi")
     return transaction_report(dated, start, end)

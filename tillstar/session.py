@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.folders import Folder, OwnedFolder
 
 _OPEN_COST = "spark.sql.files.openCostInBytes"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # What :func:`build_session` tunes. No result depends on any setting.
 TUNING = {
@@ -27,6 +28,11 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's state has a row for every invoice, so it is kept on disk and saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -114,6 +120,17 @@ def even_scans(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, _OPEN_COST, TUNING[_OPEN_COST])
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """List many paths with a task per core for a while; a task each is several times slower."""
+    return default_setting(spark, _LISTING_TASKS, str(cluster_size(spark)))
+
+
+def cluster_size(spark: SparkSession) -> int:
+    """The tasks that the session is sized for. Its cores may be few while executors still start."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_tasks)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

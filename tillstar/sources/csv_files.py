@@ -2,30 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from enum import Enum
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.text import blank_to_null
 from tillstar.model.rules import RowRules
 from tillstar.session import materialize
 
 # Quotes enclose commas, line breaks and doubled quotes; a backslash is plain text; spaces are data.
 _QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_FIELD = '(?>(?:"[^"]*+")++|[^,]*)'
 
 # Naming the line end stops the parser from rewriting line breaks inside quotes.
 CSV_DIALECT = {**_QUOTING, "header": "true", "multiLine": "true", "lineSep": "\n"}
 
-RECORD_OPTIONS = {
-    **CSV_DIALECT,
-    "columnNameOfCorruptRecord": "record",
-    "columnPruning": "false",
-    "recursiveFileLookup": "true",
-}
+# Spark tells a file's compression by the end of its name.
+ENDINGS = {"gzip": ("gz",), "bzip2": ("bz2",), "none": ("csv", "tsv", "txt")}
+
+
+class Nulls(Enum):
+    """Which fields are staged as null."""
+
+    BLANK = "blank"
+    EMPTY = "empty"
+    NONE = "none"
+
+    def applied_to(self, field: Column) -> Column:
+        if self is Nulls.BLANK:
+            return blank_to_null(field)
+        return F.when(field != "", field).otherwise(None if self is Nulls.EMPTY else "")
+
+
+@dataclass(frozen=True)
+class FileOptions:
+    """How a sender writes its files. The defaults are the shop's own."""
+
+    delimiter: str = ","
+    header_rows: int = 1
+    compression: str = "gzip"
+    nulls: Nulls = Nulls.BLANK
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or self.delimiter in '"\\\r\n':
+            raise ValueError(f"{self.delimiter!r} cannot separate fields.")
+        if self.header_rows < 0:
+            raise ValueError("The number of header rows cannot be negative.")
+        if self.compression not in ENDINGS:
+            raise ValueError(f"The compression must be one of {', '.join(ENDINGS)}.")
+
+    @property
+    def endings(self) -> tuple[str, ...]:
+        return tuple(f".{ending}" for ending in ENDINGS[self.compression])
+
+    @property
+    def name_glob(self) -> str:
+        return f"*{{{','.join(self.endings)}}}"
+
+    def for_reader(self) -> dict[str, str]:
+        """Spark's options for :func:`record_schema`. They skip one header row at most."""
+        return {
+            **CSV_DIALECT,
+            "sep": self.delimiter,
+            "header": str(self.header_rows > 0),
+            "columnNameOfCorruptRecord": "record",
+            "columnPruning": "false",
+            "recursiveFileLookup": "true",
+        }
 
 
 def read_records(spark: SparkSession, path: str, rules: RowRules) -> DataFrame:
     """The records of a plain or gzip CSV file, or of a folder of them; see :func:`as_records`."""
-    return as_records(spark.read.options(**RECORD_OPTIONS).csv(path, record_schema(rules)), rules)
+    reader = spark.read.options(**FileOptions().for_reader())
+    return as_records(reader.csv(path, record_schema(rules)), rules)
 
 
 def record_schema(rules: RowRules) -> str:
@@ -36,25 +86,30 @@ def record_schema(rules: RowRules) -> str:
     return ", ".join(f"{name} string" for name in (*rules.names[:-1], "record"))
 
 
-def as_records(parsed: DataFrame, rules: RowRules) -> DataFrame:
-    """Finish what the CSV reader parsed: add the last field, and turn blanks into nulls.
+def as_records(
+    parsed: DataFrame, rules: RowRules, options: FileOptions = FileOptions()
+) -> DataFrame:
+    """Finish what the CSV reader parsed: add the last field, and apply the rule for nulls.
 
     A record with too few or too many fields has its text in ``malformed_record``, and no values.
     """
     *leading, last = rules.names
     record, tail = F.col("record"), F.col("tail")
-    shape = rf"\A{_FIELD}(?:,{_FIELD}){{{len(leading) - 1}}}(,{_FIELD})\z"
+    mark = rf"\x{{{ord(options.delimiter):x}}}"
+    field = f'(?>(?:"[^"]*+")++|[^{mark}]*)'
+    shape = rf"\A{field}(?:{mark}{field}){{{len(leading) - 1}}}({mark}{field})\z"
     filled = parsed.where(~record.eqNullSafe(""))
     cut = filled.withColumn("tail", F.regexp_extract(record, shape, 1))
     unquoted = F.replace(tail.substr(F.lit(3), F.length(tail) - 3), F.lit('""'), F.lit('"'))
+    is_quoted = tail.startswith(f'{options.delimiter}"')
     values = {name: F.col(name) for name in leading}
-    values[last] = F.when(tail.startswith(',"'), unquoted).otherwise(F.substr(tail, F.lit(2)))
+    values[last] = F.when(is_quoted, unquoted).otherwise(F.substr(tail, F.lit(2)))
     is_whole = F.coalesce(tail != "", F.lit(False))
     # A record that lacks just one field fits the schema, so its text has to be put together again.
-    text = F.coalesce(record, F.to_csv(F.struct(*leading), _QUOTING))
-    fields = {name: F.when(is_whole, value) for name, value in values.items()}
-    records = cut.withColumns({**fields, "malformed_record": F.when(~is_whole, text)})
-    return rules.staged(records.drop("record", "tail"))
+    text = F.coalesce(record, F.to_csv(F.struct(*leading), {**_QUOTING, "sep": options.delimiter}))
+    fields = {name: F.when(is_whole, options.nulls.applied_to(F.col(name))) for name in values}
+    records = cut.withColumns(values).withColumn("malformed_record", F.when(~is_whole, text))
+    return records.withColumns(fields).drop("record", "tail")
 
 
 def read_once(records: DataFrame) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.functions.calendar import distinct_dates, month_of
+from tillstar.functions.calendar import distinct_dates
 from tillstar.functions.money import total, whole_total
 from tillstar.model.facts import build_facts
 from tillstar.model.lines import good_lines
+from tillstar.operators.ordered import top_per_group
 from tillstar.session import materialize
 from tillstar.streaming.runner import batch_writer
-from tillstar.tables import Table, TableSpec
+from tillstar.tables import TableSpec
 from tillstar.warehouse.store import Warehouse
 
 LIVE_REVENUE = TableSpec(
@@ -24,14 +23,13 @@ LIVE_REVENUE = TableSpec(
     partition_by=("month",),
 )
 
-# An invoice stays in the ``home_month`` where it was first seen, so an update never moves a row.
-# ``batch_id`` is the last batch counted in the row.
+# Versions of each invoice's totals; that of the latest ``batch_id`` counts.
 LIVE_INVOICES = TableSpec(
     "live_invoices",
     "invoice_id string, first_time timestamp_ntz, last_time timestamp_ntz, first_file_date date, "
     "last_file_date date, line_count bigint, units bigint, base_total decimal(38,2), "
-    "batch_id bigint, home_month date",
-    partition_by=("home_month",),
+    "batch_id bigint, slot int",
+    partition_by=("slot",),
     sort_by=("invoice_id",),
 )
 
@@ -58,42 +56,50 @@ def track_daily_revenue(lines: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return batch_writer(revenue, warehouse, "daily-revenue", upsert).outputMode("update")
 
 
-def track_invoices(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep one row of totals per invoice, however far apart its lines arrive."""
+def track_invoices(
+    lines: DataFrame, warehouse: Warehouse, merge_every: int = 16
+) -> DataStreamWriter:
+    """Keep totals per invoice, however far apart its lines arrive; see :func:`live_invoices`.
+
+    The totals are keyed state, and a batch stores just those that it changed. Every
+    ``merge_every``-th batch takes in the versions written since the last such batch, whose slots
+    are then used again, and so on upwards. So the table keeps few partitions.
+    """
     table = warehouse.table(LIVE_INVOICES)
-    invoiced = good_lines(lines).where(F.col("invoice_id").isNotNull())
-    parts = invoiced.selectExpr(
-        "invoice_id",
-        "invoice_date AS first_time",
-        "invoice_date AS last_time",
-        "file_date AS first_file_date",
-        "file_date AS last_file_date",
-        "1 AS line_count",
-        "quantity AS units",
-        "amount AS base_total",
-    )
-    return batch_writer(parts, warehouse, "invoices", partial(_add_to_invoices, table))
-
-
-def _add_to_invoices(table: Table, parts: DataFrame, batch_id: int) -> None:
-    """Merge a batch into the stored invoices, skipping rows that an earlier try already updated."""
-    totals = [
-        *(F.min(name).alias(name) for name in ("first_time", "first_file_date")),
-        *(F.max(name).alias(name) for name in ("last_time", "last_file_date")),
-        *(whole_total(name).alias(name) for name in ("line_count", "units")),
-        total("base_total").alias("base_total"),
-    ]
-    arrived = materialize(parts.groupBy("invoice_id").agg(*totals), "arrived")
-    # Only the ids of the whole table are scanned; whole rows come from the months that have one.
-    homes = distinct_dates(table.read().join(arrived, "invoice_id", "left_semi"), "home_month")
-    stored = table.read(homes).join(arrived, "invoice_id", "left_semi")
-    home = F.coalesce(F.min("home_month"), month_of(F.min("first_file_date"))).alias("home_month")
-    changes = (
-        arrived.unionByName(stored, allowMissingColumns=True)
+    invoices = (
+        good_lines(lines)
+        .where(F.col("invoice_id").isNotNull())
         .groupBy("invoice_id")
-        .agg(*totals, home, F.max("batch_id").alias("counted"))
-        .where(~F.col("counted").eqNullSafe(batch_id))
-        .withColumn("batch_id", F.lit(batch_id))
+        .agg(
+            F.min("invoice_date").alias("first_time"),
+            F.max("invoice_date").alias("last_time"),
+            F.min("file_date").alias("first_file_date"),
+            F.max("file_date").alias("last_file_date"),
+            F.count("*").alias("line_count"),
+            whole_total("quantity").alias("units"),
+            total("amount").alias("base_total"),
+        )
     )
-    changes = materialize(changes, "changes")
-    table.upsert(changes, ["invoice_id"], distinct_dates(changes, "home_month"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        turn, merged_slots = batch_id + 1, 0
+        while turn % merge_every == 0:
+            turn, merged_slots = turn // merge_every, merged_slots + merge_every
+        versions = batch.withColumn("batch_id", F.lit(batch_id))
+        if merged_slots:
+            versions = _latest(versions.unionByName(table.read(range(merged_slots)).drop("slot")))
+        slot = merged_slots + turn % merge_every
+        table.replace(versions.withColumn("slot", F.lit(slot)), only=[slot])
+
+    if merge_every < 2:
+        raise ValueError("A merge takes at least two batches.")
+    return batch_writer(invoices, warehouse, "invoice-totals", upsert).outputMode("update")
+
+
+def live_invoices(warehouse: Warehouse) -> DataFrame:
+    """One row per invoice that :func:`track_invoices` has seen, with its current totals."""
+    return _latest(warehouse.table(LIVE_INVOICES).read()).drop("batch_id", "slot")
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return top_per_group(versions, ["invoice_id"], [F.desc("batch_id")], 1).drop("position")

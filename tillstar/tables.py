@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.folders import Folder
-from tillstar.session import concurrently, default_setting, even_scans, materialize
+from tillstar.session import (
+    cluster_size,
+    concurrently,
+    default_setting,
+    even_scans,
+    few_listing_tasks,
+    materialize,
+)
 
 MAX_ROWS_PER_FILE = 10_000_000
 
 _MARKER = "_TILLSTAR_TABLE"
 _WHOLE = "part"
 _GLOB_CHARACTERS = set("*?[]{}\\")
-# By default Spark lists daily folders with a task each, and on a small cluster leaves a single task
-# to write hundreds of quiet days or one whole peak day. A task per core is several times faster.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# On a small cluster, Spark would leave one task to write hundreds of quiet days or a peak day.
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LARGEST_TASK = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -101,6 +106,18 @@ class Table:
             self.folder.touch(_MARKER)
         return self
 
+    def has_files(self, only: Collection | None = None) -> bool:
+        """False if nothing was ever stored there, which spares a job that would find no rows."""
+        return bool(self._listing(only))
+
+    def partitions(self) -> list[str]:
+        """The values of the last partition column that have a folder."""
+        return [name.rpartition("=")[2] for name in self._listing(None)]
+
+    def data_files(self, only: Collection | None = None) -> list[str]:
+        """No two writes use the same file name, so this changes whenever the rows do."""
+        return self._listing(only, "part-*")
+
     def read(self, only: Collection | None = None) -> DataFrame:
         if only is None:
             paths = [self.folder.path] if self.exists() else []
@@ -110,7 +127,7 @@ class Table:
             return self.no_rows()
         reader = self.spark.read.format(self.spec.file_format).schema(self.schema)
         reader = reader.options(**self.spec.options, basePath=self.folder.path)
-        with default_setting(self.spark, _LISTING_TASKS, str(_cluster_size(self.spark))):
+        with few_listing_tasks(self.spark):
             return reader.load(paths).selectExpr(*self._quoted_names)
 
     def snapshot(self, among: Column | None = None) -> DataFrame:
@@ -127,11 +144,21 @@ class Table:
         with self._exclusively():
             self._append(rows)
 
-    def append_batch(self, rows: DataFrame, batch: str, only: Collection | None = None) -> None:
-        """Append rows under a name in the ``batch`` column; a repeat replaces the earlier try."""
-        named, earlier_try = rows.withColumn("batch", F.lit(batch)), F.col("batch") == batch
+    def append_batch(
+        self,
+        rows: DataFrame,
+        batch: str,
+        only: Collection | None = None,
+        earlier_try: Column | None = None,
+    ) -> None:
+        """Append rows under a name in the ``batch`` column, in the place of an earlier try's.
+
+        Those are the rows of the same name, unless ``earlier_try`` tells them otherwise.
+        """
+        named = rows.withColumn("batch", F.lit(batch))
+        earlier_try = F.col("batch") == batch if earlier_try is None else earlier_try
         with self._exclusively():
-            if self.read(only).where(earlier_try).count():
+            if self.has_files(only) and self.read(only).where(earlier_try).count():
                 self._replace_where(named, earlier_try, only)
             else:
                 self._append(named)
@@ -145,7 +172,7 @@ class Table:
         """
         with self._exclusively():
             stored = self._read_where(among)
-            self._append(_without_keys_of(rows, stored, keys) if self._listing(None) else rows)
+            self._append(_without_keys_of(rows, stored, keys) if self.has_files() else rows)
 
     def replace(self, rows: DataFrame, only: Collection | None = None) -> None:
         """Make ``rows`` the content; a partition that gets none of them is left empty."""
@@ -175,10 +202,10 @@ class Table:
         self._replace(kept.unionByName(self._conformed(rows)), only)
 
     def _replace(self, rows: DataFrame, only: Collection | None) -> None:
-        before = set(self._listing(only, "part-*"))
+        before = set(self.data_files(only))
         self._swap_in(rows)
         # Data files have unique names, so one that outlasts the write marks a folder without rows.
-        outlasted = before and before.intersection(self._listing(only, "part-*"))
+        outlasted = before and before.intersection(self.data_files(only))
         folders = {file.rpartition("/")[0] for file in outlasted}
         concurrently(self.spark, *(partial(self._empty, folder) for folder in folders))
 
@@ -228,7 +255,7 @@ class Table:
     def _save(self, rows: DataFrame, mode: str, options: Mapping[str, object]) -> None:
         # A stream's batches come with a session of their own.
         spark = rows.sparkSession
-        megabytes = min(max(_cluster_size(spark) // 2, 4), 128)
+        megabytes = min(max(cluster_size(spark) // 2, 4), 128)
         with even_scans(spark), ExitStack() as tuning:
             if self.spec.partition_by:
                 tuning.enter_context(default_setting(spark, _SMALLEST_TASK, "16k"))
@@ -237,7 +264,8 @@ class Table:
 
     def _empty(self, folder: str) -> None:
         writer = self.no_rows().drop(*self._levels).write.format(self.spec.file_format)
-        writer.options(**self.spec.options).save(f"{self.folder.path}/{folder}", mode="overwrite")
+        # Without the table's options there is no header, which would make it look like an extract.
+        writer.save(f"{self.folder.path}/{folder}", mode="overwrite")
 
     def _listing(self, only: Collection | None, *below: str) -> list[str]:
         """The partition folders that exist, or what matches ``below`` inside them."""
@@ -248,12 +276,6 @@ class Table:
         return self.folder.matching("/".join([*outer, f"{self._levels[-1]}={values}", *below]))
 
 
-def _cluster_size(spark: SparkSession) -> int:
-    """The tasks that the session is sized for. Its cores may be few while executors still start."""
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_tasks)
-
-
 def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     taken = others.select(*(F.col(key).alias(f"_{key}") for key in keys))
     return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_anti")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.calendar import is_one_of
+from tillstar.functions.calendar import DateRange, is_one_of
 from tillstar.model.lines import LINE
 from tillstar.session import materialize
 
@@ -19,14 +19,16 @@ class LineBatch:
     """Text lines with a ``file_date``, their good invoice times, and what each date's file holds.
 
     Judging files, filling the date dimension and sizing the fact write all work from ``times`` and
-    the counts. Only the facts need a second pass; the quarantine reads just the dates with a fault.
+    a few figures per file. Only the facts need a second pass; the quarantine reads just the dates
+    with a fault.
     """
 
     staged: DataFrame
     times: DataFrame
     line_counts: dict[date, int]
     bad_counts: dict[date, int]
-    billed_days: dict[date, list[date]]
+    billed_days: dict[date, DateRange]
+    busiest_second: int
 
     @classmethod
     def of(cls, staged: DataFrame) -> LineBatch:
@@ -36,7 +38,9 @@ class LineBatch:
         per_date = tally.groupBy("file_date").agg(
             F.sum("count").alias("lines"),
             F.sum(F.when(is_bad, F.col("count"))).alias("bad"),
-            F.collect_set(F.col("invoice_date").cast("date")).alias("days"),
+            F.max("count").alias("busiest"),
+            F.min("invoice_date").cast("date").alias("first"),
+            F.max("invoice_date").cast("date").alias("last"),
         )
         files = per_date.collect()
         return cls(
@@ -44,7 +48,8 @@ class LineBatch:
             tally.where(~is_bad),
             {file.file_date: file.lines for file in files},
             {file.file_date: file.bad for file in files if file.bad},
-            {file.file_date: file.days for file in files},
+            {file.file_date: DateRange(file.first, file.last) for file in files if file.first},
+            max((file.busiest for file in files), default=0),
         )
 
     @property
@@ -53,18 +58,27 @@ class LineBatch:
         return sorted(self.line_counts)
 
     @property
-    def days(self) -> set[date]:
-        """The days that the good lines were billed on."""
-        return set().union(*self.billed_days.values())
+    def days(self) -> DateRange:
+        """A range that holds every day on which a good line was billed."""
+        ends = [day for span in self.billed_days.values() for day in (span.first, span.last)]
+        return DateRange(min(ends, default=date.max), max(ends, default=date.max))
 
     def on(self, dates: Collection[date]) -> LineBatch:
         """The part of the batch that came in the files of these dates."""
         wanted, chosen = set(dates), is_one_of("file_date", dates)
+        if wanted.issuperset(self.line_counts):
+            return self
         figures = (
             {day: figure for day, figure in by_date.items() if day in wanted}
             for by_date in (self.line_counts, self.bad_counts, self.billed_days)
         )
-        return LineBatch(self.staged.where(chosen), self.times.where(chosen), *figures)
+        frames = self.staged.where(chosen), self.times.where(chosen)
+        return LineBatch(*frames, *figures, self.busiest_second)
+
+    def good_lines(self) -> DataFrame:
+        """The typed values, the ``file_date`` and, if a line came in a file, its ``object_key``."""
+        key = "object_key" if "object_key" in self.staged.columns else "string(NULL) AS object_key"
+        return LINE.good(self.staged).selectExpr(*LINE.names, "file_date", key)
 
     def bad_lines(self) -> DataFrame:
         return quarantine_rows(self.staged.where(is_one_of("file_date", self.bad_counts)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,17 +15,40 @@ from tillstar.model.dates import date_dimension
 from tillstar.model.rates import RATE_KEY, RATE_ROW, rate_dimension, winning_corrections
 from tillstar.session import concurrently, materialize
 from tillstar.warehouse.batches import LineBatch
+from tillstar.warehouse.facts import rekey_facts, relink_rates
 from tillstar.warehouse.store import Warehouse, stamped
 
 
+def has_country_list(warehouse: Warehouse, staged: DataFrame) -> bool:
+    """Whether this list is the one in use: the same good rows, and the same in quarantine."""
+    if not warehouse.dim_country.has_files():
+        return False
+
+    def tallied(good: DataFrame, bad: DataFrame, sign: int) -> DataFrame:
+        rows = (part.select(F.to_json(F.struct(*COUNTRY.names))) for part in (good, bad))
+        return DataFrame.union(*rows).toDF("row").withColumn("sign", F.lit(sign))
+
+    offered = tallied(COUNTRY.good(staged), COUNTRY.bad(staged), 1)
+    with warehouse.writing_facts():
+        stored = tallied(warehouse.countries(), warehouse.quarantined_countries.read(), -1)
+        balance = offered.union(stored).groupBy("row").agg(F.sum("sign").alias("surplus"))
+        return balance.where("surplus != 0").isEmpty()
+
+
 def replace_countries(warehouse: Warehouse, staged: DataFrame, extracted_at: datetime) -> None:
-    """Make the good rows of a country list the dimension, and quarantine the others."""
-    numbered = stamped(country_dimension(staged), extracted_at)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.dim_country.replace(numbered),
-        lambda: warehouse.quarantined_countries.replace(COUNTRY.bad(staged)),
-    )
+    """Make the good rows of a country list the dimension, and quarantine the others.
+
+    Ids are positions in the list, so any stored facts are keyed again. That comes first: a call
+    that is interrupted leaves the old list in place, and the next load sees that work remains.
+    """
+    numbered = country_dimension(staged)
+    with warehouse.writing_facts():
+        rekey_facts(warehouse, numbered)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.dim_country.replace(stamped(numbered, extracted_at)),
+            lambda: warehouse.quarantined_countries.replace(COUNTRY.bad(staged)),
+        )
 
 
 def merge_dates(warehouse: Warehouse, batch: LineBatch, extracted_at: datetime) -> None:
@@ -34,45 +58,55 @@ def merge_dates(warehouse: Warehouse, batch: LineBatch, extracted_at: datetime)
     stored times of the batch's days are compared; the table's order lets the scan skip the rest.
     """
     rows = stamped(date_dimension(batch.times), extracted_at)
-    warehouse.dim_date.insert_missing(rows, ["id"], among=is_one_of("date", batch.days))
+    warehouse.dim_date.insert_missing(rows, ["id"], among=batch.days.holds(F.col("date")))
 
 
 def replace_rates(
     warehouse: Warehouse, staged: DataFrame, dates: Collection[date], extracted_at: datetime
 ) -> None:
-    """Make the good staged rows all the rates of ``dates``, and quarantine the others."""
-    rows = _as_stored(rate_dimension(staged), extracted_at)
-    stale = is_one_of("date(file_date)", dates)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.dim_fx_rate.replace_where(rows, stale, {day.year for day in dates}),
-        lambda: quarantine_rates(warehouse, staged),
-    )
+    """Make the good staged rows the rates of ``dates``, and quarantine the others.
+
+    Corrections stay in force, and stored facts of those days follow the rates that come or go.
+    """
+    rates = stamped(rate_dimension(staged).select("id", *RATE_ROW.names), extracted_at)
+    stale, years = is_one_of("date(file_date)", dates), {day.year for day in dates}
+    with _changing_rates(warehouse):
+        if warehouse.rate_corrections.has_files():
+            corrected = warehouse.rate_corrections.read().where(is_one_of("file_date", dates))
+            rates = rates.join(corrected, RATE_KEY, "left_anti")
+            rates = rates.unionByName(corrected.drop("delivery_id"))
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.dim_fx_rate.replace_where(_by_year(rates), stale, years),
+            lambda: quarantine_rates(warehouse, staged),
+        )
+    relink_rates(warehouse, dates)
 
 
 def merge_rates(warehouse: Warehouse, resent: DataFrame, extracted_at: datetime) -> DataFrame:
     """Update or insert the winning re-sent rates; a stored rate keeps its id.
 
+    Corrections that came in earlier calls compete too, so the order of calls does not matter.
     Returns the winners with their ``previous_rates`` and an ``action``: inserted, updated or kept.
     """
-    stored = warehouse.rates().select(*RATE_KEY, F.struct("id", "rates", "date").alias("old"))
+    corrections = warehouse.rate_corrections
+    offered = stamped(rate_dimension(resent), extracted_at).select(*corrections.schema.names)
     unchanged = F.col("rates").eqNullSafe(F.col("old.rates")) & (F.col("date") == F.col("old.date"))
     action = F.when(F.col("old").isNull(), "inserted").when(unchanged, "kept").otherwise("updated")
-    compared = winning_corrections(resent).join(stored, RATE_KEY, "left")
-    planned = compared.select(
-        F.coalesce("old.id", "id").alias("id"),
-        *RATE_ROW.names,
-        F.col("old.rates").alias("previous_rates"),
-        action.alias("action"),
-    )
-    winners, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(planned, "rate-changes"),
-        lambda: quarantine_rates(warehouse, resent),
-    )
-    changes = winners.where("action != 'kept'")
-    years = {day.year for day in distinct_dates(changes, "file_date")}
-    warehouse.dim_fx_rate.upsert(_as_stored(changes, extracted_at), RATE_KEY, years)
+    with _changing_rates(warehouse):
+        rivals = corrections.read().join(offered, RATE_KEY, "left_semi")
+        stored = warehouse.rates().select(*RATE_KEY, F.struct("rates", "date").alias("old"))
+        compared = winning_corrections(offered.unionByName(rivals)).join(stored, RATE_KEY, "left")
+        planned = compared.withColumns({"previous_rates": F.col("old.rates"), "action": action})
+        winners, _ = concurrently(
+            warehouse.spark,
+            lambda: materialize(planned.drop("old"), "rate-changes"),
+            lambda: quarantine_rates(warehouse, resent),
+        )
+        corrections.upsert(winners, RATE_KEY)
+        changes = winners.where("action != 'kept'")
+        years = {day.year for day in distinct_dates(changes, "file_date")}
+        warehouse.dim_fx_rate.upsert(_by_year(changes), RATE_KEY, years)
     return winners
 
 
@@ -80,5 +114,10 @@ def quarantine_rates(warehouse: Warehouse, staged: DataFrame) -> None:
     warehouse.quarantined_rates.insert_missing(RATE_ROW.bad(staged), RATE_ROW.names)
 
 
-def _as_stored(rates: DataFrame, extracted_at: datetime) -> DataFrame:
-    return stamped(rates, extracted_at).withColumn("file_year", F.year("file_date"))
+def _changing_rates(warehouse: Warehouse) -> AbstractContextManager:
+    """A load must not write rates that it chose before a correction came in."""
+    return warehouse.folder.child("rate-changes").lock()
+
+
+def _by_year(rates: DataFrame) -> DataFrame:
+    return rates.withColumn("file_year", F.year("file_date"))

@@ -1,4 +1,9 @@
-"""Writing the fact table: numbering facts, replacing and appending dates, and keying them again."""
+"""Writing the fact table: numbering lines, replacing and appending dates, and keying them again.
+
+A fact's id is made of its file date, its line's number and the place of its country row among those
+of the country. A line's number follows from the values in its date's file alone. So a replay gives
+the ids that were there, however the input is split and whichever country lists came in between.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +12,11 @@ from datetime import date, datetime
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import (
+    CALENDAR_DAYS,
     dated_key,
     distinct_dates,
     is_one_of,
@@ -18,72 +24,82 @@ from tillstar.functions.calendar import (
     numbers_by_date,
 )
 from tillstar.model.facts import build_facts
-from tillstar.model.lines import LINE, good_lines, with_derived_columns
-from tillstar.session import concurrently
+from tillstar.model.lines import LINE, with_derived_columns
+from tillstar.session import concurrently, materialize
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.store import Warehouse, stamped
 
 LINES_PER_SHARD = 25_000
 LINES_PER_TASK = 4_000_000
+# The ids set aside for a line: one for each row that the list may have for its country.
+IDS_PER_LINE = 256
 
 
 def replace_facts(
     warehouse: Warehouse, batch: LineBatch, dates: Collection[date], extracted_at: datetime
 ) -> None:
     """Make the facts of ``batch`` all the facts of ``dates``. A date shows wholly or not at all."""
-    facts = number_facts(_keyed(warehouse, batch), batch.line_counts)
-    warehouse.fact_transaction.replace(stamped(facts, extracted_at), only=dates)
+    with warehouse.writing_facts():
+        facts = _new_facts(warehouse, batch, {})
+        warehouse.fact_transaction.replace(stamped(facts, extracted_at), only=dates)
 
 
-def append_facts(warehouse: Warehouse, batch: LineBatch, name: str, extracted_at: datetime) -> None:
-    """Add the facts of ``batch`` with new ids. A batch of the same name is stored only once."""
+def append_facts(
+    warehouse: Warehouse, batch: LineBatch, name: str, earlier_try: Column, extracted_at: datetime
+) -> None:
+    """Add the facts of ``batch`` with new ids, in the place of those of an ``earlier_try``."""
     table = warehouse.fact_transaction
-    # Nobody else may take the next free ids between reading them and storing the rows.
-    with warehouse.folder.child("appends").lock():
-        others = table.read(batch.dates).where(~F.col("batch").eqNullSafe(name))
-        keyed, free = concurrently(
-            warehouse.spark,
-            lambda: _keyed(warehouse, batch),
-            lambda: _next_numbers(others),
-        )
-        facts = number_facts(keyed, batch.line_counts, free)
-        table.append_batch(stamped(facts, extracted_at), name, only=batch.dates)
-
-
-def rekey_facts(warehouse: Warehouse) -> None:
-    """Look every stored line up again in the dimensions as they are now.
-
-    A line's first fact keeps its id; any further ones get ids that no stored fact has.
-    """
-    stored = warehouse.fact_transaction.read()
-    lines = stored.where(~F.col("is_extra")).select(
-        *LINE.names, "file_date", "extracted_at", "batch", F.col("id").alias("line_id")
-    )
-    keyed, counts, free = concurrently(
-        warehouse.spark,
-        lambda: build_facts(with_derived_columns(lines), *warehouse.lookups()),
-        lambda: dict(stored.groupBy("file_date").count().collect()),
-        lambda: _next_numbers(stored),
-    )
-    kept_id = F.when(F.col("is_extra"), F.col("id")).otherwise(F.col("line_id"))
-    warehouse.fact_transaction.replace(number_facts(keyed, counts, free).withColumn("id", kept_id))
+    with warehouse.writing_facts():
+        others = table.read(batch.dates).where(~earlier_try.eqNullSafe(True))
+        facts = stamped(_new_facts(warehouse, batch, _next_numbers(others)), extracted_at)
+        table.append_batch(facts, name, batch.dates, earlier_try)
 
 
-def relink_rates(warehouse: Warehouse) -> list[date]:
+def rekey_facts(
+    warehouse: Warehouse, countries: DataFrame, markets: DataFrame | None = None
+) -> None:
+    """Look the stored lines up again, in these ``countries`` and in the rates as they are now.
+
+    With ``markets``, only their lines are, and only the file dates that have one are rewritten.
+    """
+    table = warehouse.fact_transaction
+    with warehouse.writing_facts():
+        if not table.has_files():
+            return
+        lookups = warehouse.under_all_names(countries), warehouse.rates_snapshot()
+        if markets is None:
+            table.replace(_keyed(_lines_of(table.read()), *lookups))
+            return
+        is_named = F.upper("country") == F.col("market")
+        dates = distinct_dates(table.read().join(markets, is_named, "left_semi"), "file_date")
+        stored = table.read(dates)
+        redone = _keyed(_lines_of(stored.join(markets, is_named, "left_semi")), *lookups)
+        facts = stored.join(markets, is_named, "left_anti").union(redone.select(*stored.columns))
+        table.replace(facts.hint("rebalance", "file_date"), only=dates)
+
+
+def relink_rates(warehouse: Warehouse, days: Collection[date] | None = None) -> list[date]:
     """Point facts at rates that have come since they were loaded, and away from those now gone.
 
-    Finding them reads four columns; only their file dates are rewritten, and those are returned.
+    Only files that bill one of ``days`` are searched, by default all. Only the file dates with such
+    a fact are rewritten, and those are returned.
     """
-    rates = warehouse.rates().selectExpr("exchange AS alpha_code", "file_date AS day", "id AS due")
+    table = warehouse.fact_transaction
+    with warehouse.writing_facts():
+        candidates = None if days is None else warehouse.files_billing(is_one_of("day", days))
+        if not table.has_files(candidates):
+            return []
+        rates = warehouse.rates_snapshot()
+        rates = rates.selectExpr("exchange AS alpha_code", "file_date AS day", "id AS due")
 
-    def looked_up(dates: Collection[date] | None) -> DataFrame:
-        return warehouse.unpriced_facts(dates).join(rates, ["alpha_code", "day"], "left")
+        def looked_up(dates: Collection[date] | None) -> DataFrame:
+            return warehouse.unpriced_facts(dates).join(rates, ["alpha_code", "day"], "left")
 
-    dates = distinct_dates(looked_up(None).where("fx_rate_id IS DISTINCT FROM due"), "file_date")
-    table = warehouse.fact_transaction
-    linked = looked_up(dates).withColumn("fx_rate_id", F.col("due")).select(*table.schema.names)
-    table.replace(linked.hint("rebalance", "file_date"), only=dates)
-    return dates
+        outdated = looked_up(candidates).where("fx_rate_id IS DISTINCT FROM due")
+        if dates := distinct_dates(outdated, "file_date"):
+            linked = looked_up(dates).withColumn("fx_rate_id", F.col("due"))
+            table.replace(linked.select(*table.schema.names).hint("rebalance", "file_date"), dates)
+        return dates
 
 
 def forget_deliveries(warehouse: Warehouse, dates: Collection[date]) -> None:
@@ -93,54 +109,93 @@ def forget_deliveries(warehouse: Warehouse, dates: Collection[date]) -> None:
         deliveries.replace_where(deliveries.no_rows(), is_one_of("file_date", dates))
 
 
-def number_facts(
-    facts: DataFrame,
-    line_counts: Mapping[date, int],
-    first_numbers: Mapping[date, int] | None = None,
-    lines_per_shard: int = LINES_PER_SHARD,
+def number_lines(
+    batch: LineBatch, first_numbers: Mapping[date, int], lines_per_shard: int = LINES_PER_SHARD
 ) -> DataFrame:
-    """Give each fact a unique ``id``, in the one shuffle that also lays the facts out for writing.
+    """The good lines, each with the ``id`` of its first fact, laid out for writing by one shuffle.
 
-    A file date is cut into as many small shards as its ``line_counts`` entry calls for. The shards
-    take the date's numbers in turns, starting at ``first_numbers``. Within a shard the order is
-    that of the values, so a retried task gives the same ids.
+    A file date is cut into small shards by the hash of a line's values. The shards take the date's
+    numbers in turns, starting at ``first_numbers``, and hand them out in the order of the values.
+    The copies of a line go to its shard, or in chunks to the following ones if they would fill it.
 
     Each task takes an equal run of consecutive shards. A peak day is thus spread over many tasks,
     while a quiet one stays one file.
     """
-    spark = facts.sparkSession
-    dates = sorted(line_counts)
-    *starts, all_lines = accumulate((line_counts[day] for day in dates), initial=0)
+    spark, dates, counts = batch.staged.sparkSession, batch.dates, batch.line_counts
+    *starts, all_lines = accumulate((counts[day] for day in dates), initial=0)
     tasks = max(spark.sparkContext.defaultParallelism, ceil(all_lines / LINES_PER_TASK))
     plan = numbers_by_date(
         spark,
         "file_date",
         dates,
         _start=dict(zip(dates, starts)),
-        _shards={day: ceil(count / lines_per_shard) for day, count in line_counts.items()},
-        _first=first_numbers or {},
+        _shards={day: ceil(count / lines_per_shard) for day, count in counts.items()},
+        _first=first_numbers,
     )
     shard, shards = F.col("_shard"), F.col("_shards")
-    # Hashing the input split too spreads a line that is repeated millions of times.
-    scattered = F.pmod(F.xxhash64(*LINE.names, F.spark_partition_id()), shards)
     task = (F.col("_start") + shard * lines_per_shard) / max(all_lines, 1) * tasks
     in_shard = Window.partitionBy("file_date", "_task", shard)
-    turn = F.row_number().over(in_shard.orderBy("date_id", *LINE.names, "country_id")) - 1
+    turn = F.row_number().over(in_shard.orderBy("invoice_date", *LINE.names, "object_key")) - 1
+    number = F.col("_first") + turn * shards + shard
     return (
+        _in_chunks(batch, lines_per_shard)
         # One row per date: the calendar bounds this broadcast.
-        facts.join(F.broadcast(plan), "file_date")
-        .withColumn("_shard", F.when(shards > 1, scattered).otherwise(0))
+        .join(F.broadcast(plan), "file_date")
+        .withColumn("_shard", F.pmod(F.xxhash64(*LINE.names) % shards + F.col("_chunk"), shards))
         .withColumn("_task", task.cast("int"))
         .repartitionById(tasks, "_task")
-        .withColumn("id", dated_key(F.col("file_date"), F.col("_first") + turn * shards + shard))
-        .drop("_start", "_shards", "_first", "_shard", "_task")
+        .withColumn("id", dated_key(F.col("file_date"), number * IDS_PER_LINE))
+        .drop("_start", "_shards", "_first", "_chunk", "_shard", "_task")
     )
 
 
-def _keyed(warehouse: Warehouse, batch: LineBatch) -> DataFrame:
-    return build_facts(good_lines(batch.staged), *warehouse.lookups(batch.days))
+def _in_chunks(batch: LineBatch, size: int) -> DataFrame:
+    """The good lines with a ``_chunk``: 0 on a line's first ``size`` copies, 1 on the next, ...
+
+    Copies share their time, so only the lines of a second with more than ``size`` need counting.
+    """
+    lines, moment = batch.good_lines(), ["file_date", "invoice_date"]
+    if batch.busiest_second <= size:
+        return lines.withColumn("_chunk", F.lit(0))
+    busy = materialize(batch.times.where(F.col("count") > size).select(*moment), "busy-seconds")
+    chunks = (
+        lines.join(busy, moment, "left_semi")
+        .groupBy(*lines.columns)
+        .count()
+        .withColumn("_chunk", F.expr(f"explode(sequence(0, (count - 1) DIV {size}))"))
+        .repartition(ceil(sum(batch.line_counts.values()) / LINES_PER_TASK))
+    )
+    copies = F.expr(f"explode(sequence(1, least({size}, count - _chunk * {size})))")
+    others = lines.join(busy, moment, "left_anti").withColumn("_chunk", F.lit(0))
+    return others.unionByName(chunks.withColumn("_copy", copies).drop("count", "_copy"))
+
+
+def _new_facts(
+    warehouse: Warehouse, batch: LineBatch, first_numbers: Mapping[date, int]
+) -> DataFrame:
+    """The batch's facts. Their days are noted first, so that no reader can skip one."""
+    billed = batch.times.selectExpr("file_date", "date(invoice_date) AS day").distinct()
+    lines, lookups, _ = concurrently(
+        warehouse.spark,
+        lambda: number_lines(batch, first_numbers),
+        lambda: warehouse.lookups(batch.days),
+        lambda: warehouse.billed_days.insert_missing(billed, billed.columns),
+    )
+    return _keyed(lines, *lookups)
+
+
+def _keyed(lines: DataFrame, countries: DataFrame, rates: DataFrame) -> DataFrame:
+    place = F.coalesce("country_place", F.lit(0))
+    refusal = F.raise_error(f"The list has more than {IDS_PER_LINE} rows for one country.")
+    step = F.when(place < IDS_PER_LINE, place).otherwise(refusal) * CALENDAR_DAYS
+    facts = build_facts(with_derived_columns(lines), countries, rates)
+    return facts.withColumn("id", F.col("id") + step)
+
+
+def _lines_of(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("is_extra")).drop("country_id", "fx_rate_id", "is_extra")
 
 
 def _next_numbers(stored: DataFrame) -> dict[date, int]:
     greatest = stored.groupBy("file_date").agg(F.max("id")).collect()
-    return {day: number_in_key(key) + 1 for day, key in greatest}
+    return {day: number_in_key(key) // IDS_PER_LINE + 1 for day, key in greatest}

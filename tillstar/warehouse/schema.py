@@ -33,20 +33,23 @@ DIM_FX_RATE = TableSpec(
 )
 
 # ``country`` and ``is_extra`` let the lines be recovered from the facts, to key them again.
-# ``batch`` names the append that brought a row.
+# ``batch`` names the append that brought a row, and ``object_key`` its file if it came in one.
 FACT_TRANSACTION = TableSpec(
     "fact_transaction",
     "id bigint, country_id bigint, customer_id bigint, date_id bigint, fx_rate_id bigint, "
     "invoice_id string, invoice_date timestamp_ntz, stock_code string, description string, "
     "quantity int, price decimal(12,2), extracted_at timestamp_ntz, country string, "
-    "is_extra boolean, batch string, file_date date",
+    "is_extra boolean, batch string, object_key string, file_date date",
     partition_by=("file_date",),
     sort_by=("date_id",),
     spread=Spread.AS_GIVEN,
     required=("id",),
-    optional=("batch",),
+    optional=("batch", "object_key"),
 )
 
+# The days that each date's files have ever billed. It tells readers which dates they can skip.
+BILLED_DAYS = TableSpec("billed_days", "file_date date, day date")
+
 # The id ends the sort order so that even one very busy second can be split between files.
 FACT_BY_MONTH = TableSpec(
     "fact_by_month",
@@ -56,6 +59,9 @@ FACT_BY_MONTH = TableSpec(
     spread=Spread.BY_RANGE,
 )
 
+# For each compacted month, a digest of the names of the daily files that it was made from.
+COMPACTIONS = TableSpec("compactions", "month date, sources string")
+
 # A row is a line with its ``bad_columns``, or the text of a ``malformed_record`` of a CSV file.
 QUARANTINED_LINES = TableSpec(
     "quarantined_lines",
@@ -73,9 +79,27 @@ QUARANTINED_RATES = TableSpec("quarantined_rates", f"{RATE_ROW.text_schema}, bad
 
 DELIVERIES = TableSpec("deliveries", "file_date date, delivery_id bigint")
 
+# The re-sent rates in force. They outrank whatever a load finds for the same currency and date.
+RATE_CORRECTIONS = TableSpec(
+    "rate_corrections",
+    "id bigint, exchange string, base string, rates decimal(18,10), date date, file_date date, "
+    "delivery_id bigint, extracted_at timestamp_ntz",
+)
+
+COUNTRY_ALIASES = TableSpec("country_aliases", "market string, entity string")
+
+# The landed files whose records are stored, whether by a load or by a stream.
+LOADED_FILES = TableSpec(
+    "loaded_files",
+    "object_key string, file_date date, stored_at timestamp_ntz",
+    sort_by=("file_date",),
+)
+
 LOAD_LOG = TableSpec(
     "load_log",
     "run_date date, attempt int, status string, staged_lines bigint, bad_lines bigint, "
     "rate_rows bigint, fact_rows bigint, rated_rows bigint, invoice_times bigint, "
-    "base_total decimal(38,2), failed_checks array<string>, extracted_at timestamp_ntz",
+    "base_total decimal(38,2), failed_checks array<string>, has_file boolean, has_rates boolean, "
+    "has_countries boolean, delivery_id bigint, extracted_at timestamp_ntz",
+    optional=("delivery_id",),
 )

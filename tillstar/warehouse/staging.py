@@ -18,12 +18,24 @@ from tillstar.warehouse.store import Warehouse
 
 STAGED_COUNTRIES = TableSpec("staged_countries", COUNTRY.text_schema, spread=Spread.AS_GIVEN)
 STAGED_RATES = TableSpec("staged_rates", RATE_ROW.text_schema, spread=Spread.AS_GIVEN)
+# Lines come by the day already, so they are staged where they are read.
 STAGED_LINES = TableSpec(
     "staged_lines",
-    f"{LINE.text_schema}, malformed_record string, object_key string, file_date date",
+    f"{LINE.text_schema}, malformed_record string, object_key string, parsed struct<quantity: int, "
+    "invoice_date: timestamp_ntz, price: decimal(12,2), customer_id: bigint, is_good: boolean>, "
+    "file_date date",
     partition_by=("file_date",),
+    spread=Spread.AS_GIVEN,
     optional=("malformed_record", "object_key"),
 )
+# The records of each sender's files. Malformed ones are quarantined in a partition of their own.
+STAGED_RECORDS = TableSpec(
+    "staged_records",
+    f"object_key string, file_date date, {LINE.text_schema}, malformed_record string, "
+    "is_malformed boolean, sender string",
+    partition_by=("is_malformed", "sender"),
+    spread=Spread.AS_GIVEN,
+)
 STAGED_FILES = TableSpec(
     "staged_files",
     f"object_key string, file_date date, {LINE.text_schema}",
@@ -52,7 +64,7 @@ class Staging:
         return self.rates.read()
 
     def stage_lines(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
-        self.lines.replace(LINE.staged(rows.where(is_one_of("file_date", dates))))
+        self.lines.replace(LINE.staged_and_parsed(rows.where(is_one_of("file_date", dates))))
         return self.lines.read()
 
     def drop_dates(self, dates: Iterable[date]) -> None:
@@ -64,8 +76,13 @@ class Staging:
         self.folder.remove_all()
 
 
+def held_lines(warehouse: Warehouse) -> Table:
+    """The staging that runs have left for inspection: the last try of each date that failed."""
+    return Table(warehouse.spark, f"{warehouse.folder.path}/staging/held", STAGED_LINES)
+
+
 def restage(table: Table, lines: DataFrame, run_date: date, delivered: Collection[date]) -> None:
     """Reuse one staging table: empty it, then copy the run date's lines if its file came."""
     table.truncate()
     if run_date in delivered:
-        table.append(LINE.staged(lines.where(F.col("file_date") == run_date)))
+        table.append(LINE.staged_and_parsed(lines.where(F.col("file_date") == run_date)))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.folders import Folder
-from tillstar.functions.calendar import is_one_of, time_literal
+from tillstar.functions.calendar import DateRange, distinct_dates, time_literal
 from tillstar.model.facts import local_amount
 from tillstar.model.lines import LINE, is_return, with_derived_columns
 from tillstar.session import concurrently, scratch_location
@@ -17,6 +19,8 @@ from tillstar.sources.lake import Lake
 from tillstar.tables import Table, TableSpec
 from tillstar.warehouse import schema
 
+_locked: ContextVar[frozenset[str]] = ContextVar("locked_warehouses", default=frozenset())
+
 
 class Warehouse:
     """The star schema under ``location``, with its lake, quarantines and load log."""
@@ -30,6 +34,11 @@ class Warehouse:
         self.dim_fx_rate = self.table(schema.DIM_FX_RATE)
         self.fact_transaction = self.table(schema.FACT_TRANSACTION)
         self.fact_by_month = self.table(schema.FACT_BY_MONTH)
+        self.billed_days = self.table(schema.BILLED_DAYS)
+        self.compactions = self.table(schema.COMPACTIONS)
+        self.rate_corrections = self.table(schema.RATE_CORRECTIONS)
+        self.country_aliases = self.table(schema.COUNTRY_ALIASES)
+        self.loaded_files = self.table(schema.LOADED_FILES)
         self.quarantined_lines = self.table(schema.QUARANTINED_LINES)
         self.quarantined_countries = self.table(schema.QUARANTINED_COUNTRIES)
         self.quarantined_rates = self.table(schema.QUARANTINED_RATES)
@@ -75,16 +84,55 @@ class Warehouse:
     def rates(self) -> DataFrame:
         return _as_rates(self.dim_fx_rate.read())
 
-    def lookups(self, days: Collection[date] | None = None) -> tuple[DataFrame, DataFrame]:
+    def lookups(self, days: DateRange | None = None) -> tuple[DataFrame, DataFrame]:
         """Copies of the countries and rates, for jobs during which another run may replace them.
 
         With just the rates of ``days``, a daily run's lookup stays small as the history grows.
         """
-        needed = None if days is None else is_one_of("date(file_date)", days)
         countries, rates = concurrently(
-            self.spark, self.dim_country.snapshot, lambda: self.dim_fx_rate.snapshot(needed)
+            self.spark,
+            lambda: self.under_all_names(self.dim_country.snapshot()),
+            lambda: self.rates_snapshot(days),
         )
-        return countries, _as_rates(rates)
+        return countries, rates
+
+    def rates_snapshot(self, days: DateRange | None = None) -> DataFrame:
+        needed = None if days is None else days.holds(F.col("file_date").cast("date"))
+        return _as_rates(self.dim_fx_rate.snapshot(needed))
+
+    def under_all_names(self, countries: DataFrame) -> DataFrame:
+        """Country rows, and each once more for every alias of its entity that is no listed name."""
+        if not self.country_aliases.has_files():
+            return countries
+        listed = countries.select(F.col("entity").alias("market"))
+        aliases = self.country_aliases.snapshot().join(listed, "market", "left_anti")
+        renamed = countries.join(aliases, "entity").withColumn("entity", F.col("market"))
+        return countries.unionByName(renamed.drop("market"))
+
+    @contextmanager
+    def writing_facts(self) -> Iterator[None]:
+        """Keep other writers of the facts out, from a job's first read of them to its last write.
+
+        A job that holds the lock may call others that take it.
+        """
+        if self.folder.path in _locked.get():
+            yield
+            return
+        with self.folder.child("appends").lock():
+            token = _locked.set(_locked.get() | {self.folder.path})
+            try:
+                yield
+            finally:
+                _locked.reset(token)
+
+    def files_billing(self, days: Column) -> list[date]:
+        """The file dates that may hold a fact whose ``day`` meets the condition."""
+        stored = set(map(date.fromisoformat, self.fact_transaction.partitions()))
+        if not stored:
+            return []
+        noted = self.billed_days.read()
+        others = noted.join(noted.where(days), "file_date", "left_anti")
+        return sorted(stored.difference(distinct_dates(others, "file_date")))
 
     def lines(self, file_dates: Collection[date] | None = None) -> DataFrame:
         """The stored lines, each once however many facts it gave."""
