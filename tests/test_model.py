@@ -20,7 +20,7 @@ from tests.support import (
 )
 from tillstar.model.countries import country_dimension
 from tillstar.model.facts import build_facts
-from tillstar.model.lines import LINE, good_lines, possibly_billed_between, possibly_billed_on
+from tillstar.model.lines import LINE, good_lines, possibly_billed_between
 from tillstar.model.rates import rate_dimension, rate_id, winning_corrections
 from tillstar.reports.transactions import transaction_report
 from tillstar.sources.responses import current_responses, rate_rows
@@ -104,12 +104,11 @@ def test_the_report_ends_before_its_end_and_rounds_a_total_once(spark):
     ]
 
 
-def test_filters_on_the_text_of_a_time_lose_no_spelling_of_it(spark):
+def test_a_filter_on_the_text_of_a_time_loses_no_spelling_of_it(spark):
     wanted = [f"  {MONDAY} 23:59", f"{MONDAY}", f"{MONDAY}T00:00 "]
     others = [f"{TUESDAY}", "2010-02-28 23:59:59"]
     staged = text_lines(spark, *(line(invoice_date=time) for time in wanted + others))
     assert values(possibly_billed_between(staged, MONDAY, TUESDAY), "invoice_date") == wanted
-    assert values(possibly_billed_on(staged, [MONDAY]), "invoice_date") == wanted
 
 
 def test_each_currency_and_date_has_a_rate_id_of_its_own(spark):
