@@ -1,3 +1,3 @@
 """Tillstar: a multi-currency retail warehouse, loaded, checked and reported on with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

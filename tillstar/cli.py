@@ -84,8 +84,10 @@ def follow(spark: SparkSession, options: Namespace) -> None:
     """Append the files not stored yet: a source folder's, with its rates, or a plain inbox's."""
     warehouse = _existing(spark, options)
     zone = files.LandingZone.under(options.folder, _file_options(options))
-    folder = zone.transactions if Folder(spark, zone.transactions).exists() else options.folder
-    rates = zone.rates if Folder(spark, zone.rates).exists() else None
+    parts = zone.transactions, zone.rates, zone.country_file
+    present = [part for part in parts if Folder(spark, part).exists()]
+    folder = zone.transactions if present else options.folder
+    rates = zone.rates if zone.rates in present else None
     job = append_arriving_files(folder, warehouse, options.files_per_batch, zone.options, rates)
     if options.every:
         job.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()

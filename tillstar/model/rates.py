@@ -46,8 +46,12 @@ def distinct_rates(staged: DataFrame) -> DataFrame:
     return typed.groupBy(*RATE_ROW.names).agg(F.count("*").alias("source_rows"))
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """One typed re-sent rate per key, by latest delivery, then greatest value, then latest date."""
+def winning_corrections(resent: DataFrame, earlier_winners: DataFrame | None = None) -> DataFrame:
+    """One rate per re-sent key, by latest delivery, then greatest value, then latest date."""
+    corrections = rate_dimension(resent)
+    if earlier_winners is not None:
+        rivals = earlier_winners.join(corrections, RATE_KEY, "left_semi")
+        corrections = corrections.select(*rivals.columns).union(rivals)
     preference = Window.partitionBy(*RATE_KEY).orderBy(
         F.desc("delivery_id"), F.desc_nulls_last("rates"), F.desc("date")
     )

@@ -90,13 +90,12 @@ def merge_rates(warehouse: Warehouse, resent: DataFrame, extracted_at: datetime)
     Returns the winners with their ``previous_rates`` and an ``action``: inserted, updated or kept.
     """
     corrections = warehouse.rate_corrections
-    offered = stamped(rate_dimension(resent), extracted_at).select(*corrections.schema.names)
     unchanged = F.col("rates").eqNullSafe(F.col("old.rates")) & (F.col("date") == F.col("old.date"))
     action = F.when(F.col("old").isNull(), "inserted").when(unchanged, "kept").otherwise("updated")
     with _changing_rates(warehouse):
-        rivals = corrections.read().join(offered, RATE_KEY, "left_semi")
+        best = winning_corrections(stamped(resent, extracted_at), corrections.read())
         stored = warehouse.rates().select(*RATE_KEY, F.struct("rates", "date").alias("old"))
-        compared = winning_corrections(offered.unionByName(rivals)).join(stored, RATE_KEY, "left")
+        compared = best.join(stored, RATE_KEY, "left")
         planned = compared.withColumns({"previous_rates": F.col("old.rates"), "action": action})
         winners, _ = concurrently(
             warehouse.spark,
