@@ -107,23 +107,29 @@ class LoadRun:
         return outcomes
 
     def _load(self, feed: Feed, dates: Collection[date], staging: Staging) -> DataFrame:
-        warehouse = self.warehouse
-        expected = set(dates) if feed.delivered is None else set(dates) & set(feed.delivered)
-        batch, rate_dates, _ = self._steps(
-            lambda: LineBatch.of(staging.stage_lines(feed.lines, expected)),
-            lambda: self._load_rates(feed.responses, staging),
-            lambda: self._load_countries(feed.countries, staging),
+        (batch, present, accepted), rate_dates, _ = concurrently(
+            self.warehouse.spark,
+            lambda: self._judge_files(feed, dates, staging),
+            partial(self.retry, lambda: self._load_rates(feed.responses, staging)),
+            partial(self.retry, lambda: self._load_countries(feed.countries, staging)),
         )
+        self._store_facts(feed, accepted)
+        seen = Sightings(dates, present, accepted.dates, rate_dates, feed.countries is not None)
+        return self.retry(lambda: self._check_and_log(feed, seen, batch))
+
+    def _judge_files(
+        self, feed: Feed, dates: Collection[date], staging: Staging
+    ) -> tuple[LineBatch, Collection[date], LineBatch]:
+        """Do all that needs no lookup; gives the lines, the dates present, the lines accepted."""
+        expected = set(dates) if feed.delivered is None else set(dates) & set(feed.delivered)
+        batch = self.retry(lambda: LineBatch.of(staging.stage_lines(feed.lines, expected)))
         present = batch.dates if feed.delivered is None else expected
         accepted = batch.on([day for day in batch.dates if self._accepts(batch, day)])
         self._steps(
-            lambda: merge_dates(warehouse, accepted, self.extracted_at),
-            lambda: replace_quarantine(warehouse, batch, present),
-            lambda: forget_deliveries(warehouse, accepted.dates),
+            lambda: merge_dates(self.warehouse, accepted, self.extracted_at),
+            lambda: replace_quarantine(self.warehouse, batch, present),
         )
-        self._store_facts(feed, accepted)
-        seen = Sightings(dates, present, accepted.dates, rate_dates, feed.countries is not None)
-        return self.retry(lambda: self._check_and_log(feed, seen, batch))
+        return batch, present, accepted
 
     def _store_facts(self, feed: Feed, batch: LineBatch) -> None:
         """Store the facts, then note the landed files or the deliveries that they came from."""
@@ -131,6 +137,7 @@ class LoadRun:
         with warehouse.writing_facts():
             if feed.listed_at:
                 require_none_since(warehouse, feed.listed_at, batch.dates, batch.staged)
+            self.retry(lambda: forget_deliveries(warehouse, batch.dates))
             self.retry(lambda: replace_facts(warehouse, batch, batch.dates, self.extracted_at))
             if feed.listed_at:
                 self.retry(lambda: note_loaded(warehouse, batch.staged))
