@@ -7,13 +7,11 @@ one by one, so facts can be merged only where their amounts are equal.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.functions.calendar import distinct_dates, is_one_of, months_of
+from tillstar.functions.calendar import distinct_dates, month_of
 from tillstar.functions.money import total, whole_total
 from tillstar.model.facts import with_country, with_rate
 from tillstar.model.lines import good_lines
@@ -52,27 +50,26 @@ def price_arriving_lines(
         arrived = materialize(batch.groupBy(*batch.columns).count(), "arrived")
         new_amounts = arrived.where(F.col("alpha_code").isNotNull())
         answers = arrived.where(F.col("response_id").isNotNull()).select(*responses.columns)
-        sold_on, quoted_on = concurrently(
+        concurrently(
             warehouse.spark,
             lambda: _keep_waiting(warehouse, new_amounts, batch_id),
             lambda: apply_responses(warehouse, answers),
         )
-        _reprice(warehouse, {*sold_on, *quoted_on})
+        _reprice(warehouse, new_amounts.select("day").union(answers.select("request_date")))
 
     both = amounts.unionByName(responses, allowMissingColumns=True)
     return batch_writer(both, warehouse, "pricing", price)
 
 
-def _keep_waiting(warehouse: Warehouse, amounts: DataFrame, batch_id: int) -> list[date]:
+def _keep_waiting(warehouse: Warehouse, amounts: DataFrame, batch_id: int) -> None:
     merged = amounts.withColumnRenamed("count", "copies")
-    days = distinct_dates(merged, "day")
-    warehouse.table(WAITING_AMOUNTS).append_batch(merged, str(batch_id), months_of(days))
-    return days
+    months = distinct_dates(merged, "month")
+    warehouse.table(WAITING_AMOUNTS).append_batch(merged, str(batch_id), months)
 
 
-def _reprice(warehouse: Warehouse, days: set[date]) -> None:
-    months = months_of(days)
-    waiting = warehouse.table(WAITING_AMOUNTS).read(months).where(is_one_of("day", days))
+def _reprice(warehouse: Warehouse, days: DataFrame) -> None:
+    months = distinct_dates(days, month_of(F.col("day")))
+    waiting = warehouse.table(WAITING_AMOUNTS).read(months).join(days.distinct(), "day", "semi")
     copies = F.col("copies")
     priced = (
         with_rate(waiting, warehouse.rates())
