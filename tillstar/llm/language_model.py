@@ -17,11 +17,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from functools import cached_property, reduce
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +37,7 @@ _ENCODED = (
     "unlisted: array<binary>>"
 )
 _TOKENS_PER_STEP = 2048
+_TOKENS_PER_SCORING = 8192
 _TOKENS_AT_ONCE = 1 << 17
 _COUNTS_AT_ONCE = 1 << 20
 _WEIGHT_STEP = 2.0**-10
@@ -60,73 +61,99 @@ class Design:
     shard_tokens: int = 2_000_000
     listed_words: int = 1 << 17
 
+    def __post_init__(self) -> None:
+        if self.classes % 2 or not 2 <= self.classes <= 256:
+            raise ValueError("The number of classes must be even, and at most 256.")
+
     @property
     def shape(self) -> tuple[int, int]:
         return 2 * len(self.contexts) << self.hash_bits, self.classes
 
 
+@dataclass(frozen=True)
+class _Step:
+    """The choices of some tokens: all their classes, then all their members.
+
+    Contexts repeat, so each distinct softmax is listed once, by its ``rows`` of weights and its
+    ``prior``. Choice ``i`` picks ``outcome[i]`` in ``softmax[i]``.
+    """
+
+    rows: np.ndarray
+    prior: np.ndarray
+    softmax: np.ndarray
+    outcome: np.ndarray
+
+
 class MaxEnt:
     """The model of units. Unit ``u`` is member ``u % classes`` of class ``u // classes``."""
 
     def __init__(self, design: Design, unit_counts: np.ndarray, weights: np.ndarray) -> None:
         self.design, self.weights = design, weights
-        counts = np.maximum(unit_counts, 1e-12).reshape(design.classes, -1)
-        totals = counts.sum(axis=1, keepdims=True)
-        self.class_odds = np.log(totals.T / totals.sum()).astype(np.float32)
-        self.member_odds = np.log(counts / totals).astype(np.float32)
+        members = np.maximum(unit_counts, 1e-12).reshape(design.classes, -1)
+        counts = np.vstack([members.sum(axis=1), members])
+        self.priors = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def log10_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """Of each text's units, given as 16-bit numbers that close with ``END``."""
         logs = []
-        for rows, targets in self._steps(texts):
-            chances = np.take_along_axis(self._softmax(rows, targets), targets[..., None], axis=2)
-            logs.append(np.log10(chances, dtype=float).sum(axis=(0, 2)))
+        for step in self._steps(texts, _TOKENS_PER_SCORING):
+            odds, totals = self._odds(step)
+            chances = odds[step.softmax, step.outcome] / totals[step.softmax]
+            logs.append(np.log10(chances, dtype=float).reshape(2, -1).sum(axis=0))
         return np.add.reduceat(np.concatenate(logs), np.cumsum([0, *map(len, texts)])[:-1] // 2)
 
     def learn(self, texts: Iterable[bytes]) -> None:
         """Gradient steps on the log-likelihood. A row moves less the more often it was seen."""
         seen = np.zeros(len(self.weights), np.float32)
-        columns = np.arange(self.design.classes)
-        for rows, targets in chain.from_iterable(map(self._steps, _joined_up(texts))):
-            errors = self._softmax(rows, targets).reshape(targets.size, -1)
-            errors[np.arange(targets.size), targets.ravel()] -= 1
-            for used in rows.reshape(len(rows), -1):
-                before = seen[used]
-                np.add.at(seen, used, np.float32(1))
-                rates = -1 / (_DAMPING + seen[used] - before + np.sqrt(before))
-                cells = (used * len(columns))[:, None] + columns
-                np.add.at(self.weights.ravel(), cells.ravel(), (errors * rates[:, None]).ravel())
-
-    def _softmax(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """For each token, the distribution of classes and that of the members of its own class."""
-        logits = self.weights.take(rows[0], axis=0)
-        for more in rows[1:]:
-            logits += self.weights.take(more, axis=0)
-        logits[0] += self.class_odds
-        logits[1] += self.member_odds.take(targets[0], axis=0)
-        odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
-        odds /= np.einsum("ijk->ij", odds)[..., None]
-        return odds
-
-    def _steps(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Portions of tokens: their rows by context and softmax, and their classes and members."""
-        design = self.design
-        lead = bytes(2 * max(map(max, design.contexts)))
+        # A scattered sum costs the same for a complex number as for a real one, and adds two.
+        pairs = self.weights.view(np.complex64)
+        cells = np.arange(pairs.size).reshape(pairs.shape)
+        for block in _joined_up(texts):
+            for step in self._steps(block, _TOKENS_PER_STEP):
+                errors, totals = self._odds(step)
+                uses = np.bincount(step.softmax).astype(np.float32)
+                errors *= (uses / totals)[:, None]
+                chosen = step.softmax * self.design.classes + step.outcome
+                np.subtract.at(errors.ravel(), chosen, np.float32(1))
+                for rows in step.rows:
+                    before = seen[rows]
+                    np.add.at(seen, rows, uses)
+                    rates = -1 / (_DAMPING + seen[rows] - before + np.sqrt(before))
+                    moves = np.einsum("ij,i->ij", errors, rates).view(np.complex64)
+                    np.add.at(pairs.ravel(), cells.take(rows, axis=0).ravel(), moves.ravel())
+
+    def _odds(self, step: _Step) -> tuple[np.ndarray, np.ndarray]:
+        """The numerators of each softmax, and their sums."""
+        logits = self.priors.take(step.prior, axis=0)
+        for rows in step.rows:
+            logits += self.weights.take(rows, axis=0)
+        odds = np.exp(logits, out=logits)
+        return odds, np.einsum("ij->i", odds)
+
+    def _steps(self, texts: list[bytes], tokens: int) -> Iterator[_Step]:
+        lead = bytes(2 * max(map(max, self.design.contexts)))
         units = np.frombuffer(b"".join(lead + text for text in texts), "<u2")
         lengths = [len(text) // 2 for text in texts]
         leads = np.repeat(np.arange(1, len(texts) + 1) * len(lead) // 2, lengths)
         places = np.arange(len(leads)) + leads
-        for first in range(0, len(places), _TOKENS_PER_STEP):
-            here = places[first : first + _TOKENS_PER_STEP]
-            targets = np.stack(np.divmod(units[here], design.classes))
-            rows = np.zeros((len(design.contexts), *targets.shape), np.uint32)
-            rows[:, 1] = targets[0]
-            for hashes, distances in zip(rows, design.contexts):
-                for distance in distances:
-                    turned = hashes << 16 | hashes >> 16
-                    hashes[:] = (turned ^ units[here - distance]) * _GOLDEN_RATIO
-            regions = np.arange(2 * len(rows)).reshape(-1, 2, 1) << design.hash_bits
-            yield regions | rows >> (32 - design.hash_bits), targets
+        return (self._step(units, places[at : at + tokens]) for at in range(0, len(places), tokens))
+
+    def _step(self, units: np.ndarray, here: np.ndarray) -> _Step:
+        design = self.design
+        classes, members = np.divmod(units[here], design.classes)
+        hashes = np.zeros((len(design.contexts), 2, len(here)), np.uint32)
+        hashes[:, 1] = classes
+        for hashed, distances in zip(hashes, design.contexts):
+            for distance in distances:
+                hashed[:] = ((hashed << 16 | hashed >> 16) ^ units[here - distance]) * _GOLDEN_RATIO
+        regions = np.arange(2 * len(hashes)).reshape(-1, 2, 1) << design.hash_bits
+        rows = (regions | hashes >> (32 - design.hash_bits)).reshape(len(hashes), -1)
+        prior = np.concatenate([np.zeros(len(here), np.int64), classes + 1])
+        keys = reduce(lambda key, row: key * (len(self.weights) + 1) + row, rows, prior)
+        distinct, softmax = np.unique(keys, return_inverse=True)
+        one = np.empty(len(distinct), np.int64)
+        one[softmax] = np.arange(len(keys))
+        return _Step(rows.take(one, axis=1), prior[one], softmax, np.append(classes, members))
 
 
 @dataclass(frozen=True)
@@ -144,6 +171,10 @@ class Vocabulary:
         """The sum of add-one counts, with one for the unknown word."""
         return self.tokens + self.distinct + 1
 
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        return dict(zip(self.words.to_numpy(zero_copy_only=False), range(len(self.words))))
+
     def unit_counts(self, design: Design) -> np.ndarray:
         counts = np.zeros(design.classes**2)
         own = self.counts[: len(counts) - 2] + 1
@@ -155,19 +186,20 @@ class Vocabulary:
     def encode(self, texts: list[bytes], design: Design) -> pa.Array:
         """Each text's units, what the listed words add to its scores, and its other words."""
         words = Words(texts, PUNCTUATION_ATTACHED)
-        distinct = pa.array(words.distinct, pa.binary())
-        ranks = pc.index_in(distinct, self.words).fill_null(-1).to_numpy()[words.codes]
+        ranks = np.fromiter(map(self._ranks.get, words.distinct, repeat(-1)), np.int64)
         is_rare = (ranks < 0) | (ranks + 2 >= design.classes**2)
-        units = np.insert(np.where(is_rare, RARE, ranks + 2), words.bounds[1:], END).astype("<u2")
         log_counts = np.log10(np.r_[self.counts, 0][ranks] + 1)
-        n_listed = np.bincount(words.owner[ranks >= 0], minlength=len(texts))
-        offsets = np.r_[0, np.cumsum(words.counts - n_listed)].astype(np.int32)
+        units = np.where(is_rare, RARE, ranks + 2).astype("<u2")[words.codes].tobytes()
+        cuts, end = (2 * words.bounds).tolist(), END.to_bytes(2, "little")
+        unlisted = np.flatnonzero((ranks < 0)[words.codes])
+        offsets = np.searchsorted(unlisted, words.bounds).astype(np.int32)
+        spellings = pa.array(words.distinct[words.codes[unlisted]], pa.binary())
         columns = {
-            "units": [part.tobytes() for part in np.split(units, np.cumsum(words.counts + 1)[:-1])],
-            "n_listed": n_listed,
-            "log_counts": np.bincount(words.owner, log_counts, len(texts)),
-            "log_rare_counts": np.bincount(words.owner, log_counts * is_rare, len(texts)),
-            "unlisted": pa.ListArray.from_arrays(offsets, distinct.take(words.codes[ranks < 0])),
+            "units": [units[first:last] + end for first, last in zip(cuts, cuts[1:])],
+            "n_listed": words.counts - np.diff(offsets),
+            "log_counts": words.sums(log_counts),
+            "log_rare_counts": words.sums(log_counts * is_rare),
+            "unlisted": pa.ListArray.from_arrays(offsets, spellings),
         }
         return pa.record_batch(columns).to_struct_array()
 
@@ -243,15 +275,26 @@ def _token_counts(training: DataFrame) -> DataFrame:
 def _vocabulary(counts: DataFrame, design: Design) -> Vocabulary:
     ends = "sum(count) FILTER (WHERE length(word) = 0)"
     totals = counts.selectExpr(ends, "sum(count)", "count(*)").first()
-    frequent = counts.where("length(word) > 0").orderBy(F.desc("count"), "word")
-    listed = frequent.limit(design.listed_words).toArrow()
+    spelt = counts.where("length(word) > 0")
+    frequent = spelt.where(F.col("count") >= _least_listed_count(spelt, design.listed_words))
+    listed = frequent.orderBy(F.desc("count"), "word").limit(design.listed_words).toArrow()
     listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
     words, frequencies = listed["word"].combine_chunks(), listed["count"].to_numpy()
     return Vocabulary(words, frequencies, *(total or 0 for total in totals))
 
 
+def _least_listed_count(counts: DataFrame, listed_words: int) -> int:
+    """Found first, so that not every task has to put forward a full list of its own."""
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+    top = histogram.orderBy(F.desc("count")).limit(listed_words).toArrow()
+    top = top.sort_by([("count", "descending")])
+    is_enough = np.cumsum(top["words"].to_numpy()) >= listed_words
+    return int(top["count"].to_numpy()[is_enough].max(initial=0))
+
+
 def _unlisted_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    known = encoded.select("row", F.explode("unlisted").alias("word")).join(counts, "word")
+    unlisted = encoded.select("row", F.explode("unlisted").alias("word"))
+    known = unlisted.join(counts.hint("shuffle_hash"), "word")
     log_counts = F.sum(F.log10(F.col("count") + 1)).alias("log_unlisted")
     return known.groupBy("row").agg(F.count("*").alias("n_unlisted"), log_counts)
 

@@ -41,16 +41,16 @@ class Words:
         self.data = b"\n".join([b"", *texts, b""]).lower()
         kinds = np.frombuffer(self.data.translate(classes), np.uint8)
         edges = np.flatnonzero(np.r_[True, kinds[1:] != kinds[:-1]])
-        is_word = kinds[edges[:-1]] != 0
-        self.starts, self.ends = edges[:-1][is_word], edges[1:][is_word]
+        word_runs = np.flatnonzero(kinds.take(edges) != 0)
+        self.starts, self.ends = edges.take(word_runs), edges.take(word_runs + 1)
         self.text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
         self.owner = np.repeat(np.arange(len(texts)), self.counts)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-        runs = pa.Array.from_buffers(pa.large_binary(), len(is_word), buffers)
-        encoded = runs.filter(pa.array(is_word)).dictionary_encode()
-        self.codes = encoded.indices.to_numpy()
+        runs = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        encoded = runs.take(word_runs).dictionary_encode()
+        self.codes = encoded.indices.to_numpy().astype(np.intp)
         self.distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
 
     def __len__(self) -> int:
@@ -61,6 +61,10 @@ class Words:
         spellings = map(respell, self.distinct) if respell else self.distinct
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum over its words of a value that each distinct word has."""
+        return np.bincount(self.owner, values[self.codes], len(self.counts))
+
     def spans(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Start and exclusive end, in code points of their text, of these runs of words."""
         trailing = np.flatnonzero(np.frombuffer(self.data, np.uint8) & 0xC0 == 0x80)
