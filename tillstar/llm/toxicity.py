@@ -28,7 +28,7 @@ _SENTENCE_ENDS = list(b".!?\n")
 _SENTENCE = "struct<start: bigint, end: bigint, score: double>"
 _STEPS = 150
 _WEIGHT_DECAY = 0.1
-_CHANCE_SUSPECTS = 30
+_CHANCE_SUSPECTS = 1000
 
 
 class _Sentences:
@@ -135,7 +135,7 @@ def _suspects(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     # Chernoff's bound on the chance that so many of a feature's texts are toxic by accident.
     divergence = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
     by_accident = np.exp(-holders * divergence) * np.count_nonzero(holders > 1)
-    return features[(share > usual) & (by_accident <= _CHANCE_SUSPECTS)]
+    return features[(holders > 1) & (share > usual) & (by_accident <= _CHANCE_SUSPECTS)]
 
 
 def _noisy_or(logits: np.ndarray, owner: np.ndarray, documents: int) -> np.ndarray:
