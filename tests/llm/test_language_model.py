@@ -16,7 +16,7 @@ from tillstar.llm.corpus import in_fold
 from tillstar.llm.language_model import Design, MaxEnt, score_texts
 
 UNIGRAM_SCORES = (files("tillstar.llm") / "sql" / "unigram_scores.sql").read_text()
-SMALL = Design(classes=4, hash_bits=10, rounds=2, shard_tokens=15_000, listed_words=30)
+SMALL = Design(classes=4, hash_bits=10, iterations=2, shard_tokens=15_000, listed_words=30)
 
 
 def assert_base_matches_sql(scored: list[tuple], folder: str) -> None:
@@ -37,7 +37,7 @@ def test_on_the_sample_the_base_is_exact_and_the_model_beats_it_on_held_out_text
 def test_odd_rows_are_counted_and_an_untrained_model_is_the_base(spark, chance, tmp_path):
     texts = [*ODD_TEXTS * 4, prose(chance, 25_000), *(prose(chance, 3) for _ in range(30))]
     records = [*enumerate(texts), (None, "one unnamed"), *[(1, "twice over")] * 2]
-    untrained = Design(classes=4, rounds=0, listed_words=30)
+    untrained = Design(classes=4, iterations=0, listed_words=30)
     scored = rows(score_texts(documents(spark, records), in_fold(7, 2), untrained))
     assert_base_matches_sql(scored, write_corpus(tmp_path, documents=records))
     assert [row[6] for row in scored] == pytest.approx([row[5] for row in scored], rel=1e-5)

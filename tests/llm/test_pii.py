@@ -43,7 +43,7 @@ def test_rules_match_as_plain_patterns_do_on_scrambled_text(spark, chance):
     pieces += ["4111 1111 1111 1111", "+1 555", "010-0199", "10.0.0.1"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(1500)]
     records = [*enumerate(texts + ODD_TEXTS), *[(None, "a@b.c_d@e.f")] * 2]
-    found = find_personal_data(documents(spark, records), Bootstrap(rounds=1)).collect()
+    found = find_personal_data(documents(spark, records), Bootstrap(iterations=1)).collect()
     expected = in_order((doc_id, plain_spans(text)) for doc_id, text in records)
     assert in_order((row.doc_id, places(row.base)) for row in found) == expected
     assert all(set(row.base) <= set(row.spans) for row in found)

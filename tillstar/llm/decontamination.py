@@ -6,8 +6,9 @@ that an edit has put out of step soon meet again, so few edits give few differin
 output positions are then a locality-sensitive key. Windows of documents that share a key with an
 item are verified by exact edit distance, so there are no false matches.
 
-Symbols are words, compared without case and punctuation. Documents are not shuffled: each task
-holds an index of a bounded part of the benchmark, and a larger benchmark takes more passes.
+Symbols are words, compared without case and punctuation. Windows that share too few word pairs with
+the benchmark to be a match are not embedded, which loses none. Documents are not shuffled: each
+task holds an index of a bounded part of the benchmark, and a larger benchmark takes more passes.
 """
 
 from __future__ import annotations

@@ -6,10 +6,10 @@ by their add-one counts, so the model is a distribution over all known words, th
 unknown word. A unit's probability is that of its class times that within the class (Goodman, 2001).
 Both are softmaxes of the unigram log-odds plus hashed rows of weights for n-gram and skip contexts.
 
-Every training token is learned from once. In each round, tasks run gradient steps on shards from
-the same weights, and Spark averages their changes (McDonald, Hall and Mann, 2010). Only the weights
-and the most frequent words, both of fixed size, are sent to tasks. Other words meet their exact
-counts in a join, which therefore has no hot key.
+Every training token is learned from once. In each iteration, tasks run gradient steps on shards
+from the same weights, and Spark averages their changes (McDonald, Hall and Mann, 2010). Only the
+weights and the most frequent words, both of fixed size, are sent to tasks. Other words meet their
+exact counts in a join, which therefore has no hot key.
 """
 
 from __future__ import annotations
@@ -49,15 +49,15 @@ _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 class Design:
     """The size of the model and how it is trained.
 
-    There are ``classes`` classes of as many units. A context is a tuple of distances back, so ``(1,
-    2)`` is a trigram and ``(2,)`` skips a word; each has ``2 ** hash_bits`` rows of weights for
+    There are ``classes`` classes of as many units. A context is a tuple of distances back, so
+    ``(1, 2)`` is a trigram and ``(2,)`` skips a word; each has ``2**hash_bits`` rows of weights for
     classes and as many for units. The ``listed_words`` most frequent words are looked up in tasks.
     """
 
     classes: int = 48
     contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     hash_bits: int = 13
-    rounds: int = 3
+    iterations: int = 3
     shard_tokens: int = 2_000_000
     listed_words: int = 1 << 17
 
@@ -300,11 +300,13 @@ def _unlisted_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _train(training: DataFrame, vocabulary: Vocabulary, design: Design) -> MaxEnt:
-    """Rounds, shards and the order in them follow from the rows, not from how they are stored."""
+    """Shards and the order in them follow from the rows, not from how they are stored."""
     model = MaxEnt(design, vocabulary.unit_counts(design), np.zeros(design.shape, np.float32))
-    shards = max(1, math.ceil(vocabulary.tokens / max(design.rounds, 1) / design.shard_tokens))
-    dealt = training.select("units", F.xxhash64("doc_id", "units").alias("turn"))
-    dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(shards * design.rounds)))
+    shards = math.ceil(vocabulary.tokens / max(design.iterations, 1) / design.shard_tokens) or 1
+    # Copies without an id have only their place to tell them apart, and must not fill one shard.
+    turn = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("row")), "units")
+    dealt = training.select("units", turn.alias("turn"))
+    dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(shards * design.iterations)))
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = model.weights
@@ -314,7 +316,7 @@ def _train(training: DataFrame, vocabulary: Vocabulary, design: Design) -> MaxEn
             model.learn(units for _, units in shard)
             yield from table_parts(np.rint((model.weights - start) / _WEIGHT_STEP).astype(np.int32))
 
-    for number in range(design.rounds):
+    for number in range(design.iterations):
         rows = dealt.where(F.floor(F.col("shard") / shards) == number)
         rows = rows.repartitionById(shards, F.col("shard").cast("int"))
         rows = rows.sortWithinPartitions("shard", "turn").select("shard", "units")

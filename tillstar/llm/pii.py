@@ -72,7 +72,7 @@ _CONTEXT_CHARS = 60
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """Up to ``rounds`` turns, in which a pattern needs ``min_confidence`` to be used.
+    """Up to ``iterations`` turns, in which a pattern needs ``min_confidence`` to be used.
 
     A pattern's confidence in a kind is the summed confidence of its instances of that kind, over
     its number of instances plus ``doubt``. An instance of no known kind may well be a discovery, so
@@ -80,7 +80,7 @@ class Bootstrap:
     pattern.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.75
     unknown_weight: float = 0.25
     doubt: float = 2.0
@@ -109,7 +109,7 @@ def discover(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstra
     seeds = seeds.select("value", "kind", F.lit(1.0).alias("confidence"))
     open_edges = materialize(edges.join(seeds, "value", "left_anti"), "edges")
     found, count = seeds.limit(0), 0
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         known = materialize(seeds.unionByName(found), "instances") if count else seeds
         trusted = materialize(_trusted_patterns(edges, known, bootstrap), "patterns")
         offers = open_edges.join(trusted, "pattern").groupBy("value")
