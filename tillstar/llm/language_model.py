@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import groupby, repeat
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.corpus import whole_text
 from tillstar.llm.training import TABLE_PARTS, summed_table, table_parts
 from tillstar.llm.words import PUNCTUATION_ATTACHED, Words, per_block, per_partition
-from tillstar.session import materialize
+from tillstar.session import default_setting, materialize
 
 END, RARE = 0, 1
 
@@ -37,8 +37,9 @@ _ENCODED = (
     "unlisted: array<binary>>"
 )
 _TOKENS_PER_STEP = 2048
-_TOKENS_PER_SCORING = 8192
+_SOFTMAXES_IN_CACHE = 512
 _TOKENS_AT_ONCE = 1 << 17
+_PLACE_BITS = _TOKENS_AT_ONCE.bit_length()
 _COUNTS_AT_ONCE = 1 << 20
 _WEIGHT_STEP = 2.0**-10
 _DAMPING = 16
@@ -64,6 +65,14 @@ class Design:
     def __post_init__(self) -> None:
         if self.classes % 2 or not 2 <= self.classes <= 256:
             raise ValueError("The number of classes must be even, and at most 256.")
+        steps = _TOKENS_AT_ONCE // _TOKENS_PER_STEP
+        keys = steps * (self.classes + 1) * self.classes ** (2 * len(self.distances))
+        if keys << _PLACE_BITS > 2**64:
+            raise ValueError("The contexts reach too many words for this number of classes.")
+
+    @property
+    def distances(self) -> list[int]:
+        return sorted(set().union(*self.contexts))
 
     @property
     def shape(self) -> tuple[int, int]:
@@ -75,7 +84,7 @@ class _Step:
     """The choices of some tokens: all their classes, then all their members.
 
     Contexts repeat, so each distinct softmax is listed once, by its ``rows`` of weights and its
-    ``prior``. Choice ``i`` picks ``outcome[i]`` in ``softmax[i]``.
+    ``prior``. Choice ``i`` is made in ``softmax[i]`` and picks cell ``outcome[i]`` of them all.
     """
 
     rows: np.ndarray
@@ -96,64 +105,84 @@ class MaxEnt:
     def log10_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """Of each text's units, given as 16-bit numbers that close with ``END``."""
         logs = []
-        for step in self._steps(texts, _TOKENS_PER_SCORING):
-            odds, totals = self._odds(step)
-            chances = odds[step.softmax, step.outcome] / totals[step.softmax]
+        for step in self._steps(texts, _TOKENS_AT_ONCE):
+            odds = np.empty((len(step.prior), self.design.classes), np.float32)
+            totals = np.empty(len(odds), np.float32)
+            for first in range(0, len(odds), _SOFTMAXES_IN_CACHE):
+                some = slice(first, first + _SOFTMAXES_IN_CACHE)
+                odds[some], totals[some] = self._odds(step.prior[some], step.rows[:, some])
+            chances = odds.take(step.outcome) / totals.take(step.softmax)
             logs.append(np.log10(chances, dtype=float).reshape(2, -1).sum(axis=0))
         return np.add.reduceat(np.concatenate(logs), np.cumsum([0, *map(len, texts)])[:-1] // 2)
 
     def learn(self, texts: Iterable[bytes]) -> None:
         """Gradient steps on the log-likelihood. A row moves less the more often it was seen."""
         seen = np.zeros(len(self.weights), np.float32)
-        # A scattered sum costs the same for a complex number as for a real one, and adds two.
-        pairs = self.weights.view(np.complex64)
-        cells = np.arange(pairs.size).reshape(pairs.shape)
         for block in _joined_up(texts):
             for step in self._steps(block, _TOKENS_PER_STEP):
-                errors, totals = self._odds(step)
+                # The gradient is ``errors * scale``, multiplied out along with the rates.
+                errors, totals = self._odds(step.prior, step.rows)
                 uses = np.bincount(step.softmax).astype(np.float32)
-                errors *= (uses / totals)[:, None]
-                chosen = step.softmax * self.design.classes + step.outcome
-                np.subtract.at(errors.ravel(), chosen, np.float32(1))
+                scale = uses / totals
+                np.subtract.at(errors.ravel(), step.outcome, 1 / scale.take(step.softmax))
                 for rows in step.rows:
-                    before = seen[rows]
+                    before = seen.take(rows)
                     np.add.at(seen, rows, uses)
-                    rates = -1 / (_DAMPING + seen[rows] - before + np.sqrt(before))
-                    moves = np.einsum("ij,i->ij", errors, rates).view(np.complex64)
-                    np.add.at(pairs.ravel(), cells.take(rows, axis=0).ravel(), moves.ravel())
+                    rates = -scale / (_DAMPING + seen.take(rows) - before + np.sqrt(before))
+                    _add_rows(self.weights, rows, np.einsum("ij,i->ij", errors, rates))
 
-    def _odds(self, step: _Step) -> tuple[np.ndarray, np.ndarray]:
+    def _odds(self, prior: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numerators of each softmax, and their sums."""
-        logits = self.priors.take(step.prior, axis=0)
-        for rows in step.rows:
-            logits += self.weights.take(rows, axis=0)
+        logits = self.priors.take(prior, axis=0)
+        for of_context in rows:
+            logits += self.weights.take(of_context, axis=0)
         odds = np.exp(logits, out=logits)
         return odds, np.einsum("ij->i", odds)
 
     def _steps(self, texts: list[bytes], tokens: int) -> Iterator[_Step]:
-        lead = bytes(2 * max(map(max, self.design.contexts)))
+        lead = bytes(2 * self.design.distances[-1])
         units = np.frombuffer(b"".join(lead + text for text in texts), "<u2")
         lengths = [len(text) // 2 for text in texts]
         leads = np.repeat(np.arange(1, len(texts) + 1) * len(lead) // 2, lengths)
         places = np.arange(len(leads)) + leads
-        return (self._step(units, places[at : at + tokens]) for at in range(0, len(places), tokens))
-
-    def _step(self, units: np.ndarray, here: np.ndarray) -> _Step:
-        design = self.design
-        classes, members = np.divmod(units[here], design.classes)
-        hashes = np.zeros((len(design.contexts), 2, len(here)), np.uint32)
-        hashes[:, 1] = classes
-        for hashed, distances in zip(hashes, design.contexts):
+        for first in range(0, len(places), _TOKENS_AT_ONCE):
+            yield from self._steps_at(units, places[first : first + _TOKENS_AT_ONCE], tokens)
+
+    def _steps_at(self, units: np.ndarray, here: np.ndarray, tokens: int) -> Iterator[_Step]:
+        """One sort finds the distinct softmaxes of many steps; a key ends in its own place."""
+        design, token = self.design, np.arange(len(here))
+        classes, members = np.divmod(units.take(here), design.classes)
+        priors = np.stack([np.zeros_like(classes), classes + 1])
+        keys = token // tokens * (design.classes + 1) + priors
+        for distance in design.distances:
+            keys *= design.classes**2
+            keys += units.take(here - distance)
+        keys = np.sort((keys.ravel() << _PLACE_BITS | np.arange(keys.size)).view(np.uint64))
+        order = keys.view(np.int64) & ((1 << _PLACE_BITS) - 1)
+        is_new = np.r_[True, (keys[1:] ^ keys[:-1]) >= 1 << _PLACE_BITS]
+        softmax = np.empty(priors.shape, np.int32)
+        softmax.ravel()[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        firsts = np.flatnonzero(is_new)
+        one = order.take(firsts)
+        prior = priors.take(one)
+        rows = self._rows(units, here.take(one, mode="wrap"), prior)
+        picked = np.stack([classes, members])
+        for first in range(0, len(here), tokens):
+            low, high = np.searchsorted(firsts, [2 * first, 2 * (first + tokens)])
+            own = softmax[:, first : first + tokens] - low
+            outcome = own * design.classes + picked[:, first : first + tokens]
+            yield _Step(rows[:, low:high], prior[low:high], own.ravel(), outcome.ravel())
+
+    def _rows(self, units: np.ndarray, places: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        """Each context's hashed row. Contexts, classes and members have regions of their own."""
+        bits, rows = self.design.hash_bits, []
+        for number, distances in enumerate(self.design.contexts):
+            hashed = np.maximum(prior, 1).astype(np.uint32) - 1
             for distance in distances:
-                hashed[:] = ((hashed << 16 | hashed >> 16) ^ units[here - distance]) * _GOLDEN_RATIO
-        regions = np.arange(2 * len(hashes)).reshape(-1, 2, 1) << design.hash_bits
-        rows = (regions | hashes >> (32 - design.hash_bits)).reshape(len(hashes), -1)
-        prior = np.concatenate([np.zeros(len(here), np.int64), classes + 1])
-        keys = reduce(lambda key, row: key * (len(self.weights) + 1) + row, rows, prior)
-        distinct, softmax = np.unique(keys, return_inverse=True)
-        one = np.empty(len(distinct), np.int64)
-        one[softmax] = np.arange(len(keys))
-        return _Step(rows.take(one, axis=1), prior[one], softmax, np.append(classes, members))
+                hashed = (hashed << 16 | hashed >> 16) ^ units.take(places - distance)
+                hashed *= _GOLDEN_RATIO
+            rows.append((2 * number + (prior > 0)) << bits | hashed >> (32 - bits))
+        return np.stack(rows)
 
 
 @dataclass(frozen=True)
@@ -215,11 +244,11 @@ def score_texts(documents: DataFrame, held_out: Column, design: Design = Design(
     marked = documents.select(
         "doc_id", whole_text().alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")
     )
-    counts = _token_counts(marked.where("NOT held_out"))
+    counts = _stored(_token_counts(marked.where("NOT held_out")), "counts")
     vocabulary = _vocabulary(counts, design)
     encoding = per_block(lambda texts: vocabulary.encode(texts, design), _ENCODED, F.col("text"))
     encoded = marked.select("doc_id", "held_out", F.inline(F.array(encoding)))
-    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
+    encoded = _stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
 
     model = _train(encoded.where("NOT held_out"), vocabulary, design)
     log_rare_mass = math.log10(vocabulary.unit_counts(design)[RARE])
@@ -248,6 +277,12 @@ def score_texts(documents: DataFrame, held_out: Column, design: Design = Design(
     )
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """Run a pass over the texts in small batches, since a worker keeps the memory it once took."""
+    with default_setting(rows.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "2000"):
+        return materialize(rows, label)
+
+
 def _token_counts(training: DataFrame) -> DataFrame:
     """Each ``word`` and its exact ``count``. The empty word stands for the end."""
 
@@ -267,9 +302,10 @@ def _token_counts(training: DataFrame) -> DataFrame:
                 tables = []
         if tables:
             yield from merged(tables)
+        pa.default_memory_pool().release_unused()
 
     partial = per_partition(training, count, "word binary, count bigint")
-    return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")), "counts")
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _vocabulary(counts: DataFrame, design: Design) -> Vocabulary:
@@ -294,7 +330,7 @@ def _least_listed_count(counts: DataFrame, listed_words: int) -> int:
 
 def _unlisted_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     unlisted = encoded.select("row", F.explode("unlisted").alias("word"))
-    known = unlisted.join(counts.hint("shuffle_hash"), "word")
+    known = unlisted.join(counts, "word")
     log_counts = F.sum(F.log10(F.col("count") + 1)).alias("log_unlisted")
     return known.groupBy("row").agg(F.count("*").alias("n_unlisted"), log_counts)
 
@@ -334,3 +370,16 @@ def _joined_up(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
             block, tokens = [], 0
     if block:
         yield block
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
+    """``np.add.at`` for whole rows, which goes cell by cell only where a row comes again."""
+    turns, last_turn = np.arange(len(rows), dtype=np.int32), np.empty(len(table), np.int32)
+    last_turn[rows] = turns
+    repeats = np.flatnonzero(last_turn.take(rows) != turns)
+    # A scattered sum costs the same for a complex number as for a real one, and adds two cells.
+    overwritten = moves.take(repeats, axis=0).view(np.complex64)
+    moves += table.take(rows, axis=0)
+    table[rows] = moves
+    cells = rows.take(repeats)[:, None] * overwritten.shape[1] + np.arange(overwritten.shape[1])
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), overwritten.ravel())
