@@ -21,6 +21,10 @@ ORDINARY = [
     "/usr/local/share/applications/editor",
     "the-quick-brown-fox-jumps-over",
     "abstract_singleton_proxy_factory",
+    "getElementsByClassName",
+    "createOrReplaceTempView",
+    "IllegalStateException",
+    "parseIso8601DateTimeString",
     "0123456789012345678901234ABCDEF0123456789ABCDEF",
     "AAAAAAAAAAAAAAAA1111111111111111",
     "10000000000000000000000",

@@ -1,9 +1,9 @@
 """Secrets in texts: known shapes, and any long token that cannot be told from random.
 
-A token's encoding is the smallest alphabet that holds it. Three tests ask whether its symbols could
-be uniform and independent draws from that alphabet: chi-squared on their counts, the number of runs
-above and below the middle symbol, and the correlation of neighbours. Words, paths and names in code
-fail them; keys do not.
+A token's encoding is the smallest alphabet that holds it. Four tests ask whether its symbols could
+be uniform and independent draws from that alphabet: chi-squared on their counts, chi-squared on the
+letters that words favour against the rest, the number of runs above and below the middle symbol,
+and the correlation of neighbours. Words, paths and names in code fail them; keys do not.
 
 The tests have more power the longer a token is, so tokens are judged among those of like length.
 In each such family the Benjamini-Hochberg procedure, over the distinct tokens of the whole corpus,
@@ -50,6 +50,8 @@ ENCODINGS = {
     "base64url": digits + ascii_uppercase + ascii_lowercase + "-_",
 }
 
+# The letters that are most frequent in the languages of western Europe.
+_COMMON_LETTERS = "aeilnorst"
 # Below twenty symbols the tests cannot tell a key from a word.
 _TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 _EXPECTED_PER_CELL = 5
@@ -79,12 +81,16 @@ def redact_secrets(
 
 
 def randomness(token: Column) -> Column:
-    """The p-values ``uniformity``, ``runs`` and ``serial``; null if no encoding holds the token."""
+    """The p-values ``uniformity``, ``runs``, ``serial`` and, if the encoding has any, ``letters``.
+
+    The result is null if no encoding holds the token.
+    """
 
     def tests(alphabet: Column) -> Column:
         size = F.length(alphabet)
         symbols = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - 1)
-        return F.when(size > 0, bind(symbols, lambda bound: _battery(bound, size)))
+        battery = bind(symbols, lambda bound: _battery(bound, size, _letters(token, alphabet)))
+        return F.when(size > 0, battery)
 
     return bind(_alphabet(token), tests)
 
@@ -92,11 +98,14 @@ def randomness(token: Column) -> Column:
 def combined_p(token: Column) -> Column:
     """Simes' combination of the tests, which allows for their being correlated."""
 
-    def simes(tests: Column) -> Column:
-        ordered = F.sort_array(F.array(tests["uniformity"], tests["runs"], tests["serial"]))
-        return F.array_min(F.transform(ordered, lambda p, at: p * 3 / (at + 1)))
+    def in_order(tests: Column) -> Column:
+        each = (tests[name] for name in ("uniformity", "runs", "serial", "letters"))
+        return F.sort_array(F.array_compact(F.array(*each)))
 
-    return bind(randomness(token), simes)
+    def simes(ordered: Column) -> Column:
+        return F.array_min(F.transform(ordered, lambda p, at: p * F.size(ordered) / (at + 1)))
+
+    return bind(bind(randomness(token), in_order), simes)
 
 
 def clearing_thresholds(documents: DataFrame, false_discovery_rate: float) -> dict[int, float]:
@@ -138,7 +147,7 @@ def _alphabet(token: Column) -> Column:
     return F.coalesce(*choices)
 
 
-def _battery(symbols: Column, size: Column) -> Column:
+def _battery(symbols: Column, size: Column, letters: Column) -> Column:
     pairs = F.size(symbols) - 1
     middle, variance = (size - 1) / 2, (size * size - 1) / 12
 
@@ -153,6 +162,7 @@ def _battery(symbols: Column, size: Column) -> Column:
         _uniformity(symbols, size).alias("uniformity"),
         (2 * _normal_tail(runs)).alias("runs"),
         (2 * _normal_tail(serial)).alias("serial"),
+        letters.alias("letters"),
     )
 
 
@@ -175,6 +185,20 @@ def _uniformity(symbols: Column, size: Column) -> Column:
     return bind(F.transform(symbols, lambda symbol: F.floor(symbol * cells / size)), p_value)
 
 
+def _letters(token: Column, alphabet: Column) -> Column:
+    """Pearson's test on two cells, common letters and the rest, which has power on short names."""
+    common = F.when(alphabet.contains("a"), _COMMON_LETTERS).otherwise(_COMMON_LETTERS.upper())
+
+    def share_in(text: Column) -> Column:
+        return 1 - F.length(F.call_function("translate", text, common, F.lit(""))) / F.length(text)
+
+    def p_value(expected: Column) -> Column:
+        error = F.sqrt(expected * (1 - expected) / F.length(token))
+        return F.when(expected > 0, 2 * _normal_tail(F.abs(share_in(token) - expected) / error))
+
+    return bind(share_in(alphabet), p_value)
+
+
 def _normal_tail(z_score: Column) -> Column:
     """The standard normal's upper tail, within 0.3% (Börjesson and Sundberg, 1979)."""
 
