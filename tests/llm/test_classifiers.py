@@ -108,6 +108,15 @@ def test_the_offending_sentence_is_found_from_document_labels_alone(spark, chanc
     assert all(score < 0.05 and not sentences for _, score, sentences in odd)
 
 
+def test_wrong_labels_do_not_make_a_long_clean_text_toxic(spark, chance):
+    texts = [(prose if n % 8 else insulting)(chance, chance.randint(1, 30)) for n in range(800)]
+    marks = labels(spark, [(n, int(n % 8 == 0 or n % 50 == 1)) for n in range(800)])
+    model = toxicity.train(documents(spark, enumerate(texts)), marks)
+    docs = documents(spark, [(1, prose(chance, 2000)), (2, insulting(chance, 2000))])
+    (_, clean), (_, toxic) = rows(toxicity.score_toxicity(docs, model), "doc_id", "score")
+    assert clean < toxicity.THRESHOLD < toxic
+
+
 def test_without_labels_nothing_is_rejected_and_nothing_is_toxic(spark):
     docs, none = documents(spark, enumerate(ODD_TEXTS)), labels(spark, [])
     assert set(rows(docs.select(quality.quality_score(quality.train(docs, none))))) == {(0.5,)}

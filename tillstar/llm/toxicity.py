@@ -4,6 +4,10 @@ A sentence is toxic with a chance that is logistic in its hashed words and word
 toxic if any of its sentences is (noisy-or). Fitting that to document labels puts the blame on the
 few sentences that clean documents cannot explain, so one insult is found in a text of any length,
 and can be pointed at.
+
+Some toxic labels have no word to blame: the label is wrong, or the insult was never seen again. In
+training, a leak per document and a background chance per sentence explain those. Neither is
+evidence against a text, so a score leaves both out, and length alone makes no text toxic.
 """
 
 from __future__ import annotations
@@ -26,9 +30,10 @@ SAMPLE = SampleBound(texts=10_000, text_bytes=24 << 20)
 
 _SENTENCE_ENDS = list(b".!?\n")
 _SENTENCE = "struct<start: bigint, end: bigint, score: double>"
-_STEPS = 150
-_WEIGHT_DECAY = 0.1
-_CHANCE_SUSPECTS = 1000
+_STEPS = 300
+_WEIGHT_DECAY = 0.005
+_DOUBT_DECAY = 6
+_CHANCE_SUSPECTS = 300
 
 
 class _Sentences:
@@ -63,7 +68,8 @@ class ToxicityModel:
     def verdicts(self, texts: list[bytes], threshold: float) -> list[tuple]:
         sentences = _Sentences(texts)
         sentence, feature = sentences.uses(self.features)
-        logits = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.owner))
+        evidence = np.bincount(sentence, self.weights[feature], len(sentences.owner))
+        logits = np.where(evidence > 0, self.bias + evidence, -np.inf)
         verdicts = [(score, []) for score in _noisy_or(logits, sentences.owner, len(texts))]
         offending = np.flatnonzero(sigmoid(logits) >= threshold)
         for number, span in zip(offending, sentences.spans(offending)):
@@ -94,10 +100,11 @@ def score_toxicity(
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-    """Maximise the noisy-or likelihood of the labels, with weights that are never negative."""
+    """Maximise the leaky noisy-or likelihood of the labels. Weights are never negative."""
     if not labels.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
-    features = _suspects(texts, labels)
+    features, doubts = _suspects(texts, labels)
+    decay = _WEIGHT_DECAY + _DOUBT_DECAY * doubts
     uses, sentence_counts = [], []
     for sentences in map(_Sentences, blocks(texts)):
         sentence, feature = sentences.uses(features)
@@ -107,19 +114,24 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     owner = np.repeat(np.arange(len(texts)), sentence_counts)
 
     weights, bias = np.zeros(len(features)), np.log([labels.sum() / (len(owner) + 1)])
-    optimiser = Adam([weights, bias], rate=0.1)
+    optimiser, leak = Adam([weights, bias], rate=0.1), labels.mean() / 4
     for _ in range(_STEPS):
         logits = bias + np.bincount(sentence, weights[feature], len(owner))
-        toxic = np.maximum(_noisy_or(logits, owner, len(texts)), 1e-12)
+        toxic = leak + (1 - leak) * _noisy_or(logits, owner, len(texts))
+        # The leak becomes the share of texts that it is expected to explain, and never 0 or 1.
+        leak = ((labels * leak / toxic).sum() + 0.5) / (len(labels) + 1)
         errors = sigmoid(logits) * (1 - labels / toxic)[owner]
-        gradient = np.bincount(feature, errors[sentence], len(features)) + _WEIGHT_DECAY * weights
+        gradient = np.bincount(feature, errors[sentence], len(features)) + decay * weights
         optimiser.step(gradient, errors.sum(keepdims=True))
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(features[weights > 0], weights[weights > 0], float(bias[0]))
 
 
-def _suspects(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The features that lean to toxic texts by more than chance; only they get a weight."""
+def _suspects(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean to toxic texts by more than chance, and the doubt of it, from 0 to 1.
+
+    Only they get a weight, and doubt holds it down: a long text meets many accidental suspects.
+    """
     tallies, first = [], 0
     for sentences in map(_Sentences, blocks(texts)):
         text = first + np.repeat(sentences.words.owner, sentences.features.shape[1])
@@ -135,7 +147,8 @@ def _suspects(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     # Chernoff's bound on the chance that so many of a feature's texts are toxic by accident.
     divergence = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
     by_accident = np.exp(-holders * divergence) * np.count_nonzero(holders > 1)
-    return features[(holders > 1) & (share > usual) & (by_accident <= _CHANCE_SUSPECTS)]
+    leaning = (holders > 1) & (share > usual) & (by_accident <= _CHANCE_SUSPECTS)
+    return features[leaning], by_accident[leaning] / _CHANCE_SUSPECTS
 
 
 def _noisy_or(logits: np.ndarray, owner: np.ndarray, documents: int) -> np.ndarray:
