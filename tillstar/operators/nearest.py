@@ -2,7 +2,8 @@
 
 Names that share an end with a spelling give a first guess at its distance. Two texts are at least
 as far apart as their lengths, so only names within that many characters of its length can do as
-well. Both steps are equi-joins, and the second leaves out no name that could win or tie.
+well. Both steps are equi-joins, and the second leaves out no name that could win or tie. Lengths
+are few and some ends are common, so spellings are dealt into lots, and every lot gets the names.
 """
 
 from __future__ import annotations
@@ -10,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import materialize
+
 _END_LENGTH = 3
+_LOTS = 16
 
 
 def closest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
@@ -18,13 +22,16 @@ def closest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
 
     Names are compared in upper case, and a tie goes to the least name. Nulls are left out.
     """
-    spellings = spellings.toDF("spelling").dropna()
-    names = names.toDF("name").dropna().withColumn("folded", F.upper("name"))
+    own_lot = F.pmod(F.hash("spelling"), F.lit(_LOTS))
+    spellings = spellings.toDF("spelling").dropna().withColumn("lot", own_lot)
+    every_lot = F.explode(F.sequence(F.lit(0), F.lit(_LOTS - 1))).alias("lot")
+    names = names.toDF("name").dropna().select("name", F.upper("name").alias("folded"), every_lot)
+    names = materialize(names, "names")
     distance = F.levenshtein("spelling", "folded").alias("distance")
     guesses = (
         spellings.withColumn("end", _ends("spelling"))
-        .join(names.withColumn("end", _ends("folded")), "end", "left")
-        .groupBy("spelling")
+        .join(names.withColumn("end", _ends("folded")), ["end", "lot"], "left")
+        .groupBy("spelling", "lot")
         .agg(F.min(distance).alias("guess"))
     )
     longest = names.select(F.max(F.length("folded"))).first()[0] or 0
@@ -35,8 +42,8 @@ def closest_names(spellings: DataFrame, names: DataFrame) -> DataFrame:
         F.least(own_length + F.col("guess"), F.lit(longest)),
     )
     return (
-        guesses.select("spelling", F.explode(lengths).alias("length"))
-        .join(names.withColumn("length", F.length("folded")), "length")
+        guesses.select("spelling", "lot", F.explode(lengths).alias("length"))
+        .join(names.withColumn("length", F.length("folded")), ["length", "lot"])
         .groupBy("spelling")
         .agg(F.min(F.struct(distance, "name")).alias("best"))
         .select("spelling", "best.name", "best.distance")
