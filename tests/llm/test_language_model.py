@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from importlib.resources import files
 
 import duckdb
@@ -48,11 +49,13 @@ def test_with_nothing_to_learn_from_no_token_is_known(spark):
     assert rows(scored, "n_tokens", "n_known", "base_score", "score < 0") == [(3, 0, 0, True)]
 
 
-def test_the_next_unit_has_a_distribution_whatever_the_weights():
+@pytest.mark.parametrize("units", [3, 16, 17, 1000])
+def test_the_next_unit_has_a_distribution_whatever_the_weights(units):
     random = np.random.default_rng(1)
-    weights = random.normal(size=SMALL.shape).astype(np.float32)
-    model = MaxEnt(SMALL, random.integers(1, 99, 16), weights)
-    texts = [np.array([5, 9, *more], "<u2").tobytes() for more in [(), *zip(range(16))]]
+    weights = random.normal(size=SMALL.shape(units)).astype(np.float32)
+    model = MaxEnt(SMALL, random.integers(1, 99, units), weights)
+    start = [5 % units, 9 % units]
+    texts = [np.array([*start, *more], "<u4").tobytes() for more in [(), *zip(range(units))]]
     history, *extended = model.log10_probabilities(texts)
     assert (10 ** (np.array(extended) - history)).sum() == pytest.approx(1, rel=1e-5)
 
@@ -69,3 +72,34 @@ def test_a_dependence_across_a_word_is_learned_the_same_from_any_split(spark, ch
     )
     assert scored[0][1] + 20 < scored[1][1] and scored[1][1] > 50
     assert dict(again) == pytest.approx(dict(scored), rel=1e-9)
+
+
+def test_infrequent_words_are_told_apart_as_outputs_and_as_contexts(spark, chance):
+    def text() -> str:
+        frequent = [f"f{n}" for n in chance.choices(range(40), k=60)]
+        pairs = [f"a{n} b{n} f{n % 2}" for n in chance.choices(range(60), k=20)]
+        return " ".join(frequent + pairs)
+
+    def probe(shift: int) -> str:
+        return " ".join(f"a{n} b{(n + shift) % 60} f{n % 2}" for n in range(60))
+
+    docs = documents(spark, [(-2, probe(7)), (-1, probe(0)), *((n, text()) for n in range(400))])
+    scored = score_texts(docs, F.col("doc_id") < 0, SMALL)
+    permuted, learned, *_ = rows(scored, "doc_id", "base_score", "score")
+    assert permuted[1] == pytest.approx(learned[1])
+    assert permuted[2] + 30 < learned[2]
+
+
+def test_the_table_has_weights_for_every_word_in_every_context():
+    for units in (10**3, 10**6, 10**9):
+        assert np.prod(Design().shape(units)) >= units * len(Design().contexts)
+
+
+def test_joined_words_and_weights_give_the_same_scores_as_broadcast_ones(spark, chance):
+    docs = documents(spark, enumerate([*ODD_TEXTS, *(prose(chance, 20) for _ in range(300))]))
+    sent, joined = (
+        rows(score_texts(docs, in_fold(7, 2), design))
+        for design in (replace(SMALL, listed_words=10**6), replace(SMALL, broadcast_bytes=0))
+    )
+    assert [row[:6] for row in joined] == [row[:6] for row in sent]
+    assert [row[6] for row in joined] == pytest.approx([row[6] for row in sent], rel=1e-9)

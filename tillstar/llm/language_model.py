@@ -1,58 +1,63 @@
 """Scoring texts with a hashed maximum-entropy language model, beside an add-one unigram baseline.
 
-Tokens are the runs between ASCII white space, with A to Z lowered, and one end per text. The most
-frequent words are units of their own; the others share the unit ``RARE`` and divide its probability
-by their add-one counts, so the model is a distribution over all known words, the end and one
-unknown word. A unit's probability is that of its class times that within the class (Goodman, 2001).
-Both are softmaxes of the unigram log-odds plus hashed rows of weights for n-gram and skip contexts.
+Tokens are the runs between ASCII white space, with A to Z lowered, and one end per text. Every
+training word is a unit of its own, as an output and in contexts, so the model is a distribution
+over all known words, the end and one unknown word. A unit's probability is that of its class times
+that within the class (Goodman, 2001), and classes nest as deeply as the vocabulary needs. Each
+factor is a softmax of the unigram log-odds plus hashed weights for n-gram and skip contexts.
 
 Every training token is learned from once. In each iteration, tasks run gradient steps on shards
-from the same weights, and Spark averages their changes (McDonald, Hall and Mann, 2010). Only the
-weights and the most frequent words, both of fixed size, are sent to tasks. Other words meet their
-exact counts in a join, which therefore has no hot key.
+from the same weights, and Spark averages their changes (McDonald, Hall and Mann, 2010). The table
+of weights grows with the vocabulary and is kept in Spark. It is broadcast while it is small; beyond
+that, each shard is joined with the rows it uses. The most frequent words are numbered in tasks.
+Other words meet their numbers in a join, which therefore has no hot key.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby, repeat
+from itertools import chain, groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm import weight_table
 from tillstar.llm.corpus import whole_text
-from tillstar.llm.training import TABLE_PARTS, summed_table, table_parts
+from tillstar.llm.weight_table import PARTS, cells_of, packed, piece_slices, records, rows_of
 from tillstar.llm.words import PUNCTUATION_ATTACHED, Words, per_block, per_partition
 from tillstar.session import default_setting, materialize
 
-END, RARE = 0, 1
+END, UNKNOWN = 0, 1
 
-_ENCODED = (
-    "struct<units: binary, n_listed: bigint, log_counts: double, log_rare_counts: double, "
-    "unlisted: array<binary>>"
-)
+_FIRST_WORD = 2
+_ENCODED = "struct<units: binary, unlisted: array<binary>>"
+_SCORES = "row bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _TOKENS_PER_STEP = 2048
-_SOFTMAXES_IN_CACHE = 512
+_TOKENS_IN_CACHE = 512
 _TOKENS_AT_ONCE = 1 << 17
-_PLACE_BITS = _TOKENS_AT_ONCE.bit_length()
 _COUNTS_AT_ONCE = 1 << 20
 _WEIGHT_STEP = 2.0**-10
 _DAMPING = 16
-_GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Design:
     """The size of the model and how it is trained.
 
-    There are ``classes`` classes of as many units. A context is a tuple of distances back, so
-    ``(1, 2)`` is a trigram and ``(2,)`` skips a word; each has ``2**hash_bits`` rows of weights for
-    classes and as many for units. The ``listed_words`` most frequent words are looked up in tasks.
+    There are ``classes`` classes of as many members, which are units or classes in turn. A context
+    is a tuple of distances back, so ``(1, 2)`` is a trigram and ``(2,)`` skips a word. For the top
+    classes, each context has ``2**hash_bits`` rows of weights and a further weight for every unit,
+    and it has as many for members.
+
+    No score depends on the last two settings: the ``listed_words`` most frequent words are looked
+    up in tasks, and weights of up to ``broadcast_bytes`` are sent to tasks whole.
     """
 
     classes: int = 48
@@ -61,74 +66,115 @@ class Design:
     iterations: int = 3
     shard_tokens: int = 2_000_000
     listed_words: int = 1 << 17
+    broadcast_bytes: int = 128 << 20
 
     def __post_init__(self) -> None:
         if self.classes % 2 or not 2 <= self.classes <= 256:
             raise ValueError("The number of classes must be even, and at most 256.")
-        steps = _TOKENS_AT_ONCE // _TOKENS_PER_STEP
-        keys = steps * (self.classes + 1) * self.classes ** (2 * len(self.distances))
-        if keys << _PLACE_BITS > 2**64:
-            raise ValueError("The contexts reach too many words for this number of classes.")
 
     @property
     def distances(self) -> list[int]:
         return sorted(set().union(*self.contexts))
 
-    @property
-    def shape(self) -> tuple[int, int]:
-        return 2 * len(self.contexts) << self.hash_bits, self.classes
+    def region_rows(self, units: int) -> int:
+        return (1 << self.hash_bits) + math.ceil(units / self.classes)
+
+    def shape(self, units: int) -> tuple[int, int]:
+        return 2 * len(self.contexts) * self.region_rows(units), self.classes
+
+
+class _Classes:
+    """Nested classes for any number of units, with the frequent units nearest to the top.
+
+    The members of a level are first its units and then the classes of the level below. Class 0 is
+    the root, whose members are the top classes.
+    """
+
+    def __init__(self, width: int, units: int) -> None:
+        self.width, self.classes, self.units = width, [1, width], [0]
+        while units > (members := self.classes[-1] * width):
+            below = min(math.ceil((units - members) / (width - 1)), members * 3 // 4)
+            self.classes.append(below)
+            self.units.append(members - below)
+            units -= members - below
+        self.units.append(units)
+
+    def priors(self, unit_counts: np.ndarray) -> np.ndarray:
+        """For each class, the logarithm of each member's share of its count."""
+        levels, below = [], np.empty(0)
+        for level in reversed(range(len(self.units))):
+            first, own = sum(self.units[:level]), self.units[level]
+            counts = np.full((self.classes[level], self.width), 1e-12)
+            counts.ravel()[:own] = unit_counts[first : first + own]
+            counts.ravel()[own : own + len(below)] = below
+            below = counts.sum(axis=1)
+            counts /= below[:, None]
+            levels.append(np.log(counts, out=counts).astype(np.float32))
+        return np.vstack(levels[::-1])
+
+    def choices(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The token, class and member of each choice that leads to these units, token by token."""
+        firsts = np.cumsum([0, *self.units])
+        depths = np.searchsorted(firsts, units, "right")
+        starts, places = np.cumsum(depths) - depths, units - firsts.take(depths - 1)
+        picks = np.empty(depths.sum(), np.int64)
+        for level in reversed(range(len(self.units))):
+            deep = np.flatnonzero(depths > level)
+            place = places.take(deep)
+            picks[starts.take(deep) + level] = place + sum(self.classes[:level]) * self.width
+            places[deep] = place // self.width + self.units[max(level - 1, 0)]
+        classes = picks // self.width
+        return np.repeat(np.arange(len(units)), depths), classes, picks - classes * self.width
 
 
 @dataclass(frozen=True)
 class _Step:
-    """The choices of some tokens: all their classes, then all their members.
+    """The choices of some tokens.
 
-    Contexts repeat, so each distinct softmax is listed once, by its ``rows`` of weights and its
-    ``prior``. Choice ``i`` is made in ``softmax[i]`` and picks cell ``outcome[i]`` of them all.
+    Choice ``i`` is made for the step's token ``token[i]`` within class ``prior[i]``, by the weights
+    in ``rows[:, i]``, and picks cell ``outcome[i]`` of all the step's softmaxes.
     """
 
+    token: np.ndarray
     rows: np.ndarray
     prior: np.ndarray
-    softmax: np.ndarray
     outcome: np.ndarray
 
 
 class MaxEnt:
-    """The model of units. Unit ``u`` is member ``u % classes`` of class ``u // classes``."""
-
-    def __init__(self, design: Design, unit_counts: np.ndarray, weights: np.ndarray) -> None:
-        self.design, self.weights = design, weights
-        members = np.maximum(unit_counts, 1e-12).reshape(design.classes, -1)
-        counts = np.vstack([members.sum(axis=1), members])
-        self.priors = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    """The model of units. ``weights`` is the whole table, or else its ascending rows ``held``."""
+
+    def __init__(
+        self,
+        design: Design,
+        unit_counts: np.ndarray,
+        weights: np.ndarray,
+        held: np.ndarray | None = None,
+    ) -> None:
+        self.design, self.units, self.weights, self.held = design, len(unit_counts), weights, held
+        self.priors = _Classes(design.classes, self.units).priors(unit_counts)
 
     def log10_probabilities(self, texts: list[bytes]) -> np.ndarray:
-        """Of each text's units, given as 16-bit numbers that close with ``END``."""
+        """Of each text's units, given as 32-bit numbers that close with ``END``."""
         logs = []
-        for step in self._steps(texts, _TOKENS_AT_ONCE):
-            odds = np.empty((len(step.prior), self.design.classes), np.float32)
-            totals = np.empty(len(odds), np.float32)
-            for first in range(0, len(odds), _SOFTMAXES_IN_CACHE):
-                some = slice(first, first + _SOFTMAXES_IN_CACHE)
-                odds[some], totals[some] = self._odds(step.prior[some], step.rows[:, some])
-            chances = odds.take(step.outcome) / totals.take(step.softmax)
-            logs.append(np.log10(chances, dtype=float).reshape(2, -1).sum(axis=0))
-        return np.add.reduceat(np.concatenate(logs), np.cumsum([0, *map(len, texts)])[:-1] // 2)
+        for step in _steps(texts, _TOKENS_IN_CACHE, self.design, self.units, self.held):
+            odds, totals = self._odds(step.prior, step.rows)
+            chances = odds.take(step.outcome) / totals
+            logs.append(np.bincount(step.token, np.log10(chances, dtype=float)))
+        return np.add.reduceat(np.concatenate(logs), _bounds(texts)[:-1])
 
     def learn(self, texts: Iterable[bytes]) -> None:
         """Gradient steps on the log-likelihood. A row moves less the more often it was seen."""
         seen = np.zeros(len(self.weights), np.float32)
         for block in _joined_up(texts):
-            for step in self._steps(block, _TOKENS_PER_STEP):
-                # The gradient is ``errors * scale``, multiplied out along with the rates.
+            for step in _steps(block, _TOKENS_PER_STEP, self.design, self.units, self.held):
+                # The gradient is ``errors / totals``, multiplied out along with the rates.
                 errors, totals = self._odds(step.prior, step.rows)
-                uses = np.bincount(step.softmax).astype(np.float32)
-                scale = uses / totals
-                np.subtract.at(errors.ravel(), step.outcome, 1 / scale.take(step.softmax))
+                errors.ravel()[step.outcome] -= totals
                 for rows in step.rows:
                     before = seen.take(rows)
-                    np.add.at(seen, rows, uses)
-                    rates = -scale / (_DAMPING + seen.take(rows) - before + np.sqrt(before))
+                    np.add.at(seen, rows, np.float32(1))
+                    rates = -1 / totals / (_DAMPING + seen.take(rows) - before + np.sqrt(before))
                     _add_rows(self.weights, rows, np.einsum("ij,i->ij", errors, rates))
 
     def _odds(self, prior: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,100 +185,62 @@ class MaxEnt:
         odds = np.exp(logits, out=logits)
         return odds, np.einsum("ij->i", odds)
 
-    def _steps(self, texts: list[bytes], tokens: int) -> Iterator[_Step]:
-        lead = bytes(2 * self.design.distances[-1])
-        units = np.frombuffer(b"".join(lead + text for text in texts), "<u2")
-        lengths = [len(text) // 2 for text in texts]
-        leads = np.repeat(np.arange(1, len(texts) + 1) * len(lead) // 2, lengths)
-        places = np.arange(len(leads)) + leads
-        for first in range(0, len(places), _TOKENS_AT_ONCE):
-            yield from self._steps_at(units, places[first : first + _TOKENS_AT_ONCE], tokens)
-
-    def _steps_at(self, units: np.ndarray, here: np.ndarray, tokens: int) -> Iterator[_Step]:
-        """One sort finds the distinct softmaxes of many steps; a key ends in its own place."""
-        design, token = self.design, np.arange(len(here))
-        classes, members = np.divmod(units.take(here), design.classes)
-        priors = np.stack([np.zeros_like(classes), classes + 1])
-        keys = token // tokens * (design.classes + 1) + priors
-        for distance in design.distances:
-            keys *= design.classes**2
-            keys += units.take(here - distance)
-        keys = np.sort((keys.ravel() << _PLACE_BITS | np.arange(keys.size)).view(np.uint64))
-        order = keys.view(np.int64) & ((1 << _PLACE_BITS) - 1)
-        is_new = np.r_[True, (keys[1:] ^ keys[:-1]) >= 1 << _PLACE_BITS]
-        softmax = np.empty(priors.shape, np.int32)
-        softmax.ravel()[order] = np.cumsum(is_new, dtype=np.int32) - 1
-        firsts = np.flatnonzero(is_new)
-        one = order.take(firsts)
-        prior = priors.take(one)
-        rows = self._rows(units, here.take(one, mode="wrap"), prior)
-        picked = np.stack([classes, members])
-        for first in range(0, len(here), tokens):
-            low, high = np.searchsorted(firsts, [2 * first, 2 * (first + tokens)])
-            own = softmax[:, first : first + tokens] - low
-            outcome = own * design.classes + picked[:, first : first + tokens]
-            yield _Step(rows[:, low:high], prior[low:high], own.ravel(), outcome.ravel())
-
-    def _rows(self, units: np.ndarray, places: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        """Each context's hashed row. Contexts, classes and members have regions of their own."""
-        bits, rows = self.design.hash_bits, []
-        for number, distances in enumerate(self.design.contexts):
-            hashed = np.maximum(prior, 1).astype(np.uint32) - 1
-            for distance in distances:
-                hashed = (hashed << 16 | hashed >> 16) ^ units.take(places - distance)
-                hashed *= _GOLDEN_RATIO
-            rows.append((2 * number + (prior > 0)) << bits | hashed >> (32 - bits))
-        return np.stack(rows)
-
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent training words with their counts, and totals over all training tokens."""
+    """The counts of all training words: ``sharing[i]`` words occur ``counts[i]`` times each."""
 
-    words: pa.Array
     counts: np.ndarray
+    sharing: np.ndarray
     ends: int
-    tokens: int
-    distinct: int
+
+    @property
+    def tokens(self) -> int:
+        return int(self.counts @ self.sharing) + self.ends
+
+    @property
+    def units(self) -> int:
+        return _FIRST_WORD + int(self.sharing.sum())
 
     @property
     def mass(self) -> int:
         """The sum of add-one counts, with one for the unknown word."""
-        return self.tokens + self.distinct + 1
+        return self.tokens + self.units - (self.ends == 0)
+
+    def unit_counts(self) -> np.ndarray:
+        return np.repeat(np.r_[self.ends, 0, self.counts] + 1, np.r_[1, 1, self.sharing])
+
+
+@dataclass(frozen=True)
+class _Listed:
+    """The most frequent training words, in the order of their units."""
+
+    words: pa.Array
 
     @cached_property
-    def _ranks(self) -> dict[bytes, int]:
-        return dict(zip(self.words.to_numpy(zero_copy_only=False), range(len(self.words))))
-
-    def unit_counts(self, design: Design) -> np.ndarray:
-        counts = np.zeros(design.classes**2)
-        own = self.counts[: len(counts) - 2] + 1
-        counts[2 : 2 + len(own)] = own
-        counts[END] = self.ends + 1
-        counts[RARE] = max(self.mass - counts.sum(), 1)
-        return counts
-
-    def encode(self, texts: list[bytes], design: Design) -> pa.Array:
-        """Each text's units, what the listed words add to its scores, and its other words."""
+    def _units(self) -> dict[bytes, int]:
+        units = range(_FIRST_WORD, _FIRST_WORD + len(self.words))
+        return dict(zip(self.words.to_numpy(zero_copy_only=False), units))
+
+    def encode(self, texts: list[bytes]) -> pa.Array:
+        """Each text's units, and its unlisted words, for which ``UNKNOWN`` stands in as yet."""
         words = Words(texts, PUNCTUATION_ATTACHED)
-        ranks = np.fromiter(map(self._ranks.get, words.distinct, repeat(-1)), np.int64)
-        is_rare = (ranks < 0) | (ranks + 2 >= design.classes**2)
-        log_counts = np.log10(np.r_[self.counts, 0][ranks] + 1)
-        units = np.where(is_rare, RARE, ranks + 2).astype("<u2")[words.codes].tobytes()
-        cuts, end = (2 * words.bounds).tolist(), END.to_bytes(2, "little")
-        unlisted = np.flatnonzero((ranks < 0)[words.codes])
+        found = map(self._units.get, words.distinct, repeat(UNKNOWN))
+        units = np.fromiter(found, "<u4")[words.codes]
+        data, cuts, end = units.tobytes(), (4 * words.bounds).tolist(), END.to_bytes(4, "little")
+        unlisted = np.flatnonzero(units == UNKNOWN)
         offsets = np.searchsorted(unlisted, words.bounds).astype(np.int32)
         spellings = pa.array(words.distinct[words.codes[unlisted]], pa.binary())
         columns = {
-            "units": [units[first:last] + end for first, last in zip(cuts, cuts[1:])],
-            "n_listed": words.counts - np.diff(offsets),
-            "log_counts": words.sums(log_counts),
-            "log_rare_counts": words.sums(log_counts * is_rare),
+            "units": [data[first:last] + end for first, last in zip(cuts, cuts[1:])],
             "unlisted": pa.ListArray.from_arrays(offsets, spellings),
         }
         return pa.record_batch(columns).to_struct_array()
 
 
+_Work = Callable[[MaxEnt, Iterator[dict]], Iterator[pa.RecordBatch]]
+
+
 def score_texts(documents: DataFrame, held_out: Column, design: Design = Design()) -> DataFrame:
     """Learn from the rows that are not ``held_out`` and score all rows.
 
@@ -245,41 +253,49 @@ def score_texts(documents: DataFrame, held_out: Column, design: Design = Design(
         "doc_id", whole_text().alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")
     )
     counts = _stored(_token_counts(marked.where("NOT held_out")), "counts")
-    vocabulary = _vocabulary(counts, design)
-    encoding = per_block(lambda texts: vocabulary.encode(texts, design), _ENCODED, F.col("text"))
-    encoded = marked.select("doc_id", "held_out", F.inline(F.array(encoding)))
-    encoded = _stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
-
-    model = _train(encoded.where("NOT held_out"), vocabulary, design)
-    log_rare_mass = math.log10(vocabulary.unit_counts(design)[RARE])
-
-    def unit_scores(texts: list[bytes]) -> np.ndarray:
-        rare = [np.count_nonzero(np.frombuffer(text, "<u2") == RARE) for text in texts]
-        return model.log10_probabilities(texts) - log_rare_mass * np.array(rare)
-
-    scored = encoded.withColumns(
-        {
-            "n_tokens": F.expr("length(units) DIV 2"),
-            "unit_score": per_block(unit_scores, "double", F.col("units")),
-        }
-    )
-    joined = scored.join(_unlisted_sums(encoded, counts), "row", "left")
-    joined = joined.fillna(0, ["n_unlisted", "log_unlisted"])
-    numerators = F.col("log_counts") + F.col("log_unlisted") + math.log10(vocabulary.ends + 1)
-    return joined.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_listed") + F.col("n_unlisted") + min(vocabulary.ends, 1)).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),
-        (numerators - F.col("n_tokens") * math.log10(vocabulary.mass)).alias("base_score"),
-        F.expr("unit_score + log_rare_counts + log_unlisted").alias("score"),
+    vocabulary = _vocabulary(counts)
+    texts = _encoded(marked, _numbered(counts), design)
+
+    # Shards and the order in them follow from the rows, not from how they are stored. But copies
+    # without an id have only their place to tell them apart, and must not fill one shard.
+    turn = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("row")), "units")
+    shards = _shards(vocabulary, design) * max(design.iterations, 1)
+    texts = texts.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(shards))})
+    table = _train(texts.where("NOT held_out"), vocabulary, design)
+
+    def scores(model: MaxEnt, shard: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        unit_counts, rows = vocabulary.unit_counts(), []
+
+        def noted(text: dict) -> bytes:
+            rows.append(text["row"])
+            return text["units"]
+
+        for block in _joined_up(map(noted, shard)):
+            seen, bounds = unit_counts.take(np.frombuffer(b"".join(block), "<u4")), _bounds(block)
+            columns = {
+                "row": np.array(rows),
+                "n_tokens": np.diff(bounds),
+                "n_known": np.add.reduceat(seen > 1, bounds[:-1], dtype=np.int64),
+                "base_score": np.add.reduceat(np.log10(seen / vocabulary.mass), bounds[:-1]),
+                "score": model.log10_probabilities(block),
+            }
+            rows.clear()
+            yield pa.record_batch(columns)
+
+    tasks = None if _is_broadcast(vocabulary, design) else shards
+    scored = _with_model(texts, tasks, table, vocabulary, design, scores, _SCORES)
+    train_tokens = F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens")
+    return texts.join(_stored(scored, "scores"), "row").select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
 
 def _stored(rows: DataFrame, label: str) -> DataFrame:
     """Run a pass over the texts in small batches, since a worker keeps the memory it once took."""
-    with default_setting(rows.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "2000"):
+    with (
+        default_setting(rows.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "2000"),
+        default_setting(rows.sparkSession, "spark.sql.parquet.compression.codec", "zstd"),
+    ):
         return materialize(rows, label)
 
 
@@ -308,64 +324,189 @@ def _token_counts(training: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _vocabulary(counts: DataFrame, design: Design) -> Vocabulary:
-    ends = "sum(count) FILTER (WHERE length(word) = 0)"
-    totals = counts.selectExpr(ends, "sum(count)", "count(*)").first()
-    spelt = counts.where("length(word) > 0")
-    frequent = spelt.where(F.col("count") >= _least_listed_count(spelt, design.listed_words))
-    listed = frequent.orderBy(F.desc("count"), "word").limit(design.listed_words).toArrow()
-    listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
-    words, frequencies = listed["word"].combine_chunks(), listed["count"].to_numpy()
-    return Vocabulary(words, frequencies, *(total or 0 for total in totals))
-
-
-def _least_listed_count(counts: DataFrame, listed_words: int) -> int:
-    """Found first, so that not every task has to put forward a full list of its own."""
-    histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
-    top = histogram.orderBy(F.desc("count")).limit(listed_words).toArrow()
-    top = top.sort_by([("count", "descending")])
-    is_enough = np.cumsum(top["words"].to_numpy()) >= listed_words
-    return int(top["count"].to_numpy()[is_enough].max(initial=0))
-
-
-def _unlisted_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    unlisted = encoded.select("row", F.explode("unlisted").alias("word"))
-    known = unlisted.join(counts, "word")
-    log_counts = F.sum(F.log10(F.col("count") + 1)).alias("log_unlisted")
-    return known.groupBy("row").agg(F.count("*").alias("n_unlisted"), log_counts)
+def _vocabulary(counts: DataFrame) -> Vocabulary:
+    """Among ``n`` tokens, words have fewer than ``sqrt(2 * n)`` different counts."""
+    histogram = counts.groupBy("count").agg(
+        F.expr("count_if(length(word) > 0) AS words"), F.expr("count_if(length(word) = 0) AS ends")
+    )
+    columns = histogram.toArrow().sort_by([("count", "descending")]).columns
+    frequencies, words, ends = (column.to_numpy() for column in columns)
+    return Vocabulary(frequencies, words, int(frequencies @ ends))
+
+
+def _numbered(counts: DataFrame) -> DataFrame:
+    """Each ``word`` and its ``unit``, the most frequent first. No task sees all words."""
+    ordered = counts.where("length(word) > 0").orderBy(F.desc("count"), "word")
+    ordered = _stored(ordered.select("word", F.monotonically_increasing_id().alias("id")), "words")
+    # An id is the number of its partition, followed by 33 bits for its place in there.
+    task, place = F.shiftright("id", 33).cast("int"), F.col("id") % (1 << 33)
+    sizes = dict(ordered.groupBy(task).count().collect())
+    firsts = np.cumsum([_FIRST_WORD, *(sizes.get(n, 0) for n in range(max(sizes, default=0)))])
+    return ordered.select("word", (F.lit(firsts.tolist())[task] + place).alias("unit"))
+
+
+def _encoded(marked: DataFrame, numbered: DataFrame, design: Design) -> DataFrame:
+    """Each text's ``doc_id``, ``held_out``, a ``row`` number of its own, and all its ``units``."""
+    frequent = numbered.where(F.col("unit") < _FIRST_WORD + design.listed_words).toArrow()
+    listed = _Listed(frequent.sort_by("unit")["word"].combine_chunks())
+    encoding = per_block(listed.encode, _ENCODED, F.col("text"))
+    texts = marked.select("doc_id", "held_out", F.inline(F.array(encoding)))
+    texts = _stored(texts.withColumn("row", F.monotonically_increasing_id()), "listed")
+
+    unlisted = texts.select("row", F.posexplode("unlisted").alias("gap", "word"))
+    known = unlisted.join(numbered, "word")
+    fills = known.selectExpr("row", "shiftleft(bigint(gap), 32) + unit AS fill").repartition("row")
+    fills = fills.groupBy("row").agg(F.collect_list("fill").alias("fills"))
+
+    def filled(encoded: pa.Array, found: pa.Array) -> pa.Array:
+        each = encoded.to_pylist()
+        units, bounds = np.frombuffer(bytearray().join(each), "<u4"), _bounds(each)
+        gaps, pairs = np.flatnonzero(units == UNKNOWN), found.flatten().to_numpy()
+        lengths = found.value_lengths().fill_null(0).to_numpy()
+        first_gaps = np.repeat(np.searchsorted(gaps, bounds[:-1]), lengths)
+        units[gaps.take(first_gaps + (pairs >> 32))] = pairs & 0xFFFFFFFF
+        return pa.array([units[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+
+    units = F.arrow_udf(filled, "binary")("units", "fills").alias("units")
+    whole = texts.join(fills, "row", "left").select("doc_id", "held_out", "row", units)
+    return _stored(whole, "encoded")
+
+
+def _shards(vocabulary: Vocabulary, design: Design) -> int:
+    """In each iteration."""
+    return math.ceil(vocabulary.tokens / max(design.iterations, 1) / design.shard_tokens) or 1
+
+
+def _is_broadcast(vocabulary: Vocabulary, design: Design) -> bool:
+    return 4 * math.prod(design.shape(vocabulary.units)) <= design.broadcast_bytes
+
+
+def _train(training: DataFrame, vocabulary: Vocabulary, design: Design) -> DataFrame:
+    """The table of the changes that all shards made, summed in steps of ``_WEIGHT_STEP``."""
+    shards = _shards(vocabulary, design)
+
+    def changes(model: MaxEnt, shard: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        start = model.weights.copy()
+        model.learn(text["units"] for text in shard)
+        rows = np.arange(len(start)) if model.held is None else model.held
+        for piece in piece_slices(rows):
+            steps = np.rint((model.weights[piece] - start[piece]) / _WEIGHT_STEP).astype(np.int32)
+            if (moved := steps.any(axis=1)).any():
+                yield packed(rows[piece][moved], steps[moved])
+
+    table = training.sparkSession.createDataFrame([], PARTS).limit(0)
+    for number in range(design.iterations):
+        texts = training.where(F.floor(F.col("shard") / shards) == number)
+        changed = _with_model(texts, shards, table, vocabulary, design, changes, PARTS)
+        table = _stored(weight_table.summed(table.union(changed), design.classes), "weights")
+    return table
+
+
+def _with_model(
+    texts: DataFrame,
+    tasks: int | None,
+    table: DataFrame,
+    vocabulary: Vocabulary,
+    design: Design,
+    work: _Work,
+    schema: str,
+) -> DataFrame:
+    """What ``work`` makes of each shard's texts, with a model of its own that has their weights.
+
+    Without ``tasks``, the texts stay where they are and each partition counts as a shard.
+    """
+    scale, width = _WEIGHT_STEP / _shards(vocabulary, design), design.classes
+    texts = texts.select("shard", "turn", "row", "units")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        if tasks is None:
+            return rows.select(F.lit(0).alias("shard"), "row", "units")
+        rows = rows.repartitionById(tasks, F.col("shard").cast("int"))
+        return rows.sortWithinPartitions("shard", F.asc_nulls_first("turn"))
+
+    if _is_broadcast(vocabulary, design):
+        sent = texts.sparkSession.sparkContext.broadcast(table.toArrow().to_pylist())
+
+        def with_all_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, shard in groupby(records(batches), itemgetter("shard")):
+                weights = np.zeros(design.shape(vocabulary.units), np.float32)
+                for part in sent.value:
+                    weights[rows_of(part)] = cells_of(part, width) * scale
+                yield from work(MaxEnt(design, vocabulary.unit_counts(), weights), shard)
+
+        return dealt(texts).mapInArrow(with_all_rows, schema)
+
+    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, shard in groupby(records(batches), itemgetter("shard")):
+            is_used = np.zeros(design.shape(vocabulary.units)[0], bool)
+            for block in _joined_up(text["units"] for text in shard):
+                for step in _steps(block, _TOKENS_AT_ONCE, design, vocabulary.units):
+                    is_used[step.rows] = True
+            used = np.flatnonzero(is_used)
+            yield from (packed(used[piece], None, number) for piece in piece_slices(used))
+
+    def with_own_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shard in groupby(records(batches), itemgetter("shard")):
+            # Parts have no turn, so they come before the texts that asked for them.
+            parts = []
+            while (first := next(shard))["units"] is None:
+                parts.append(first)
+            parts.sort(key=itemgetter("piece"))
+            held = np.concatenate([rows_of(part) for part in parts])
+            weights = np.empty((len(held), width), np.float32)
+            for piece, part in zip(piece_slices(held), parts):
+                weights[piece] = cells_of(part, width) * scale
+            model = MaxEnt(design, vocabulary.unit_counts(), weights, held)
+            yield from work(model, chain([first], shard))
+
+    answers = weight_table.looked_up(table, dealt(texts).mapInArrow(requests, PARTS), width)
+    both = texts.unionByName(answers, allowMissingColumns=True)
+    return dealt(both).mapInArrow(with_own_rows, schema)
+
+
+def _steps(
+    texts: list[bytes], tokens: int, design: Design, n_units: int, held: np.ndarray | None = None
+) -> Iterator[_Step]:
+    """Steps of so many tokens. With ``held``, a row of weights goes by its place among those."""
+    classes, lead = _Classes(design.classes, n_units), design.distances[-1]
+    units = np.frombuffer(b"".join(bytes(4 * lead) + text for text in texts), "<u4")
+    leads = np.repeat(np.arange(1, len(texts) + 1) * lead, np.diff(_bounds(texts)))
+    places = np.arange(len(leads)) + leads
+    for first in range(0, len(places), _TOKENS_AT_ONCE):
+        here = places[first : first + _TOKENS_AT_ONCE]
+        token, prior, member = classes.choices(units.take(here))
+        rows = np.empty((len(design.contexts), len(token)), np.int64)
+        size, salt = design.region_rows(n_units), _mixed(prior.view(np.uint64))
+        for number, distances in enumerate(design.contexts):
+            context = np.ones(len(here), np.uint64)
+            for distance in distances:
+                context = _mixed(_mixed(context) + units.take(here - distance))
+            hashed = ((context.take(token) ^ salt) * _GOLDEN_RATIO >> 32) * size >> 32
+            # Contexts, top classes and members have regions of their own.
+            rows[number] = (2 * number + (prior > 0)) * size + hashed.view(np.int64)
+        if held is not None:
+            rows = np.searchsorted(held, rows)
+        cuts = np.searchsorted(token, np.arange(0, len(here) + tokens, tokens))
+        for low, high in zip(cuts, cuts[1:]):
+            outcome = np.arange(high - low) * design.classes + member[low:high]
+            yield _Step(token[low:high] - token[low], rows[:, low:high], prior[low:high], outcome)
 
 
-def _train(training: DataFrame, vocabulary: Vocabulary, design: Design) -> MaxEnt:
-    """Shards and the order in them follow from the rows, not from how they are stored."""
-    model = MaxEnt(design, vocabulary.unit_counts(design), np.zeros(design.shape, np.float32))
-    shards = math.ceil(vocabulary.tokens / max(design.iterations, 1) / design.shard_tokens) or 1
-    # Copies without an id have only their place to tell them apart, and must not fill one shard.
-    turn = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("row")), "units")
-    dealt = training.select("units", turn.alias("turn"))
-    dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(shards * design.iterations)))
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    spread = numbers * _GOLDEN_RATIO
+    return spread ^ spread >> 32
 
-    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = model.weights
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for _, shard in groupby(rows, key=lambda row: row[0]):
-            model.weights = start.copy()
-            model.learn(units for _, units in shard)
-            yield from table_parts(np.rint((model.weights - start) / _WEIGHT_STEP).astype(np.int32))
 
-    for number in range(design.iterations):
-        rows = dealt.where(F.floor(F.col("shard") / shards) == number)
-        rows = rows.repartitionById(shards, F.col("shard").cast("int"))
-        rows = rows.sortWithinPartitions("shard", "turn").select("shard", "units")
-        total = summed_table(rows.mapInArrow(changes, TABLE_PARTS), design.shape)
-        model.weights += total * (_WEIGHT_STEP / shards)
-    return model
+def _bounds(texts: list[bytes]) -> np.ndarray:
+    """Where the units of each text start among those of all, and where the last ones end."""
+    return np.cumsum([0, *map(len, texts)]) // 4
 
 
 def _joined_up(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     block, tokens = [], 0
     for text in texts:
         block.append(text)
-        if (tokens := tokens + len(text) // 2) >= _TOKENS_AT_ONCE:
+        if (tokens := tokens + len(text) // 4) >= _TOKENS_AT_ONCE:
             yield block
             block, tokens = [], 0
     if block:
