@@ -71,6 +71,26 @@ def test_keys_of_every_encoding_are_found_and_ordinary_tokens_are_not(spark, cha
     assert hits >= 0.98 * len(keys)
 
 
+def test_keys_are_found_in_runs_that_fit_no_alphabet(spark):
+    # These keys and addresses are made up for the test.
+    key = "q7ZfK2mXw9BtR4vLc8HsJ1nYd6GpU3eWa5TkM0xV"
+    slashed, dashed = (f"{key[:13]}{a}{key[13:26]}{b}{key[26:]}" for a, b in ("/+", "-_"))
+    path, slug = "/usr/local/share/applications" * 3, "-internationalisation-notes" * 3
+    cases = {
+        f"é example.com/api_keys/{key} ok": "é example.com/api_[RANDOM] ok",
+        f"my_{slashed}-old": "my_[RANDOM]-old",
+        f"example.com/{dashed}/edit": "example.com/[RANDOM]/edit",
+        f"a/b_{key}/x-y": "a/[RANDOM]-y",
+        f"{key}/x_y": "[RANDOM]_y",
+        f"{path}/{key}{slug}": f"{path}/[RANDOM]{slug}",
+        path + slug: path + slug,
+    }
+    docs = documents(spark, enumerate(cases))
+    assert rows(redact_secrets(docs), "doc_id", "text") == list(enumerate(cases.values()))
+    found = sorted(find_secrets(docs).collect())
+    assert [len(row.spans) for row in found] == [1, 1, 1, 2, 1, 1, 0]
+
+
 def test_the_threshold_is_that_of_sorting_all_distinct_tokens(spark, chance):
     symbols = ENCODINGS["base62"]
     tokens = ["".join(chance.choices(symbols[n % 30 :], k=40)) for n in range(400)]

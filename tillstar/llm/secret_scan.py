@@ -3,7 +3,8 @@
 A token's encoding is the smallest alphabet that holds it. Four tests ask whether its symbols could
 be uniform and independent draws from that alphabet: chi-squared on their counts, chi-squared on the
 letters that words favour against the rest, the number of runs above and below the middle symbol,
-and the correlation of neighbours. Words, paths and names in code fail them; keys do not.
+and the correlation of neighbours. Words, paths and names in code fail them; keys do not. A run
+that no alphabet holds, such as a path with both ``/`` and ``_``, is tested part by part.
 
 The tests have more power the longer a token is, so tokens are judged among those of like length.
 In each such family the Benjamini-Hochberg procedure, over the distinct tokens of the whole corpus,
@@ -53,7 +54,10 @@ ENCODINGS = {
 # The letters that are most frequent in the languages of western Europe.
 _COMMON_LETTERS = "aeilnorst"
 # Below twenty symbols the tests cannot tell a key from a word.
-_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+_RUN_WITH = "(?<![A-Za-z0-9{0}])[A-Za-z0-9{0}]{{20,}}"
+_RUN = _RUN_WITH.format("+/_-")
+# A key may hold separators of one kind itself, so a run is cut at either kind, and at both.
+_PARTS = tuple(_RUN_WITH.format(kept) for kept in ("+/", "_-", ""))
 _EXPECTED_PER_CELL = 5
 _GRID_STEPS_PER_DECADE = 50
 _LEAST_P = 1e-18
@@ -114,7 +118,11 @@ def clearing_thresholds(documents: DataFrame, false_discovery_rate: float) -> di
     P-values are rounded up to a fine logarithmic grid, which can only clear fewer, so that ranking
     them takes a histogram of fixed size and not a sort of all tokens.
     """
-    tokens = documents.select(F.explode(spans.values_of(whole_text(), _TOKEN)).alias("token"))
+    runs = documents.select(F.explode(spans.values_of(whole_text(), _RUN)).alias("run"))
+    run = F.col("run")
+    parts = F.concat(*(spans.values_of(run, pattern) for pattern in _PARTS))
+    of_run = F.when(_is_mixed(run), parts).otherwise(F.array(run))
+    tokens = runs.select(F.explode(of_run).alias("token"))
     tested = F.explode(F.array_compact(F.array(combined_p(F.col("token"))))).alias("p")
     scored = tokens.distinct().select(_family(F.col("token")).alias("family"), tested)
     step = F.ceil(F.log10(F.greatest("p", F.lit(_LEAST_P))) * _GRID_STEPS_PER_DECADE)
@@ -129,8 +137,37 @@ def clearing_thresholds(documents: DataFrame, false_discovery_rate: float) -> di
 def _spans(documents: DataFrame, false_discovery_rate: float) -> Column:
     known = clearing_thresholds(documents, false_discovery_rate)
     thresholds = F.lit([known.get(family, -1.0) for family in range(64)])
-    random = Rule(RANDOM, _TOKEN, lambda token: combined_p(token) > thresholds[_family(token)])
-    return spans.without_covered(spans.find(whole_text(), (*RULES, random)), RANDOM)
+
+    def is_random(token: Column) -> Column:
+        return combined_p(token["value"]) > thresholds[_family(token["value"])]
+
+    def of_run(run: Column) -> Column:
+        def placed(token: Column) -> Column:
+            start, end = (run["start"] + token[side] for side in ("start", "end"))
+            return spans.span(start, end, F.lit(RANDOM), F.lit(len(RULES)))
+
+        return F.transform(F.filter(_tokens(run["value"]), is_random), placed)
+
+    def longest_of_each_start(found: Column) -> Column:
+        return F.filter(
+            found, lambda one, at: ~one["start"].eqNullSafe(F.get(found, at + 1)["start"])
+        )
+
+    reported = F.flatten(F.transform(spans.matches(whole_text(), _RUN), of_run))
+    random = bind(F.sort_array(reported), longest_of_each_start)
+    together = F.sort_array(F.concat(spans.find(whole_text(), RULES), random))
+    return spans.without_covered(together, RANDOM)
+
+
+def _tokens(run: Column) -> Column:
+    """What is tested of a run, with places within it: the run itself, or else its parts."""
+    parts = F.concat(*(spans.matches(run, pattern) for pattern in _PARTS))
+    return F.when(_is_mixed(run), parts).otherwise(spans.matches(run, _RUN))
+
+
+def _is_mixed(run: Column) -> Column:
+    """Whether it has separators of both base64 and base64url, and so fits no alphabet."""
+    return run.rlike("[+/]") & run.rlike("[_-]")
 
 
 def _family(token: Column) -> Column:
