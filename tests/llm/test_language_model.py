@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, write_corpus
 from tests.support import in_order, rows
-from tillstar.llm import queries
+from tillstar.llm import queries, weight_table
 from tillstar.llm.corpus import in_fold
 from tillstar.llm.language_model import Design, MaxEnt, score_texts
+from tillstar.llm.word_classes import Classes, UnitCounts
 
 UNIGRAM_SCORES = (files("tillstar.llm") / "sql" / "unigram_scores.sql").read_text()
 SMALL = Design(classes=4, hash_bits=10, iterations=2, shard_tokens=15_000, listed_words=30)
@@ -103,3 +104,44 @@ def test_joined_words_and_weights_give_the_same_scores_as_broadcast_ones(spark,
     )
     assert [row[:6] for row in joined] == [row[:6] for row in sent]
     assert [row[6] for row in joined] == pytest.approx([row[6] for row in sent], rel=1e-9)
+
+
+def test_the_weights_that_shards_exchange_do_not_grow_with_the_vocabulary(spark, monkeypatch):
+    summed, pieces = weight_table.summed, []
+
+    def watched(parts, width):
+        pieces.append(parts.select("piece").distinct().count())
+        return summed(parts, width)
+
+    monkeypatch.setattr(weight_table, "summed", watched)
+    for words in (5000, 10_000):
+        texts = (" ".join(f"w{(50 * n + k) % words}" for k in range(50)) for n in range(200))
+        docs = documents(spark, enumerate(texts))
+        score_texts(docs, F.lit(False), replace(SMALL, iterations=1))
+    assert pieces[0] == pieces[1] > 0
+
+
+def test_the_trunk_and_its_separately_owned_branches_are_one_distribution():
+    random, tree, units = np.random.default_rng(2), Classes(SMALL.classes, 1000), np.arange(1000)
+    counts = UnitCounts(np.array([90, 7, 2]), np.array([10, 290, 700]))
+    tokens = np.array([units, [700] * 1000, [3] * 1000], np.uint32)
+
+    def chances(section, chosen):
+        weights = random.normal(size=SMALL.shape(section.outputs)).astype(np.float32)
+        return MaxEnt(SMALL, counts, weights, section=section).log10_chances(tokens[:, chosen])
+
+    logs, rare = chances(tree.trunk(), units), units[tree.first_rare :]
+    for owner in range(5):
+        own, section = rare[tree.branch_of(rare) % 5 == owner], tree.branches(owner, 5)
+        assert section.outputs == len(own)
+        logs[own] += chances(section, own)
+    assert (10**logs).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_further_held_out_texts_change_no_other_score(spark, chance):
+    records = [(n, prose(chance, 200)) for n in range(900)]
+    few, many = (
+        rows(score_texts(documents(spark, given), F.col("doc_id") >= 40, SMALL), "doc_id", "score")
+        for given in (records[:50], records)
+    )
+    assert dict(many[:50]) == pytest.approx(dict(few), rel=1e-9)

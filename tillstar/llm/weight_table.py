@@ -25,6 +25,25 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (record for batch in batches for record in batch.to_pylist())
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """A matrix of signed integers in few bytes."""
+    # With the sign in the lowest bit, the high bytes are mostly zeros and are best kept apart.
+    folded = numbers << 1 ^ numbers >> 8 * numbers.itemsize - 1
+    planes = range(0, max(int(folded.max()).bit_length(), 1), 8)
+    data = b"".join((folded >> shift).astype(np.uint8).tobytes() for shift in planes)
+    return bytes([len(planes)]) + pa.compress(data, "zstd", asbytes=True)
+
+
+def expanded(data: bytes, height: int, width: int) -> np.ndarray:
+    """The matrix that :func:`squeezed` was given."""
+    planes = pa.decompress(data[1:], data[0] * height * width, "zstd", asbytes=True)
+    folded = np.zeros((height, width), np.int64)
+    for plane in np.frombuffer(planes, np.uint8).reshape(-1, height, width)[::-1]:
+        folded <<= 8
+        folded |= plane
+    return folded >> 1 ^ -(folded & 1)
+
+
 def piece_slices(rows: np.ndarray) -> Iterator[slice]:
     """Cut ascending row numbers where a new piece begins."""
     cuts = [*np.flatnonzero(np.diff(rows // _PIECE_ROWS, prepend=-1)).tolist(), len(rows)]
@@ -36,11 +55,7 @@ def packed(rows: np.ndarray, cells: np.ndarray | None, shard: int | None = None)
     part = {"shard": shard, "piece": int(rows[0]) // _PIECE_ROWS}
     part["rows"] = (rows % _PIECE_ROWS).astype("<u2").tobytes()
     if cells is not None:
-        # With the sign in the lowest bit, the high bytes are mostly zeros and are best kept apart.
-        folded = cells << 1 ^ cells >> 8 * cells.itemsize - 1
-        planes = range(0, max(int(folded.max()).bit_length(), 1), 8)
-        data = b"".join((folded >> shift).astype(np.uint8).tobytes() for shift in planes)
-        part["cells"] = bytes([len(planes)]) + pa.compress(data, "zstd", asbytes=True)
+        part["cells"] = squeezed(cells)
     return pa.RecordBatch.from_pylist([part], _PARTS)
 
 
@@ -49,13 +64,7 @@ def rows_of(part: dict) -> np.ndarray:
 
 
 def cells_of(part: dict, width: int) -> np.ndarray:
-    planes, size = part["cells"][0], len(part["rows"]) // 2 * width
-    data = pa.decompress(part["cells"][1:], planes * size, "zstd", asbytes=True)
-    folded = np.zeros(size, np.int64)
-    for plane in np.frombuffer(data, np.uint8).reshape(planes, size)[::-1]:
-        folded <<= 8
-        folded |= plane
-    return (folded >> 1 ^ -(folded & 1)).reshape(-1, width)
+    return expanded(part["cells"], len(part["rows"]) // 2, width)
 
 
 def summed(parts: DataFrame, width: int) -> DataFrame:
