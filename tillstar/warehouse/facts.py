@@ -30,7 +30,8 @@ from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.store import Warehouse, stamped
 
 LINES_PER_SHARD = 25_000
-LINES_PER_TASK = 4_000_000
+# A task holds its lines in two sorts at once: one to number them, and one to write them by time.
+LINES_PER_TASK = 500_000
 # The ids set aside for a line: one for each row that the list may have for its country.
 IDS_PER_LINE = 256
 
