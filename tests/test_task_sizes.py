@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from tests.support import MONDAY, line, text_lines
+from tests.support import MONDAY, feed_of, line, text_lines
+from tillstar import session
+from tillstar.plans import bulk, compaction
+from tillstar.session import default_setting
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.facts import number_lines
 
@@ -13,3 +16,12 @@ def test_a_task_numbers_at_most_half_a_million_lines(spark):
     tasks = 10 * spark.sparkContext.defaultParallelism
     batch = replace(LineBatch.of(text_lines(spark, line())), line_counts={MONDAY: tasks * 500_000})
     assert number_lines(batch, {}).rdd.getNumPartitions() >= tasks
+
+
+def test_compaction_takes_as_many_tasks_as_its_rows_need(spark, warehouse, monkeypatch):
+    bulk.load_everything(warehouse, feed_of(spark, *(line(invoice_id=str(n)) for n in range(200))))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        compaction.compact_facts(warehouse)
+    assert len(warehouse.fact_by_month.data_files()) == 20
+    assert warehouse.fact_by_month.read().count() == 200

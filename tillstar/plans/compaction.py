@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.calendar import is_one_of, month_of
 from tillstar.functions.money import total
 from tillstar.model.lines import with_derived_columns
+from tillstar.session import small_shuffle_tasks
 from tillstar.warehouse.store import Warehouse
 
 
@@ -33,7 +34,8 @@ def compact_facts(warehouse: Warehouse, months: Collection[date] | None = None)
         stale = _stale_sources(warehouse, months)
         is_stale = is_one_of("trunc(day, 'month')", stale)
         daily = warehouse.fact_transaction.read(warehouse.files_billing(is_stale))
-        warehouse.fact_by_month.replace(with_derived_columns(daily).where(is_stale), only=stale)
+        with small_shuffle_tasks(warehouse.spark, daily.count()):
+            warehouse.fact_by_month.replace(with_derived_columns(daily).where(is_stale), only=stale)
         columns = [pa.array(stale, pa.date32()), pa.array(stale.values(), pa.string())]
         made_from = warehouse.spark.createDataFrame(pa.table(columns, ["month", "sources"]))
         warehouse.compactions.upsert(made_from, ["month"])

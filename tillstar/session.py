@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ from tillstar.folders import Folder, OwnedFolder
 
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # What :func:`build_session` tunes. No result depends on any setting.
 TUNING = {
@@ -37,6 +40,8 @@ TUNING = {
     "spark.ui.enabled": "false",
 }
 
+ROWS_PER_TASK = 1_000_000
+
 _MOST_JOBS_AT_ONCE = 32
 
 _scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
@@ -121,6 +126,17 @@ def even_scans(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, _OPEN_COST, TUNING[_OPEN_COST])
 
 
+@contextmanager
+def small_shuffle_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
+    """For a while, cut shuffles finely enough for so many rows, and merge only small pieces."""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(rows / ROWS_PER_TASK))
+    with (
+        default_setting(spark, _SHUFFLE_TASKS, str(tasks)),
+        default_setting(spark, _SHUFFLE_BYTES, "16m"),
+    ):
+        yield
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     """List many paths with a task per core for a while; a task each is several times slower."""
     return default_setting(spark, _LISTING_TASKS, str(cluster_size(spark)))
