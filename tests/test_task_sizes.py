@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import MONDAY, feed_of, line, text_lines
 from tillstar import session
 from tillstar.plans import bulk, compaction
-from tillstar.session import default_setting
+from tillstar.session import default_setting, materialize
 from tillstar.warehouse.batches import LineBatch
-from tillstar.warehouse.facts import number_lines
+from tillstar.warehouse.facts import number_lines, rekey_facts
+
+
+@pytest.fixture
+def bulky_day(spark):
+    """A day of over 20 MB, read as on a cluster with no core to spare for a further task."""
+    noise = F.concat(*(F.sha2(F.format_string(f"%d-{n}", "id"), 256) for n in range(3)))
+    lines = spark.range(120_000, numPartitions=8).crossJoin(F.broadcast(text_lines(spark, line())))
+    with default_setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        yield materialize(lines.withColumn("description", noise).drop("id"), "bulky")
 
 
 def test_a_task_numbers_at_most_half_a_million_lines(spark):
@@ -25,3 +37,10 @@ def test_compaction_takes_as_many_tasks_as_its_rows_need(spark, warehouse, monke
         compaction.compact_facts(warehouse)
     assert len(warehouse.fact_by_month.data_files()) == 20
     assert warehouse.fact_by_month.read().count() == 200
+
+
+def test_facts_are_keyed_again_in_small_pieces(spark, warehouse, bulky_day):
+    bulk.load_everything(warehouse, replace(feed_of(spark), lines=bulky_day))
+    rekey_facts(warehouse, warehouse.countries())
+    assert len(warehouse.fact_transaction.data_files()) >= 3
+    assert warehouse.fact_transaction.read().count() == bulky_day.count()

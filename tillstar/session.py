@@ -19,6 +19,7 @@ from tillstar.folders import Folder, OwnedFolder
 
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 _SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -126,6 +127,14 @@ def even_scans(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, _OPEN_COST, TUNING[_OPEN_COST])
 
 
+def small_scans(spark: SparkSession) -> AbstractContextManager:
+    """Read files in small pieces for a while, for tasks that sort or group all that they read.
+
+    A line takes some thirty times as much room in memory as in Parquet. Row groups are never cut.
+    """
+    return default_setting(spark, _SCAN_BYTES, "8m")
+
+
 @contextmanager
 def small_shuffle_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
     """For a while, cut shuffles finely enough for so many rows, and merge only small pieces."""

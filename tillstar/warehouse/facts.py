@@ -25,7 +25,7 @@ from tillstar.functions.calendar import (
 )
 from tillstar.model.facts import build_facts
 from tillstar.model.lines import LINE, with_derived_columns
-from tillstar.session import concurrently, materialize
+from tillstar.session import concurrently, materialize, small_scans
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.store import Warehouse, stamped
 
@@ -69,7 +69,8 @@ def rekey_facts(
             return
         lookups = warehouse.under_all_names(countries), warehouse.rates_snapshot()
         if markets is None:
-            table.replace(_keyed(_lines_of(table.read()), *lookups))
+            with small_scans(warehouse.spark):
+                table.replace(_keyed(_lines_of(table.read()), *lookups))
             return
         is_named = F.upper("country") == F.col("market")
         dates = distinct_dates(table.read().join(markets, is_named, "left_semi"), "file_date")
