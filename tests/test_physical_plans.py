@@ -7,8 +7,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support import COUNTRIES, line, write_extracts
 from tillstar.model.lines import LINE
+from tillstar.plans.queries import extend_warehouse
 from tillstar.reports import queries
+from tillstar.session import default_setting
 from tillstar.sources.extracts import Extracts
 
 # The JVM interprets any method with more bytes of code than this.
@@ -55,3 +58,12 @@ def test_the_code_for_a_line_stays_small_enough_to_be_compiled(spark, extracts,
 def test_best_sellers_are_cut_to_ten_before_they_are_shuffled(spark, extracts, explain):
     plan = explain(queries.top_products_by_country(spark, extracts.location))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_the_audit_of_an_extended_warehouse_shuffles_no_whole_fact(spark, tmp_path, explain):
+    lists = dict.fromkeys(["country_list", "country_list_next"], COUNTRIES)
+    folder = write_extracts(tmp_path, {"transaction_lines": [line()], **lists})
+    audit = extend_warehouse(spark, folder)
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        shuffled = re.findall(r"\) Exchange\nInput .*", explain(audit))
+    assert shuffled and not any("description" in columns for columns in shuffled)

@@ -112,19 +112,35 @@ def extend_warehouse(
     before = materialize(before, "ids")
     load(later, replayed)
 
+    # Only ids are compared fact by fact. Keys are followed once for all the facts that share them.
+    facts, shown = warehouse.facts(), ["month", "local_currency"]
+    changes = (
+        facts.select("id", *shown, meaning.alias("means"))
+        .join(before, "id", "left")
+        .groupBy(*shown)
+        .agg(F.expr("count_if(means IS DISTINCT FROM meant) AS changed_ids"))
+    )
+    keys = ["country_id", "fx_rate_id", "date_id", "market", "alpha_code", "day", "invoice_date"]
+    alike = facts.groupBy(*shown, *keys).agg(
+        _fact_rows(), *(F.sum(name).alias(name) for name in ("amount", "local_amount"))
+    )
     corrected = warehouse.rate_corrections.read().selectExpr("id AS fx_rate_id", "delivery_id")
+
+    def facts_with(condition: Column) -> Column:
+        return whole_total(F.when(condition, F.col("fact_rows")))
+
     return (
-        with_misdirection(warehouse, warehouse.facts())
+        with_misdirection(warehouse, alike)
         .join(corrected, "fx_rate_id", "left")
-        .join(before, "id", "left")
-        .groupBy("month", "local_currency")
+        .unionByName(changes, allowMissingColumns=True)
+        .groupBy(*shown)
         .agg(
-            _fact_rows(),
-            F.count("delivery_id").alias("corrected_rows"),
+            whole_total("fact_rows").alias("fact_rows"),
+            facts_with(F.isnotnull("delivery_id")).alias("corrected_rows"),
             _base_total(),
             total("local_amount").alias("local_total"),
-            F.count_if(F.size("misdirected") > 0).alias("misdirected"),
-            F.count_if(~meaning.eqNullSafe(F.col("meant"))).alias("changed_ids"),
+            facts_with(F.size("misdirected") > 0).alias("misdirected"),
+            whole_total("changed_ids").alias("changed_ids"),
         )
     )
 
