@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import MONDAY, feed_of, line, text_lines
 from tillstar import session
-from tillstar.plans import bulk, compaction
+from tillstar.plans import bulk, compaction, runs
+from tillstar.plans.feed import Feed
 from tillstar.session import default_setting, materialize
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.facts import number_lines, rekey_facts
+from tillstar.warehouse.staging import Staging, held_lines
 
 
 @pytest.fixture
@@ -44,3 +46,15 @@ def test_facts_are_keyed_again_in_small_pieces(spark, warehouse, bulky_day):
     rekey_facts(warehouse, warehouse.countries())
     assert len(warehouse.fact_transaction.data_files()) >= 3
     assert warehouse.fact_transaction.read().count() == bulky_day.count()
+
+
+def test_lines_are_staged_in_small_pieces(warehouse, bulky_day):
+    staging = Staging(warehouse)
+    assert staging.stage_lines(bulky_day, [MONDAY]).count() == bulky_day.count()
+    assert len(staging.lines.data_files()) >= 3
+
+
+def test_the_lines_of_a_failed_date_are_held_in_small_pieces(warehouse, bulky_day):
+    runs.load_date(runs.LoadRun(warehouse), Feed(bulky_day.withColumn("price", F.lit("?"))), MONDAY)
+    assert len(held_lines(warehouse).data_files()) >= 3
+    assert held_lines(warehouse).read().count() == bulky_day.count()

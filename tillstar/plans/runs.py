@@ -30,7 +30,7 @@ from tillstar.model.lines import latest_deliveries
 from tillstar.plans.bulk import load_lookups, replace_quarantine
 from tillstar.plans.feed import Feed
 from tillstar.plans.outcomes import Sightings, date_outcomes
-from tillstar.session import concurrently, materialize, scratch_scope
+from tillstar.session import concurrently, materialize, scratch_scope, small_scans
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.dimensions import (
     has_country_list,
@@ -182,7 +182,8 @@ class LoadRun:
         """Hold the lines of the failed dates in place of all that were held for the tried ones."""
         held = held_lines(self.warehouse)
         if failed or held.has_files(tried):
-            held.replace(staging.lines.read(failed), only=tried)
+            with small_scans(self.warehouse.spark):
+                held.replace(staging.lines.read(failed), only=tried)
         staging.drop()
 
 

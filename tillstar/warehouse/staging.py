@@ -13,6 +13,7 @@ from tillstar.functions.calendar import is_one_of
 from tillstar.model.countries import COUNTRY
 from tillstar.model.lines import LINE
 from tillstar.model.rates import RATE_ROW
+from tillstar.session import small_scans
 from tillstar.tables import Spread, Table, TableSpec
 from tillstar.warehouse.store import Warehouse
 
@@ -64,7 +65,8 @@ class Staging:
         return self.rates.read()
 
     def stage_lines(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
-        self.lines.replace(LINE.staged_and_parsed(rows.where(is_one_of("file_date", dates))))
+        with small_scans(rows.sparkSession):
+            self.lines.replace(LINE.staged_and_parsed(rows.where(is_one_of("file_date", dates))))
         return self.lines.read()
 
     def drop_dates(self, dates: Iterable[date]) -> None:
