@@ -1,4 +1,4 @@
-"""More input has to give more tasks, not larger ones. All lines are made up for the tests."""
+"""Tasks have to stay of a fit size as input grows. All lines are made up for the tests."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY, feed_of, line, text_lines
+from tests.support import MONDAY, feed_of, land, line, text_lines
 from tillstar import session
 from tillstar.plans import bulk, compaction, runs
 from tillstar.plans.feed import Feed
-from tillstar.session import default_setting, materialize
+from tillstar.session import cluster_size, default_setting, materialize
+from tillstar.sources.landed import listed_files
+from tillstar.streaming.runner import batch_writer, drain, file_reader
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.facts import number_lines, rekey_facts
 from tillstar.warehouse.staging import Staging, held_lines
@@ -58,3 +60,20 @@ def test_the_lines_of_a_failed_date_are_held_in_small_pieces(warehouse, bulky_da
     runs.load_date(runs.LoadRun(warehouse), Feed(bulky_day.withColumn("price", F.lit("?"))), MONDAY)
     assert len(held_lines(warehouse).data_files()) >= 3
     assert held_lines(warehouse).read().count() == bulky_day.count()
+
+
+def test_a_stream_starts_no_task_for_each_of_its_files(spark, warehouse, tmp_path):
+    context, count, seen = spark.sparkContext, 20 * cluster_size(spark), {}
+    for number in range(count):
+        land(tmp_path / "inbox" / f"{MONDAY}_{number}.gz", "header")
+
+    def note(batch, _) -> None:
+        seen[context.getLocalProperty("spark.jobGroup.id")] = batch.count()
+
+    stream = listed_files(file_reader(spark), str(tmp_path / "inbox"), "*.gz")
+    drain(batch_writer(stream, warehouse, "names", note))
+    tracker, [(run, arrived)] = context.statusTracker(), seen.items()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(run))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert arrived == count
+    assert max(stage.numTasks for stage in stages) <= 2 * cluster_size(spark)

@@ -30,7 +30,7 @@ from tillstar.session import build_session, materialize
 from tillstar.sources.csv_files import ENDINGS, FileOptions
 from tillstar.sources.extracts import Extracts
 from tillstar.streaming.loads import append_arriving_files
-from tillstar.streaming.runner import drain
+from tillstar.streaming.runner import drain, run_stream
 from tillstar.warehouse import catalog
 from tillstar.warehouse.facts import relink_rates
 from tillstar.warehouse.store import Warehouse
@@ -90,7 +90,7 @@ def follow(spark: SparkSession, options: Namespace) -> None:
     rates = zone.rates if zone.rates in present else None
     job = append_arriving_files(folder, warehouse, options.files_per_batch, zone.options, rates)
     if options.every:
-        job.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
+        run_stream(job.trigger(processingTime=f"{options.every} seconds"))
     else:
         drain(job)
 
