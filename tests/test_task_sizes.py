@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY, feed_of, land, line, text_lines
+from tests.support import MONDAY, feed_of, land, line, rows, text_lines
 from tillstar import session
+from tillstar.operators import partners
 from tillstar.plans import bulk, compaction, runs
 from tillstar.plans.feed import Feed
 from tillstar.session import cluster_size, default_setting, materialize
@@ -77,3 +79,17 @@ def test_a_stream_starts_no_task_for_each_of_its_files(spark, warehouse, tmp_pat
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert arrived == count
     assert max(stage.numTasks for stage in stages) <= 2 * cluster_size(spark)
+
+
+def test_baskets_are_paired_in_as_many_tasks_as_their_pairs_need(spark, monkeypatch, capsys):
+    def explained(stored, label):
+        if label == "near":
+            stored.explain()
+        return materialize(stored, label)
+
+    monkeypatch.setattr(partners, "materialize", explained)
+    monkeypatch.setattr(partners, "PAIRS_PER_TASK", 10)
+    items = spark.range(150).selectExpr("id DIV 3 AS basket", "id % 3 AS item")
+    best = rows(partners.top_partners(items, 1), "item", "other", "shared")
+    assert best == [(0, 1, 50), (1, 0, 50), (2, 0, 50)]
+    assert re.search(r"hashpartitioning\(basket#\w+, 30\)", capsys.readouterr().out)

@@ -14,14 +14,18 @@ that lie in just the same wide baskets. Such a group goes by its least item.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.ordered import top_per_group
-from tillstar.session import concurrently, materialize
+from tillstar.session import concurrently, materialize, small_scans, small_shuffle_tasks
 
 # The most items that one task pairs with each other.
 CHUNK_ITEMS = 128
+# The pairs of narrow baskets that one task adds up in memory.
+PAIRS_PER_TASK = 4_000_000
 
 _PAIR = ["item", "other"]
 _GROUPS = ["group", "other_group"]
@@ -33,10 +37,24 @@ def top_partners(items: DataFrame, limit: int, chunk_items: int = CHUNK_ITEMS) -
     Partners are ordered by shared baskets descending, then by the lesser item. ``chunk_items`` only
     sizes the work of a task; it never changes the result.
     """
-    wide = materialize(items.groupBy("basket").count().where(F.col("count") > chunk_items), "wide")
+    spark = items.sparkSession
+    with small_scans(spark):
+        sizes = materialize(items.groupBy("basket").count(), "sizes")
+        wide = materialize(sizes.where(F.col("count") > chunk_items), "wide")
+        narrow = sizes.where(F.col("count") <= chunk_items)
+        pairs = narrow.selectExpr("nvl(sum(count * (count + 1) DIV 2), 0)").first()[0]
+        with small_shuffle_tasks(spark, pairs):
+            return _partners(items, wide, pairs, limit, chunk_items)
+
+
+def _partners(
+    items: DataFrame, wide: DataFrame, pairs: int, limit: int, chunk_items: int
+) -> DataFrame:
+    """The same, given the ``wide`` baskets and about how many ``pairs`` the others hold."""
+    narrow = items.join(wide, "basket", "anti")
     near, (groups, members) = concurrently(
         items.sparkSession,
-        lambda: _both_ways(materialize(_shared_counts(items.join(wide, "basket", "anti")), "near")),
+        lambda: _both_ways(materialize(_shared_counts(narrow, pairs), "near")),
         lambda: _merged(materialize(items.join(wide, "basket", "semi"), "wide-items")),
     )
     standing = materialize(_standing(near, groups, members, limit), "standing")
@@ -91,9 +109,11 @@ def _merged(wide_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return groups, materialize(kept.join(described, "basket"), "members")
 
 
-def _shared_counts(items: DataFrame) -> DataFrame:
+def _shared_counts(items: DataFrame, pairs: int) -> DataFrame:
     """Shared baskets of each two items, the lesser first. Partial sums precede the shuffle."""
-    baskets = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    tasks = max(items.sparkSession.sparkContext.defaultParallelism, ceil(pairs / PAIRS_PER_TASK))
+    dealt = items.repartition(tasks, "basket")
+    baskets = dealt.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     later = F.slice("items", F.col("index") + 2, F.size("items"))
     return (
         baskets.select("items", F.posexplode("items").alias("index", "item"))

@@ -15,7 +15,7 @@ from tillstar.operators.frequency import lower_median, most_frequent
 from tillstar.operators.itemsets import frequent_sets
 from tillstar.operators.ordered import top_per_group
 from tillstar.operators.partners import top_partners
-from tillstar.session import concurrently, materialize
+from tillstar.session import concurrently, materialize, small_scans, small_shuffle_tasks
 from tillstar.tables import TableSpec
 
 PRODUCTS = TableSpec(
@@ -176,7 +176,8 @@ def frequent_combinations(
 def _basket_items(lines: DataFrame) -> DataFrame:
     bought = purchases(lines, "invoice_id", "stock_code")
     items = bought.selectExpr("invoice_id AS basket", "stock_code AS item").distinct()
-    return materialize(items, "basket-items")
+    with small_scans(lines.sparkSession), small_shuffle_tasks(lines.sparkSession):
+        return materialize(items, "basket-items")
 
 
 def _basket_count(items: DataFrame) -> int:
