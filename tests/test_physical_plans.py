@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import COUNTRIES, line, write_extracts
-from tillstar.model.lines import LINE
+from tests.support import COUNTRIES, line, text_lines, write_extracts
+from tillstar.learning.anomalies import invoice_scores
+from tillstar.model.lines import LINE, good_lines
 from tillstar.plans.queries import extend_warehouse
 from tillstar.reports import queries
 from tillstar.session import default_setting
@@ -67,3 +68,8 @@ def test_the_audit_of_an_extended_warehouse_shuffles_no_whole_fact(spark, tmp_pa
     with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         shuffled = re.findall(r"\) Exchange\nInput .*", explain(audit))
     assert shuffled and not any("description" in columns for columns in shuffled)
+
+
+def test_invoices_meet_all_habits_of_their_customer_in_one_join(spark, explain):
+    plan = explain(invoice_scores(good_lines(text_lines(spark, line()))))
+    assert len(re.findall(r"Left keys .*customer_id", plan)) == 1

@@ -8,13 +8,16 @@ customer has little history. Each signal is a surprise in nats, so they can be a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import or_zero, total
-from tillstar.session import concurrently, materialize
+from tillstar.session import concurrently, materialize, small_scans
 
 SIGNALS = ("quantity", "price", "total", "timing", "destination")
+_HABITS = ("timing", "destination")
 
 # What is assumed before any evidence weighs as much as this many observations.
 _PRIOR_WEIGHT = 3.0
@@ -25,7 +28,8 @@ _TAIL_DEGREES = 4
 
 def invoice_scores(lines: DataFrame) -> DataFrame:
     """One row per invoice: a score for each signal, their sum and the ``main_signal``."""
-    invoices = materialize(_judged_by_products(lines), "invoices")
+    with small_scans(lines.sparkSession):
+        invoices = materialize(_judged_by_products(lines), "invoices")
     judged = _judged_by_customer(invoices)
     scores = [F.col(f"{signal}_score") for signal in SIGNALS]
     named = (
@@ -77,24 +81,32 @@ def _judged_by_products(lines: DataFrame) -> DataFrame:
 
 
 def _judged_by_customer(invoices: DataFrame) -> DataFrame:
-    """Add the other three scores. Guests match no customer and are judged against the shop."""
+    """Add the other three scores. Guests match no customer and are judged against the shop.
+
+    All that is usual for a customer is put in one row, so the invoices are shuffled once at most.
+    """
 
-    def counted(name: str, *keys: str) -> DataFrame:
-        return materialize(invoices.groupBy(*keys).agg(F.count("*").alias(name)), name)
+    def in_shop(name: str) -> DataFrame:
+        return materialize(invoices.groupBy(name).agg(F.count("*").alias(f"shop_{name}")), name)
 
-    own = invoices.groupBy("customer_id").agg(F.count("*").alias("own_invoices"), _moments("total"))
-    invoice_count, customers, *habits = concurrently(
+    known = invoices.where(F.col("customer_id").isNotNull())
+    own = known.groupBy("customer_id").agg(F.count("*").alias("own_invoices"), _moments("total"))
+    for name in _HABITS:
+        counts = known.where(F.col(name).isNotNull()).groupBy("customer_id", name).count()
+        habit = F.map_from_entries(F.collect_list(F.struct(name, "count"))).alias(f"own_{name}")
+        own = own.join(counts.groupBy("customer_id").agg(habit), "customer_id", "left")
+    invoice_count, customers, *shop = concurrently(
         invoices.sparkSession,
         invoices.count,
         lambda: materialize(own, "customer-norms"),
-        lambda: counted("own_timing", "customer_id", "timing"),
-        lambda: counted("own_destination", "customer_id", "destination"),
-        lambda: counted("shop_timing", "timing"),
-        lambda: counted("shop_destination", "destination"),
+        *(partial(in_shop, name) for name in _HABITS),
     )
     judged = invoices.join(customers, "customer_id", "left")
-    for counts in habits:
-        judged = judged.join(counts, counts.columns[:-1], "left")
+    judged = judged.withColumns(
+        {f"own_{name}": F.try_element_at(f"own_{name}", name) for name in _HABITS}
+    )
+    for name, counts in zip(_HABITS, shop):
+        judged = judged.join(counts, name, "left")
     return judged.withColumns(
         {
             "total_score": _deviation("total"),
