@@ -39,13 +39,18 @@ def test_a_task_numbers_at_most_half_a_million_lines(spark):
 def test_compaction_takes_as_many_tasks_as_its_rows_need(spark, warehouse, monkeypatch):
     bulk.load_everything(warehouse, feed_of(spark, *(line(invoice_id=str(n)) for n in range(200))))
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
-    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    monkeypatch.setattr("tillstar.tables._SMALLEST_TASK", "tillstar.test.unused")
+    with (
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"),
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionNum", "10000"),
+    ):
         compaction.compact_facts(warehouse)
     assert len(warehouse.fact_by_month.data_files()) == 20
     assert warehouse.fact_by_month.read().count() == 200
 
 
-def test_facts_are_keyed_again_in_small_pieces(spark, warehouse, bulky_day):
+def test_facts_are_keyed_again_in_small_pieces(spark, warehouse, bulky_day, monkeypatch):
+    monkeypatch.setattr("tillstar.warehouse.facts.LINES_PER_TASK", 15_000)
     bulk.load_everything(warehouse, replace(feed_of(spark), lines=bulky_day))
     rekey_facts(warehouse, warehouse.countries())
     assert len(warehouse.fact_transaction.data_files()) >= 3
