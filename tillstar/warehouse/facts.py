@@ -165,7 +165,7 @@ def _in_chunks(batch: LineBatch, size: int) -> DataFrame:
         .groupBy(*lines.columns)
         .count()
         .withColumn("_chunk", F.expr(f"explode(sequence(0, (count - 1) DIV {size}))"))
-        .repartition(ceil(sum(batch.line_counts.values()) / LINES_PER_TASK))
+        .repartition(ceil(sum(batch.line_counts.values()) / LINES_PER_TASK) or 1)
     )
     copies = F.expr(f"explode(sequence(1, least({size}, count - _chunk * {size})))")
     others = lines.join(busy, moment, "left_anti").withColumn("_chunk", F.lit(0))
