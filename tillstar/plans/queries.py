@@ -114,11 +114,15 @@ def extend_warehouse(
 
     # Only ids are compared fact by fact. Keys are followed once for all the facts that share them.
     facts, shown = warehouse.facts(), ["month", "local_currency"]
+    month = month_of(F.col("invoice_date")).alias("month")
+    currencies = warehouse.rates().selectExpr("id AS fx_rate_id", "exchange AS local_currency")
     changes = (
-        facts.select("id", *shown, meaning.alias("means"))
+        warehouse.fact_transaction.read()
+        .select("id", "fx_rate_id", month, meaning.alias("means"))
         .join(before, "id", "left")
-        .groupBy(*shown)
+        .groupBy("month", "fx_rate_id")
         .agg(F.expr("count_if(means IS DISTINCT FROM meant) AS changed_ids"))
+        .join(currencies, "fx_rate_id", "left")
     )
     keys = ["country_id", "fx_rate_id", "date_id", "market", "alpha_code", "day", "invoice_date"]
     alike = facts.groupBy(*shown, *keys).agg(
