@@ -15,6 +15,7 @@ from tests.support import in_order, rows
 from tillstar.llm import queries, weight_table
 from tillstar.llm.corpus import in_fold
 from tillstar.llm.language_model import Design, MaxEnt, score_texts
+from tillstar.llm.weight_rows import relative_odds
 from tillstar.llm.word_classes import Classes, UnitCounts
 
 UNIGRAM_SCORES = (files("tillstar.llm") / "sql" / "unigram_scores.sql").read_text()
@@ -145,3 +146,38 @@ def test_further_held_out_texts_change_no_other_score(spark, chance):
         for given in (records[:50], records)
     )
     assert dict(many[:50]) == pytest.approx(dict(few), rel=1e-9)
+
+
+def test_more_tokens_take_no_more_calls_of_the_exponential(monkeypatch):
+    exp, cells, random = np.exp, [], np.random.default_rng(3)
+
+    def watched(values, **options):
+        cells[-1] += values.size
+        return exp(values, **options)
+
+    monkeypatch.setattr(np, "exp", watched)
+    for count in (100, 50_000):
+        cells.append(0)
+        tokens = random.integers(0, 1000, (3, count), np.uint32)
+        model = MaxEnt(SMALL, np.ones(1000, int), np.zeros(SMALL.shape(1000), np.float32))
+        model.learn([tokens])
+        model.log10_chances(tokens)
+    assert cells[0] == cells[1]
+
+
+def test_odds_are_in_proportion_to_the_exponential_and_vanish_far_below():
+    logits = np.linspace(-60, 60, 100_001, dtype=np.float32)
+    ratios = relative_odds(logits.copy(), np.empty_like(logits)) / np.exp(logits, dtype=float)
+    assert ratios.max() == pytest.approx(ratios.min(), rel=1e-5)
+    lowest = np.array([-100, -1e9], np.float32)
+    assert all(0 <= odds < 1e-34 for odds in relative_odds(lowest, np.empty_like(lowest)))
+
+
+@pytest.mark.parametrize("copies", [1, 1500])
+def test_every_copy_of_a_token_in_a_step_moves_the_weights_that_score_it(copies):
+    model = MaxEnt(SMALL, np.ones(16, int), np.zeros(SMALL.shape(16), np.float32))
+    token = np.array([[6], [2], [3]], np.uint32)
+    assert 10 ** model.log10_chances(token) == pytest.approx(1 / 16)
+    model.learn([token.repeat(copies, axis=1)])
+    odds = np.exp(len(SMALL.contexts) * copies / (16 + copies))
+    assert 10 ** model.log10_chances(token) == pytest.approx((odds / (odds + 3)) ** 2, rel=1e-4)

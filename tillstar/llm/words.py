@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,16 +47,33 @@ class Words:
         self.text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
-        self.owner = np.repeat(np.arange(len(texts)), self.counts)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-        runs = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        encoded = runs.take(word_runs).dictionary_encode()
-        self.codes = encoded.indices.to_numpy().astype(np.intp)
-        self.distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        self._edges, self._word_runs = edges, word_runs
 
     def __len__(self) -> int:
         return len(self.starts)
 
+    def spellings(self) -> pa.Array:
+        """All words in their order, without a Python object for any."""
+        buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self.data)]
+        runs = pa.Array.from_buffers(pa.large_binary(), len(self._edges) - 1, buffers)
+        return runs.take(self._word_runs)
+
+    @cached_property
+    def owner(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        return self._encoded.indices.to_numpy().astype(np.intp)
+
+    @cached_property
+    def distinct(self) -> np.ndarray:
+        return self._encoded.dictionary.to_numpy(zero_copy_only=False)
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return self.spellings().dictionary_encode()
+
     def hashes(self, respell: Callable[[bytes], bytes] | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of what ``respell`` makes of it."""
         spellings = map(respell, self.distinct) if respell else self.distinct
