@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import gzip
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -110,6 +112,29 @@ def data_files(folder) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
+    """In any stage of ``action``, if ten rows fill a task and Spark merges only empty ones."""
+    context, group = spark.sparkContext, uuid4().hex
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": "10000",
+    }
+    for key, value in unmerged.items():
+        spark.conf.set(key, value)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with patch("tillstar.session.ROWS_PER_TASK", 10):
+            action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key in unmerged:
+            spark.conf.unset(key)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    return max(stage.numTasks for stage in stages)
+
+
 def rows(result: DataFrame, *expressions: str) -> list[tuple]:
     """The rows, or these expressions of them, as tuples in ascending order with nulls first."""
     chosen = result.selectExpr(*expressions) if expressions else result

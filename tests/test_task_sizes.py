@@ -8,11 +8,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY, feed_of, land, line, rows, text_lines
+from tests.support import MONDAY, feed_of, land, line, most_tasks, rows, text_lines
 from tillstar import session
 from tillstar.operators import partners
 from tillstar.plans import bulk, compaction, runs
 from tillstar.plans.feed import Feed
+from tillstar.quality.keys import constraint_violations
 from tillstar.session import cluster_size, default_setting, materialize
 from tillstar.sources.landed import listed_files
 from tillstar.streaming.runner import batch_writer, drain, file_reader
@@ -20,6 +21,8 @@ from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.facts import number_lines, rekey_facts
 from tillstar.warehouse.staging import Staging, held_lines
 
+ONE_BUSY_SECOND = [line(invoice_id=str(n)) for n in range(600)]
+
 
 @pytest.fixture
 def bulky_day(spark):
@@ -98,3 +101,8 @@ def test_baskets_are_paired_in_as_many_tasks_as_their_pairs_need(spark, monkeypa
     best = rows(partners.top_partners(items, 1), "item", "other", "shared")
     assert best == [(0, 1, 50), (1, 0, 50), (2, 0, 50)]
     assert re.search(r"hashpartitioning\(basket#\w+, 30\)", capsys.readouterr().out)
+
+
+def test_keys_are_checked_in_as_many_tasks_as_the_facts_need(spark, warehouse):
+    bulk.load_everything(warehouse, feed_of(spark, *ONE_BUSY_SECOND))
+    assert most_tasks(spark, lambda: constraint_violations(warehouse).collect()) >= 50

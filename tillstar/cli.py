@@ -26,7 +26,7 @@ from tillstar.quality.has_rows import check_stored_rows
 from tillstar.quality.keys import constraint_violations
 from tillstar.reports import queries as report_queries
 from tillstar.reports.transactions import warehouse_report
-from tillstar.session import build_session, materialize
+from tillstar.session import build_session
 from tillstar.sources.csv_files import ENDINGS, FileOptions
 from tillstar.sources.extracts import Extracts
 from tillstar.streaming.loads import append_arriving_files
@@ -152,7 +152,7 @@ def check_rows(spark: SparkSession, options: Namespace) -> int:
 
 def check(spark: SparkSession, options: Namespace) -> int:
     """Test every primary, unique and foreign key of the stored tables."""
-    results = materialize(constraint_violations(_existing(spark, options)), "checks")
+    results = constraint_violations(_existing(spark, options))
     _deliver(results, options)
     return int(not results.where("violations > 0").isEmpty())
 

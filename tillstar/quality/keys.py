@@ -117,7 +117,7 @@ def constraint_violations(warehouse: Warehouse) -> DataFrame:
             whole_total(F.when(F.size("misdirected") > 0, F.col("count"))).alias("violations"),
         )
     )
-    return reduce(DataFrame.unionByName, results)
+    return warehouse.summarized(reduce(DataFrame.unionByName, results))
 
 
 def _uniqueness(rows: DataFrame, table_name: str, kind: str, columns: list[str]) -> DataFrame:

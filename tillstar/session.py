@@ -146,6 +146,13 @@ def small_shuffle_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
+    """For a while, keep tasks small on both sides of a shuffle that groups so many rows finely."""
+    with small_scans(spark), small_shuffle_tasks(spark, rows):
+        yield
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     """List many paths with a task per core for a while; a task each is several times slower."""
     return default_setting(spark, _LISTING_TASKS, str(cluster_size(spark)))

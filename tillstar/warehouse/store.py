@@ -14,7 +14,7 @@ from tillstar.folders import Folder
 from tillstar.functions.calendar import DateRange, distinct_dates, time_literal
 from tillstar.model.facts import local_amount
 from tillstar.model.lines import LINE, is_return, with_derived_columns
-from tillstar.session import concurrently, scratch_location
+from tillstar.session import concurrently, materialize, scratch_location, small_tasks
 from tillstar.sources.lake import Lake
 from tillstar.tables import Table, TableSpec
 from tillstar.warehouse import schema
@@ -147,6 +147,11 @@ class Warehouse:
         """The facts with their country only, for jobs that have no use for the rate lookup."""
         return self._with_country(self.fact_transaction.read(file_dates))
 
+    def summarized(self, figures: DataFrame) -> DataFrame:
+        """Work out ``figures`` that group all facts by id or time, in more tasks for more facts."""
+        with small_tasks(self.spark, self.fact_transaction.read().count()):
+            return materialize(figures, "figures")
+
     def returns(self) -> DataFrame:
         return self.facts().where(is_return())
 
