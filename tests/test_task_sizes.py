@@ -106,3 +106,7 @@ def test_baskets_are_paired_in_as_many_tasks_as_their_pairs_need(spark, monkeypa
 def test_keys_are_checked_in_as_many_tasks_as_the_facts_need(spark, warehouse):
     bulk.load_everything(warehouse, feed_of(spark, *ONE_BUSY_SECOND))
     assert most_tasks(spark, lambda: constraint_violations(warehouse).collect()) >= 50
+
+
+def test_the_times_of_lines_are_tallied_in_small_pieces(spark, bulky_day):
+    assert most_tasks(spark, lambda: LineBatch.of(bulky_day)) >= 3

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import DateRange, is_one_of
 from tillstar.model.lines import LINE
-from tillstar.session import materialize
+from tillstar.session import materialize, small_tasks
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,8 @@ class LineBatch:
     @classmethod
     def of(cls, staged: DataFrame) -> LineBatch:
         good_time = F.when(F.col("is_good"), F.col("invoice_date")).alias("invoice_date")
-        tally = materialize(LINE.typed(staged).groupBy("file_date", good_time).count(), "tally")
+        with small_tasks(staged.sparkSession):
+            tally = materialize(LINE.typed(staged).groupBy("file_date", good_time).count(), "tally")
         is_bad = F.col("invoice_date").isNull()
         per_date = tally.groupBy("file_date").agg(
             F.sum("count").alias("lines"),
