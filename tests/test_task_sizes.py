@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import MONDAY, feed_of, land, line, most_tasks, rows, text_lines
 from tillstar import session
+from tillstar.functions.calendar import DateRange
 from tillstar.operators import partners
 from tillstar.plans import bulk, compaction, runs
 from tillstar.plans.feed import Feed
+from tillstar.quality.has_rows import check_stored_rows
 from tillstar.quality.keys import constraint_violations
 from tillstar.session import cluster_size, default_setting, materialize
 from tillstar.sources.landed import listed_files
@@ -22,6 +25,8 @@ from tillstar.warehouse.facts import number_lines, rekey_facts
 from tillstar.warehouse.staging import Staging, held_lines
 
 ONE_BUSY_SECOND = [line(invoice_id=str(n)) for n in range(600)]
+TWO_MONTHS = DateRange(MONDAY, MONDAY + timedelta(59))
+LATE_LINES = [line(day, invoice_date=f"{MONDAY} 10:00:00") for day in TWO_MONTHS.dates()] * 10
 
 
 @pytest.fixture
@@ -110,3 +115,8 @@ def test_keys_are_checked_in_as_many_tasks_as_the_facts_need(spark, warehouse):
 
 def test_the_times_of_lines_are_tallied_in_small_pieces(spark, bulky_day):
     assert most_tasks(spark, lambda: LineBatch.of(bulky_day)) >= 3
+
+
+def test_stored_rows_are_checked_in_as_many_tasks_as_the_facts_need(spark, warehouse):
+    bulk.load_everything(warehouse, feed_of(spark, *LATE_LINES))
+    assert most_tasks(spark, lambda: check_stored_rows(warehouse, TWO_MONTHS)) >= 30

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import DateRange, midnight
 from tillstar.quality import DataQualityError
-from tillstar.session import materialize
+from tillstar.session import materialize, small_tasks
 from tillstar.sources.extracts import Extracts
 from tillstar.sources.listing import daily_files, has_country_file
 from tillstar.sources.responses import current_responses
@@ -81,12 +81,14 @@ def check_stored_rows(
     ``sources`` says what existed for each date; by default the load log does. ``enforce`` raises an
     error that names every failed table and date.
     """
-    stored = warehouse.fact_transaction.read(dates.dates()).groupBy("file_date", "date_id").count()
+    facts = warehouse.fact_transaction.read(dates.dates())
+    stored = facts.groupBy("file_date", "date_id").count()
     known = warehouse.dim_date.read().select("id").distinct()
     times = stored.join(known, F.col("date_id") == F.col("id"), "left")
     sources = logged_sources(warehouse, dates) if sources is None else sources
     figures = _figures(sources.where(dates.holds(F.col("run_date"))), warehouse, times)
-    checks = materialize(row_checks(figures), "checks")
+    with small_tasks(warehouse.spark, facts.count()):
+        checks = materialize(row_checks(figures), "checks")
     if enforce:
         require_passed(checks)
     return checks
