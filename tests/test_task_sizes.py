@@ -125,3 +125,11 @@ def test_stored_rows_are_checked_in_as_many_tasks_as_the_facts_need(spark, wareh
 def test_ids_are_counted_after_a_replay_in_as_many_tasks_as_they_need(spark, tmp_path):
     folder = write_extracts(tmp_path, {"transaction_lines": ONE_BUSY_SECOND})
     assert most_tasks(spark, lambda: queries.replay_dates(spark, folder).collect()) >= 50
+
+
+def test_facts_are_linked_to_late_rates_in_small_pieces(spark, warehouse, bulky_day, monkeypatch):
+    monkeypatch.setattr("tillstar.warehouse.facts.LINES_PER_TASK", 15_000)
+    bulk.load_everything(warehouse, replace(feed_of(spark), lines=bulky_day, responses=None))
+    bulk.load_lookups(warehouse, feed_of(spark))
+    assert len(warehouse.fact_transaction.data_files()) >= 3
+    assert warehouse.facts().where("rates = 10").count() == bulky_day.count()

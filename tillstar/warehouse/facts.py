@@ -100,7 +100,10 @@ def relink_rates(warehouse: Warehouse, days: Collection[date] | None = None) ->
         outdated = looked_up(candidates).where("fx_rate_id IS DISTINCT FROM due")
         if dates := distinct_dates(outdated, "file_date"):
             linked = looked_up(dates).withColumn("fx_rate_id", F.col("due"))
-            table.replace(linked.select(*table.schema.names).hint("rebalance", "file_date"), dates)
+            linked = linked.select(*table.schema.names).hint("rebalance", "file_date")
+            # Spark splits a big date no finer than into the pieces in which it was read.
+            with small_scans(warehouse.spark):
+                table.replace(linked, dates)
         return dates
 
 
