@@ -138,3 +138,8 @@ def test_facts_are_linked_to_late_rates_in_small_pieces(spark, warehouse, bulky_
 def test_appended_ids_are_compared_in_as_many_tasks_as_they_need(spark, tmp_path):
     folder = write_extracts(tmp_path, {"resent_lines": [(*sent, 1) for sent in ONE_BUSY_SECOND]})
     assert most_tasks(spark, lambda: queries.append_load(spark, folder).collect()) >= 50
+
+
+def test_a_run_judges_its_dates_in_as_many_tasks_as_its_lines_need(spark, warehouse):
+    run, feed = runs.LoadRun(warehouse), feed_of(spark, *LATE_LINES)
+    assert most_tasks(spark, lambda: run.load(feed, TWO_MONTHS.dates())) >= 30

@@ -30,7 +30,7 @@ from tillstar.model.lines import latest_deliveries
 from tillstar.plans.bulk import load_lookups, replace_quarantine
 from tillstar.plans.feed import Feed
 from tillstar.plans.outcomes import Sightings, date_outcomes
-from tillstar.session import concurrently, materialize, scratch_scope, small_scans
+from tillstar.session import concurrently, materialize, scratch_scope, small_scans, small_tasks
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.dimensions import (
     has_country_list,
@@ -172,7 +172,8 @@ class LoadRun:
         if feed.delivery_ids:
             outcomes = outcomes.join(self._deliveries(feed, seen.dates, "run_date"), "run_date")
         entries = stamped(outcomes, self.extracted_at).withColumn("attempt", F.lit(self.attempt))
-        entries = materialize(entries, "outcomes")
+        with small_tasks(self.warehouse.spark, sum(batch.line_counts.values())):
+            entries = materialize(entries, "outcomes")
         self.warehouse.load_log.insert_missing(entries, ["run_date", "attempt"])
         return entries
 
