@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import MONDAY, feed_of, land, line, most_tasks, rows, text_lines, write_extracts
 from tillstar import session
-from tillstar.functions.calendar import DateRange
+from tillstar.functions.calendar import DateRange, utc_now
 from tillstar.operators import partners
 from tillstar.plans import bulk, compaction, queries, runs
 from tillstar.plans.feed import Feed
@@ -21,6 +21,7 @@ from tillstar.session import cluster_size, default_setting, materialize
 from tillstar.sources.landed import listed_files
 from tillstar.streaming.runner import batch_writer, drain, file_reader
 from tillstar.warehouse.batches import LineBatch
+from tillstar.warehouse.dimensions import merge_dates
 from tillstar.warehouse.facts import number_lines, rekey_facts
 from tillstar.warehouse.staging import Staging, held_lines
 
@@ -143,3 +144,10 @@ def test_appended_ids_are_compared_in_as_many_tasks_as_they_need(spark, tmp_path
 def test_a_run_judges_its_dates_in_as_many_tasks_as_its_lines_need(spark, warehouse):
     run, feed = runs.LoadRun(warehouse), feed_of(spark, *LATE_LINES)
     assert most_tasks(spark, lambda: run.load(feed, TWO_MONTHS.dates())) >= 30
+
+
+def test_times_are_merged_in_as_many_tasks_as_their_lines_need(spark, warehouse):
+    times = (f"{MONDAY} 10:{n // 60:02}:{n % 60:02}" for n in range(600))
+    batch = LineBatch.of(text_lines(spark, *(line(invoice_date=time) for time in times)))
+    assert most_tasks(spark, lambda: merge_dates(warehouse, batch, utc_now())) >= 50
+    assert warehouse.dim_date.read().count() == 600

@@ -13,7 +13,7 @@ from tillstar.functions.calendar import distinct_dates, is_one_of
 from tillstar.model.countries import COUNTRY, country_dimension
 from tillstar.model.dates import date_dimension
 from tillstar.model.rates import RATE_KEY, RATE_ROW, rate_dimension, winning_corrections
-from tillstar.session import concurrently, materialize
+from tillstar.session import concurrently, materialize, small_tasks
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.facts import rekey_facts, relink_rates
 from tillstar.warehouse.store import Warehouse, stamped
@@ -58,7 +58,8 @@ def merge_dates(warehouse: Warehouse, batch: LineBatch, extracted_at: datetime)
     stored times of the batch's days are compared; the table's order lets the scan skip the rest.
     """
     rows = stamped(date_dimension(batch.times), extracted_at)
-    warehouse.dim_date.insert_missing(rows, ["id"], among=batch.days.holds(F.col("date")))
+    with small_tasks(rows.sparkSession, sum(batch.line_counts.values())):
+        warehouse.dim_date.insert_missing(rows, ["id"], among=batch.days.holds(F.col("date")))
 
 
 def replace_rates(
