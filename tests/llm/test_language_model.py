@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, write_corpus
 from tests.support import in_order, rows
-from tillstar.llm import queries, weight_table
+from tillstar.llm import language_model, queries, weight_table
 from tillstar.llm.corpus import in_fold
 from tillstar.llm.language_model import Design, MaxEnt, score_texts
 from tillstar.llm.weight_rows import relative_odds
 from tillstar.llm.word_classes import Classes, UnitCounts
+from tillstar.session import materialize
 
 UNIGRAM_SCORES = (files("tillstar.llm") / "sql" / "unigram_scores.sql").read_text()
 SMALL = Design(classes=4, hash_bits=10, iterations=2, shard_tokens=15_000, listed_words=30)
@@ -181,3 +182,39 @@ def test_every_copy_of_a_token_in_a_step_moves_the_weights_that_score_it(copies)
     model.learn([token.repeat(copies, axis=1)])
     odds = np.exp(len(SMALL.contexts) * copies / (16 + copies))
     assert 10 ** model.log10_chances(token) == pytest.approx((odds / (odds + 3)) ** 2, rel=1e-4)
+
+
+def test_each_text_is_read_once_and_no_token_becomes_a_row(spark, chance, monkeypatch, capsys):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    def explained(stored, label):
+        stored.explain()
+        return materialize(stored, label)
+
+    monkeypatch.setattr(language_model, "materialize", explained)
+    docs = documents(spark, enumerate(prose(chance, 20) for _ in range(50)))
+    docs = docs.withColumn("text", F.udf(counted, "string")("text"))
+    assert score_texts(docs, in_fold(7, 2), replace(SMALL, iterations=0)).count() == 50
+    assert reads.value == 50
+    assert "posexplode" not in capsys.readouterr().out
+
+
+def test_words_are_counted_and_numbered_across_bundles_and_batches(spark, chance, tmp_path):
+    records = list(enumerate([*ODD_TEXTS, *(f"{prose(chance, 6)} own{n}" for n in range(120))]))
+    docs, untrained = documents(spark, records).repartition(2), replace(SMALL, iterations=0)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(key, "1")
+    try:
+        scored = rows(score_texts(docs, in_fold(7, 2), untrained))
+    finally:
+        spark.conf.unset(key)
+    assert_base_matches_sql(scored, write_corpus(tmp_path, documents=records))
+
+
+def test_texts_without_any_word_are_just_their_ends(spark):
+    scored = score_texts(documents(spark, [(1, ""), (2, None), (3, " ")]), F.lit(False), SMALL)
+    assert rows(scored, "n_tokens", "n_known", "train_tokens") == [(1, 1, 3)] * 3

@@ -37,11 +37,12 @@ def squeezed(numbers: np.ndarray) -> bytes:
 def expanded(data: bytes, height: int, width: int) -> np.ndarray:
     """The matrix that :func:`squeezed` was given."""
     planes = pa.decompress(data[1:], data[0] * height * width, "zstd", asbytes=True)
-    folded = np.zeros((height, width), np.int64)
+    # The narrowest type that holds them makes for the shortest passes.
+    folded = np.zeros((height, width), np.min_scalar_type(256 ** data[0] - 1))
     for plane in np.frombuffer(planes, np.uint8).reshape(-1, height, width)[::-1]:
         folded <<= 8
         folded |= plane
-    return folded >> 1 ^ -(folded & 1)
+    return (folded >> 1 ^ -(folded & 1)).view(f"i{folded.itemsize}").astype(np.int64)
 
 
 def piece_slices(rows: np.ndarray) -> Iterator[slice]:
