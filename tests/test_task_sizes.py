@@ -151,3 +151,14 @@ def test_times_are_merged_in_as_many_tasks_as_their_lines_need(spark, warehouse)
     batch = LineBatch.of(text_lines(spark, *(line(invoice_date=time) for time in times)))
     assert most_tasks(spark, lambda: merge_dates(warehouse, batch, utc_now())) >= 50
     assert warehouse.dim_date.read().count() == 600
+
+
+def test_a_busy_second_is_tallied_as_one_row_and_doubled_rows_still_show(spark, warehouse, capsys):
+    bulk.load_everything(warehouse, feed_of(spark, *ONE_BUSY_SECOND))
+    for table in (warehouse.dim_date, warehouse.fact_transaction):
+        table.append(table.snapshot())
+    tallies = warehouse.fact_tallies()
+    assert rows(tallies, "fact_rows", "distinct_ids", "joined_rows") == [(1200, 600, 2400)]
+    tallies.explain()
+    below_join = capsys.readouterr().out.partition("Join [date_id")[2]
+    assert re.search(r"keys=\[file_date#\w+, date_id#\w+\]", below_join)

@@ -135,12 +135,16 @@ def small_scans(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, _SCAN_BYTES, "8m")
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Among how many tasks to deal so many rows, if each holds all that it gets."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(rows / ROWS_PER_TASK))
+
+
 @contextmanager
 def small_shuffle_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
     """For a while, cut shuffles finely enough for so many rows, and merge only small pieces."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(rows / ROWS_PER_TASK))
     with (
-        default_setting(spark, _SHUFFLE_TASKS, str(tasks)),
+        default_setting(spark, _SHUFFLE_TASKS, str(tasks_for(spark, rows))),
         default_setting(spark, _SHUFFLE_BYTES, "16m"),
     ):
         yield

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillstar.folders import Folder
 from tillstar.functions.calendar import DateRange, distinct_dates, time_literal
+from tillstar.functions.money import total, whole_total
 from tillstar.model.facts import local_amount
 from tillstar.model.lines import LINE, is_return, with_derived_columns
-from tillstar.session import concurrently, materialize, scratch_location, small_tasks
+from tillstar.session import concurrently, materialize, scratch_location, small_tasks, tasks_for
 from tillstar.sources.lake import Lake
 from tillstar.tables import Table, TableSpec
 from tillstar.warehouse import schema
@@ -152,6 +153,28 @@ class Warehouse:
         with small_tasks(self.spark, self.fact_transaction.read().count()):
             return materialize(figures, "figures")
 
+    def fact_tallies(self) -> DataFrame:
+        """Per file date: its facts, their distinct ids, pairs with ``dim_date`` and total.
+
+        Facts are summed per time before they meet ``dim_date``, so no busy second fills a task.
+        Only ids are shuffled one by one, to tasks that no setting of the session can merge.
+        """
+        facts = self.facts().groupBy("file_date", "date_id")
+        per_time = facts.agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
+        times = self.dim_date.read().groupBy(F.col("id").alias("date_id")).count()
+        joined = per_time.join(times, "date_id", "left").groupBy("file_date")
+        sums = joined.agg(
+            whole_total("facts").alias("fact_rows"),
+            whole_total(F.col("facts") * F.col("count")).alias("joined_rows"),
+            total("amount").alias("base_total"),
+        )
+        ids = self.fact_transaction.read().select("file_date", "id")
+        ids = ids.repartition(tasks_for(self.spark, ids.count()), "file_date", "id")
+        distinct = ids.groupBy("file_date").agg(F.count_distinct("id").alias("distinct_ids"))
+        return sums.join(distinct, "file_date").select(
+            "file_date", "fact_rows", "distinct_ids", "joined_rows", "base_total"
+        )
+
     def returns(self) -> DataFrame:
         return self.facts().where(is_return())
 
