@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 from importlib.resources import files
 
@@ -218,3 +219,30 @@ def test_words_are_counted_and_numbered_across_bundles_and_batches(spark, chance
 def test_texts_without_any_word_are_just_their_ends(spark):
     scored = score_texts(documents(spark, [(1, ""), (2, None), (3, " ")]), F.lit(False), SMALL)
     assert rows(scored, "n_tokens", "n_known", "train_tokens") == [(1, 1, 3)] * 3
+
+
+def test_a_step_makes_no_copy_of_all_the_rows_that_it_moves():
+    design, tokens = Design(), np.random.default_rng(4).integers(0, 2000, (3, 2048), np.uint32)
+    model = MaxEnt(design, np.ones(2000, int), np.zeros(design.shape(2000), np.float32))
+    model.learn([tokens])
+    tracemalloc.start()
+    try:
+        model.learn([tokens])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * 2048 * len(design.contexts) * model.weights[0].nbytes
+
+
+def test_learning_takes_the_plain_gradient_steps_however_often_a_row_comes_again():
+    tokens = (np.random.default_rng(5).zipf(1.3, (3, 5000)) % 1000).astype(np.uint32)
+    model = MaxEnt(SMALL, np.ones(1000, int), np.zeros(SMALL.shape(1000), np.float32))
+    weights, seen = np.zeros(model.weights.shape), np.zeros(len(model.weights))
+    for step in language_model._steps(tokens, 2048, SMALL, model.section):
+        odds = np.exp(model.priors[step.prior] + weights[step.rows].sum(axis=0))
+        errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(SMALL.classes)[step.member]
+        uses = np.bincount(step.rows.ravel(), minlength=len(seen))
+        np.subtract.at(weights, step.rows, errors / (16 + uses + np.sqrt(seen))[step.rows, None])
+        seen += uses
+    model.learn([tokens])
+    assert model.weights == pytest.approx(weights, abs=1e-4)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 from numpy.polynomial import Chebyshev, Polynomial
 
-_ROWS_IN_CACHE = 1024
+ROWS_IN_CACHE = 1024
+
+_LINE_BYTES = 64
 
 _QUARTER_POWER = Chebyshev.interpolate(lambda x: 2 ** (x / 4), 3, (-0.5, 0.5))
 _CUBIC = _QUARTER_POWER.convert(kind=Polynomial).coef
@@ -19,27 +22,35 @@ _LEAST_LOGIT = np.float32(-80)
 _LOG2_E = np.float32(np.log2(np.e))
 
 
+def aligned_zeros(*shape: int) -> np.ndarray:
+    """They start on a cache line, so that a row lies in as few lines as it can."""
+    cells = np.zeros(math.prod(shape) + _LINE_BYTES, np.float32)
+    first = -cells.ctypes.data % _LINE_BYTES // cells.itemsize
+    return cells[first : first + math.prod(shape)].reshape(shape)
+
+
 def cached_parts(rows: int) -> Iterator[slice]:
     """Runs of rows that stay in the processor's cache from one pass to the next."""
-    return (slice(first, first + _ROWS_IN_CACHE) for first in range(0, rows, _ROWS_IN_CACHE))
+    return (slice(first, first + ROWS_IN_CACHE) for first in range(0, rows, ROWS_IN_CACHE))
 
 
-def relative_odds(logits: np.ndarray, out: np.ndarray) -> np.ndarray:
+def relative_odds(
+    logits: np.ndarray, out: np.ndarray, room: np.ndarray | None = None
+) -> np.ndarray:
     """``exp(logits)`` times one constant, to a few parts in a million. ``logits`` is used up.
 
-    On many processors ``np.exp`` goes cell by cell.
+    On many processors ``np.exp`` goes cell by cell. ``room`` is a spare array of the same shape.
     """
     if logits.min() < _LEAST_LOGIT:
         np.maximum(logits, _LEAST_LOGIT, out=logits)
     logits *= _LOG2_E
-    rounded = logits + _ROUNDER
+    rounded = np.add(logits, _ROUNDER, out=room)
     logits -= np.subtract(rounded, _ROUNDER, out=out)
     np.add(logits, _SQUARE, out=out)
     for coefficient in (_LINEAR, _CONSTANT):
         out *= logits
         out += coefficient
-    out *= out
-    out *= out
+    np.square(np.square(out, out=out), out=out)
     exponents, bits = rounded.view(np.uint32), out.view(np.uint32)
     exponents <<= 23
     bits += exponents
@@ -53,12 +64,24 @@ def scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return products
 
 
+def take_rows(table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """``table[rows]``, in the first rows of ``room``."""
+    # In its default mode, ``take`` would fill a new array first and copy that.
+    return table.take(rows, axis=0, out=room[: len(rows)], mode="clip")
+
+
 def put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``table[rows] = values``. A row that comes again keeps its last values."""
     whole_row = np.dtype((np.void, table.strides[0]))
     table.view(whole_row).put(rows, values.view(whole_row))
 
 
+def add_distinct_rows(table: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
+    """``table[rows] += moves``, where no row comes again. ``moves`` is used up."""
+    moves += table.take(rows, axis=0)
+    put_rows(table, rows, moves)
+
+
 def add_rows(table: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
     """``np.add.at`` for whole rows of an even width."""
     # A scattered sum costs the same for a complex number as for a real one, and adds two cells.

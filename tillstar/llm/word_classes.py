@@ -85,20 +85,20 @@ class Classes:
 
     def choices(self, units: np.ndarray, levels: range) -> tuple[np.ndarray, ...]:
         """The token, class and member of each choice on ``levels`` that leads to these units."""
-        firsts, depths = np.cumsum([0, *self.units]), np.full(len(units), 2)
-        for first in firsts[2:-1].tolist():
-            depths += units >= first
-        made = np.minimum(depths, levels.stop) - levels.start
-        starts, places = np.cumsum(made) - made - levels.start, units - firsts.take(depths - 1)
-        picks = np.empty(made.sum(), np.int64)
+        units, picks = units.astype(np.int64), np.empty((len(units), len(levels)), np.int64)
+        places, is_made = units - sum(self.units), np.empty(picks.shape, bool)
         for level in reversed(range(levels.start, len(self.units))):
-            deep = np.flatnonzero(depths > level) if level > 1 else slice(None)
-            place = places[deep]
+            # Among the members of this level: the unit, or else the class that it lies below.
+            # A unit of a higher level has a negative place.
+            places = np.minimum(places // self.width, units - sum(self.units[: level + 1]))
+            places += self.units[level]
             if level in levels:
-                picks[starts[deep] + level] = place + sum(self.classes[:level]) * self.width
-            places[deep] = place // self.width + self.units[max(level - 1, 0)]
+                is_made[:, level - levels.start] = places >= 0
+                picks[:, level - levels.start] = places + sum(self.classes[:level]) * self.width
+        made = np.flatnonzero(is_made)
+        picks = picks.take(made)
         classes = picks // self.width
-        return np.repeat(np.arange(len(units)), made), classes, picks - classes * self.width
+        return made // len(levels), classes, picks - classes * self.width
 
     def member_counts(self, counts: UnitCounts, level: int, classes: np.ndarray) -> np.ndarray:
         """For some classes of a level, the count of all units at or below each member."""
