@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 from numpy.polynomial import Chebyshev, Polynomial
 
-ROWS_IN_CACHE = 1024
+# So many softmaxes stay in the processor's cache, together with the rows that they were read from.
+ROWS_IN_CACHE = 256
 
 _LINE_BYTES = 64
 
 _QUARTER_POWER = Chebyshev.interpolate(lambda x: 2 ** (x / 4), 3, (-0.5, 0.5))
 _CUBIC = _QUARTER_POWER.convert(kind=Polynomial).coef
 # Without its leading coefficient, the cubic's fourth power is about 2**41 times too large.
-_CONSTANT, _LINEAR, _SQUARE = (_CUBIC[:3] / _CUBIC[3]).astype(np.float32)
+# Constants are arrays, since numpy would make one of a scalar in every call.
+_CONSTANT, _LINEAR, _SQUARE = (np.array(term / _CUBIC[3], np.float32) for term in _CUBIC[:3])
 # Adding this rounds a number, and leaves it less 41 in the lowest bits of the sum.
-_ROUNDER = np.float32((3 << 22) - 41)
-_LEAST_LOGIT = np.float32(-80)
-_LOG2_E = np.float32(np.log2(np.e))
+_ROUNDER = np.array((3 << 22) - 41, np.float32)
+_LEAST_LOGIT = -80
+_LOG2_E = np.array(np.log2(np.e), np.float32)
+_FRACTION_BITS = np.array(23, np.uint32)
 
 
 def aligned_zeros(*shape: int) -> np.ndarray:
@@ -29,9 +32,20 @@ def aligned_zeros(*shape: int) -> np.ndarray:
     return cells[first : first + math.prod(shape)].reshape(shape)
 
 
-def cached_parts(rows: int) -> Iterator[slice]:
-    """Runs of rows that stay in the processor's cache from one pass to the next."""
-    return (slice(first, first + ROWS_IN_CACHE) for first in range(0, rows, ROWS_IN_CACHE))
+def cached_parts(cells: np.ndarray) -> list[np.ndarray]:
+    """Views of runs of ``ROWS_IN_CACHE`` rows, and of the rest."""
+    whole = len(cells) - len(cells) % ROWS_IN_CACHE
+    parts = list(cells[:whole].reshape(-1, ROWS_IN_CACHE, *cells.shape[1:]))
+    return parts if whole == len(cells) else [*parts, cells[whole:]]
+
+
+def cached_columns(matrix: np.ndarray) -> list[np.ndarray]:
+    """Flat copies of runs of ``ROWS_IN_CACHE`` columns, and of the rest."""
+    height, width = matrix.shape
+    whole = width - width % ROWS_IN_CACHE
+    runs = matrix[:, :whole].reshape(height, -1, ROWS_IN_CACHE).swapaxes(0, 1)
+    parts = list(runs.reshape(-1, height * ROWS_IN_CACHE))
+    return parts if whole == width else [*parts, matrix[:, whole:].ravel()]
 
 
 def relative_odds(
@@ -41,7 +55,7 @@ def relative_odds(
 
     On many processors ``np.exp`` goes cell by cell. ``room`` is a spare array of the same shape.
     """
-    if logits.min() < _LEAST_LOGIT:
+    if logits.item(logits.argmin()) < _LEAST_LOGIT:
         np.maximum(logits, _LEAST_LOGIT, out=logits)
     logits *= _LOG2_E
     rounded = np.add(logits, _ROUNDER, out=room)
@@ -52,7 +66,7 @@ def relative_odds(
         out += coefficient
     np.square(np.square(out, out=out), out=out)
     exponents, bits = rounded.view(np.uint32), out.view(np.uint32)
-    exponents <<= 23
+    exponents <<= _FRACTION_BITS
     bits += exponents
     return out
 
@@ -64,16 +78,10 @@ def scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return products
 
 
-def take_rows(table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """``table[rows]``, in the first rows of ``room``."""
-    # In its default mode, ``take`` would fill a new array first and copy that.
-    return table.take(rows, axis=0, out=room[: len(rows)], mode="clip")
-
-
 def put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``table[rows] = values``. A row that comes again keeps its last values."""
-    whole_row = np.dtype((np.void, table.strides[0]))
-    table.view(whole_row).put(rows, values.view(whole_row), mode="clip")
+    whole_row = _opaque(table.strides[0])
+    table.view(whole_row).put(rows, values.view(whole_row), "clip")
 
 
 def add_distinct_rows(table: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
@@ -83,9 +91,20 @@ def add_distinct_rows(table: np.ndarray, rows: np.ndarray, moves: np.ndarray) ->
 
 
 def add_rows(table: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
-    """``np.add.at`` for whole rows of an even width."""
-    # A scattered sum costs the same for a complex number as for a real one, and adds two cells.
-    pairs = table.shape[1] // 2
-    cells = ((rows - np.arange(len(rows))) * pairs).repeat(pairs)
-    cells += np.arange(len(cells))
-    np.add.at(table.view(np.complex64).ravel(), cells, moves.view(np.complex64).ravel())
+    """``np.add.at`` for whole rows of an even width, where equal ``rows`` are neighbours."""
+    firsts = np.flatnonzero(run_edges(rows)[:-1])
+    # Summing a run costs the same for complex numbers as for real ones, and adds two cells.
+    sums = np.add.reduceat(moves.view(np.complex64), firsts)
+    add_distinct_rows(table, rows.take(firsts), sums.view(np.float32))
+
+
+def run_edges(numbers: np.ndarray) -> np.ndarray:
+    """Whether a run of equal numbers starts at each place. The place after the last counts too."""
+    edges = np.ones(len(numbers) + 1, bool)
+    np.not_equal(numbers[1:], numbers[:-1], out=edges[1:-1])
+    return edges
+
+
+@cache
+def _opaque(size: int) -> np.dtype:
+    return np.dtype((np.void, size))

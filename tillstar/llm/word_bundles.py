@@ -9,13 +9,15 @@ sent once for a bundle however often it occurs, no word is a hot key, and no tok
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched, groupby, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,15 +34,44 @@ _BUNDLED = (
 )
 _ANSWERS = "bundle bigint, codes binary, units binary"
 _BLOCKS_IN_BUNDLE = 16
+_BUNDLES_PER_TASK = 3
 _COUNTS_AT_ONCE = 1 << 20
 _LEAST_BUCKETS = 1024
 # Rows and bundles go by the number of their partition, followed by these bits for their place.
 _PLACE_BITS = 33
 
 
+@dataclass(frozen=True)
+class Bundles:
+    """The stored ``rows`` of ``count`` bundles, which were made in so many ``partitions``."""
+
+    rows: DataFrame
+    count: int
+    partitions: int
+    training_texts: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Bundles:
+        totals = rows.where("bucket IS NULL").agg(
+            F.count_distinct("bundle"),
+            F.max(F.shiftright("bundle", _PLACE_BITS)) + 1,
+            F.count_if(~F.col("held_out")),
+        )
+        count, partitions, training_texts = totals.first()
+        return cls(rows, count, partitions or 0, training_texts)
+
+    def by_bucket(self, parcels: DataFrame) -> DataFrame:
+        """Tasks grow in number with the bundles, since each costs a file in every sending task."""
+        spark = parcels.sparkSession
+        needed = max(ceil(self.count / _BUNDLES_PER_TASK), spark.sparkContext.defaultParallelism)
+        parcels = parcels.repartitionById(min(needed, _buckets(spark)), "bucket")
+        # Spark sorts fastest by a single number. Rows without a bundle come first in their bucket.
+        return parcels.sortWithinPartitions(F.expr("2 * bucket + int(bundle IS NOT NULL)"))
+
+
 def bundled(texts: DataFrame) -> DataFrame:
     """The bundles of rows with ``doc_id``, ``held_out`` and ``text``. Store them before use."""
-    buckets = max(_LEAST_BUCKETS, cluster_size(texts.sparkSession))
+    buckets = _buckets(texts.sparkSession)
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_BUNDLED)]).toNullable()
     layout = to_arrow_schema(schema)
 
@@ -57,7 +88,7 @@ def bundled(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "held_out", row, text).mapInArrow(bundles, schema)
 
 
-def word_counts(bundles: DataFrame) -> DataFrame:
+def word_counts(bundles: Bundles) -> DataFrame:
     """Each ``word`` of the texts that are not held out, its exact ``count`` and its ``bucket``."""
 
     def merged(tables: list[pa.Table]) -> pa.Table:
@@ -75,12 +106,12 @@ def word_counts(bundles: DataFrame) -> DataFrame:
             sums = merged(tables)
             yield from sums.append_column("bucket", pa.repeat(bucket, len(sums))).to_batches()
 
-    parcels = bundles.where("bucket IS NOT NULL").select("bucket", "bundle", "words", "counts")
-    counted = _by_bucket(parcels).mapInArrow(count, "word binary, count bigint, bucket int")
+    parcels = bundles.rows.where("bucket IS NOT NULL").select("bucket", "bundle", "words", "counts")
+    counted = bundles.by_bucket(parcels).mapInArrow(count, "word binary, count bigint, bucket int")
     return counted.where("count > 0")
 
 
-def encoded(bundles: DataFrame, numbered: DataFrame, send_whole: bool) -> DataFrame:
+def encoded(bundles: Bundles, numbered: DataFrame, send_whole: bool) -> DataFrame:
     """Each text's ``doc_id``, ``held_out``, own ``row`` number, ``size`` and ``units``.
 
     ``numbered`` has the ``bucket`` and ``unit`` of each known ``word``; others are ``UNKNOWN``.
@@ -101,19 +132,23 @@ def encoded(bundles: DataFrame, numbered: DataFrame, send_whole: bool) -> DataFr
                     texts = texts.select(["doc_id", "held_out", "row"])
                     yield texts.append_column("units", _strings(units.take(codes), bounds))
 
-    texts = bundles.where("bucket IS NULL").select("bundle", "doc_id", "held_out", "row", "tokens")
+    texts = bundles.rows.where("bucket IS NULL")
+    texts = texts.select("bundle", "doc_id", "held_out", "row", "tokens")
     partition, place = F.shiftright("bundle", _PLACE_BITS), F.col("bundle") % (1 << _PLACE_BITS)
-    tasks, partitions = texts.agg(F.count_distinct("bundle"), F.max(partition) + 1).first()
     schema = texts.selectExpr("doc_id", "held_out", "row", "tokens AS units").schema
     return (
         texts.unionByName(_answers(bundles, numbered, send_whole), allowMissingColumns=True)
-        .repartitionById(tasks or 1, (place * (partitions or 1) + partition).cast("int"))
+        .repartitionById(bundles.count or 1, (place * bundles.partitions + partition).cast("int"))
         .sortWithinPartitions("bundle", F.asc_nulls_first("row"))
         .mapInArrow(translate, schema)
         .selectExpr("doc_id", "held_out", "row", "length(units) DIV 4 AS size", "units")
     )
 
 
+def _buckets(spark: SparkSession) -> int:
+    return max(_LEAST_BUCKETS, cluster_size(spark))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[rows] for rows in block_slices(pc.binary_length(batch["text"])))
@@ -145,7 +180,7 @@ def _texts_and_parcels(blocks: Sequence[pa.RecordBatch], buckets: int) -> Iterat
     yield pa.record_batch(parcels)
 
 
-def _answers(bundles: DataFrame, numbered: DataFrame, send_whole: bool) -> DataFrame:
+def _answers(bundles: Bundles, numbered: DataFrame, send_whole: bool) -> DataFrame:
     """For each parcel, its ``bundle`` and the ``codes`` and ``units`` of its words."""
 
     def answered(parcels: pa.RecordBatch, known: pa.Table) -> pa.RecordBatch:
@@ -154,7 +189,7 @@ def _answers(bundles: DataFrame, numbered: DataFrame, send_whole: bool) -> DataF
         _, bounds = _numbers(parcels["codes"])
         return parcels.select(["bundle", "codes"]).append_column("units", _strings(units, bounds))
 
-    asked = bundles.where("bucket IS NOT NULL").select("bucket", "bundle", "words", "codes")
+    asked = bundles.rows.where("bucket IS NOT NULL").select("bucket", "bundle", "words", "codes")
     if send_whole:
         whole = numbered.select("word", "unit").toArrow()
         return asked.mapInArrow(lambda batches: (answered(own, whole) for own in batches), _ANSWERS)
@@ -170,13 +205,7 @@ def _answers(bundles: DataFrame, numbered: DataFrame, send_whole: bool) -> DataF
                     yield answered(parcels, pa.Table.from_batches(known, rows.schema))
 
     both = asked.unionByName(numbered, allowMissingColumns=True)
-    return _by_bucket(both).mapInArrow(answer, _ANSWERS)
-
-
-def _by_bucket(rows: DataFrame) -> DataFrame:
-    rows = rows.repartitionById(cluster_size(rows.sparkSession), "bucket")
-    # Spark sorts fastest by a single number. Rows without a bundle come first in their bucket.
-    return rows.sortWithinPartitions(F.expr("2 * bucket + int(bundle IS NOT NULL)"))
+    return bundles.by_bucket(both).mapInArrow(answer, _ANSWERS)
 
 
 def _grouped(

@@ -85,7 +85,9 @@ class Classes:
 
     def choices(self, units: np.ndarray, levels: range) -> tuple[np.ndarray, ...]:
         """The token, class and member of each choice on ``levels`` that leads to these units."""
-        units, picks = units.astype(np.int64), np.empty((len(units), len(levels)), np.int64)
+        # Numpy divides and compares several numbers at once only if they are short.
+        kind = np.int32 if sum(self.classes) * self.width < 2**31 else np.int64
+        units, picks = units.astype(kind), np.empty((len(units), len(levels)), kind)
         places, is_made = units - sum(self.units), np.empty(picks.shape, bool)
         for level in reversed(range(levels.start, len(self.units))):
             # Among the members of this level: the unit, or else the class that it lies below.
@@ -98,7 +100,7 @@ class Classes:
         made = np.flatnonzero(is_made)
         picks = picks.take(made)
         classes = picks // self.width
-        return made // len(levels), classes, picks - classes * self.width
+        return made // len(levels), classes.astype(np.int64), picks - classes * self.width
 
     def member_counts(self, counts: UnitCounts, level: int, classes: np.ndarray) -> np.ndarray:
         """For some classes of a level, the count of all units at or below each member."""
