@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, write_corpus
 from tests.support import in_order, rows
-from tillstar.llm import language_model, queries, weight_table
+from tillstar.llm import language_model, queries, weight_rows, weight_table
 from tillstar.llm.corpus import in_fold
 from tillstar.llm.language_model import Design, MaxEnt, score_texts
 from tillstar.llm.weight_rows import relative_odds
@@ -259,3 +259,58 @@ def test_the_rows_of_all_contexts_are_written_back_in_one_pass(monkeypatch):
     model = MaxEnt(SMALL, np.ones(16, int), np.zeros(SMALL.shape(16), np.float32))
     model.learn([np.random.default_rng(6).integers(0, 16, (3, 100), np.uint32)])
     assert written == [2 * 100 * len(SMALL.contexts)]
+
+
+def skewed_tokens(count: int) -> np.ndarray:
+    return (np.random.default_rng(7).zipf(1.3, (3, count)) % 1000).astype(np.uint32)
+
+
+def learned(tokens: np.ndarray, start: float | list[float] = 0) -> np.ndarray:
+    model = MaxEnt(SMALL, np.ones(1000, int), np.full(SMALL.shape(1000), start, np.float32))
+    model.learn([tokens])
+    return model.weights
+
+
+def test_all_moves_that_a_step_owes_to_shared_rows_are_added_in_one_pass(monkeypatch):
+    put_rows, written = weight_rows.put_rows, []
+
+    def watched(table, own_rows, values):
+        written.append(own_rows.tolist())
+        put_rows(table, own_rows, values)
+
+    monkeypatch.setattr(weight_rows, "put_rows", watched)
+    learned(skewed_tokens(2048))
+    assert len(written) == 1 and len(set(written[0])) == len(written[0])
+
+
+def test_ordinary_logits_are_neither_searched_nor_converted(monkeypatch):
+    expected = learned(skewed_tokens(5000))
+    monkeypatch.setattr(language_model, "relative_odds", lambda *_: pytest.fail("A further pass."))
+    assert (learned(skewed_tokens(5000)) == expected).all()
+
+
+@pytest.mark.parametrize("lengths", [[], [1], [3, 1, 2, 700, 1, 4, 5, 33]])
+def test_runs_of_any_length_are_summed_into_their_rows(lengths):
+    random, targets = np.random.default_rng(8), np.arange(len(lengths))[::-1].repeat(lengths)
+    sources, factors = random.integers(0, 50, len(targets)), random.random(len(targets), np.float32)
+    table, errors = random.normal(size=(2, 50, 6)).astype(np.float32)
+    expected, room = table.astype(float), np.empty((3 * len(targets), 6), np.float32)
+    np.add.at(expected, targets, errors[sources] * factors[:, None])
+    weight_rows.RowSums(targets, sources, factors).add_to(table, errors, room)
+    assert table == pytest.approx(expected, abs=1e-4)
+
+
+def test_processors_with_and_without_a_vector_exponential_learn_alike(monkeypatch):
+    monkeypatch.setattr(weight_rows, "_has_vector_exp2", lambda: True)
+    expected = learned(skewed_tokens(5000))
+    monkeypatch.setattr(weight_rows, "_has_vector_exp2", lambda: False)
+    assert learned(skewed_tokens(5000)) == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("weight", [-29, -35, -50])
+def test_odds_too_small_for_single_precision_are_learned_from_as_zero(weight, monkeypatch):
+    monkeypatch.setattr(weight_rows, "_has_vector_exp2", lambda: False)
+    small, vanishing = (
+        learned(skewed_tokens(2048), start) - start for start in ([0, 0, 0, -9], [0, 0, 0, weight])
+    )
+    assert vanishing == pytest.approx(small, abs=1e-4)

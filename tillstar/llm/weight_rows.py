@@ -6,10 +6,12 @@ import math
 from functools import cache
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 from numpy.polynomial import Chebyshev, Polynomial
 
 # So many softmaxes stay in the processor's cache, together with the rows that they were read from.
 ROWS_IN_CACHE = 256
+LOG2_E = np.array(np.log2(np.e), np.float32)
 
 _LINE_BYTES = 64
 
@@ -21,7 +23,6 @@ _CONSTANT, _LINEAR, _SQUARE = (np.array(term / _CUBIC[3], np.float32) for term i
 # Adding this rounds a number, and leaves it less 41 in the lowest bits of the sum.
 _ROUNDER = np.array((3 << 22) - 41, np.float32)
 _LEAST_LOGIT = -80
-_LOG2_E = np.array(np.log2(np.e), np.float32)
 _FRACTION_BITS = np.array(23, np.uint32)
 
 
@@ -48,16 +49,20 @@ def cached_columns(matrix: np.ndarray) -> list[np.ndarray]:
     return parts if whole == width else [*parts, matrix[:, whole:].ravel()]
 
 
-def relative_odds(
-    logits: np.ndarray, out: np.ndarray, room: np.ndarray | None = None
-) -> np.ndarray:
-    """``exp(logits)`` times one constant, to a few parts in a million. ``logits`` is used up.
+def relative_odds(logits: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``exp(logits)`` times one constant, to a few parts in a million. ``logits`` is used up."""
+    np.maximum(logits, _LEAST_LOGIT, out=logits)
+    logits *= LOG2_E
+    return odds_of_bits(logits, out, np.empty_like(out))
 
-    On many processors ``np.exp`` goes cell by cell. ``room`` is a spare array of the same shape.
+
+def odds_of_bits(logits: np.ndarray, out: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """:func:`relative_odds` for logits to base 2. ``room`` is a spare array of the same shape.
+
+    Odds that are too small for single precision may wrap around, to NaN or far below zero.
     """
-    if logits.item(logits.argmin()) < _LEAST_LOGIT:
-        np.maximum(logits, _LEAST_LOGIT, out=logits)
-    logits *= _LOG2_E
+    if _has_vector_exp2():
+        return np.exp2(logits, out)
     rounded = np.add(logits, _ROUNDER, out=room)
     logits -= np.subtract(rounded, _ROUNDER, out=out)
     np.add(logits, _SQUARE, out=out)
@@ -71,38 +76,62 @@ def relative_odds(
     return out
 
 
-def scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """``rows * factors[:, None]``, without a loop of its own for every row."""
-    products = factors.repeat(rows.shape[1]).reshape(rows.shape)
-    products *= rows
-    return products
+def whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view in which each row is one item, so that it is copied in one piece."""
+    return table.view(_opaque(table.strides[0]))
 
 
 def put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] = values``. A row that comes again keeps its last values."""
-    whole_row = _opaque(table.strides[0])
-    table.view(whole_row).put(rows, values.view(whole_row), "clip")
+    """``table[rows] = values``, for :func:`whole_rows`. A row that comes again keeps the last."""
+    table.put(rows, values, "clip")
 
 
-def add_distinct_rows(table: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
-    """``table[rows] += moves``, where no row comes again. ``moves`` is used up."""
-    moves += table.take(rows, axis=0)
-    put_rows(table, rows, moves)
+class RowSums:
+    """Terms of ``factors[i]`` times row ``sources[i]``, each due to row ``targets[i]`` of a table.
 
+    Equal targets are neighbours. The terms of each are padded to a power of two, so that a few
+    products of matrices sum them all. ``np.add.reduceat`` would loop anew for every cell of a sum.
+    """
 
-def add_rows(table: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
-    """``np.add.at`` for whole rows of an even width, where equal ``rows`` are neighbours."""
-    firsts = np.flatnonzero(run_edges(rows)[:-1])
-    # Summing a run costs the same for complex numbers as for real ones, and adds two cells.
-    sums = np.add.reduceat(moves.view(np.complex64), firsts)
-    add_distinct_rows(table, rows.take(firsts), sums.view(np.float32))
+    def __init__(self, targets: np.ndarray, sources: np.ndarray, factors: np.ndarray) -> None:
+        is_edge = np.ones(len(targets) + 1, bool)
+        np.not_equal(targets[1:], targets[:-1], is_edge[1:-1])
+        (edges,) = is_edge.nonzero()
+        starts, lengths = edges[:-1], edges[1:] - edges[:-1]
+        powers = np.frexp(lengths - 1)[1]
+        order = powers.astype(np.uint8).argsort(kind="stable")
+        sizes = 1 << powers.take(order)
+        firsts = np.empty_like(starts)
+        firsts[order] = sizes.cumsum() - sizes
+        places = np.arange(len(targets)) + (firsts - starts).repeat(lengths)
+        self.sources = np.zeros(sizes.sum(), sources.dtype)
+        self.factors = np.zeros(len(self.sources), factors.dtype)
+        self.sources[places], self.factors[places] = sources, factors
+        self._targets, self._counts = targets.take(starts.take(order)), np.bincount(powers).tolist()
+
+    def add_to(self, table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> None:
+        """The sources are among ``rows``. ``room`` has three spare rows for every term."""
+        sums, room = room[: len(self._targets)], room[len(self._targets) :]
+        terms = own = slice(0)
+        for power, count in enumerate(self._counts):
+            if count:
+                terms = slice(terms.stop, terms.stop + (count << power))
+                own = slice(own.stop, own.stop + count)
+                taken = rows.take(self.sources[terms], 0, room[: count << power], "clip")
+                factors = self.factors[terms].reshape(count, 1, -1)
+                taken = taken.reshape(count, 1 << power, -1)
+                product = np.matmul if power else np.multiply
+                product(factors, taken, sums[own, None])
+        if len(sums):
+            sums += table.take(self._targets, 0, room[: len(sums)], "clip")
+            put_rows(whole_rows(table), self._targets, whole_rows(sums))
 
 
-def run_edges(numbers: np.ndarray) -> np.ndarray:
-    """Whether a run of equal numbers starts at each place. The place after the last counts too."""
-    edges = np.ones(len(numbers) + 1, bool)
-    np.not_equal(numbers[1:], numbers[:-1], out=edges[1:-1])
-    return edges
+@cache
+def _has_vector_exp2() -> bool:
+    """On many processors, numpy's exponentials go cell by cell."""
+    loops = opt_func_info("^exp2$", "float32").get("exp2", {})
+    return any(not loop["current"].startswith("baseline") for loop in loops.values())
 
 
 @cache
