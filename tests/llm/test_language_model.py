@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, write_corpus
 from tests.support import in_order, rows
-from tillstar.llm import language_model, queries, weight_rows, weight_table
+from tillstar.llm import language_model, queries, weight_rows, weight_table, word_bundles
 from tillstar.llm.corpus import in_fold
 from tillstar.llm.language_model import Design, MaxEnt, score_texts
 from tillstar.llm.weight_rows import relative_odds
@@ -314,3 +314,56 @@ def test_odds_too_small_for_single_precision_are_learned_from_as_zero(weight, mo
         learned(skewed_tokens(2048), start) - start for start in ([0, 0, 0, -9], [0, 0, 0, weight])
     )
     assert vanishing == pytest.approx(small, abs=1e-4)
+
+
+def test_words_are_sorted_by_a_key_that_is_made_beforehand(spark, monkeypatch, capsys):
+    def explained(stored, label):
+        stored.explain()
+        return materialize(stored, label)
+
+    monkeypatch.setattr(language_model, "materialize", explained)
+    counts = [(b"b", 2, 0), (b"a", 2, 1), (b"d", 255, 0), (b"c", 254, 1), (b"e", 9000, 0)]
+    counts = spark.createDataFrame(counts, "word binary, count bigint, bucket int")
+    numbered = rows(language_model._numbered(counts), "unit", "string(word)")
+    assert numbered == list(enumerate("edcab", 2))
+    (sort,) = (line for line in capsys.readouterr().out.splitlines() if "Sort [" in line)
+    assert "hex" not in sort
+
+
+def test_short_words_are_coded_as_numbers_and_none_is_taken_for_another():
+    # Made up for the test: words that differ only in their length or in a zero or high byte.
+    stems = [byte * size for byte in (b"a", b"\0", b"\xff") for size in range(1, 11)]
+    words = [stem + tail for stem in stems for tail in (b"", b"\0", b"\x07")]
+    blocks = [[b" ".join(words), b""], [b""], [b"\t".join(words[::-1]), b"a"]]
+    places, distinct, sizes = word_bundles._coded(blocks)
+    assert distinct.take(places).to_pylist() == [*words, *words[::-1], b"a"]
+    assert len(distinct) == len(set(words))
+    assert sizes.tolist() == [len(words), 0, 0, len(words), 1]
+    _, _, spelled, _ = word_bundles._short_and_long(blocks[0])
+    assert spelled.to_pylist() == [word for word in words if len(word) > 7]
+
+
+def test_scoring_orders_one_level_at_a_time_and_gives_the_plain_softmaxes(monkeypatch):
+    chances, ordered, random = MaxEnt._chances, [], np.random.default_rng(9)
+
+    def watched(model, *choices):
+        ordered.append(chances(model, *choices))
+        return ordered[-1]
+
+    monkeypatch.setattr(MaxEnt, "_chances", watched)
+    tokens, weights = skewed_tokens(5000), random.normal(size=SMALL.shape(1000)).astype(np.float32)
+    model = MaxEnt(SMALL, random.integers(1, 99, 1000), weights)
+    (step,) = language_model._steps(tokens, 5000, SMALL, model.section)
+    odds = np.exp(model.priors[step.prior] + weights[step.rows].sum(axis=0), dtype=float)
+    logs = np.log10(odds[np.arange(len(odds)), step.member] / odds.sum(axis=1))
+    assert model.log10_chances(tokens) == pytest.approx(np.bincount(step.token, logs), abs=1e-5)
+    assert max(map(len, ordered)) <= 5000
+
+
+def test_no_context_reaches_into_another_text():
+    texts = [np.array(units, "<u4").tobytes() for units in ([5, 6, 7, 0], [8, 0], [0])]
+    assert language_model._in_context(texts, replace(SMALL, contexts=((1,), (3,)))).tolist() == [
+        [5, 6, 7, 0, 8, 0, 0],
+        [0, 5, 6, 7, 0, 8, 0],
+        [0, 0, 0, 5, 0, 0, 0],
+    ]

@@ -8,7 +8,7 @@ sent once for a bundle however often it occurs, no word is a hot key, and no tok
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby, pairwise
 from math import ceil
@@ -36,6 +36,7 @@ _ANSWERS = "bundle bigint, codes binary, units binary"
 _BLOCKS_IN_BUNDLE = 16
 _BUNDLES_PER_TASK = 3
 _COUNTS_AT_ONCE = 1 << 20
+_KEY_BYTES = 8
 _LEAST_BUCKETS = 1024
 # Rows and bundles go by the number of their partition, followed by these bits for their place.
 _PLACE_BITS = 33
@@ -156,10 +157,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts_and_parcels(blocks: Sequence[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Of one bundle. Its words have the codes from 1 on, and 0 ends a text."""
-    split = (Words(block["text"].to_pylist(), PUNCTUATION_ATTACHED) for block in blocks)
-    spellings, sizes = zip(*((own.spellings().cast(pa.binary()), own.counts) for own in split))
-    coded, sizes = pa.concat_arrays(spellings).dictionary_encode(), np.concatenate(sizes)
-    places, words = coded.indices.to_numpy(), coded.dictionary
+    places, words, sizes = _coded(block["text"].to_pylist() for block in blocks)
     texts = pa.concat_batches([block.drop_columns("text") for block in blocks])
     tokens = np.insert(places + 1, np.cumsum(sizes), 0)
     yield texts.append_column("tokens", _strings(tokens, np.r_[0, np.cumsum(sizes + 1)]))
@@ -180,6 +178,48 @@ def _texts_and_parcels(blocks: Sequence[pa.RecordBatch], buckets: int) -> Iterat
     yield pa.record_batch(parcels)
 
 
+def _coded(blocks: Iterable[list[bytes]]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Each word's place among the distinct words, those words, and how many words each text has.
+
+    Most words fit into a number together with their length, and numbers are looked up faster.
+    """
+    is_short, keys, spellings, sizes = zip(*map(_short_and_long, blocks))
+    short = pa.array(np.concatenate(keys)).dictionary_encode()
+    long = pa.concat_arrays(spellings).dictionary_encode()
+    is_short = np.concatenate(is_short)
+    places = np.empty(len(is_short), np.int32)
+    places[np.flatnonzero(is_short)] = short.indices.to_numpy()
+    places[np.flatnonzero(~is_short)] = long.indices.to_numpy() + len(short.dictionary)
+    distinct = short.dictionary.to_numpy().astype("<i8")
+    ends = np.arange(1, len(distinct) + 1) * _KEY_BYTES
+    spelled = _stretches(distinct.tobytes(), ends - (distinct & 0xFF), ends)
+    return places, pa.concat_arrays([spelled, long.dictionary]), np.concatenate(sizes)
+
+
+def _short_and_long(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Which words are short, their keys, the other words, and how many words each text has.
+
+    A key has the word in its highest bytes and the length in its lowest.
+    """
+    words = Words(texts, PUNCTUATION_ATTACHED)
+    lengths = words.ends - words.starts
+    is_short = lengths < _KEY_BYTES
+    short, long = np.flatnonzero(is_short), np.flatnonzero(~is_short)
+    from_each_byte = np.ndarray(len(words.data), "<i8", words.data + bytes(_KEY_BYTES), strides=1)
+    lengths = lengths.take(short)
+    keys = from_each_byte[words.starts.take(short)] << 8 * (_KEY_BYTES - lengths) | lengths
+    spellings = _stretches(words.data, words.starts.take(long), words.ends.take(long))
+    return is_short, keys, spellings, words.counts
+
+
+def _stretches(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``data[starts[i]:ends[i]]`` for each ``i``. They follow each other without overlap."""
+    edges = np.append(np.stack([starts, ends], axis=1), len(data))
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    runs = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return runs.take(np.arange(0, len(runs), 2)).cast(pa.binary())
+
+
 def _answers(bundles: Bundles, numbered: DataFrame, send_whole: bool) -> DataFrame:
     """For each parcel, its ``bundle`` and the ``codes`` and ``units`` of its words."""
 

@@ -7,6 +7,7 @@ branch. Only the tokens of a branch's own words enter it, so it can be modelled
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -80,27 +81,34 @@ class Classes:
 
     def branch_of(self, units: np.ndarray) -> np.ndarray:
         """For units from ``first_rare`` on."""
-        _, classes, _ = self.choices(units, range(_TRUNK_LEVELS, _TRUNK_LEVELS + 1))
-        return classes - sum(self.classes[:_TRUNK_LEVELS])
+        return self.paths(units, _TRUNK_LEVELS)[0] // self.width if len(units) else units
 
-    def choices(self, units: np.ndarray, levels: range) -> tuple[np.ndarray, ...]:
-        """The token, class and member of each choice on ``levels`` that leads to these units."""
+    def paths(self, units: np.ndarray, top: int) -> list[np.ndarray]:
+        """For each level from ``top`` on, the member that is each unit or has it below.
+
+        It goes by its place among all members of the level, or is negative for a higher unit.
+        """
         # Numpy divides and compares several numbers at once only if they are short.
-        kind = np.int32 if sum(self.classes) * self.width < 2**31 else np.int64
-        units, picks = units.astype(kind), np.empty((len(units), len(levels)), kind)
-        places, is_made = units - sum(self.units), np.empty(picks.shape, bool)
-        for level in reversed(range(levels.start, len(self.units))):
-            # Among the members of this level: the unit, or else the class that it lies below.
-            # A unit of a higher level has a negative place.
+        units = units.astype(np.int32 if sum(self.classes) * self.width < 2**31 else np.int64)
+        places, paths = units - sum(self.units), []
+        for level in reversed(range(top, len(self.units))):
             places = np.minimum(places // self.width, units - sum(self.units[: level + 1]))
             places += self.units[level]
-            if level in levels:
-                is_made[:, level - levels.start] = places >= 0
-                picks[:, level - levels.start] = places + sum(self.classes[:level]) * self.width
-        made = np.flatnonzero(is_made)
-        picks = picks.take(made)
-        classes = picks // self.width
-        return made // len(levels), classes.astype(np.int64), picks - classes * self.width
+            paths.append(places)
+        return paths[::-1]
+
+    def choices(self, units: np.ndarray, levels: range) -> tuple[np.ndarray, ...]:
+        """The token, class and member of each choice on ``levels`` that leads to these units."""
+        paths = self.paths(units, levels.start)[: len(levels)]
+        made = np.flatnonzero(np.stack([places >= 0 for places in paths], axis=1))
+        picks = [self._picks(places, level) for places, level in zip(paths, levels)]
+        return made // len(levels), *self._split(np.stack(picks, axis=1).take(made))
+
+    def choices_by_level(self, units: np.ndarray, levels: range) -> Iterator[tuple]:
+        """Like :meth:`choices`, for one level after the other. A slice stands for all tokens."""
+        for level, places in zip(levels, self.paths(units, levels.start)):
+            token = np.flatnonzero(places >= 0) if any(self.units[:level]) else slice(None)
+            yield token, *self._split(self._picks(places[token], level))
 
     def member_counts(self, counts: UnitCounts, level: int, classes: np.ndarray) -> np.ndarray:
         """For some classes of a level, the count of all units at or below each member."""
@@ -110,6 +118,14 @@ class Classes:
             edges = np.maximum(edges - own, 0) * self.width
         return np.diff(running)
 
+    def _picks(self, places: np.ndarray, level: int) -> np.ndarray:
+        """Members of a level, numbered through the whole tree."""
+        return places + sum(self.classes[:level]) * self.width
+
+    def _split(self, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        classes = picks // self.width
+        return classes.astype(np.int64), picks - classes * self.width
+
 
 @dataclass(frozen=True)
 class Section:
@@ -132,9 +148,12 @@ class Section:
 
     def places(self, classes: np.ndarray) -> np.ndarray:
         """Where classes, numbered through the whole tree, stand among those of the section."""
-        return np.searchsorted(self._numbers, classes) if self.top else classes
+        return self._places.take(classes) if self.top else classes
 
     @cached_property
-    def _numbers(self) -> np.ndarray:
+    def _places(self) -> np.ndarray:
         firsts = np.cumsum([0, *self.tree.classes])[self.top :]
-        return np.concatenate([first + own for first, own in zip(firsts, self.classes)])
+        numbers = np.concatenate([first + own for first, own in zip(firsts, self.classes)])
+        places = np.zeros(firsts[-1], np.min_scalar_type(len(numbers)))
+        places[numbers] = np.arange(len(numbers))
+        return places
