extend_warehouse: compare ids only on dates the replay wrote

Symptom: Checking that a one-month replay kept its fact ids hashed, copied and joined every fact in the warehouse.
Evidence: On 5.2 million lines the query read 62,545,304 rows and shuffled 692 MB; the id check alone was three scans of 5,419,902 rows and 206 MB of shuffle.
Fix: Note the ids of the replayed dates, then compare the dates whose data files changed, so a stray write to any other date still shows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2364 -> 2248 s, shuffle 7.35 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 4.52 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 12362 -> 10195 s, shuffle 47.83 -> 36.03 GB, spill 14.41 -> 14.39 GB, read 50.64 -> 29.13 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 2647 -> 2150 s, shuffle 7.40 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 4.58 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -92,7 +92,8 @@ def extend_warehouse(
 ) -> DataFrame:
     """Load up to ``cutoff``, correct rates, load the rest under the next country list, and replay.
 
-    Shows the stored facts by month and currency, with those that any of this has damaged.
+    Shows the stored facts by month and currency, with those that any of this has damaged. Should
+    the replay write a date that it has to leave alone, all facts of that date count as changed.
     """
     warehouse, extracts = Warehouse.scratch(spark), Extracts(spark, data_dir)
     feed = Feed.of(extracts)
@@ -107,17 +108,20 @@ def extend_warehouse(
     load(feed, DateRange(min(known), cutoff - timedelta(1)))
     corrections.apply_rate_corrections(warehouse, extracts.resent_rates())
     load(later, DateRange(cutoff, max(known)))
-    meaning = F.xxhash64(*LINE.names, "country_id")
-    before = warehouse.fact_transaction.read().select("id", meaning.alias("meant"))
-    before = materialize(before, "ids")
+    stored, meaning = warehouse.fact_transaction, F.xxhash64(*LINE.names, "country_id")
+    # As long as no country is stored, any load keys the facts of all dates again.
+    at_stake = replayed.dates() if warehouse.dim_country.has_files() else None
+    before = materialize(stored.read(at_stake).select("id", meaning.alias("meant")), "ids")
+    files_before = stored.data_files()
     load(later, replayed)
 
-    # Only ids are compared fact by fact. Keys are followed once for all the facts that share them.
+    # Only ids are compared fact by fact, and a date that kept its files has kept its ids.
+    # Keys are followed once for all the facts that share them.
     facts, shown = warehouse.facts(), ["month", "local_currency"]
     month = month_of(F.col("invoice_date")).alias("month")
     currencies = warehouse.rates().selectExpr("id AS fx_rate_id", "exchange AS local_currency")
     changes = (
-        warehouse.fact_transaction.read()
+        stored.read(stored.written_since(files_before))
         .select("id", "fx_rate_id", month, meaning.alias("means"))
         .join(before, "id", "left")
         .groupBy("month", "fx_rate_id")

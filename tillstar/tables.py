@@ -118,6 +118,11 @@ class Table:
         """No two writes use the same file name, so this changes whenever the rows do."""
         return self._listing(only, "part-*")
 
+    def written_since(self, data_files: Collection[str]) -> list[str]:
+        """The :meth:`partitions` that were written to since the table had these ``data_files``."""
+        folders = {file.rpartition("/")[0] for file in set(self.data_files()) - set(data_files)}
+        return sorted({folder.rpartition("=")[2] for folder in folders})
+
     def read(self, only: Collection | None = None) -> DataFrame:
         if only is None:
             paths = [self.folder.path] if self.exists() else []
