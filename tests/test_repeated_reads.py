@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
     COUNTRIES,
     MONDAY,
+    TUESDAY,
     assert_matches_sql,
+    feed_of,
     line,
     response,
     rows,
+    values,
     write_extracts,
 )
 from tillstar.plain_sql import plain_sql
 from tillstar.plans import queries, runs
 from tillstar.plans.queries import PEAK_DAY, PEAK_MONTH
-from tillstar.session import materialize
+from tillstar.session import divided_scans, materialize
+from tillstar.warehouse.staging import held_lines
 
 NEXT_YEAR = date(2011, 2, 1)
 ODD_LINES = [
@@ -62,3 +68,49 @@ def test_only_replayed_ids_are_noted_and_changes_show_on_any_date(spark, tmp_pat
 def test_a_replay_without_any_country_changes_no_id(spark, tmp_path):
     folder, query = odd_extracts(tmp_path, countries=[]), queries.extend_warehouse
     assert_matches_sql(query(spark, folder), folder, plain_sql(query))
+
+
+def test_runs_side_by_side_read_each_line_once(spark, warehouse):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = [*ODD_LINES, line(TUESDAY), line(TUESDAY), line(TUESDAY, country=None, price=None)]
+    feed = feed_of(spark, *lines, delivered=[MONDAY, TUESDAY, NEXT_YEAR])
+    feed = replace(feed, lines=feed.lines.coalesce(1).mapInArrow(counted, feed.lines.schema))
+    runs.load_side_by_side(warehouse, feed.without_lookups(), [[MONDAY], [TUESDAY], [PEAK_DAY]])
+
+    assert read.value == len(lines)
+    logged = rows(warehouse.load_log.read(), "attempt", "status", "staged_lines")
+    assert logged == [(1, "failed", 4), (2, "loaded", 3), (3, "skipped", 0)]
+    assert values(warehouse.fact_transaction.read(), "file_date") == [TUESDAY] * 3
+    assert values(warehouse.quarantined_lines.read(), "file_date") == [MONDAY]
+    assert values(held_lines(warehouse).read(), "file_date") == [MONDAY] * 4
+    assert warehouse.folder.matching("staging/*") == ["staging/held"]
+
+
+def test_an_unreadable_date_stops_only_its_own_run(spark, warehouse, tmp_path, monkeypatch):
+    feed, source = feed_of(spark, line(MONDAY), line(TUESDAY)).without_lookups(), tmp_path / "lines"
+    feed.lines.write.partitionBy("file_date").parquet(str(source))
+    # The damage is made up for the test.
+    (source / f"file_date={TUESDAY}" / "part-broken.parquet").write_text("not a Parquet file")
+    feed = replace(feed, lines=spark.read.schema(feed.lines.schema).parquet(str(source)))
+    monkeypatch.setattr(runs.Retry, "__call__", lambda _, step: step())
+
+    with pytest.raises(Exception, match="part-broken"):
+        runs.load_side_by_side(warehouse, feed, [[MONDAY], [TUESDAY]])
+    assert rows(warehouse.load_log.read(), "run_date", "status") == [(MONDAY, "loaded")]
+
+
+def test_a_divided_scan_has_smaller_pieces_than_the_session_asks_for(spark):
+    stored = materialize(spark.range(500_000, numPartitions=1).select(F.xxhash64("id")), "noise")
+    key = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(key, "200k")
+    try:
+        with divided_scans(stored, 4):
+            assert stored.select("*").rdd.getNumPartitions() >= 4 * 19
+    finally:
+        spark.conf.unset(key)

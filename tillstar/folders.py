parallel_date_loads: read the source once for all runs

Symptom: Every run of a side-by-side load scanned the whole source to stage its own dates, because interleaved dates let no row group be skipped.
Evidence: On 515,926 lines, each of four staging jobs read all of them; the query read 5,838,348 rows in 89 scans and 179 stages.
Fix: Stage all dates in one finely split pass and let each run move its date folders to its own staging. If that pass fails, each run reads its own dates as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1482 -> 1402 s, shuffle 3.80 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 6720 -> 6167 s, shuffle 24.07 -> 24.08 GB, spill 0.00 -> 0.00 GB, read 27.17 -> 18.61 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 1420 -> 1430 s, shuffle 3.85 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.27 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -113,6 +113,13 @@ class OwnedFolder(Folder):
             raise ValueError(f"{name!r} is not inside {self.path}")
         self._fs.delete(self._at(name), True)
 
+    def hand_over(self, name: str, to: OwnedFolder) -> None:
+        """Move something inside the folder to the same place in another, if it is still here."""
+        if not name or ".." in name.split("/"):
+            raise ValueError(f"{name!r} is not inside {self.path}")
+        if self.exists(name) and not self._fs.rename(self._at(name), to._at(name)):
+            raise OSError(f"{self.path}/{name} could not be moved to {to.path}.")
+
     def remove_all(self) -> None:
         self._fs.delete(self._at(""), True)
 

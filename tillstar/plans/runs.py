@@ -30,7 +30,14 @@ from tillstar.model.lines import latest_deliveries
 from tillstar.plans.bulk import load_lookups, replace_quarantine
 from tillstar.plans.feed import Feed
 from tillstar.plans.outcomes import Sightings, date_outcomes
-from tillstar.session import concurrently, materialize, scratch_scope, small_scans, small_tasks
+from tillstar.session import (
+    concurrently,
+    divided_scans,
+    materialize,
+    scratch_scope,
+    small_scans,
+    small_tasks,
+)
 from tillstar.warehouse.batches import LineBatch
 from tillstar.warehouse.dimensions import (
     has_country_list,
@@ -40,7 +47,7 @@ from tillstar.warehouse.dimensions import (
 )
 from tillstar.warehouse.facts import forget_deliveries, replace_facts
 from tillstar.warehouse.loaded_files import note_loaded, require_none_since
-from tillstar.warehouse.staging import Staging, held_lines
+from tillstar.warehouse.staging import Staging, StagingFromIntake, held_lines
 from tillstar.warehouse.store import Warehouse, stamped
 
 log = logging.getLogger(__name__)
@@ -188,6 +195,17 @@ class LoadRun:
         staging.drop()
 
 
+class _RunFromIntake(LoadRun):
+    """A run whose lines wait in an ``intake``, staged together with those of other runs."""
+
+    def __init__(self, warehouse: Warehouse, bad_lines: BadLines, intake: Staging) -> None:
+        super().__init__(warehouse, bad_lines)
+        self.intake = intake
+
+    def _load(self, feed: Feed, dates: Collection[date], staging: Staging) -> DataFrame:
+        return super()._load(feed, dates, StagingFromIntake(staging, self.intake))
+
+
 def load_date(run: LoadRun, feed: Feed, run_date: date) -> DataFrame:
     """The daily run: the country list, the rates asked for on that date, and that date's file."""
     return load_dates(run, feed, [run_date])
@@ -251,14 +269,22 @@ def load_side_by_side(
     shares: Iterable[Collection[date]],
     bad_lines: BadLines = BadLines.FAIL_FILE,
 ) -> None:
-    """Load the lookups, then each share of the dates in a run of its own, all at the same time."""
+    """Load the lookups, then each share of the dates in a run of its own, all at the same time.
+
+    The lines are read once for all runs, and each run moves its dates to its own staging.
+    """
     shares = [set(share) for share in shares]
     if sum(map(len, shares)) != len(set().union(*shares)):
         raise ValueError("Two runs cannot load the same date at the same time.")
     load_lookups(warehouse, feed)
-    lines = feed.without_lookups()
-    runs = [partial(LoadRun(warehouse, bad_lines).load, lines, share) for share in shares]
-    concurrently(warehouse.spark, *runs)
+    lines, intake = feed.without_lookups(), Staging(warehouse, "intake")
+    try:
+        is_staged = _stage_together(intake, lines, shares)
+        new_run = partial(_RunFromIntake, intake=intake) if is_staged else LoadRun
+        runs = [partial(new_run(warehouse, bad_lines).load, lines, share) for share in shares]
+        concurrently(warehouse.spark, *runs)
+    finally:
+        intake.drop()
 
 
 def latest_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -273,6 +299,20 @@ def needs_attention() -> Column:
     return (F.col("status") == "failed") | (F.size("failed_checks") > 0)
 
 
+def _stage_together(intake: Staging, feed: Feed, shares: list[set[date]]) -> bool:
+    """Try to stage all shares in one pass. A file that cannot be read must stop only its run."""
+    dates = set().union(*shares)
+    expected = dates if feed.delivered is None else dates & set(feed.delivered)
+    try:
+        # A task sorts all the lines that it reads, not one share of them, so it has to read less.
+        with divided_scans(feed.lines.where(is_one_of("file_date", expected)), len(shares)):
+            intake.stage_lines(feed.lines, expected)
+    except Exception:
+        log.warning("Staging for all runs failed; each will read its own dates.", exc_info=True)
+        return False
+    return True
+
+
 def _without_stored_rates(warehouse: Warehouse, feed: Feed, but: DateRange | None = None) -> Feed:
     """Leave out the responses of dates whose rates were loaded before, ``but`` for this range."""
     if feed.responses is None or not warehouse.dim_fx_rate.has_files():

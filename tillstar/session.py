@@ -20,6 +20,7 @@ from tillstar.folders import Folder, OwnedFolder
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -135,6 +136,14 @@ def small_scans(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, _SCAN_BYTES, "8m")
 
 
+def divided_scans(rows: DataFrame, parts: int) -> AbstractContextManager:
+    """For a while, read ``rows`` in ``parts`` times as many pieces as :func:`small_scans` does."""
+    spark = rows.sparkSession
+    with small_scans(spark), even_scans(spark):
+        pieces = rows.rdd.getNumPartitions()
+    return default_setting(spark, _SCAN_TASKS, str(max(pieces * parts, 1)))
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """Among how many tasks to deal so many rows, if each holds all that it gets."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(rows / ROWS_PER_TASK))

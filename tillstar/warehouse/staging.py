@@ -78,6 +78,22 @@ class Staging:
         self.folder.remove_all()
 
 
+class StagingFromIntake(Staging):
+    """A run's ``own`` staging, when an ``intake`` has staged the lines of several runs at once."""
+
+    def __init__(self, own: Staging, intake: Staging) -> None:
+        self.folder = own.folder
+        self.countries, self.rates, self.lines = own.countries, own.rates, own.lines
+        self.intake = intake
+
+    def stage_lines(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
+        """Take over the folders of ``dates`` instead of reading ``rows``. This can be repeated."""
+        self.lines.create()
+        for day in dates:
+            self.intake.folder.hand_over(f"{STAGED_LINES.name}/file_date={day}", self.folder)
+        return self.lines.read()
+
+
 def held_lines(warehouse: Warehouse) -> Table:
     """The staging that runs have left for inspection: the last try of each date that failed."""
     return Table(warehouse.spark, f"{warehouse.folder.path}/staging/held", STAGED_LINES)
