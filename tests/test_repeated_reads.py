@@ -114,3 +114,14 @@ def test_a_divided_scan_has_smaller_pieces_than_the_session_asks_for(spark):
             assert stored.select("*").rdd.getNumPartitions() >= 4 * 19
     finally:
         spark.conf.unset(key)
+
+
+def test_tallies_come_from_the_stored_facts_whatever_the_log_expects(spark, warehouse):
+    assert warehouse.logged_facts() == 0
+    run = runs.LoadRun(warehouse, runs.BadLines.SET_ASIDE)
+    run.load(feed_of(spark, *ODD_LINES).without_lookups(), [MONDAY])
+    warehouse.fact_transaction.append(warehouse.fact_transaction.snapshot())
+
+    expected = warehouse.logged_facts()
+    tallies = warehouse.summarized(warehouse.fact_tallies(expected), expected)
+    assert (expected, rows(tallies, "fact_rows", "distinct_ids")) == (3, [(6, 3)])

@@ -148,16 +148,24 @@ class Warehouse:
         """The facts with their country only, for jobs that have no use for the rate lookup."""
         return self._with_country(self.fact_transaction.read(file_dates))
 
-    def summarized(self, figures: DataFrame) -> DataFrame:
-        """Work out ``figures`` that group all facts by id or time, in more tasks for more facts."""
-        with small_tasks(self.spark, self.fact_transaction.read().count()):
+    def logged_facts(self) -> int:
+        """How many facts runs have logged. A replay counts again, and a direct load not at all."""
+        return self.load_log.read().agg(whole_total("fact_rows")).first()[0]
+
+    def summarized(self, figures: DataFrame, expected_facts: int | None = None) -> DataFrame:
+        """Work out ``figures`` that group all facts by id or time, in more tasks for more facts.
+
+        ``expected_facts`` spares counting them. It only sizes tasks, and changes no figure.
+        """
+        with small_tasks(self.spark, expected_facts or self.fact_transaction.read().count()):
             return materialize(figures, "figures")
 
-    def fact_tallies(self) -> DataFrame:
+    def fact_tallies(self, expected_facts: int | None = None) -> DataFrame:
         """Per file date: its facts, their distinct ids, pairs with ``dim_date`` and total.
 
         Facts are summed per time before they meet ``dim_date``, so no busy second fills a task.
         Only ids are shuffled one by one, to tasks that no setting of the session can merge.
+        ``expected_facts`` is as in :meth:`summarized`.
         """
         facts = self.facts().groupBy("file_date", "date_id")
         per_time = facts.agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
@@ -169,7 +177,8 @@ class Warehouse:
             total("amount").alias("base_total"),
         )
         ids = self.fact_transaction.read().select("file_date", "id")
-        ids = ids.repartition(tasks_for(self.spark, ids.count()), "file_date", "id")
+        tasks = tasks_for(self.spark, expected_facts or ids.count())
+        ids = ids.repartition(tasks, "file_date", "id")
         distinct = ids.groupBy("file_date").agg(F.count_distinct("id").alias("distinct_ids"))
         return sums.join(distinct, "file_date").select(
             "file_date", "fact_rows", "distinct_ids", "joined_rows", "base_total"
